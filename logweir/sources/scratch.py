@@ -1,0 +1,59 @@
+"""Scratch space in the shared folder that the cluster names in ``spark.checkpoint.dir``.
+
+Intermediate results are written there as Parquet tables. That cuts their lineage, lets them outlive
+any executor, and tells the planner their true size when it chooses how to join them.
+"""
+
+import tempfile
+import uuid
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from logweir.sources import storage
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """Return an unused path in the shared folder."""
+    return storage.join(_shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
+
+
+class Snapshot:
+    """A DataFrame computed once and stored until it is discarded or the application ends.
+
+    Keyword arguments are aggregates to measure on the way, at no extra pass:
+    ``Snapshot(frame, rows=F.count("*")).measured["rows"]``.
+    """
+
+    def __init__(self, frame: DataFrame, **aggregates: Column) -> None:
+        spark = frame.sparkSession
+        self._folder = storage.Location(spark, new_folder(spark, "snapshot"))
+        observation = Observation()
+        if aggregates:
+            named = [column.alias(name) for name, column in aggregates.items()]
+            frame = frame.observe(observation, *named)
+        frame.write.parquet(self._folder.uri)
+        self._folder.remove_at_exit()
+        self.frame = spark.read.schema(frame.schema).parquet(self._folder.uri)
+        self.measured = observation.get if aggregates else {}
+
+    def discard(self) -> None:
+        """Free the space now. ``frame`` cannot be read afterwards."""
+        self._folder.remove()
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once, and return a DataFrame that reads the stored result."""
+    return Snapshot(frame).frame
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="logweir-"))
+    return context.getCheckpointDir()

@@ -1,0 +1,93 @@
+"""File operations on any URI that the cluster's Hadoop configuration can reach."""
+
+from pyspark.sql import SparkSession
+
+
+def join(folder: str, *names: str) -> str:
+    """Append names to a folder's path or URI."""
+    return "/".join([folder.removesuffix("/"), *(name.strip("/") for name in names)])
+
+
+class Location:
+    """A file or folder on a local disk, HDFS or an object store."""
+
+    def __init__(self, spark: SparkSession, uri: str) -> None:
+        self.uri = uri
+        self._spark = spark
+        self._configuration = spark._jsc.hadoopConfiguration()
+        self._path = self._hadoop_class("Path")(uri)
+        self._file_system = self._path.getFileSystem(self._configuration)
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self._spark, join(self.uri, name))
+
+    def exists(self) -> bool:
+        return self._file_system.exists(self._path)
+
+    def is_file(self) -> bool:
+        return self._file_system.isFile(self._path)
+
+    def contains(self, other: "Location") -> bool:
+        """Whether ``other`` is this location or lies below it."""
+        return other._qualified_folder().startswith(self._qualified_folder())
+
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
+    def names(self) -> list[str]:
+        """The sorted names in this folder; none if it does not exist."""
+        if not self.exists():
+            return []
+        entries = self._file_system.listStatus(self._path)
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def make_folder(self) -> None:
+        self._file_system.mkdirs(self._path)
+
+    def read_text(self) -> str:
+        stream = self._file_system.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode("utf-8")
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        """Create this file, which must not exist yet."""
+        stream = self._file_system.create(self._path, False)
+        try:
+            stream.write(text.encode("utf-8"))
+        finally:
+            stream.close()
+
+    def move_to(self, target: "Location") -> None:
+        """Rename to ``target``, which must not exist yet."""
+        if target.exists():
+            raise FileExistsError(target.uri)
+        if not self._file_system.rename(self._path, target._path):
+            raise OSError(f"could not move {self.uri} to {target.uri}")
+
+    def copy_to(self, target: "Location") -> None:
+        """Make this file's content the content of the file ``target``."""
+        self._hadoop_class("FileUtil").copy(
+            self._file_system,
+            self._path,
+            target._file_system,
+            target._path,
+            False,
+            self._configuration,
+        )
+
+    def remove(self) -> None:
+        """Delete this file or folder. Only for paths that the caller itself has just made."""
+        self._file_system.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """Like :meth:`remove`, but when the application ends."""
+        self._file_system.deleteOnExit(self._path)
+
+    def _qualified_folder(self) -> str:
+        return self._file_system.makeQualified(self._path).toString().removesuffix("/") + "/"
+
+    def _hadoop_class(self, name: str):
+        return getattr(self._spark._jvm, f"org.apache.hadoop.fs.{name}")
