@@ -109,21 +109,21 @@ def redirect_suggestions(records: DataFrame) -> DataFrame:
 
 
 @job
-def top_not_found_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_not_found_endpoints(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """List the ten endpoints that cause the most 404s on each weekday."""
-    return worst_endpoints(tables.records(spark, data_dir))
+    return worst_endpoints(tables.records(spark, data_dir), **options)
 
 
 @job
-def newly_broken_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+def newly_broken_endpoints(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Find endpoints that used to work and have kept answering 404 since their last success."""
-    return broken_endpoints(tables.records(spark, data_dir))
+    return broken_endpoints(tables.records(spark, data_dir), **options)
 
 
 @job
-def not_found_source_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def not_found_source_pages(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Locate dead links by tracing each 404 to the page that its visitor loaded just before."""
-    return source_pages(tables.records(spark, data_dir))
+    return source_pages(tables.records(spark, data_dir), **options)
 
 
 @job

@@ -89,18 +89,18 @@ def unusual_hours(records: DataFrame, spreads: float = 6) -> DataFrame:
 
 
 @job
-def server_error_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+def server_error_incidents(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Turn bursts of server errors into incidents with a start, an end and the clients hit."""
-    return incidents(tables.records(spark, data_dir))
+    return incidents(tables.records(spark, data_dir), **options)
 
 
 @job
-def logging_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def logging_gaps(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Find stretches of over ten minutes without a request: outages, or lost log data."""
-    return silences(tables.records(spark, data_dir))
+    return silences(tables.records(spark, data_dir), **options)
 
 
 @job
-def hourly_traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_traffic_anomalies(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Flag hours whose traffic is far from what is usual for that weekday and hour."""
-    return unusual_hours(tables.records(spark, data_dir))
+    return unusual_hours(tables.records(spark, data_dir), **options)

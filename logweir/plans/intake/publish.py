@@ -46,7 +46,7 @@ def archive(spark: SparkSession, topic: Topic, run: RunFolder) -> DataFrame:
 
     The copy outlives the broker's retention, and can itself be opened as a ``FolderTopic``.
     """
-    path = run.path("messages")
+    path = tables.path(run.root, "log_messages")
     writer = topic.subscribe(spark).writeStream.format("parquet").option("path", path)
     DRAIN.execute(spark, writer, run)
     return landed.read(spark, path, schemas.MESSAGES)

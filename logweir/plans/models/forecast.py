@@ -75,6 +75,6 @@ def _with_calendar(hours: DataFrame) -> DataFrame:
 
 
 @job
-def forecast_hourly_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_hourly_requests(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Learn the site's daily and weekly rhythm, and forecast the last week's hourly load."""
-    return backtest(tables.records(spark, data_dir))
+    return backtest(tables.records(spark, data_dir), **options)

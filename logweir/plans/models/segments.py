@@ -1,6 +1,6 @@
 """Segmenting hosts by volume, variety, 404 share and loyalty, with k-means."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,16 +42,13 @@ def host_segments(records: DataFrame, segments: int = 4, seed: int = 0) -> DataF
     }
     profiles = Snapshot(
         host_profiles(records),
-        hosts=F.count("*"),
         **{name: _mean_and_deviation(value) for name, value in coordinates.items()},
     )
-    if profiles.measured["hosts"] < 2:
-        return profiles.frame.withColumn("cluster_no", F.lit(0))
     standardised = [
         _standardise(value, *profiles.measured[name]) for name, value in coordinates.items()
     ]
     points = profiles.frame.withColumn("features", array_to_vector(F.array(*standardised)))
-    return _fit(points, segments, seed).transform(points).drop("features")
+    return _cluster(points, segments, seed).drop("features")
 
 
 def _mean_and_deviation(value: Column) -> Column:
@@ -64,20 +61,25 @@ def _standardise(value: Column, mean: float, deviation: float) -> Column:
     return (value - mean) / deviation if deviation else F.lit(0.0)
 
 
-def _fit(points: DataFrame, segments: int, seed: int) -> KMeansModel:
+def _cluster(points: DataFrame, segments: int, seed: int) -> DataFrame:
     """Fit to the distinct points, weighted, starting afresh if a segment comes out empty."""
     distinct = Snapshot(points.groupBy("features").count(), points=F.count("*"))
-    possible = min(segments, distinct.measured["points"])
-    kmeans = KMeans(k=segments, weightCol="count", predictionCol="cluster_no", maxIter=100, tol=0.01)
+    k = min(segments, distinct.measured["points"])
+    if k < 2:
+        return points.withColumn("cluster_no", F.lit(0))
+    # With fewer seeding steps than centres, a small table can end up short of centres.
+    kmeans = KMeans(
+        k=k, initSteps=k, maxIter=100, tol=0.01, weightCol="count", predictionCol="cluster_no"
+    )
     for attempt in range(_ATTEMPTS):
-        model = kmeans.setSeed(seed + attempt).setInitSteps(2 + attempt).fit(distinct.frame)
-        if sum(size > 0 for size in model.summary.clusterSizes) == possible:
+        model = kmeans.setSeed(seed + attempt).fit(distinct.frame)
+        if all(model.summary.clusterSizes):
             break
     distinct.discard()
-    return model
+    return model.transform(points)
 
 
 @job
-def cluster_host_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_host_behaviour(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Segment hosts into four kinds by volume, variety, 404 share and loyalty, without labels."""
-    return host_segments(tables.records(spark, data_dir))
+    return host_segments(tables.records(spark, data_dir), **options)

@@ -86,6 +86,6 @@ def unusual_days(records: DataFrame, normal_share: float = 0.9) -> DataFrame:
 
 
 @job
-def score_unusual_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_unusual_hosts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Learn normal client behaviour without labels, and rank host-days by how unusual they are."""
-    return unusual_days(tables.records(spark, data_dir))
+    return unusual_days(tables.records(spark, data_dir), **options)

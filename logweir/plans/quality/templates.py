@@ -98,6 +98,6 @@ def _fixed_words(worded: DataFrame, min_share: float) -> skew.Lookup:
 
 
 @job
-def mine_rejected_line_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+def mine_rejected_line_templates(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Learn the recurring templates of the lines that the parser drops, with counts and examples."""
-    return rejected_line_templates(tables.lines(spark, data_dir))
+    return rejected_line_templates(tables.lines(spark, data_dir), **options)

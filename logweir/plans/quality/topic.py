@@ -69,6 +69,6 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def arrival_delay_profile(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Measure how late requests reach the topic, to tell when a day's reports are complete."""
-    return arrival_delays(tables.messages(spark, data_dir))
+    return arrival_delays(tables.messages(spark, data_dir), **options)

@@ -60,15 +60,15 @@ def endpoint_counts_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def top_endpoints_of_one_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_endpoints_of_one_weekday(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """List Sunday's ten most requested endpoints, to see how close the runners-up come."""
-    return busiest_endpoints(tables.records(spark, data_dir))
+    return busiest_endpoints(tables.records(spark, data_dir), **options)
 
 
 @job
-def extract_weekday_status_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_weekday_status_records(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Pull out the records behind Sunday's line of the 404 report."""
-    return matching_records(tables.records(spark, data_dir))
+    return matching_records(tables.records(spark, data_dir), **options)
 
 
 @job

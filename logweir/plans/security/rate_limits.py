@@ -39,6 +39,6 @@ def peak_rates(records: DataFrame, limit: int = 60) -> DataFrame:
 
 
 @job
-def host_peak_request_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def host_peak_request_rate(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Find each host's busiest 60 seconds, to set and check rate limits."""
-    return peak_rates(tables.records(spark, data_dir))
+    return peak_rates(tables.records(spark, data_dir), **options)

@@ -76,18 +76,18 @@ def _endpoint_sets(records: DataFrame, min_endpoints: int, min_similarity: float
 
 
 @job
-def scanner_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+def scanner_hosts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """List hosts that probe for many missing addresses and so inflate the 404 report."""
-    return scanners(tables.records(spark, data_dir))
+    return scanners(tables.records(spark, data_dir), **options)
 
 
 @job
-def similar_host_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_host_pairs(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Find hosts that request nearly the same endpoints: one client behind several addresses."""
-    return similar_hosts(tables.records(spark, data_dir))
+    return similar_hosts(tables.records(spark, data_dir), **options)
 
 
 @job
-def scanner_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+def scanner_campaigns(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Group hosts that probe for overlapping lists of addresses, so they can be blocked together."""
-    return campaigns(tables.records(spark, data_dir))
+    return campaigns(tables.records(spark, data_dir), **options)

@@ -149,18 +149,18 @@ def approx_rolling_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def approx_heavy_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_endpoints(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Find the endpoints with 1% or more of a weekday's requests, without counting them all."""
-    return heavy_endpoints(tables.records(spark, data_dir))
+    return heavy_endpoints(tables.records(spark, data_dir), **options)
 
 
 @job
-def approx_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_size_quantiles(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Estimate the median and the tail of response size for each day."""
-    return daily_size_quantiles(tables.records(spark, data_dir))
+    return daily_size_quantiles(tables.records(spark, data_dir), **options)
 
 
 @job
-def sample_hosts_consistently(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_hosts_consistently(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Draw a repeatable tenth of the hosts with all their requests, so that visits stay whole."""
-    return host_sample(tables.records(spark, data_dir))
+    return host_sample(tables.records(spark, data_dir), **options)

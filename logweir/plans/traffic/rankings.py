@@ -77,9 +77,9 @@ def heaviest_hosts(records: DataFrame, limit: int = 10) -> DataFrame:
 
 
 @job
-def weekly_endpoint_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_endpoint_movers(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Find the ten endpoints that gained, and the ten that lost, most requests in each week."""
-    return weekly_movers(tables.records(spark, data_dir))
+    return weekly_movers(tables.records(spark, data_dir), **options)
 
 
 @job
@@ -89,6 +89,6 @@ def endpoint_traffic_concentration(spark: SparkSession, data_dir: str) -> DataFr
 
 
 @job
-def top_hosts_by_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_hosts_by_bytes(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Name each day's ten heaviest downloaders and their share of the day's bytes."""
-    return heaviest_hosts(tables.records(spark, data_dir))
+    return heaviest_hosts(tables.records(spark, data_dir), **options)

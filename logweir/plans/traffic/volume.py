@@ -96,6 +96,6 @@ def status_method_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def content_size_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def content_size_percentiles(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Give exact percentiles of response size per weekday and status class."""
-    return size_percentiles(tables.records(spark, data_dir))
+    return size_percentiles(tables.records(spark, data_dir), **options)

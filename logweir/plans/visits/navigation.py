@@ -62,18 +62,18 @@ def endpoint_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def endpoint_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+def endpoint_pagerank(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Score endpoints by their importance in the navigation graph."""
-    return importance(tables.records(spark, data_dir))
+    return importance(tables.records(spark, data_dir), **options)
 
 
 @job
-def click_depth_from_home(spark: SparkSession, data_dir: str) -> DataFrame:
+def click_depth_from_home(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Count the steps from the home page to each endpoint, to reveal hard-to-reach content."""
-    return click_depths(tables.records(spark, data_dir))
+    return click_depths(tables.records(spark, data_dir), **options)
 
 
 @job
-def frequent_endpoint_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_endpoint_sets(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Mine pairs and triples of endpoints requested on the same day, for prefetching."""
-    return endpoints_requested_together(tables.records(spark, data_dir))
+    return endpoints_requested_together(tables.records(spark, data_dir), **options)

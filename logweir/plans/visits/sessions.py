@@ -88,18 +88,18 @@ def daily_peaks(records: DataFrame, gap_seconds: int = visits.SESSION_GAP_SECOND
 
 
 @job
-def host_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def host_sessions(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Group each host's requests into visits that end after 30 quiet minutes."""
-    return sessions(tables.records(spark, data_dir))
+    return sessions(tables.records(spark, data_dir), **options)
 
 
 @job
-def entry_exit_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+def entry_exit_endpoints(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Show where visits begin, where they end, and where visitors leave without going further."""
-    return entries_and_exits(tables.records(spark, data_dir))
+    return entries_and_exits(tables.records(spark, data_dir), **options)
 
 
 @job
-def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_concurrent_sessions(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Find each day's greatest number of simultaneous visits, for capacity planning."""
-    return daily_peaks(tables.records(spark, data_dir))
+    return daily_peaks(tables.records(spark, data_dir), **options)

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from logweir import session
-from logweir.sources import scratch, storage
+from logweir.sources import scratch, storage, tables
 
 # For state that grows with the data: keep it on disk, and checkpoint only what changed.
 LARGE_STATE = {
@@ -45,15 +45,20 @@ class RunFolder:
         """A new run in the cluster's shared folder."""
         return cls(scratch.new_folder(spark, label))
 
+    @property
+    def root(self) -> str:
+        if self.file_system:
+            return storage.join(self.file_system, self.save_dir, self.run_id)
+        return storage.join(self.save_dir, self.run_id)
+
     def path(self, name: str) -> str:
         """The place of one of the run's tables."""
-        if self.file_system:
-            return storage.join(self.file_system, self.save_dir, self.run_id, name)
-        return storage.join(self.save_dir, self.run_id, name)
+        return storage.join(self.root, name)
 
     @property
     def records(self) -> str:
-        return self.path("records")
+        """The landed table, named so that batch jobs can take the run as their data folder."""
+        return tables.path(self.root, "log_records")
 
     @property
     def reports(self) -> str:
