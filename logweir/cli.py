@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweir import catalog
+from logweir import catalog, session
 from logweir.operators import framing
 from logweir.plans.intake import consume, load, publish
 from logweir.plans.reports import weekday
@@ -66,35 +66,35 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _publish(args: Arguments) -> None:
     """Pack log files into messages and send them to a topic."""
-    publish.publish(_spark(), args.input, _topic(args), args.lines_per_message, args.delimiter)
+    publish.publish(_spark(args), args.input, _topic(args), args.lines_per_message, args.delimiter)
 
 
 def _consume(args: Arguments) -> DataFrame:
     """Land a topic, then save the standard reports."""
-    return consume.consume(_spark(), _topic(args), _run(args), _schedule(args), args.delimiter)
+    return consume.consume(_spark(args), _topic(args), _run(args), _schedule(args), args.delimiter)
 
 
 def _end_to_end(args: Arguments) -> DataFrame:
     """Publish log files, land them, and save the standard reports."""
     return consume.publish_and_consume(
-        _spark(), args.input, _topic(args), _run(args), args.lines_per_message, args.delimiter
+        _spark(args), args.input, _topic(args), _run(args), args.lines_per_message, args.delimiter
     )
 
 
 def _ingest(args: Arguments) -> DataFrame:
     """Land a topic, optionally with a quarantine, a ledger or without resent messages."""
-    messages = _topic(args).subscribe(_spark())
+    messages = _topic(args).subscribe(_spark(args))
     return INGESTS[args.mode](messages, _run(args), _schedule(args), args.delimiter)
 
 
 def _archive(args: Arguments) -> None:
     """Copy a topic's messages, unchanged, into a run folder."""
-    publish.archive(_spark(), _topic(args), _run(args))
+    publish.archive(_spark(args), _topic(args), _run(args))
 
 
 def _track(args: Arguments) -> DataFrame:
     """Keep a table of live results current while messages arrive."""
-    spark = _spark()
+    spark = _spark(args)
     records = framing.unpack_records(_topic(args).subscribe(spark), args.delimiter)
     if args.table in LIVE_TABLES:
         return LIVE_TABLES[args.table](records, _run(args), _schedule(args))
@@ -106,17 +106,17 @@ def _track(args: Arguments) -> DataFrame:
 
 def _load(args: Arguments) -> DataFrame:
     """Parse log files straight into a new landed table."""
-    return weekday.row_count(load.load(_spark(), args.input, args.table))
+    return weekday.row_count(load.load(_spark(args), args.input, args.table))
 
 
 def _report(args: Arguments) -> DataFrame:
     """Save the standard reports on a landed table."""
-    return weekday.save_reports(landed.read(_spark(), args.table), args.output_dir)
+    return weekday.save_reports(landed.read(_spark(args), args.table), args.output_dir)
 
 
 def _backfill(args: Arguments) -> DataFrame:
     """Add to a landed table the records of log files that it lacks."""
-    spark = _spark()
+    spark = _spark(args)
     lines = open_logs(args.input).lines(spark)
     if args.copy_from:
         backfill.writable_copy(landed.read(spark, args.copy_from), args.table)
@@ -125,19 +125,19 @@ def _backfill(args: Arguments) -> DataFrame:
 
 def _compact(args: Arguments) -> DataFrame:
     """Rewrite a landed table into few files, with one folder per date."""
-    summary = compact.compact(_spark(), args.table, args.target, args.file_bytes, args.dates)
+    summary = compact.compact(_spark(args), args.table, args.target, args.file_bytes, args.dates)
     return summary.orderBy("log_date")
 
 
 def _dedupe(args: Arguments) -> DataFrame:
     """Write a copy of a landed table without exact repeats."""
-    return dedupe.dedupe(landed.read(_spark(), args.table), args.target)
+    return dedupe.dedupe(landed.read(_spark(args), args.table), args.target)
 
 
 def _job(args: Arguments) -> DataFrame | None:
     """Run a named job on a data folder or a run folder."""
     options = {name: _literal(text) for name, text in args.settings}
-    result = catalog.jobs()[args.name](_spark(), args.data_dir, **options)
+    result = catalog.jobs()[args.name](_spark(args), args.data_dir, **options)
     if not args.output:
         return result
     result.write.parquet(args.output)
@@ -150,8 +150,8 @@ def _list_jobs(args: Arguments) -> None:
         print(f"{name:32}{inspect.getdoc(function).splitlines()[0]}")
 
 
-def _spark() -> SparkSession:
-    return SparkSession.builder.appName("logweir").getOrCreate()
+def _spark(args: Arguments) -> SparkSession:
+    return session.start(config={"spark.ui.enabled": str(args.spark_ui).lower()})
 
 
 def _topic(args: Arguments) -> topics.Topic:
@@ -247,6 +247,7 @@ def _parser() -> argparse.ArgumentParser:
         )
         subparser.set_defaults(command=function)
         subparser.add_argument("--log-file", help="write the log to this file, not to the console")
+        subparser.add_argument("--spark-ui", action="store_true", help="serve Spark's web page")
         for add_group in argument_groups:
             add_group(subparser)
         return subparser.add_argument

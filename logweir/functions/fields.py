@@ -9,8 +9,6 @@ left. Text that is not found is ``''``; a number that is not found, or does not
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from logweir.functions import clock
-
 # The log format. The host and request patterns leave the regex engine only one way to divide a
 # token, so a line cut off inside a very long address costs linear rather than quadratic time.
 HOST_PATTERN = r"^(\S[^\s.]*\.\S{2,})\s"
@@ -28,8 +26,12 @@ WHITE_SPACE = (
 
 
 def strip(line: Column) -> Column:
-    """The line without Unicode white space at either end."""
-    return F.btrim(line, F.lit(WHITE_SPACE))
+    """The line without Unicode white space at either end.
+
+    Trimming decodes the whole line, so it is skipped if both ends are visible ASCII characters.
+    """
+    is_bare = line.between("!", "~") & line.cast("binary").substr(-1, 1).between(b"!", b"~")
+    return F.when(is_bare, line).otherwise(F.btrim(line, F.lit(WHITE_SPACE)))
 
 
 def host(line: Column) -> Column:
@@ -59,17 +61,25 @@ def protocol(line: Column) -> Column:
 
 def status(line: Column) -> Column:
     """The first three-digit word with white space on both sides; its range is not checked."""
-    return _number(line, STATUS_PATTERN, "int")
+    return _cast_found(F.regexp_extract(line, STATUS_PATTERN, 1), "int")
 
 
 def content_size(line: Column) -> Column:
     """The number that ends the line."""
-    return _number(line, SIZE_PATTERN, "bigint")
+    return _cast_found(F.regexp_extract(line, SIZE_PATTERN, 1), "bigint")
 
 
 def request_time(line: Column) -> Column:
     """The line's time as ``timestamp_ntz``. A line is a record exactly if this is not null."""
-    return clock.real_time(log_time(line))
+    return as_time(log_time(line))
+
+
+def as_time(found: Column) -> Column:
+    """What :func:`log_time` found, as ``timestamp_ntz``; null if that is not a real time.
+
+    The pattern has fixed the text's shape, so the cast need only check it against the calendar.
+    """
+    return _cast_found(found, "timestamp_ntz")
 
 
 def rejection_reason(line: Column) -> Column:
@@ -81,6 +91,6 @@ def rejection_reason(line: Column) -> Column:
     )
 
 
-def _number(line: Column, pattern: str, number_type: str) -> Column:
+def _cast_found(found: Column, data_type: str) -> Column:
     # A failing try_cast throws and catches an exception, which is too slow for every missing field.
-    return F.nullif(F.regexp_extract(line, pattern, 1), F.lit("")).try_cast(number_type)
+    return F.nullif(found, F.lit("")).try_cast(data_type)

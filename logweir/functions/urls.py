@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 _NUMERIC_SEGMENT = r"(?<![^/])[0-9]+(?![^/])"
 _FILE_NAME = r"(?<![^/])[^/]+(\.[^/.]*)\z"
-_PAGE_ASSET = r"(?i)\.(?:css|js|png|jpe?g|gif|svg|ico|woff2?)\z"
+
+# The file types of style sheets, scripts, images and fonts.
+PAGE_ASSET_TYPES = ("css", "js", "png", "jpg", "jpeg", "gif", "svg", "ico", "woff", "woff2")
 
 
 def path(endpoint: Column) -> Column:
@@ -47,8 +49,8 @@ def route(endpoint: Column) -> Column:
 
 
 def is_page_asset(endpoint: Column) -> Column:
-    """Whether the endpoint is a style sheet, script, image or font that a browser loads unasked."""
-    return path(endpoint).rlike(_PAGE_ASSET)
+    """Whether the endpoint is a file of a type that browsers load unasked."""
+    return F.lower(F.substring_index(path(endpoint), ".", -1)).isin(*PAGE_ASSET_TYPES)
 
 
 def _after_first(text: Column, character: str) -> Column:

@@ -14,15 +14,16 @@ def merge_labels(labelled: DataFrame, links: DataFrame) -> DataFrame:
     ``links`` has two columns of labels, ``a`` and ``b``. In each step every label is hooked to its
     smallest neighbour, and the trees so formed shrink to their roots, until no link is left.
     """
-    with session.settings(labelled.sparkSession, skew.SPLIT_SKEWED_JOINS):
-        pending = _distinct_links(links)
-        while pending.measured["links"]:
+    spark = labelled.sparkSession
+    pending = _distinct_links(links)
+    while pending.measured["links"]:
+        with session.settings(spark, skew.iteration_settings(pending.measured["links"])):
             hooks = pending.frame.groupBy(F.col("b").alias("child")).agg(F.min("a").alias("parent"))
             roots = _roots(hooks)
-            labelled = _follow(labelled, "label", roots)
             contracted = _distinct_links(_follow(_follow(pending.frame, "a", roots), "b", roots))
-            pending.discard()
-            pending = contracted
+        labelled = _follow(labelled, "label", roots)
+        pending.discard()
+        pending = contracted
     return labelled
 
 
@@ -33,17 +34,17 @@ def _distinct_links(links: DataFrame) -> Snapshot:
 
 def _roots(hooks: DataFrame) -> DataFrame:
     """Point each child at its tree's root, by jumping to its grandparent until none moves."""
-    parents = Snapshot(hooks)
+    parents, previous = hooks, None
     while True:
-        current = parents.frame.select("child", "parent")
         jumped = Snapshot(
-            _follow(current.withColumn("former", F.col("parent")), "parent", current),
+            _follow(parents.withColumn("former", F.col("parent")), "parent", parents),
             moved=F.count_if(F.col("parent") != F.col("former")),
         )
-        parents.discard()
-        parents = jumped
+        if previous:
+            previous.discard()
+        parents, previous = jumped.frame.select("child", "parent"), jumped
         if not jumped.measured["moved"]:
-            return jumped.frame.select("child", "parent")
+            return parents
 
 
 def _follow(frame: DataFrame, column: str, parents: DataFrame) -> DataFrame:

@@ -17,9 +17,9 @@ END_MARKER_VALUE = b"Bye...."
 _SLICE_BITS = 23
 
 
-def file_order() -> ordering.SlicedOrder:
+def file_order() -> ordering.Order:
     """The order of each file's lines, in slices of 8 MiB."""
-    return ordering.SlicedOrder(
+    return ordering.Order(
         keys=["file_id"], by=["byte_offset"], slice_no=F.shiftright("byte_offset", _SLICE_BITS)
     )
 
@@ -58,10 +58,11 @@ def data_messages(
     )
 
 
-def end_markers(numbered: DataFrame, size: int = LINES_PER_MESSAGE) -> DataFrame:
-    """The closing message of each file, numbered after the file's :func:`data_messages`."""
-    return numbered.groupBy("file_id").agg(
-        F.ceil(F.count("*") / max(size, 1)).alias("message_no"),
+def end_markers(files: DataFrame, size: int = LINES_PER_MESSAGE) -> DataFrame:
+    """The closing message of each ``file_id`` of so many ``lines``, numbered after its data."""
+    return files.select(
+        "file_id",
+        F.ceil(F.col("lines") / max(size, 1)).alias("message_no"),
         F.lit(0).cast("bigint").alias("line_count"),
         F.lit(END_MARKER_KEY).alias("msg_key"),
         F.lit(END_MARKER_VALUE).alias("msg_value"),

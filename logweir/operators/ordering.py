@@ -1,8 +1,8 @@
-"""Ranks, running aggregates and neighbours within groups of any size.
+"""Ranks and running aggregates within groups of any size.
 
 A window function sends each group to one task, which fails when a single file, host or partition
 holds a large part of the data. These operators cut every group into slices of consecutive rows,
-work on the slices in parallel, and pass only a row or two per slice from one slice to the next.
+work on the slices in parallel, and pass only one row per slice from one slice to the next.
 """
 
 from collections.abc import Callable, Sequence
@@ -18,43 +18,50 @@ _LARGEST_PUSHED_LIMIT = 1000
 
 
 @dataclass(frozen=True)
-class SlicedOrder:
+class Order:
     """Rows grouped by ``keys`` and ordered by ``by``.
 
     ``slice_no`` must never fall along that order, and must leave few enough rows in a slice for one
-    task: for example a byte offset divided by a block size, or a time cut to five minutes.
+    task: for example a byte offset divided by a block size, or a time cut to five minutes. It may
+    be None only where every group is known to fit one task.
     """
 
     keys: Sequence[str]
     by: Sequence[Column | str]
-    slice_no: Column
+    slice_no: Column | None
 
 
 def slice_by_range(
     frame: DataFrame, keys: Sequence[str], by: Sequence[Column | str]
-) -> tuple[DataFrame, SlicedOrder]:
+) -> tuple[DataFrame, Order]:
     """Add a ``slice_no`` column of evenly filled slices, for an order that has no natural ones.
 
     The boundaries come from sampling, so the result is stored to keep them fixed.
     """
     ranged = frame.repartitionByRange(*keys, *by).withColumn("slice_no", F.spark_partition_id())
-    return materialize(ranged), SlicedOrder(keys, by, F.col("slice_no"))
+    return materialize(ranged), Order(keys, by, F.col("slice_no"))
 
 
 def aggregate_before(
-    frame: DataFrame, order: SlicedOrder, aggregate: Callable[[str], Column], **values: Column
+    frame: DataFrame, order: Order, aggregate: Callable[[str], Column], **values: Column
 ) -> DataFrame:
     """Add, for each named value, its aggregate over all earlier rows of the group.
 
     ``aggregate`` is ``F.sum``, ``F.min`` or ``F.max``. The result is null in a group's first row.
+    The maximum of the ordering columns themselves gives their values in the row before.
     """
-    slice_keys = [*order.keys, "_slice"]
-    rows = frame.withColumns({"_slice": order.slice_no, "_carried": F.lit(False), **values})
 
     def accumulate(source: DataFrame, window: WindowSpec) -> DataFrame:
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         return source.withColumns({name: aggregate(name).over(earlier) for name in values})
 
+    if order.slice_no is None:
+        in_group = Window.partitionBy(*order.keys).orderBy(*order.by)
+        return accumulate(frame.withColumns(values), in_group)
+
+    # The slice comes first because Spark sorts fastest when the first key tells rows apart.
+    slice_keys = ["_slice", *order.keys]
+    rows = frame.withColumns({"_slice": order.slice_no, "_carried": F.lit(False), **values})
     totals = rows.groupBy(*slice_keys).agg(*[aggregate(name).alias(name) for name in values])
     carried = accumulate(totals, Window.partitionBy(*order.keys).orderBy("_slice"))
     seeded = rows.unionByName(carried.withColumn("_carried", F.lit(True)), allowMissingColumns=True)
@@ -62,33 +69,38 @@ def aggregate_before(
     return accumulate(seeded, in_slice).where(~F.col("_carried")).drop("_slice", "_carried")
 
 
-def with_previous(frame: DataFrame, order: SlicedOrder, *columns: str) -> DataFrame:
-    """Add ``previous``, a struct of ``columns`` from the row before; a group's first row is lost."""
-    in_slice = Window.partitionBy(*order.keys, "_slice").orderBy(*order.by)
-    in_group = Window.partitionBy(*order.keys).orderBy(*order.by)
-    previous = F.lag(F.struct(*columns))
-    rows = frame.withColumn("_slice", order.slice_no).withColumns(
-        {
-            "previous": previous.over(in_slice),
-            "_last": F.lead("_slice").over(in_slice).isNull(),
-        }
-    )
-    slice_starts = (
-        rows.withColumn("_first", F.col("previous").isNull())
-        .where(F.col("_first") | F.col("_last"))
-        .withColumn("previous", previous.over(in_group))
-        .where("_first")
-        .drop("_first")
-    )
-    paired = rows.unionByName(slice_starts).where(F.col("previous").isNotNull())
-    return paired.drop("_slice", "_last")
-
-
 def with_rank(frame: DataFrame, keys: Sequence[str], by: Sequence[Column | str]) -> DataFrame:
     """Add ``rank``, which numbers all rows of each group from 1."""
-    sliced, order = slice_by_range(frame, keys, by)
-    counted = aggregate_before(sliced, order, F.sum, rank=F.lit(1))
-    return counted.withColumn("rank", F.zeroifnull("rank") + 1).drop("slice_no")
+    in_order = frame.repartitionByRange(*keys, *by).sortWithinPartitions(*keys, *by)
+    sliced = in_order.withColumn("_slice", F.spark_partition_id())
+    return number_as_stored(sliced, keys, "_slice", "rank", first=1)
+
+
+def number_as_stored(
+    frame: DataFrame, keys: Sequence[str], slice_column: str, name: str, first: int = 0
+) -> DataFrame:
+    """Replace ``slice_column`` by a number for each row of a group, without sorting the rows.
+
+    The rows of each group's slice must already follow one another in one partition. A row's number
+    is then its place in the slice plus the rows of the earlier slices. The places are stored first,
+    because Spark may cut the partitions differently when it computes them again.
+    """
+    placed = materialize(frame.withColumn("_place", F.monotonically_increasing_id()))
+    slice_keys = [*keys, slice_column]
+    rows_so_far = F.sum("rows").over(Window.partitionBy(*keys).orderBy(slice_column))
+    shifts = materialize(
+        placed.groupBy(*slice_keys)
+        .agg(F.count("*").alias("rows"), F.max("_place").alias("last_place"))
+        .select(
+            F.struct(*slice_keys).alias("_slice_key"),
+            (first + rows_so_far - 1 - F.col("last_place")).alias("_shift"),
+        )
+    )
+    return (
+        placed.join(shifts, F.struct(*slice_keys) == F.col("_slice_key"))
+        .withColumn(name, F.col("_place") + F.col("_shift"))
+        .drop(slice_column, "_slice_key", "_place", "_shift")
+    )
 
 
 def top_per_group(

@@ -4,11 +4,14 @@ A dead end hands its score to all nodes alike. Adding up the dead ends after eve
 cost a job each time, so an extra node, the pool, holds that sum: every link into a dead end also
 leads into the pool, and the pool links to everyone. An iteration is then one join and one
 aggregation, and several can run as a single query.
+
+The links of a hub, and of the pool, are dealt into lanes, each of which gets a copy of its score.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logweir import session
 from logweir.functions import measures
 from logweir.operators import skew
 from logweir.sources.scratch import Snapshot, materialize
@@ -28,25 +31,50 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     if count == 0:
         return nodes.frame.select("node", F.lit(0.0).alias("score"))
 
-    links = _with_pool(_links(stored_edges.frame, nodes), nodes.frame, count)
-    links = skew.spread(links, "id", "lane").sortWithinPartitions("id", "lane").persist()
+    pool_lanes = skew.lane_count(F.lit(count))
+    links = Snapshot(
+        _links(stored_edges.frame, nodes).unionByName(_pool_links(nodes.frame, count, pool_lanes)),
+        rows=F.count("*"),
+        has_hubs=F.max("lane") > 0,
+    )
+    stored_edges.discard()
+
+    pool = edges.sparkSession.range(_POOL, _POOL + 1, numPartitions=1)
+    everyone = nodes.frame.select("id", "lanes").unionByName(pool.withColumn("lanes", pool_lanes))
     even_share = F.when(F.col("id") == _POOL, dead_ends).otherwise(1) / count
-    try:
-        scores = materialize(
-            links.where(F.col("id") == _POOL)
-            .select(F.col("target").alias("id"), F.col("target_lanes").alias("lanes"))
-            .distinct()
-            .withColumn("score", even_share)
+    with session.settings(edges.sparkSession, skew.iteration_settings(links.measured["rows"])):
+        scores = _iterate(
+            everyone.withColumn("score", even_share),
+            _with_links_into_pool(links.frame, pool_lanes),
+            # Without hubs, the scores come out of each iteration partitioned for the next.
+            keys=["id", "lane"] if links.measured["has_hubs"] else ["id"],
+            next_score=(1 - damping) * even_share + damping * F.col("received"),
+            iterations=iterations,
         )
+    links.discard()
+    return nodes.frame.join(scores, "id").select("node", "score")
+
+
+def _iterate(
+    scores: DataFrame, links: DataFrame, keys: list[str], next_score: Column, iterations: int
+) -> DataFrame:
+    """Run the iterations. A cached block that is lost is rebuilt from the stored links."""
+    links = skew.spread(links, *keys).sortWithinPartitions(*keys).persist()
+    received = F.sum(F.col("share") * F.col("score")).alias("received")
+    try:
         for done in range(1, iterations + 1):
-            score = (1 - damping) * even_share + damping * F.col("received")
-            scores = _hand_on(scores, links).select("id", "lanes", score.alias("score"))
+            scores = (
+                scores.select("id", "score", skew.every_lane(F.col("lanes")).alias("lane"))
+                .join(links, keys)
+                .groupBy(F.col("target").alias("id"))
+                .agg(received, F.max("target_lanes").alias("lanes"))
+                .select("id", "lanes", next_score.alias("score"))
+            )
             if done % _ITERATIONS_PER_SNAPSHOT == 0 or done == iterations:
                 scores = materialize(scores)
     finally:
         links.unpersist()
-    stored_edges.discard()
-    return nodes.frame.join(scores, "id").select("node", "score")
+    return scores
 
 
 def _nodes(edges: DataFrame) -> skew.Lookup:
@@ -80,25 +108,28 @@ def _links(edges: DataFrame, nodes: skew.Lookup) -> DataFrame:
     return _arriving(nodes.attach(leaving))
 
 
-def _with_pool(links: DataFrame, nodes: DataFrame, count: int) -> DataFrame:
-    from_pool = nodes.withColumns(
-        {
-            "source": F.lit(_POOL),
-            "lane": skew.one_lane(skew.lane_count(F.lit(count)), "id"),
-            "share": F.lit(1 / count),
-        }
-    )
-    all_links = links.unionByName(_arriving(from_pool))
+def _pool_links(nodes: DataFrame, count: int, pool_lanes: Column) -> DataFrame:
+    """A link from the pool to every node."""
+    leaving = {
+        "source": F.lit(_POOL),
+        "lane": skew.one_lane(pool_lanes, "id"),
+        "share": F.lit(1 / count),
+    }
+    return _arriving(nodes.withColumns(leaving))
+
+
+def _with_links_into_pool(links: DataFrame, pool_lanes: Column) -> DataFrame:
+    """Add what each node hands to dead ends as a link into the pool; the pool always has one."""
     into_pool = (
-        all_links.where(F.col("is_dead_end") | (F.col("id") == _POOL))
+        links.where(F.col("is_dead_end") | (F.col("id") == _POOL))
         .groupBy("id", "lane")
         .agg(
             F.sum(F.when(F.col("is_dead_end"), F.col("share")).otherwise(0.0)).alias("share"),
             F.lit(_POOL).alias("target"),
-            skew.lane_count(F.lit(count)).alias("target_lanes"),
+            pool_lanes.alias("target_lanes"),
         )
     )
-    return all_links.drop("is_dead_end").unionByName(into_pool)
+    return links.drop("is_dead_end").unionByName(into_pool)
 
 
 def _arriving(links_at_node: DataFrame) -> DataFrame:
@@ -110,12 +141,3 @@ def _arriving(links_at_node: DataFrame) -> DataFrame:
         F.col("lanes").alias("target_lanes"),
         "is_dead_end",
     )
-
-
-def _hand_on(scores: DataFrame, links: DataFrame) -> DataFrame:
-    return (
-        scores.select("id", "score", skew.every_lane(F.col("lanes")).alias("lane"))
-        .join(links, ["id", "lane"])
-        .groupBy(F.col("target").alias("id"), F.col("target_lanes").alias("lanes"))
-        .agg(F.sum(F.col("share") * F.col("score")).alias("received"))
-    )

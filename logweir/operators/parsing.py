@@ -3,6 +3,8 @@
 Everything here works on batches and on streams alike.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +13,8 @@ from logweir.schemas import RECORD_COLUMNS
 
 # A line so regular that every field search is certain to find one of its space-separated words.
 _REGULAR_LINE = (
-    r"^[\w-]+\.[\w.-]{2,} - (?:-|[A-Za-z]\w*) \[\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\] "
-    r'"[A-Z]+ /\S* HTTP/\d\.\d" \d{3} (?:\d{1,18}|-)\z'
+    r"^[\w-]+\.[\w.-][\w.-]+ - - \[\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\] "
+    r'"[A-Z]+ /[!-~]* HTTP/\d\.\d" \d\d\d (?:\d+|-)\z'
 )
 
 
@@ -22,57 +24,79 @@ def parse_fields(lines: DataFrame) -> DataFrame:
     Nearly all lines are regular, and one match and one split give their fields. Only the others pay
     for seven separate searches, which are several times slower and give the same result.
     """
-    line, word = F.col("line"), F.col("_words")
-    from_words = {
-        "host": word[0],
-        "log_time": F.substring(F.concat_ws(" ", word[3], word[4]), 2, 19),
-        "http_method": F.substr(word[5], F.lit(2)),
-        "endpoint": word[6],
-        "protocol": F.substring(word[7], 1, 8),
-        "status": word[8].cast("int"),
-        "content_size": F.nullif(word[9], F.lit("-")).cast("bigint"),
-    }
-    searched = {
-        "host": fields.host(line),
-        "log_time": fields.log_time(line),
-        "http_method": fields.http_method(line),
-        "endpoint": fields.endpoint(line),
-        "protocol": fields.protocol(line),
-        "status": fields.status(line),
-        "content_size": fields.content_size(line),
-    }
-    regular = word.isNotNull()
+    line = F.col("line")
+    words = F.when(line.rlike(_REGULAR_LINE), F.split(line, " "))
+    day_of_week = clock.weekday(fields.as_time(F.col("log_time")).cast("date"))
+    other_fields = dict(_fields())
     return (
-        lines.withColumn("_words", F.when(line.rlike(_REGULAR_LINE), F.split(line, " ")))
-        .withColumns(
-            {name: F.when(regular, from_words[name]).otherwise(searched[name]) for name in searched}
-        )
-        .withColumn("day_of_week", F.dayname(clock.real_date(F.col("log_time"))))
-        .drop("line", "_words")
+        lines.withColumn("_words", evaluate_once(words))
+        .withColumn("log_time", evaluate_once(other_fields.pop("log_time")))
+        .withColumn("day_of_week", evaluate_once(day_of_week))
+        .withColumns(other_fields)
+        .select(*[name for name in lines.columns if name != "line"], *RECORD_COLUMNS)
     )
 
 
 def to_records(lines: DataFrame) -> DataFrame:
     """Parse lines into the record schema, dropping those without a real time."""
-    parsed = parse_fields(lines)
-    return keep_where_known(parsed, "day_of_week", F.col("day_of_week")).select(*RECORD_COLUMNS)
+    return parse_fields(lines.select("line")).where(F.col("day_of_week").isNotNull())
+
+
+def with_time(records: DataFrame) -> DataFrame:
+    """Keep the records with a real ``log_time``, and add it as the timestamp ``time``."""
+    return keep_where_known(records, "time", _real_log_time())
 
 
 def with_date(records: DataFrame) -> DataFrame:
     """Keep the records with a real ``log_time``, and add its ``log_date``."""
-    return keep_where_known(records, "log_date", clock.real_date(F.col("log_time")))
+    return keep_where_known(records, "log_date", log_date())
 
 
 def with_second(records: DataFrame) -> DataFrame:
     """Keep the records with a real ``log_time``, and add it as ``second``, counted from 1970."""
-    second = clock.to_seconds(clock.real_time(F.col("log_time")))
-    return keep_where_known(records, "second", second)
+    return keep_where_known(records, "second", clock.to_seconds(_real_log_time()))
+
+
+def log_date() -> Column:
+    """The date of a record's ``log_time``; null if that is not a real time."""
+    return _real_log_time().cast("date").alias("log_date")
 
 
 def keep_where_known(frame: DataFrame, name: str, value: Column) -> DataFrame:
-    """Set a column to a costly value and drop the rows where it is null, computing it only once.
+    """Set a column to a costly value and drop the rows where it is null."""
+    return frame.withColumn(name, evaluate_once(value)).where(F.col(name).isNotNull())
+
+
+def evaluate_once(value: Column) -> Column:
+    """A costly value, in a form that later filters use instead of computing it again.
 
-    Spark pushes a plain filter below the projection by copying the whole expression into it. It
-    cannot push one through a generator, so the value is passed through a one-element array.
+    Spark pushes a filter below a projection by copying the whole expression into it, once for each
+    mention. It cannot push one through a generator, so the value goes through a one-element array.
     """
-    return frame.withColumn(name, F.explode(F.array(value))).where(F.col(name).isNotNull())
+    return F.explode(F.array(value))
+
+
+@cache
+def _real_log_time() -> Column:
+    return clock.real_time(F.col("log_time"))
+
+
+@cache
+def _fields() -> dict[str, Column]:
+    """Each field from the ``_words`` of a regular line, or else by searching the ``line``."""
+    line, words = F.col("line"), F.col("_words")
+    bracketed_time = F.concat_ws(" ", words[3], words[4])
+    search_or_word = {
+        "host": (fields.host, words[0]),
+        "log_time": (fields.log_time, bracketed_time.substr(2, len(clock.TIME_FORMAT))),
+        "http_method": (fields.http_method, F.substr(words[5], F.lit(2))),
+        "endpoint": (fields.endpoint, words[6]),
+        "protocol": (fields.protocol, words[7].substr(1, len("HTTP/1.1"))),
+        "status": (fields.status, words[8].cast("int")),
+        "content_size": (fields.content_size, F.nullif(words[9], F.lit("-")).try_cast("bigint")),
+    }
+    is_irregular = words.isNull()
+    return {
+        name: F.when(is_irregular, search(line)).otherwise(word)
+        for name, (search, word) in search_or_word.items()
+    }

@@ -8,7 +8,7 @@ length of every chain, and a tail of n hops is finished in about log n steps.
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir import session
@@ -22,94 +22,120 @@ def shortest_path_tree(edges: DataFrame, start: str) -> DataFrame:
     ``depth`` is the fewest edges needed, and ``parent`` the smallest node that is one edge and one
     level before it. The start is always there, with depth 0 and no parent.
     """
-    spark = edges.sparkSession
-    origin = spark.range(1, numPartitions=1).select(
+    origin = edges.sparkSession.range(1, numPartitions=1).select(
         F.lit(start).alias("node"), F.lit(0).cast("bigint").alias("depth")
     )
-    links = Snapshot(
-        edges.where(F.col("target") != start).withColumn("hops", F.lit(1).cast("bigint")),
-        links=F.count("*"),
-    )
-    with session.settings(spark, skew.SPLIT_SKEWED_JOINS):
-        reached = _depths(links.frame, origin, longest=links.measured["links"])
+    stored = Snapshot(edges.where(F.col("target") != start), rows=F.count("*"))
+    reached, last_level = _search_core(stored, origin)
+    if last_level is not None:
+        reached = reached.unionByName(_search_tails(stored, reached, last_level))
     nearest = F.min(F.struct("depth", "source"))
     return (
-        _offers(links.frame, reached)
+        _one_edge_further(stored.frame, reached)
         .groupBy("node")
         .agg(nearest["depth"].alias("depth"), nearest["source"].alias("parent"))
         .unionByName(origin, allowMissingColumns=True)
     )
 
 
-def _depths(links: DataFrame, reached: DataFrame, longest: int) -> DataFrame:
-    superseded: list[Snapshot] = []
-    widest, in_tails = 0, False
-    for level in count(1):
-        is_improved = ~F.col("depth").eqNullSafe(F.col("earlier_depth"))
-        current = [Snapshot(_advance(links, reached), improved=F.count_if(is_improved))]
-        reached, improved = current[0].frame.drop("earlier_depth"), current[0].measured["improved"]
-        widest, in_tails = max(widest, improved), in_tails or improved <= widest
-        if improved and in_tails:
-            shorter = _bypass(_still_useful(links, reached, level), _ways_in(links, reached))
-            current.append(Snapshot(shorter.where(F.col("hops") <= longest)))
-            links = current[1].frame
-        for snapshot in superseded:
-            snapshot.discard()
-        if not improved:
-            return reached
-        superseded = current
-
-
-def _offers(links: DataFrame, reached: DataFrame) -> DataFrame:
-    return links.join(reached.withColumnRenamed("node", "source"), "source").select(
-        F.col("target").alias("node"), (F.col("depth") + F.col("hops")).alias("depth"), "source"
+def _one_edge_further(edges: DataFrame, reached: DataFrame) -> DataFrame:
+    return edges.join(reached.withColumnRenamed("node", "source"), "source").select(
+        F.col("target").alias("node"), (F.col("depth") + 1).alias("depth"), "source"
     )
 
 
-def _advance(links: DataFrame, reached: DataFrame) -> DataFrame:
-    return (
-        reached.withColumn("earlier_depth", F.col("depth"))
-        .unionByName(_offers(links, reached), allowMissingColumns=True)
-        .groupBy("node")
-        .agg(F.min("depth").alias("depth"), F.min("earlier_depth").alias("earlier_depth"))
+def _search_core(edges: Snapshot, origin: DataFrame) -> tuple[DataFrame, int | None]:
+    """Go level by level while they widen. Return the depths, and the last level unless empty."""
+    reached, previous, widest = origin, None, 0
+    with session.settings(origin.sparkSession, skew.iteration_settings(edges.measured["rows"])):
+        for level in count(1):
+            frontier = reached.where(F.col("depth") == level - 1)
+            offers = _one_edge_further(edges.frame, frontier).drop("source")
+            current = Snapshot(
+                reached.unionByName(offers).groupBy("node").agg(F.min("depth").alias("depth")),
+                width=F.count_if(F.col("depth") == level),
+            )
+            if previous:
+                previous.discard()
+            reached, previous, width = current.frame, current, current.measured["width"]
+            if width <= widest:
+                return reached, level if width else None
+            widest = width
+
+
+def _search_tails(edges: Snapshot, core: DataFrame, last_level: int) -> DataFrame:
+    """The depths of the nodes beyond the core.
+
+    The state is one table of links, each ``hops`` long. A link with a null ``source`` comes from
+    the start, so its length is the best depth known for its target.
+    """
+    spark, edge_count = core.sparkSession, edges.measured["rows"]
+    beyond = edges.frame.join(core.withColumnRenamed("node", "target"), "target", "left_anti")
+    depth = F.col("depth")
+    proposals = beyond.join(core.withColumnRenamed("node", "source"), "source", "left").select(
+        F.when(depth.isNull(), F.col("source")).alias("source"),
+        "target",
+        (F.zeroifnull(depth) + 1).alias("hops"),
+        F.lit(None).cast("bigint").alias("known_depth"),
     )
+    is_improved = _is_from_start() & ~F.col("hops").eqNullSafe(F.col("known_depth"))
+    previous, rows = None, edge_count
+    for level in count(last_level + 1):
+        # No shortest path has more hops than the graph has edges, but a cycle's keep doubling.
+        shortest = (
+            proposals.where(F.col("hops") <= edge_count)
+            .groupBy("source", "target")
+            .agg(F.min("hops").alias("hops"), F.min("known_depth").alias("known_depth"))
+        )
+        with session.settings(spark, skew.iteration_settings(rows)):
+            state = Snapshot(shortest, rows=F.count("*"), improved=F.count_if(is_improved))
+        if previous:
+            previous.discard()
+        depths = state.frame.where(_is_from_start())
+        if not state.measured["improved"]:
+            return depths.select(F.col("target").alias("node"), F.col("hops").alias("depth"))
+        proposals = _advance(state.frame, level).unionByName(
+            depths.withColumn("known_depth", F.col("hops")), allowMissingColumns=True
+        )
+        previous, rows = state, state.measured["rows"]
 
 
-def _still_useful(links: DataFrame, reached: DataFrame, level: int) -> DataFrame:
-    """Drop links that cannot improve their target: all depths below ``level`` have been passed on."""
-    with_depth = links.join(reached.withColumnRenamed("node", "target"), "target", "left")
-    may_improve = F.col("depth").isNull() | (F.col("hops") + level < F.col("depth"))
-    return with_depth.where(may_improve).drop("depth")
+def _is_from_start() -> Column:
+    return F.col("source").isNull()
 
 
-def _ways_in(links: DataFrame, reached: DataFrame) -> DataFrame:
-    """The links into each unreached node that has no more than two."""
-    way_in = F.struct("source", "hops")
+def _advance(links: DataFrame, final_depth: int) -> DataFrame:
+    """Pass known depths along the links, and move links past sources that have one way in.
+
+    Depths up to ``final_depth`` cannot improve, so the links that leave those nodes are used up.
+    A way in from the link's own target does not count, which lets two-way chains shrink as well.
+    """
+    depth, ways, target = F.col("depth"), F.col("ways"), F.col("target")
+    from_start = F.struct(F.lit(None).cast("string").alias("source"), depth.alias("hops"))
+    unmoved = F.struct("source", F.lit(0).cast("bigint").alias("hops"))
+    remaining = (
+        F.when(depth.isNotNull(), F.when(depth > final_depth, unmoved))
+        .when(ways > 2, unmoved)
+        .when((ways == 1) | (F.col("other.source") == target), F.col("one"))
+        .when(F.col("one.source") == target, F.col("other"))
+        .otherwise(unmoved)
+    )
     return (
-        links.groupBy(F.col("target").alias("node"))
-        .agg(F.count("*").alias("ways"), F.min(way_in).alias("one"), F.max(way_in).alias("other"))
-        .where(F.col("ways") <= 2)
-        .join(reached, "node", "left_anti")
+        links.join(_ways_in(links), "source")
+        .withColumn("way", F.explode(F.array(from_start, remaining)))
+        .where(F.col("way.hops").isNotNull())
+        .select("way.source", target, (F.col("way.hops") + F.col("hops")).alias("hops"))
     )
 
 
-def _bypass(links: DataFrame, ways_in: DataFrame) -> DataFrame:
-    """Start each link a node earlier if its source has one way in, not counting its own target."""
-    only_way = (
-        F.when(F.col("ways") == 1, F.col("one"))
-        .when(F.col("other.source") == F.col("target"), F.col("one"))
-        .when(F.col("one.source") == F.col("target"), F.col("other"))
+def _ways_in(links: DataFrame) -> DataFrame:
+    """Per node, as a ``source``: its known depth, its number of ways in, and two of them."""
+    way_in = F.struct("source", "hops")
+    nodes = links.groupBy("target").agg(
+        F.min(F.when(_is_from_start(), F.col("hops"))).alias("depth"),
+        F.count("*").alias("ways"),
+        F.min(way_in).alias("one"),
+        F.max(way_in).alias("other"),
     )
     # A skewed join is only split if both sides come fresh from a shuffle, hence the rebalance.
-    by_source = ways_in.withColumnRenamed("node", "source").hint("rebalance")
-    return (
-        links.join(by_source, "source", "left")
-        .select(
-            F.coalesce(only_way["source"], "source").alias("source"),
-            "target",
-            (F.col("hops") + F.zeroifnull(only_way["hops"])).alias("hops"),
-        )
-        .where(F.col("source") != F.col("target"))
-        .groupBy("source", "target")
-        .agg(F.min("hops").alias("hops"))
-    )
+    return nodes.withColumnRenamed("target", "source").hint("rebalance")

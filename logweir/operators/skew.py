@@ -1,16 +1,24 @@
-"""Joins and expansions that stay parallel when one key holds a large part of the rows."""
+"""Joins, windows and expansions that stay parallel when one key holds a large part of the rows.
+
+Such a key is called hot. Its rows are salted into lanes, each small enough for one task, or set
+apart for a plan that does not need them in one place. Ordinary keys pay for neither.
+"""
+
+import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logweir import session
 from logweir.sources.scratch import Snapshot
 
 # The rows of one key that a single task is asked to handle.
-ROWS_PER_LANE = 200_000
+ROWS_PER_LANE = 50_000
 
-# The bound on the broadcast list of hot keys. A key beyond it holds less than this fraction of the
-# rows, and is joined in one lane like any ordinary key.
-_HOT_KEYS = 10_000
+# The bound on any list of hot keys that is collected or broadcast. A key beyond it holds less than
+# this fraction of the rows, and is handled, just as exactly, like an ordinary key.
+MAX_HOT_KEYS = 10_000
 
 # For joins of stored tables: split a hot key's partition even if that takes one more shuffle.
 SPLIT_SKEWED_JOINS = {
@@ -19,6 +27,12 @@ SPLIT_SKEWED_JOINS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# A key that fills a lane has about this many rows in the sample that looks for hot keys.
+_SAMPLED_ROWS_PER_LANE = 100
+
+# A table that fills no more lanes than this is too small for skew to matter.
+_FEW_LANES = 8
+
 
 def lane_count(rows: Column, rows_per_lane: int | None = None) -> Column:
     """Into how many lanes a key with this many rows is split; at least one."""
@@ -35,6 +49,35 @@ def every_lane(lanes: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), lanes - 1))
 
 
+def hot_keys(frame: DataFrame, key: str) -> list:
+    """The non-null values of ``key`` that fill more than a lane, judged from a sample."""
+    fraction = min(1.0, _SAMPLED_ROWS_PER_LANE / ROWS_PER_LANE)
+    counts = frame.select(key).sample(fraction, seed=0).dropna().groupBy(key).count()
+    hot = counts.where(F.col("count") > ROWS_PER_LANE * fraction)
+    return [row[key] for row in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+
+
+def isolate_hot(
+    frame: DataFrame, key: str, transform: Callable[[DataFrame, bool], DataFrame]
+) -> DataFrame:
+    """Unite ``transform(rows, are_hot)`` of the rows of hot keys and of all other rows.
+
+    Ordinary keys can then take a plain window, with one shuffle, and only the hot ones need a plan
+    that splits them.
+    """
+    keys = hot_keys(frame, key)
+    if not keys:
+        return transform(frame, False)
+    is_hot = F.col(key).isin(keys)
+    ordinary = frame.where(~is_hot | F.col(key).isNull())
+    return transform(ordinary, False).unionByName(transform(frame.where(is_hot), True))
+
+
+def fold_copies(rows: DataFrame, are_hot: bool) -> DataFrame:
+    """Add a ``count``. Equal rows of a hot key become one, since no finer key could part them."""
+    return rows.groupBy(*rows.columns).count() if are_hot else rows.withColumn("count", F.lit(1))
+
+
 class Lookup(Snapshot):
     """A stored table with one row per ``key``, to be joined to many rows per key.
 
@@ -45,7 +88,9 @@ class Lookup(Snapshot):
 
     def __init__(self, frame: DataFrame, key: str, size: str, **aggregates: Column) -> None:
         self._key = key
-        self._lanes = lane_count(F.col(size))
+        # A few lanes for each partition are enough to fill them evenly.
+        most_lanes = _FEW_LANES * session.shuffle_width(frame.sparkSession)
+        self._lanes = F.least(lane_count(F.col(size)), F.lit(most_lanes))
         super().__init__(frame, hot_keys=F.count_if(self._lanes > 1), **aggregates)
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
@@ -56,7 +101,7 @@ class Lookup(Snapshot):
             self.frame.select(self._key, self._lanes.alias("_lanes"))
             .where(F.col("_lanes") > 1)
             .orderBy(F.desc("_lanes"))
-            .limit(_HOT_KEYS)
+            .limit(MAX_HOT_KEYS)
         )
         lane = one_lane(F.coalesce("_lanes", F.lit(1)), *rows.columns)
         dealt = rows.join(F.broadcast(hot), self._key, "left").withColumn("_lane", lane)
@@ -82,5 +127,22 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution sizes tasks by their input, and would give such a step too few.
     """
-    width = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(width, *keys)
+    return frame.repartition(session.shuffle_width(frame.sparkSession), *keys)
+
+
+def iteration_settings(rows: int) -> dict[str, str]:
+    """Session settings for one step of an iteration whose stored state has ``rows`` rows.
+
+    A large state gets its skewed joins split. For a small one, the job that adaptive execution
+    spends on each shuffle and broadcast is most of the cost, so it gets a fixed, narrow plan.
+    """
+    # Without stage numbers in their names, equal steps share one compiled class.
+    shared_code = {"spark.sql.codegen.useIdInClassName": "false"}
+    lanes = math.ceil(rows / ROWS_PER_LANE)
+    if lanes > _FEW_LANES:
+        return shared_code | SPLIT_SKEWED_JOINS
+    return shared_code | {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": str(2 * max(lanes, 1)),
+    }

@@ -1,10 +1,17 @@
-"""Sessions and page-to-page steps, without sending a host's requests to a single task."""
+"""Sessions and page-to-page steps, without sending a busy host's requests to a single task.
+
+Functions that take ``are_hot`` are meant for :func:`logweir.operators.skew.isolate_hot`. They give
+the same rows either way: for ordinary hosts with one shuffle, and for hot ones in slices of time.
+"""
+
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.functions import clock, measures
-from logweir.operators import ordering, parsing
+from logweir.operators import ordering, parsing, skew
 
 # A session ends once its host has been quiet for longer than this.
 SESSION_GAP_SECONDS = 30 * clock.MINUTE
@@ -22,10 +29,16 @@ def page_requests(records: DataFrame) -> DataFrame:
     return host_requests(records.where(measures.has_endpoint()))
 
 
-def host_order(*within_second: Column | str) -> ordering.SlicedOrder:
-    """Each host's rows in time order, in slices of five minutes."""
-    slice_no = clock.period_no(F.col("second"), _SLICE_SECONDS)
-    return ordering.SlicedOrder(keys=["host"], by=["second", *within_second], slice_no=slice_no)
+def in_time_order(
+    requests: DataFrame,
+    are_hot: bool,
+    keys: Sequence[str] = ("host",),
+    within_second: Sequence[Column | str] = (),
+) -> tuple[DataFrame, ordering.Order]:
+    """Prepare requests to be followed through time: rows with a ``count``, and their order."""
+    slice_no = clock.period_no(F.col("second"), _SLICE_SECONDS) if are_hot else None
+    order = ordering.Order(keys, ["second", *within_second], slice_no)
+    return skew.fold_copies(requests, are_hot), order
 
 
 def slot(gap_seconds: int) -> Column:
@@ -35,31 +48,19 @@ def slot(gap_seconds: int) -> Column:
 
 def slot_spans(requests: DataFrame, gap_seconds: int, *aggregates: Column) -> DataFrame:
     """Reduce requests to one row per host and slot, from ``first_second`` to ``last_second``."""
-    return requests.groupBy("host", slot(gap_seconds)).agg(
+    return requests.groupBy(slot(gap_seconds), "host").agg(
         F.min("second").alias("first_second"), F.max("second").alias("last_second"), *aggregates
     )
 
 
-def number_sessions(spans: DataFrame, gap_seconds: int) -> DataFrame:
-    """Add ``session_no``, from 1 per host, to spans of activity, which may overlap.
+def merge_spans(spans: DataFrame, gap_seconds: int, *aggregates: Column) -> DataFrame:
+    """Merge spans of activity, which may overlap, into one row per ``host`` and ``session_no``.
 
     A host's spans do meet in one task, but their number is bounded by the calendar and not by the
     host's traffic: with the default gap there are 48 slots a day.
     """
-    in_time = Window.partitionBy("host").orderBy("first_second", "last_second")
-    active_until = F.max("last_second").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    is_break = F.col("first_second") - active_until > gap_seconds
-    return (
-        spans.withColumn("_break", is_break)
-        .withColumn("session_no", F.count_if("_break").over(in_time) + 1)
-        .drop("_break")
-    )
-
-
-def merge_spans(spans: DataFrame, gap_seconds: int, *aggregates: Column) -> DataFrame:
-    """Merge spans into one row per ``host`` and ``session_no``."""
     return (
-        number_sessions(spans, gap_seconds)
+        _number_sessions(spans, gap_seconds, "first_second", "last_second")
         .groupBy("host", "session_no")
         .agg(
             F.min("first_second").alias("first_second"),
@@ -69,15 +70,39 @@ def merge_spans(spans: DataFrame, gap_seconds: int, *aggregates: Column) -> Data
     )
 
 
+def with_session_no(requests: DataFrame, are_hot: bool, gap_seconds: int) -> DataFrame:
+    """Add to each request its ``session_no``, from 1 per host.
+
+    A hot host's requests look their number up by slot, so only its slots meet in one task.
+    """
+    if not are_hot:
+        return _number_sessions(requests, gap_seconds, "second", "second")
+    spans = slot_spans(requests, gap_seconds)
+    numbers = _number_sessions(spans, gap_seconds, "first_second", "last_second")
+    return (
+        requests.select("*", slot(gap_seconds))
+        .join(numbers.select("slot", "host", "session_no"), ["slot", "host"])
+        .drop("slot")
+    )
+
+
 def steps(records: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """One row for each time a ``host`` went from one endpoint straight to a different one.
 
     Requests within one second are taken in the order of their endpoints. ``second`` is the time of
     arrival at ``to_endpoint``.
     """
-    requests = page_requests(records).select("host", "second", "endpoint").distinct()
+    return skew.isolate_hot(records, "host", partial(steps_of, gap_seconds=gap_seconds))
+
+
+def steps_of(
+    records: DataFrame, are_hot: bool, gap_seconds: int = SESSION_GAP_SECONDS
+) -> DataFrame:
+    """The :func:`steps` of hosts that are all hot or all ordinary."""
+    requests = page_requests(records).select("host", "second", "endpoint")
+    rows, order = in_time_order(requests, are_hot, within_second=["endpoint"])
     return (
-        ordering.with_previous(requests, host_order("endpoint"), "second", "endpoint")
+        ordering.aggregate_before(rows, order, F.max, previous=F.struct("second", "endpoint"))
         .where(F.col("second") - F.col("previous.second") <= gap_seconds)
         .where(F.col("endpoint") != F.col("previous.endpoint"))
         .select(
@@ -87,3 +112,13 @@ def steps(records: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFra
             F.col("endpoint").alias("to_endpoint"),
         )
     )
+
+
+def _number_sessions(activity: DataFrame, gap_seconds: int, start: str, end: str) -> DataFrame:
+    in_time = Window.partitionBy("host").orderBy(start)
+    active_until = F.max(end).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        activity.withColumn("_break", F.col(start) - active_until > gap_seconds)
+        .withColumn("session_no", F.count_if("_break").over(in_time) + 1)
+        .drop("_break")
+    )

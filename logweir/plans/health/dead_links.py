@@ -64,18 +64,19 @@ def source_pages(records: DataFrame, within_seconds: int = visits.SESSION_GAP_SE
     The page must be from an earlier second; of several in one second the smallest is taken. It is
     carried forward along each host's requests, so 404s and pages are never joined to each other.
     """
-    requests = (
-        visits.page_requests(records.where(F.col("status").isin(200, measures.NOT_FOUND)))
-        .groupBy("host", "second", "status", "endpoint")
-        .count()
-    )
     newest_first = F.struct((-F.col("second")).alias("minus_second"), "endpoint")
-    misses_before_pages = visits.host_order(F.desc("status"))
-    traced = ordering.aggregate_before(
-        requests, misses_before_pages, F.min, page=F.when(~measures.is_not_found(), newest_first)
-    )
+    page = F.when(~measures.is_not_found(), newest_first)
+
+    def trace(host_records: DataFrame, are_hot: bool) -> DataFrame:
+        requests = visits.page_requests(host_records).select("host", "second", "status", "endpoint")
+        misses_before_pages = [F.desc("status")]
+        rows, order = visits.in_time_order(requests, are_hot, within_second=misses_before_pages)
+        return ordering.aggregate_before(rows, order, F.min, page=page)
+
+    pages_and_misses = records.where(F.col("status").isin(200, measures.NOT_FOUND))
     return (
-        traced.where(measures.is_not_found())
+        skew.isolate_hot(pages_and_misses, "host", trace)
+        .where(measures.is_not_found())
         .where(F.col("second") + F.col("page.minus_second") <= within_seconds)
         .groupBy(
             F.col("page.endpoint").alias("source_endpoint"),

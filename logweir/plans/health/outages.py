@@ -24,7 +24,7 @@ def incidents(records: DataFrame, min_errors: int = 5, min_share: float = 0.2) -
         .where((errors >= min_errors) & (errors / F.col("requests") >= min_share))
     )
     # Along a run of adjacent slots, the slot and the count of earlier bad slots rise together.
-    by_day = ordering.SlicedOrder([], ["slot"], clock.period_no(slot * SLOT_SECONDS, clock.DAY))
+    by_day = ordering.Order([], ["slot"], clock.period_no(slot * SLOT_SECONDS, clock.DAY))
     counted = ordering.aggregate_before(bad_slots, by_day, F.sum, earlier=F.lit(1))
     runs = skew.Lookup(
         counted.withColumn("incident", slot - F.zeroifnull("earlier")), "slot", "server_errors"
@@ -50,10 +50,10 @@ def silences(records: DataFrame, longer_than_seconds: int = 600) -> DataFrame:
         .groupBy(visits.slot(longer_than_seconds))
         .agg(F.min("second").alias("first_second"), F.max("second").alias("last_second"))
     )
-    start, end = F.col("previous.last_second"), F.col("first_second")
-    by_day = ordering.SlicedOrder([], [end], clock.period_no(end, clock.DAY))
+    start, end = F.col("previous"), F.col("first_second")
+    by_day = ordering.Order([], [end], clock.period_no(end, clock.DAY))
     return (
-        ordering.with_previous(spans, by_day, "last_second")
+        ordering.aggregate_before(spans, by_day, F.max, previous=F.col("last_second"))
         .where(end - start > longer_than_seconds)
         .select(
             clock.to_time(start).alias("gap_start"),

@@ -33,10 +33,11 @@ def publish(
     A message never mixes files. Each file is closed by an end marker, which is only sent once all
     data has been delivered. A missing input or a failed delivery raises.
     """
-    numbered = open_logs(input_path).numbered_lines(spark)
+    logs = open_logs(input_path)
+    numbered = logs.numbered_lines(spark)
     topic.send(
         framing.data_messages(numbered, lines_per_message, delimiter),
-        framing.end_markers(numbered, lines_per_message),
+        framing.end_markers(logs.line_counts(numbered), lines_per_message),
     )
     log.info("published %s to topic %s", input_path, topic.name)
 
@@ -53,10 +54,10 @@ def archive(spark: SparkSession, topic: Topic, run: RunFolder) -> DataFrame:
 
 
 @job
-def publish_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_log_files(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Publish the log files to a folder topic, and return the stored messages as text."""
     topic = FolderTopic(scratch.new_folder(spark, "topic"))
-    publish(spark, tables.path(data_dir, "log_lines"), topic)
+    publish(spark, tables.path(data_dir, "log_lines"), topic, **options)
     stored = _as_text(topic.read(spark))
     return stored.select("file_id", "message_no", "line_count", "msg_key", "msg_value")
 

@@ -28,9 +28,11 @@ def behaviour(records: DataFrame, *keys: str) -> DataFrame:
     endpoint, status = F.col("endpoint"), F.col("status")
     hour = F.col("hour")
     hour_bit = F.call_function("shiftleft", F.lit(1), hour)
+    # With a sketch in place of an exact count, one row per client is shuffled, not per endpoint.
+    endpoints = F.approx_count_distinct(endpoint, rsd=0.1)
     features = {
         "log_requests": F.log(F.count("*")),
-        "endpoint_ratio": F.count_distinct(endpoint) / F.count("*"),
+        "endpoint_ratio": F.least(endpoints / F.count("*"), F.lit(1)),
         "not_found_share": measures.share(measures.is_not_found()),
         "refused_share": measures.share(status.between(400, 499) & ~measures.is_not_found()),
         "cached_share": measures.share(status == 304),

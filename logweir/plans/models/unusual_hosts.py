@@ -33,13 +33,16 @@ class NormalBehaviour:
     @classmethod
     def fit(cls, days: DataFrame) -> "NormalBehaviour":
         """Estimate both in one aggregation. Without any rows the mean is zero."""
-        rows, columns = np.triu_indices(len(FEATURES))
-        products = [f"{FEATURES[row]} * {FEATURES[column]}" for row, column in zip(rows, columns)]
-        averages = [f"zeroifnull(avg({term}))" for term in (*FEATURES, *products)]
-        mean, upper = np.split(np.array(days.selectExpr(*averages).first()), [len(FEATURES)])
-        moments = np.zeros((len(FEATURES), len(FEATURES)))
-        moments[rows, columns] = moments[columns, rows] = upper
-        return cls(mean, moments - np.outer(mean, mean) + VARIANCE_FLOOR * np.eye(len(FEATURES)))
+        value = F.col("value")
+        moments_by_feature = (
+            days.select(*FEATURES, F.posexplode(F.array(*FEATURES)).alias("feature_no", "value"))
+            .groupBy("feature_no")
+            .agg(F.avg(value), *[F.sum(value * F.col(name)) / F.count("*") for name in FEATURES])
+        )
+        mean, products = np.zeros(len(FEATURES)), np.zeros((len(FEATURES), len(FEATURES)))
+        for feature_no, own_mean, *mean_products in moments_by_feature.collect():
+            mean[feature_no], products[feature_no] = own_mean, mean_products
+        return cls(mean, products - np.outer(mean, mean) + VARIANCE_FLOOR * np.eye(len(FEATURES)))
 
     def distance(self) -> Column:
         """A row's Mahalanobis distance from the mean."""

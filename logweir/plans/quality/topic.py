@@ -14,14 +14,15 @@ _SLICE_BITS = 18
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """The ranges of offsets that are missing between two messages of a partition."""
-    order = ordering.SlicedOrder(
+    order = ordering.Order(
         keys=["topic", "partition_no"],
         by=["offset_no"],
         slice_no=F.shiftright("offset_no", _SLICE_BITS),
     )
-    lower, higher = F.col("previous.offset_no"), F.col("offset_no")
+    lower, higher = F.col("previous"), F.col("offset_no")
+    positions = messages.select(*MESSAGE_POSITION)
     return (
-        ordering.with_previous(messages.select(*MESSAGE_POSITION), order, "offset_no")
+        ordering.aggregate_before(positions, order, F.max, previous=higher)
         .where(higher - lower > 1)
         .select(
             "topic",
@@ -56,9 +57,9 @@ def arrival_delays(messages: DataFrame, delimiter: str = framing.DELIMITER) -> D
 
 
 @job
-def unpack_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def unpack_messages(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Recover the raw lines from the packed messages, each with its place in the topic."""
-    lines = framing.unpack(tables.messages(spark, data_dir))
+    lines = framing.unpack(tables.messages(spark, data_dir), **options)
     return lines.select(*MESSAGE_POSITION, "piece_no", "line")
 
 

@@ -5,7 +5,7 @@ Weekdays are the labels stored in the table, with all weeks pooled. Repeated row
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.catalog import job
@@ -36,7 +36,7 @@ def top_endpoints(records: DataFrame, limit: int = 1) -> DataFrame:
     Ties go to the smallest endpoint. ``position`` runs from 1 for Sunday to 7 for Saturday, and a
     weekday without requests is left out.
     """
-    counts = endpoint_counts(records.where(F.col("day_of_week").isin(*clock.WEEKDAYS)))
+    counts = endpoint_counts(records.where(_is_weekday()))
     top = ordering.top_per_group(counts, ["day_of_week"], [F.desc("count"), "endpoint"], limit)
     position = clock.weekday_position(F.col("day_of_week")).alias("position")
     return top.select(position, "day_of_week", "endpoint", "count")
@@ -47,9 +47,23 @@ def status_counts(records: DataFrame, status: int = measures.NOT_FOUND) -> DataF
     return records.where(F.col("status") == status).groupBy("day_of_week").count()
 
 
+def weekday_summary(records: DataFrame) -> DataFrame:
+    """Per weekday, its ``requests`` and ``not_found``, and its top ``endpoint`` and ``count``."""
+    return (
+        records.groupBy("day_of_week", "endpoint")
+        .agg(measures.requests(), measures.not_found())
+        .groupBy("day_of_week")
+        .agg(
+            *measures.sums("requests", "not_found"),
+            measures.leader("endpoint", by="requests").alias("endpoint"),
+            F.max("requests").alias("count"),
+        )
+    )
+
+
 def save_top_endpoints(records: DataFrame, output_dir: str) -> DataFrame:
     """Write :func:`top_endpoints` as a CSV file in ``output_dir``, and return the report."""
-    report = scratch.materialize(top_endpoints(records))
+    report = scratch.checkpoint(top_endpoints(records))
     write_weekday_csv(report.drop("position"), storage.join(output_dir, TOP_ENDPOINT_CSV))
     return report
 
@@ -58,7 +72,7 @@ def save_not_found(
     records: DataFrame, output_dir: str, status: int = measures.NOT_FOUND
 ) -> DataFrame:
     """Write :func:`status_counts` as a CSV file in ``output_dir``, and return the report."""
-    report = scratch.materialize(status_counts(records, status))
+    report = scratch.checkpoint(status_counts(records, status))
     write_weekday_csv(report, storage.join(output_dir, NOT_FOUND_CSV))
     return report
 
@@ -66,20 +80,34 @@ def save_not_found(
 def save_reports(records: DataFrame, output_dir: str) -> DataFrame:
     """Log the row count, write both weekday CSV files, and return all three results as one table.
 
-    Its ``report`` column is ``row_count``, ``top_endpoint`` or ``not_found``.
+    Its ``report`` column is ``row_count``, ``top_endpoint`` or ``not_found``. All three come from
+    a single pass over the records.
     """
-    rows = records.count()
-    log.info("the landed table has %d rows", rows)
-    total = records.sparkSession.range(1, numPartitions=1).select(
-        F.lit("row_count").alias("report"),
-        F.lit("all").alias("day_of_week"),
-        F.lit(None).cast("string").alias("endpoint"),
-        F.lit(rows).cast("bigint").alias("count"),
+    row_total = F.zeroifnull(F.sum("requests"))
+    summary = scratch.Snapshot(weekday_summary(records), rows=row_total)
+    log.info("the landed table has %d rows", summary.measured["rows"])
+
+    total = summary.frame.agg(F.lit("all").alias("day_of_week"), row_total.alias("count"))
+    top = summary.frame.where(_is_weekday()).select("day_of_week", "endpoint", "count")
+    not_found = summary.frame.where(F.col("not_found") > 0).select(
+        "day_of_week", F.col("not_found").alias("count")
     )
-    top = save_top_endpoints(records, output_dir).withColumn("report", F.lit("top_endpoint"))
-    not_found = save_not_found(records, output_dir).withColumn("report", F.lit("not_found"))
+    write_weekday_csv(top, storage.join(output_dir, TOP_ENDPOINT_CSV))
+    write_weekday_csv(not_found, storage.join(output_dir, NOT_FOUND_CSV))
     log.info("saved the weekday reports in %s", output_dir)
-    return total.unionByName(top.drop("position")).unionByName(not_found, allowMissingColumns=True)
+    return (
+        _labelled("top_endpoint", top)
+        .unionByName(_labelled("not_found", not_found), allowMissingColumns=True)
+        .unionByName(_labelled("row_count", total), allowMissingColumns=True)
+    )
+
+
+def _is_weekday() -> Column:
+    return F.col("day_of_week").isin(*clock.WEEKDAYS)
+
+
+def _labelled(name: str, report: DataFrame) -> DataFrame:
+    return report.select(F.lit(name).alias("report"), "*")
 
 
 @job
@@ -99,8 +127,11 @@ def top_endpoint_by_weekday(
 
 @job
 def not_found_by_weekday(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    status: int = measures.NOT_FOUND,
 ) -> DataFrame:
     """Count each weekday's 404 responses, and save the report as CSV."""
     output_dir = output_dir or scratch.new_folder(spark, "reports")
-    return save_not_found(tables.records(spark, data_dir), output_dir)
+    return save_not_found(tables.records(spark, data_dir), output_dir, status)

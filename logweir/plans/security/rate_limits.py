@@ -19,14 +19,19 @@ def peak_rates(records: DataFrame, limit: int = 60) -> DataFrame:
     second, reach = F.col("second"), clock.MINUTE - 1
     own_day = clock.period_no(second, clock.DAY)
     days_reached = F.sequence(own_day, clock.period_no(second + reach, clock.DAY))
-    last_minute = Window.partitionBy("host", "day").orderBy("second").rangeBetween(-reach, 0)
+    # Spark sums a sliding frame afresh for each row, but carries a running total forward.
+    in_time = Window.partitionBy("day", "host").orderBy("second")
+    until_now, until_a_minute_ago = (
+        F.sum("requests").over(in_time.rangeBetween(Window.unboundedPreceding, end))
+        for end in (0, -clock.MINUTE)
+    )
     over_limit = F.when(F.col("load") > limit, F.col("requests")).otherwise(0)
     return (
         visits.host_requests(records)
         .groupBy("host", "second")
         .agg(measures.requests())
         .withColumn("day", F.explode(days_reached))
-        .withColumn("load", F.sum("requests").over(last_minute))
+        .withColumn("load", until_now - F.zeroifnull(until_a_minute_ago))
         .where(F.col("day") == own_day)
         .groupBy("host")
         .agg(

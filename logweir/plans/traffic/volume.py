@@ -1,12 +1,19 @@
 """Traffic by day, by kind of request and by size of response."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweir.catalog import job
 from logweir.functions import measures
-from logweir.operators import ordering, parsing, timeline
+from logweir.operators import parsing, timeline
 from logweir.sources import tables
+from logweir.sources.scratch import materialize
+
+# Size bands are logarithmic: each is 0.1% wide, and 44,000 of them cover every positive bigint.
+_BANDS_PER_E_FOLD = 1000
 
 
 def daily_summary(records: DataFrame) -> DataFrame:
@@ -53,36 +60,41 @@ def status_cube(records: DataFrame) -> DataFrame:
 def size_percentiles(records: DataFrame, percentiles: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
     """Exact nearest-rank percentiles of the known response sizes per weekday and status class.
 
-    Spark's own ``percentile`` gathers a group's distinct values in one task. This counts each size
-    and finds the ranks in a running total that is spread over the cluster.
+    Spark's own ``percentile`` gathers a group's distinct values in one task. Here a histogram of
+    narrow bands shows where each wanted rank lies, and only the sizes in those bands are sorted.
     """
-    keys = ["day_of_week", "status_class"]
-    sizes = (
-        records.where(F.col("content_size").isNotNull())
+    keys, size = ["day_of_week", "status_class"], F.col("content_size")
+    ranks = {"min_size": 0, **{f"p{percent}": percent for percent in percentiles}, "max_size": 100}
+    sizes = materialize(
+        records.where(size.isNotNull())
         .groupBy("day_of_week", measures.status_class(), "content_size")
         .count()
+        .withColumn("band", F.floor(F.asinh(size) * _BANDS_PER_E_FOLD))
     )
-    sliced, order = ordering.slice_by_range(sizes, keys, ["content_size"])
-    totals = sliced.groupBy(*keys).agg(F.sum("count").alias("responses"))
-
-    def percentile(percent: int) -> Column:
-        starts_below_rank = F.zeroifnull("smaller") * 100 < F.col("responses") * percent
-        return F.max(F.when(starts_below_rank, F.col("content_size"))).alias(f"p{percent}")
-
-    # Joining by slice keeps a large group apart, and reuses the running total's partitioning.
-    slices = sliced.select(*keys, "slice_no").distinct().join(totals, keys)
+    whole_group, in_band = Window.partitionBy(*keys), Window.partitionBy("band", *keys)
+    bands = (
+        sizes.groupBy("band", *keys)
+        .agg(*measures.sums("count"))
+        .withColumn("responses", F.sum("count").over(whole_group))
+        .withColumn("smaller", F.sum("count").over(whole_group.orderBy("band")) - F.col("count"))
+        .where(reduce(or_, map(_holds_percentile, ranks.values())))
+    )
+    smaller_in_band = F.sum("count").over(in_band.orderBy(size)) - F.col("count")
     return (
-        ordering.aggregate_before(sliced, order, F.sum, smaller=F.col("count"))
-        .join(slices, [*keys, "slice_no"])
+        sizes.join(bands.drop("count"), ["band", *keys])
+        .withColumn("smaller", F.col("smaller") + smaller_in_band)
         .groupBy(*keys, "responses")
-        .agg(
-            F.min("content_size").alias("min_size"),
-            *map(percentile, percentiles),
-            F.max("content_size").alias("max_size"),
-        )
+        .agg(*[F.max(F.when(_holds_percentile(ranks[name]), size)).alias(name) for name in ranks])
     )
 
 
+def _holds_percentile(percent: int) -> Column:
+    """Whether the ``count`` responses that follow the ``smaller`` ones include a percentile."""
+    hundredfold_rank = F.greatest(F.col("responses") * percent, F.lit(1))
+    before, through = F.col("smaller"), F.col("smaller") + F.col("count")
+    return (before * 100 < hundredfold_rank) & (hundredfold_rank <= through * 100)
+
+
 @job
 def daily_traffic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each day's traffic, audience and errors, with a trailing seven-day average."""

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.catalog import job
-from logweir.functions import clock, measures
+from logweir.functions import measures
 from logweir.operators import framing, parsing, skew
 from logweir.schemas import RECORD_COLUMNS
 from logweir.sources import landed, scratch, tables
@@ -41,7 +41,7 @@ def backfill(lines: DataFrame, table_path: str, delimiter: str = framing.DELIMIT
 
     rows_after = _rows_per_date(landed.read(spark, table_path), "rows_after")
     return (
-        compared.select(_log_date(), "rows_offered", "rows_added")
+        compared.select(parsing.log_date(), "rows_offered", "rows_added")
         .unionByName(rows_before, allowMissingColumns=True)
         .unionByName(rows_after, allowMissingColumns=True)
         .groupBy("log_date")
@@ -73,12 +73,8 @@ def _written_day() -> Column:
     return F.substring("log_time", 1, len("yyyy-MM-dd"))
 
 
-def _log_date() -> Column:
-    return clock.real_date(F.col("log_time")).alias("log_date")
-
-
 def _rows_per_date(records: DataFrame, name: str) -> DataFrame:
-    return records.groupBy(_log_date()).agg(F.count("*").alias(name))
+    return records.groupBy(parsing.log_date()).agg(F.count("*").alias(name))
 
 
 @job

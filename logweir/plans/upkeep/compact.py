@@ -9,7 +9,8 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from logweir import schemas, session
 from logweir.catalog import job
-from logweir.functions import clock, measures
+from logweir.functions import measures
+from logweir.operators import parsing
 from logweir.sources import landed, scratch, tables
 from logweir.sources.storage import Location
 
@@ -41,8 +42,7 @@ def compact(
     if source.contains(target) or target.contains(source):
         raise ValueError("the compacted table must lie apart from its source")
     wanted = F.lit(True) if dates is None else F.col("log_date").isin(list(dates))
-    log_date = clock.real_date(F.col("log_time"))
-    rows = landed.read(spark, source_path).withColumn("log_date", log_date).where(wanted)
+    rows = landed.read(spark, source_path).select("*", parsing.log_date()).where(wanted)
     expected = rows.count()
     _write_by_date(rows, target_path, target_file_bytes)
 

@@ -13,9 +13,9 @@ from logweir.sources.scratch import materialize
 def transitions(records: DataFrame) -> DataFrame:
     """How often and by how many hosts each step is taken, and its share of those from its start."""
     counts = materialize(
-        visits.steps(records)
+        skew.isolate_hot(records, "host", _steps_per_host)
         .groupBy("from_endpoint", "to_endpoint")
-        .agg(F.count("*").alias("transitions"), measures.hosts())
+        .agg(F.sum("count").alias("transitions"), F.count("*").alias("hosts"))
     )
     leaving = counts.groupBy("from_endpoint").agg(
         F.sum("transitions").alias("leaving"), F.count("*").alias("targets")
@@ -50,6 +50,11 @@ def endpoints_requested_together(
     return frequent.select(*endpoints, "baskets", "support")
 
 
+def _steps_per_host(records: DataFrame, are_hot: bool) -> DataFrame:
+    """Count each host's steps while its rows still lie together, which saves a shuffle."""
+    return visits.steps_of(records, are_hot).groupBy("host", "from_endpoint", "to_endpoint").count()
+
+
 def _edges(records: DataFrame) -> DataFrame:
     counts = visits.steps(records).groupBy("from_endpoint", "to_endpoint").count()
     return counts.toDF("source", "target", "weight")

@@ -5,27 +5,35 @@ from pyspark.sql import functions as F
 
 from logweir.catalog import job
 from logweir.functions import clock, measures
-from logweir.operators import visits
+from logweir.operators import skew, visits
 from logweir.sources import tables
 
 
 def sessions(records: DataFrame, gap_seconds: int = visits.SESSION_GAP_SECONDS) -> DataFrame:
     """One row per host and session, with its times, requests, endpoints, 404s and bytes."""
-    requests = visits.host_requests(records)
-    slots = visits.number_sessions(visits.slot_spans(requests, gap_seconds), gap_seconds)
-    return (
-        requests.groupBy("host", visits.slot(gap_seconds), "endpoint")
-        .agg(measures.requests(), measures.not_found(), measures.total_bytes())
-        .join(slots, ["host", "slot"])
-        .groupBy("host", "session_no")
-        .agg(
-            clock.to_time(F.min("first_second")).alias("start_time"),
-            clock.to_time(F.max("last_second")).alias("end_time"),
-            *measures.sums("requests"),
-            F.count_distinct("endpoint").alias("endpoints"),
-            *measures.sums("not_found", "total_bytes"),
+
+    def summarise(host_records: DataFrame, are_hot: bool) -> DataFrame:
+        counted = _count_requests(visits.host_requests(host_records), are_hot)
+        return (
+            visits.with_session_no(counted, are_hot, gap_seconds)
+            .groupBy("host", "session_no")
+            .agg(
+                clock.to_time(F.min("second")).alias("start_time"),
+                clock.to_time(F.max("second")).alias("end_time"),
+                F.sum("count").alias("requests"),
+                F.count_distinct("endpoint").alias("endpoints"),
+                F.sum(F.col("count") * F.col("not_found")).alias("not_found"),
+                F.sum(F.col("count") * F.col("bytes")).alias("total_bytes"),
+            )
         )
-    )
+
+    return skew.isolate_hot(records, "host", summarise)
+
+
+def _count_requests(requests: DataFrame, are_hot: bool) -> DataFrame:
+    not_found = F.when(measures.is_not_found(), 1).otherwise(0).alias("not_found")
+    size = F.zeroifnull("content_size").alias("bytes")
+    return skew.fold_copies(requests.select("host", "second", "endpoint", not_found, size), are_hot)
 
 
 def entries_and_exits(
@@ -71,8 +79,9 @@ def daily_peaks(records: DataFrame, gap_seconds: int = visits.SESSION_GAP_SECOND
     opens = F.greatest(first, midnight)
     closes = F.least(last + 1, midnight + clock.DAY)
     events = F.stack(F.lit(2), opens, F.lit(1), closes, F.lit(-1)).alias("second", "change")
+    spans = visits.slot_spans(visits.host_requests(records), gap_seconds)
     return (
-        visits.merge_spans(visits.slot_spans(visits.host_requests(records), gap_seconds), gap_seconds)
+        visits.merge_spans(spans, gap_seconds)
         .withColumn("day", F.explode(days))
         .select(clock.to_date(midnight).alias("log_date"), events)
         .groupBy("log_date", "second")

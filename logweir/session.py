@@ -1,10 +1,41 @@
-"""Temporary changes to a Spark session's settings."""
+"""The Spark session: settings that suit log jobs, and temporary changes to them.
+
+Every job also runs, with the same results, on a session that its caller has configured.
+"""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Logs compress tenfold and are costly to parse, so Spark's smallest split of 4 MiB would leave most
+# cores idle on a small table or micro-batch.
+FINE_SPLITS = {"spark.sql.files.openCostInBytes": "256k"}
+
+
+def start(name: str = "logweir", config: Mapping[str, str] | None = None) -> SparkSession:
+    """Return a session for log jobs. The master and its resources come from ``spark-submit``."""
+    spark = (
+        SparkSession.builder.appName(name)
+        # Noting the Python call site of every column expression triples the time to build a plan.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=dict(config or {}))
+        .getOrCreate()
+    )
+    for key, value in unless_set(spark, FINE_SPLITS).items():
+        spark.conf.set(key, value)
+    return spark
+
+
+def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of ``defaults`` for which the session's owner has not chosen a value."""
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
 
 @contextmanager
 def settings(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None]:

@@ -17,14 +17,14 @@ _CSV_OPTIONS = {
 
 
 def write_weekday_csv(report: DataFrame, path: str) -> None:
-    """Write a report of one row per ``day_of_week`` to the file ``path``, Sunday first.
+    """Write a stored report of one row per ``day_of_week`` to the file ``path``, Sunday first.
 
     An earlier report at that path is overwritten, but only once the new one is complete.
     """
     spark = report.sparkSession
     staging = Location(spark, scratch.new_folder(spark, "csv"))
     position = clock.weekday_position(F.col("day_of_week"))
-    ordered = report.repartition(1).sortWithinPartitions(position.asc_nulls_last(), "day_of_week")
+    ordered = report.coalesce(1).sortWithinPartitions(position.asc_nulls_last(), "day_of_week")
     ordered.write.options(**_CSV_OPTIONS).csv(staging.uri)
     (part,) = [name for name in staging.names() if name.startswith("part-")]
     (staging / part).copy_to(Location(spark, path))

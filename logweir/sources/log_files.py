@@ -1,17 +1,26 @@
 """Raw logs, either as UTF-8 text files or as a Parquet table of their lines.
 
-Both kinds offer ``lines``, with a ``line`` column in no particular order, and ``numbered_lines``,
-with ``file_id``, ``line_no`` (from 0 in each file) and ``line``. A missing path is an error.
+Both kinds offer the same three views, and for both a missing path is an error:
+
+``lines(spark)``
+    ``file_id`` and ``line``, in no particular order.
+``numbered_lines(spark)``
+    The same with a ``line_no``, from 0 in each file.
+``line_counts(numbered)``
+    The number of ``lines`` of every ``file_id``, given its numbered lines.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir import schemas
-from logweir.operators import framing
-from logweir.sources.scratch import materialize
+from logweir.operators import framing, ordering
+from logweir.sources import file_streams
+
+# Only a line feed ends a line. A carriage return before it goes when the line is stripped.
+_TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 
 @dataclass(frozen=True)
@@ -26,6 +35,9 @@ class LineTable:
     def numbered_lines(self, spark: SparkSession) -> DataFrame:
         return framing.number_lines(self.lines(spark))
 
+    def line_counts(self, numbered: DataFrame) -> DataFrame:
+        return numbered.groupBy("file_id").agg(F.count("*").alias("lines"))
+
 
 @dataclass(frozen=True)
 class TextFiles:
@@ -34,34 +46,46 @@ class TextFiles:
     path: str
 
     def lines(self, spark: SparkSession) -> DataFrame:
-        text = spark.read.text(self.path, lineSep="\n", recursiveFileLookup=True)
-        return text.select(
-            F.xxhash64("_metadata.file_path").alias("file_id"),
+        return self._text(spark).select(
+            _file_id(F.col("_metadata.file_path")),
             F.col("_metadata.file_block_start").alias("split_start"),
-            F.make_valid_utf8("value").alias("line"),
+            _line(),
         )
 
     def numbered_lines(self, spark: SparkSession) -> DataFrame:
-        """Number the lines without shuffling them.
-
-        A scan reads each split of a file in order, so a line's number is its place in the split
-        plus the lines of the file's earlier splits. The scan is stored first because Spark may cut
-        the files differently when it reads them again.
+        # A scan reads each split of a file in order, so the lines need no sorting.
+        lines = ordering.number_as_stored(self.lines(spark), ["file_id"], "split_start", "line_no")
+        return lines.select("file_id", "line_no", "line")
+
+    def line_counts(self, numbered: DataFrame) -> DataFrame:
+        # A scan skips empty files, so those are taken from the listing that Spark holds anyway.
+        spark = numbered.sparkSession
+        listed = spark.createDataFrame(self._text(spark).inputFiles(), "string")
+        files = listed.select(_file_id(F.col("value")))
+        every_file = numbered.unionByName(files, allowMissingColumns=True)
+        return every_file.groupBy("file_id").agg(F.count("line_no").alias("lines"))
+
+    def follow(self, spark: SparkSession) -> DataFrame:
+        """A stream of the ``line`` rows of every file that is in the folder or is moved into it.
+
+        Each file is read once, so a server should move a log here only when it has finished it.
         """
-        scanned = materialize(
-            self.lines(spark).withColumn("scan_no", F.monotonically_increasing_id())
-        )
-        lines_so_far = F.sum("lines").over(Window.partitionBy("file_id").orderBy("split_start"))
-        splits = (
-            scanned.groupBy("file_id", "split_start")
-            .agg(F.count("*").alias("lines"), F.max("scan_no").alias("last_scan_no"))
-            .withColumn("shift", lines_so_far - 1 - F.col("last_scan_no"))
-        )
-        return scanned.join(materialize(splits), ["file_id", "split_start"]).select(
-            "file_id", (F.col("scan_no") + F.col("shift")).alias("line_no"), "line"
-        )
+        source = file_streams.reader(spark, _TEXT_OPTIONS)
+        return source.text(file_streams.pattern(spark, self.path)).select(_line())
+
+    def _text(self, spark: SparkSession) -> DataFrame:
+        return spark.read.options(**_TEXT_OPTIONS).text(self.path)
 
 
 def open_logs(path: str) -> LineTable | TextFiles:
     """Treat a path that ends in ``.parquet`` as a table of lines, and any other as text."""
     return LineTable(path) if path.rstrip("/").endswith(".parquet") else TextFiles(path)
+
+
+def _file_id(uri: Column) -> Column:
+    # A listing says file:///a where a scan says file:/a.
+    return F.xxhash64(F.replace(uri, F.lit(":///"), F.lit(":/"))).alias("file_id")
+
+
+def _line() -> Column:
+    return F.make_valid_utf8("value").alias("line")

@@ -13,6 +13,12 @@ from logweir.sources import storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Building dictionaries takes a third of a write, which a table that is read twice never earns back.
+_SHORT_LIVED = {
+    "parquet.enable.dictionary": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """Return an unused path in the shared folder."""
@@ -33,7 +39,7 @@ class Snapshot:
         if aggregates:
             named = [column.alias(name) for name, column in aggregates.items()]
             frame = frame.observe(observation, *named)
-        frame.write.parquet(self._folder.uri)
+        frame.write.options(**_SHORT_LIVED).parquet(self._folder.uri)
         self._folder.remove_at_exit()
         self.frame = spark.read.schema(frame.schema).parquet(self._folder.uri)
         self.measured = observation.get if aggregates else {}
@@ -48,6 +54,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return Snapshot(frame).frame
 
 
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but quicker for a small result that no join needs the size of."""
+    spark = frame.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(_shared_folder(spark))
+    return frame.checkpoint()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()

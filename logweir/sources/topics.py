@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from logweir import schemas
+from logweir.sources import file_streams
 from logweir.sources.scratch import materialize
 from logweir.sources.storage import Location
 
@@ -29,8 +30,9 @@ KAFKA_FORMAT = "kafka"
 # Where a message came from. On Kafka these travel as headers, beside the key and value.
 ORIGIN = ("file_id", "message_no", "line_count")
 
-# Spark's file source overlooks files that are a week older than the newest, unless told otherwise.
-_ANY_FILE_AGE = "36500d"
+# Left alone, the connector reads a whole backlog as one micro-batch, with one task for each topic
+# partition however busy it is. With full messages these bounds come to about 1 TB and 1 GB.
+_BOUNDED_READS = {"maxOffsetsPerTrigger": "10000000", "maxRecordsPerPartition": "10000"}
 
 
 @dataclass(frozen=True)
@@ -38,7 +40,7 @@ class KafkaTopic:
     """A topic on a Kafka broker. Spark's Kafka connector must be on the class path.
 
     ``options`` go to the connector unchanged, for example ``maxOffsetsPerTrigger``,
-    ``minPartitions`` (to split a busy partition over several tasks) or ``kafka.security.protocol``.
+    ``minPartitions`` or ``kafka.security.protocol``.
     """
 
     name: str = DEFAULT_TOPIC
@@ -63,8 +65,8 @@ class KafkaTopic:
             outgoing.write.format(KAFKA_FORMAT).options(**options).mode("append").save()
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        source = spark.readStream.format(KAFKA_FORMAT).options(**self._subscription())
-        return source.load().select(*_kafka_message_columns())
+        source = spark.readStream.format(KAFKA_FORMAT).options(**_BOUNDED_READS)
+        return source.options(**self._subscription()).load().select(*_kafka_message_columns())
 
     def read(self, spark: SparkSession) -> DataFrame:
         source = spark.read.format(KAFKA_FORMAT).options(**self._subscription())
@@ -87,7 +89,7 @@ class FolderTopic:
 
     Every published log file is a partition of its own, whose offsets carry on where an earlier
     publication ended. One publisher at a time may write. ``options`` go to Spark's file stream
-    source, for example ``maxBytesPerTrigger`` to work through a backlog in bounded steps.
+    source, for example ``maxBytesPerTrigger`` to work through a backlog in smaller steps.
     """
 
     path: str
@@ -115,14 +117,8 @@ class FolderTopic:
             stored.write.mode("append").parquet(self.path)
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        path = self.path
-        if Location(spark, path).is_file():
-            # The file source takes folders and patterns only, so name the file by a pattern.
-            folder, slash, name = path.rpartition("/")
-            path = f"{folder}{slash}{{{name}}}"
-        options = {"maxFileAge": _ANY_FILE_AGE, **self.options}
-        source = spark.readStream.schema(schemas.MESSAGES).options(**options)
-        return source.parquet(path)
+        source = file_streams.reader(spark, self.options).schema(schemas.MESSAGES)
+        return source.parquet(file_streams.pattern(spark, self.path))
 
     def read(self, spark: SparkSession) -> DataFrame:
         origin = [StructField(name, LongType()) for name in ORIGIN]

@@ -81,7 +81,8 @@ class Schedule(ABC):
     ) -> None:
         """Run a stream to its end on the run's checkpoint. A failed stream raises."""
         writer = writer.option("checkpointLocation", run.checkpoint)
-        with session.settings(spark, settings or {}):
+        overrides = {**session.unless_set(spark, session.FINE_SPLITS), **(settings or {})}
+        with session.settings(spark, overrides):
             query = self._with_trigger(writer).start()
         try:
             self._wait(query)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from logweir.catalog import job
 from logweir.functions import clock, measures
-from logweir.operators import framing
+from logweir.operators import framing, parsing
 from logweir.sources import tables
 from logweir.sources.sharded_table import ShardedTable
 from logweir.streaming.runs import CALENDAR_STATE, DRAIN, FOLLOW, RunFolder, Schedule
@@ -19,10 +19,11 @@ from logweir.streaming.runs import CALENDAR_STATE, DRAIN, FOLLOW, RunFolder, Sch
 def hourly_status_counts(records: DataFrame) -> DataFrame:
     """Requests and bytes per hour and status class, of a batch or a stream."""
     return (
-        _with_time(records)
+        parsing.with_time(records)
         .groupBy(F.window("time", "1 hour"), measures.status_class())
         .agg(measures.requests(), measures.total_bytes())
-        .select(F.col("window.start").alias("hour_start"), "status_class", "requests", "total_bytes")
+        .select("window.start", "status_class", "requests", "total_bytes")
+        .withColumnRenamed("start", "hour_start")
     )
 
 
@@ -32,7 +33,7 @@ def error_rate_alerts(
     """The ten-minute windows, starting every five, in which 404s and server errors are frequent."""
     is_error = measures.is_not_found() | measures.is_server_error()
     return (
-        _with_time(records)
+        parsing.with_time(records)
         .groupBy(F.window("time", "10 minutes", "5 minutes"))
         .agg(measures.requests(), F.count_if(is_error).alias("errors"))
         .select(
@@ -68,10 +69,6 @@ def track_error_rate_alerts(
     return _keep_current(alerts, "error_rate_alerts", run, schedule)
 
 
-def _with_time(records: DataFrame) -> DataFrame:
-    return records.withColumn("time", clock.real_time(F.col("log_time")))
-
-
 def _keep_current(result: DataFrame, name: str, run: RunFolder, schedule: Schedule) -> DataFrame:
     spark = result.sparkSession
     table = ShardedTable(spark, run.path(name), result.schema.toDDL())

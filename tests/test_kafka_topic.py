@@ -114,5 +114,7 @@ def test_a_subscription_starts_at_the_earliest_offset(spark, tmp_path, topic, ru
         "kafka.group.id": "reports",
         "subscribe": "logs",
         "startingoffsets": "earliest",
+        "maxoffsetspertrigger": "10000000",
+        "maxrecordsperpartition": "10000",
         "minpartitions": "64",
     }

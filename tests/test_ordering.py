@@ -24,7 +24,7 @@ def frame(spark):
 
 
 def in_slices(width):
-    return ordering.SlicedOrder(ORDER_KEYS, ["place"], F.floor(F.col("place") / width))
+    return ordering.Order(ORDER_KEYS, ["place"], F.floor(F.col("place") / width) if width else None)
 
 
 def whole_group():
@@ -32,7 +32,7 @@ def whole_group():
 
 
 @pytest.mark.parametrize("aggregate", [F.sum, F.min, F.max])
-@pytest.mark.parametrize("width", [1, 37, 10**6])
+@pytest.mark.parametrize("width", [1, 37, 10**6, None])
 def test_aggregate_before(frame, aggregate, width):
     value = F.col("value") * F.col("place")
     earlier = whole_group().rowsBetween(Window.unboundedPreceding, -1)
@@ -40,11 +40,11 @@ def test_aggregate_before(frame, aggregate, width):
     assert bag(sliced) == bag(frame.withColumn("result", aggregate(value).over(earlier)))
 
 
-@pytest.mark.parametrize("width", [1, 37, 10**6])
-def test_with_previous(frame, width):
-    plain = frame.withColumn("previous", F.lag(F.struct("place", "value")).over(whole_group()))
-    sliced = ordering.with_previous(frame, in_slices(width), "place", "value")
-    assert bag(sliced) == bag(plain.where(F.col("previous").isNotNull()))
+@pytest.mark.parametrize("width", [1, 37, 10**6, None])
+def test_the_maximum_of_the_order_gives_the_row_before(frame, width):
+    row = F.struct("place", "value")
+    sliced = ordering.aggregate_before(frame, in_slices(width), F.max, previous=row)
+    assert bag(sliced) == bag(frame.withColumn("previous", F.lag(row).over(whole_group())))
 
 
 @pytest.mark.parametrize("limit", [3, 1001, 10**6])

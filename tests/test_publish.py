@@ -61,6 +61,15 @@ def test_lines_keep_their_order_across_splits_and_files(spark, tmp_path):
     assert len({(file_id, text[0]) for file_id, _, text in numbered}) == len(logs)
 
 
+def test_an_empty_file_is_closed_by_a_marker_too(spark, tmp_path, topic):
+    folder = tmp_path / "web logs"
+    folder.mkdir()
+    (folder / "empty.log").touch()
+    (folder / "caf\u00e9 100%.log").write_text("a")
+    publish.publish(spark, str(folder), topic)
+    assert stored(spark, topic) == [MARKER, (1, None, b"a"), MARKER]
+
+
 def test_markers_are_sent_after_all_data(spark, tmp_path, topic):
     publish.publish(spark, log_file(tmp_path, "a\nb\n"), topic, 1)
     *data, marker = rows(topic.read(spark).select("offset_no", "msg_time"))
