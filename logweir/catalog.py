@@ -18,7 +18,10 @@ _jobs: dict[str, Job] = {}
 
 
 def job(function: Job) -> Job:
-    """List a function of ``(spark, data_dir)`` in the catalog, under its own name."""
+    """List a function of ``(spark, data_dir)`` in the catalog, under its own name.
+
+    A job only finds its tables. It hands any ``**options`` to the function that does the work.
+    """
     _jobs[function.__name__] = function
     return function
 
@@ -32,16 +35,24 @@ def jobs() -> dict[str, Job]:
     return dict(sorted(_jobs.items()))
 
 
+def purpose(function: Job) -> str:
+    """What a job is for, in one line."""
+    return inspect.getdoc(function).splitlines()[0]
+
+
 def check_sql(function: Job) -> str | None:
     """Return DuckDB SQL that gives the job's result, or None if SQL cannot state it.
 
     The statement is the file ``<job name>.sql`` beside the job's module. Where it says
-    ``{{name}}``, the shared subquery ``operators/<name>.sql`` is filled in.
+    ``{{name}}``, the subquery ``<name>.sql`` is filled in, from the same folder or ``operators``.
     """
     path = Path(inspect.getfile(function)).with_name(f"{function.__name__}.sql")
     return _expand(path) if path.exists() else None
 
 
 def _expand(path: Path) -> str:
-    text = path.read_text(encoding="utf-8")
-    return _PLACEHOLDER.sub(lambda found: f"(\n{_expand(_SHARED_SQL / f'{found[1]}.sql')})", text)
+    def subquery(placeholder: re.Match) -> str:
+        beside = path.with_name(f"{placeholder[1]}.sql")
+        return f"(\n{_expand(beside if beside.exists() else _SHARED_SQL / beside.name)})"
+
+    return _PLACEHOLDER.sub(subquery, path.read_text(encoding="utf-8"))

@@ -2,7 +2,6 @@
 
 import argparse
 import ast
-import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -21,6 +20,7 @@ from logweir.streaming import (
     daily_counts,
     ingest,
     live_sessions,
+    log_folder,
     new_endpoints,
     quarantine,
     redelivery,
@@ -87,6 +87,12 @@ def _ingest(args: Arguments) -> DataFrame:
     return INGESTS[args.mode](messages, _run(args), _schedule(args), args.delimiter)
 
 
+def _watch(args: Arguments) -> DataFrame:
+    """Land the log files that are delivered to a folder, each of them once."""
+    records = log_folder.ingest_folder(_spark(args), args.folder, _run(args), _schedule(args))
+    return weekday.row_count(records)
+
+
 def _archive(args: Arguments) -> None:
     """Copy a topic's messages, unchanged, into a run folder."""
     publish.archive(_spark(args), _topic(args), _run(args))
@@ -147,7 +153,7 @@ def _job(args: Arguments) -> DataFrame | None:
 def _list_jobs(args: Arguments) -> None:
     """List the named jobs."""
     for name, function in catalog.jobs().items():
-        print(f"{name:32}{inspect.getdoc(function).splitlines()[0]}")
+        print(f"{name:32}{catalog.purpose(function)}")
 
 
 def _spark(args: Arguments) -> SparkSession:
@@ -260,6 +266,9 @@ def _parser() -> argparse.ArgumentParser:
     add = command("ingest", _ingest, _add_topic, _add_run, _add_schedule)
     add("--mode", choices=INGESTS, default="plain", help="what to do besides landing")
 
+    add = command("watch", _watch, _add_run, _add_schedule)
+    add("folder", help="where finished text logs arrive")
+
     add = command("track", _track, _add_topic, _add_run, _add_schedule)
     add("table", choices=[*LIVE_TABLES, *LIVE_TABLES_WITH_HISTORY])
     add("--history", help="the landed table to start from or compare with")

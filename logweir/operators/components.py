@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from logweir import session
 from logweir.operators import skew
-from logweir.sources.scratch import Snapshot
+from logweir.scratch import Snapshot, SnapshotSeries
 
 
 def merge_labels(labelled: DataFrame, links: DataFrame) -> DataFrame:
@@ -34,15 +34,13 @@ def _distinct_links(links: DataFrame) -> Snapshot:
 
 def _roots(hooks: DataFrame) -> DataFrame:
     """Point each child at its tree's root, by jumping to its grandparent until none moves."""
-    parents, previous = hooks, None
+    parents, states = hooks, SnapshotSeries()
     while True:
-        jumped = Snapshot(
+        jumped = states.store(
             _follow(parents.withColumn("former", F.col("parent")), "parent", parents),
             moved=F.count_if(F.col("parent") != F.col("former")),
         )
-        if previous:
-            previous.discard()
-        parents, previous = jumped.frame.select("child", "parent"), jumped
+        parents = jumped.frame.select("child", "parent")
         if not jumped.measured["moved"]:
             return parents
 

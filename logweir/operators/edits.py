@@ -19,8 +19,8 @@ def best_match_one_edit_away(texts: DataFrame) -> DataFrame:
     """Match each text that is no target to the targets one insertion, deletion or change away.
 
     ``texts`` has a unique ``text``, ``is_target`` and ``weight``. The result has, for each ``text``
-    with a match, the number of ``candidates`` and the heaviest one as ``match`` with its ``weight``;
-    ties go to the smallest.
+    with a match, the number of ``candidates`` and the heaviest one as ``match``, with its
+    ``weight``. Ties go to the smallest.
     """
     parts = _parts(texts)
     shared_parts = (

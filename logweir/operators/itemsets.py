@@ -14,24 +14,26 @@ from pyspark.sql import functions as F
 
 from logweir.functions import measures
 from logweir.operators import skew
-from logweir.sources.scratch import materialize
+from logweir.scratch import materialize
 
 
 def frequent_sets(rows: DataFrame, min_baskets: int, min_support: float) -> DataFrame:
     """The sets of two or three items that enough baskets contain.
 
-    ``rows`` has ``basket`` and ``item``. The result has the sorted ``items``, the number of
-    ``baskets`` with all of them, and that number's share of all baskets as ``support``.
+    ``rows`` has an ``item``, and its other columns name a basket. The result has the sorted
+    ``items``, the number of ``baskets`` with all of them, and their share of all as ``support``.
     """
-    members = materialize(rows.select("basket", "item").distinct())
-    total = members.select("basket").distinct().count()
-    is_frequent = F.col("baskets") >= max(min_baskets, math.ceil(Fraction(str(min_support)) * total))
+    basket = [name for name in rows.columns if name != "item"]
+    members = materialize(rows.distinct())
+    total = members.select(*basket).distinct().count()
+    enough = max(min_baskets, math.ceil(Fraction(str(min_support)) * total))
+    is_frequent = F.col("baskets") >= enough
 
     counts = members.groupBy("item").agg(F.count("*").alias("baskets")).where(is_frequent)
     items = skew.Lookup(counts.withColumn("id", F.monotonically_increasing_id()), "item", "baskets")
     baskets = materialize(
         items.attach(members)
-        .groupBy("basket")
+        .groupBy(*basket)
         .agg(F.sort_array(F.collect_list("id")).alias("rest"))
         .where(F.size("rest") > 1)
         .groupBy("rest")

@@ -1,4 +1,6 @@
 -- The rows of the enclosing query's "requests", with each host's sessions numbered from 1.
-SELECT *, 1 + count(*) FILTER (quiet_seconds > 1800) OVER (PARTITION BY host ORDER BY real_time) AS session_no
-FROM (SELECT *, epoch(real_time) - epoch(lag(real_time) OVER (PARTITION BY host ORDER BY real_time)) AS quiet_seconds
-      FROM requests)
+SELECT *, 1 + count(*) FILTER (pause > 1800) OVER in_time AS session_no
+FROM (SELECT *, epoch(real_time - lag(real_time) OVER each_host) AS pause
+      FROM requests
+      WINDOW each_host AS (PARTITION BY host ORDER BY real_time))
+WINDOW in_time AS (PARTITION BY host ORDER BY real_time)

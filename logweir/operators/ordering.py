@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from logweir.sources.scratch import materialize
+from logweir.scratch import materialize
 
 # Up to this limit Spark cuts each group down before it shuffles for a top-k window.
 _LARGEST_PUSHED_LIMIT = 1000

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from logweir import session
 from logweir.functions import measures
 from logweir.operators import skew
-from logweir.sources.scratch import Snapshot, materialize
+from logweir.scratch import Snapshot, SnapshotSeries
 
 _POOL = -1
 _ITERATIONS_PER_SNAPSHOT = 5
@@ -61,6 +61,7 @@ def _iterate(
     """Run the iterations. A cached block that is lost is rebuilt from the stored links."""
     links = skew.spread(links, *keys).sortWithinPartitions(*keys).persist()
     received = F.sum(F.col("share") * F.col("score")).alias("received")
+    states = SnapshotSeries()
     try:
         for done in range(1, iterations + 1):
             scores = (
@@ -71,7 +72,7 @@ def _iterate(
                 .select("id", "lanes", next_score.alias("score"))
             )
             if done % _ITERATIONS_PER_SNAPSHOT == 0 or done == iterations:
-                scores = materialize(scores)
+                scores = states.store(scores).frame
     finally:
         links.unpersist()
     return scores

@@ -6,11 +6,14 @@ FROM (
     FROM (
         SELECT *,
                regexp_extract(line, '^([^[:space:]]+\.[^[:space:]]{2,})[[:space:]]', 1) AS host,
-               regexp_extract(line, '\[(\d{4}-\d\d-\d\d[[:space:]]\d\d:\d\d:\d\d)\]', 1) AS log_time,
+               regexp_extract(line, '\[(\d{4}-\d\d-\d\d[[:space:]]\d\d:\d\d:\d\d)\]', 1)
+                   AS log_time,
                unnest(regexp_extract(
                    line, '"([^[:space:]]+)[[:space:]]([^[:space:]]+)[[:space:]]*([^[:space:]]*)"',
                    ['http_method', 'endpoint', 'protocol'])),
-               TRY_CAST(regexp_extract(line, '[[:space:]](\d{3})[[:space:]]', 1) AS INTEGER) AS status,
-               TRY_CAST(regexp_extract(line, '[[:space:]](\d+)(?:\r\n|[\n\r\x{85}\x{2028}\x{2029}])?$', 1)
-                        AS BIGINT) AS content_size
+               TRY_CAST(regexp_extract(line, '[[:space:]](\d{3})[[:space:]]', 1) AS INTEGER)
+                   AS status,
+               TRY_CAST(regexp_extract(
+                   line, '[[:space:]](\d+)(?:\r\n|[\n\r\x{85}\x{2028}\x{2029}])?$', 1) AS BIGINT)
+                   AS content_size
         FROM lines))

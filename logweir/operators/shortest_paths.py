@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from logweir import session
 from logweir.operators import skew
-from logweir.sources.scratch import Snapshot
+from logweir.scratch import Snapshot, SnapshotSeries
 
 
 def shortest_path_tree(edges: DataFrame, start: str) -> DataFrame:
@@ -46,18 +46,16 @@ def _one_edge_further(edges: DataFrame, reached: DataFrame) -> DataFrame:
 
 def _search_core(edges: Snapshot, origin: DataFrame) -> tuple[DataFrame, int | None]:
     """Go level by level while they widen. Return the depths, and the last level unless empty."""
-    reached, previous, widest = origin, None, 0
+    reached, widest, states = origin, 0, SnapshotSeries()
     with session.settings(origin.sparkSession, skew.iteration_settings(edges.measured["rows"])):
         for level in count(1):
             frontier = reached.where(F.col("depth") == level - 1)
             offers = _one_edge_further(edges.frame, frontier).drop("source")
-            current = Snapshot(
+            current = states.store(
                 reached.unionByName(offers).groupBy("node").agg(F.min("depth").alias("depth")),
                 width=F.count_if(F.col("depth") == level),
             )
-            if previous:
-                previous.discard()
-            reached, previous, width = current.frame, current, current.measured["width"]
+            reached, width = current.frame, current.measured["width"]
             if width <= widest:
                 return reached, level if width else None
             widest = width
@@ -79,7 +77,7 @@ def _search_tails(edges: Snapshot, core: DataFrame, last_level: int) -> DataFram
         F.lit(None).cast("bigint").alias("known_depth"),
     )
     is_improved = _is_from_start() & ~F.col("hops").eqNullSafe(F.col("known_depth"))
-    previous, rows = None, edge_count
+    rows, states = edge_count, SnapshotSeries()
     for level in count(last_level + 1):
         # No shortest path has more hops than the graph has edges, but a cycle's keep doubling.
         shortest = (
@@ -88,16 +86,14 @@ def _search_tails(edges: Snapshot, core: DataFrame, last_level: int) -> DataFram
             .agg(F.min("hops").alias("hops"), F.min("known_depth").alias("known_depth"))
         )
         with session.settings(spark, skew.iteration_settings(rows)):
-            state = Snapshot(shortest, rows=F.count("*"), improved=F.count_if(is_improved))
-        if previous:
-            previous.discard()
+            state = states.store(shortest, rows=F.count("*"), improved=F.count_if(is_improved))
         depths = state.frame.where(_is_from_start())
         if not state.measured["improved"]:
             return depths.select(F.col("target").alias("node"), F.col("hops").alias("depth"))
         proposals = _advance(state.frame, level).unionByName(
             depths.withColumn("known_depth", F.col("hops")), allowMissingColumns=True
         )
-        previous, rows = state, state.measured["rows"]
+        rows = state.measured["rows"]
 
 
 def _is_from_start() -> Column:

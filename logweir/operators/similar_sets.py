@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from logweir import session
 from logweir.functions import measures
 from logweir.operators import components, skew
-from logweir.sources.scratch import materialize
+from logweir.scratch import materialize
 
 # Sets are held as arrays of about this many items at most; a larger set has several.
 ITEMS_PER_CHUNK = 16_384
@@ -47,7 +47,7 @@ class SetIndex:
         self._chunks = _chunks(self.items)
 
     def similar_owners(self) -> DataFrame:
-        """Each pair ``owner_a`` < ``owner_b`` at the threshold, with ``shared`` and ``similarity``."""
+        """Each similar pair, ``owner_a`` < ``owner_b``, with ``shared`` and ``similarity``."""
         postings = self._postings().withColumn("label", F.col("set_id"))
         different = self._verified(self._candidates(postings, _buckets(postings)))
         equal = self._sets().where(F.col("copies") > 1).select(
@@ -139,7 +139,7 @@ class SetIndex:
         return self._plausible(paired.where(is_follower).withColumnRenamed("posting", "b"))
 
     def _plausible(self, paired: DataFrame) -> DataFrame:
-        """The distinct pairs of sets, among pairs of postings, that cheap bounds cannot rule out."""
+        """The distinct pairs of sets, given pairs of postings, that cheap bounds leave open."""
         size_a, size_b = F.col("a.size"), F.col("b.size")
         differing = F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity")))
         most_shared = F.least("a.rest", "b.rest", F.shiftright(size_a + size_b - differing, 1))
@@ -207,7 +207,8 @@ class SetIndex:
 
 def _owners(members: DataFrame, min_size: int) -> skew.Lookup:
     """Describe each owner's set. Equal sets are recognised by a 128-bit fingerprint."""
-    fingerprint = [F.bit_xor(F.xxhash64(F.lit(seed), "item")).alias(seed) for seed in ("low", "high")]
+    halves = ("low", "high")
+    fingerprint = [F.bit_xor(F.xxhash64(F.lit(half), "item")).alias(half) for half in halves]
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash("item"), 64))
     profiles = materialize(
         members.groupBy("owner")
@@ -231,7 +232,7 @@ def _chunk_count(size: Column) -> Column:
 
 
 def _chunks(items: DataFrame) -> DataFrame:
-    """Store the sets as arrays of item ids, rarest first; items in just one set are only counted."""
+    """Store the sets as arrays of item ids, rarest first. Unshared items are only counted."""
     vocabulary = items.groupBy("item").agg(F.count("*").alias("sets"))
     numbered = vocabulary.withColumn("item_id", F.monotonically_increasing_id())
     is_private = F.col("sets") == 1

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir import session
-from logweir.sources.scratch import Snapshot
+from logweir.scratch import Snapshot
 
 # The rows of one key that a single task is asked to handle.
 ROWS_PER_LANE = 50_000

@@ -2,12 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions import clock, measures
 from logweir.operators import parsing
-from logweir.sources.scratch import Snapshot
+from logweir.scratch import Snapshot
 
 HOURS_PER_DAY = 24
 HOURS_PER_WEEK = 7 * HOURS_PER_DAY
@@ -21,11 +21,16 @@ class HourlySeries:
     counts: DataFrame
 
 
+def with_hour_no(records: DataFrame) -> DataFrame:
+    """Keep the records with a real ``log_time``, and add its ``hour_no``, counted from 1970."""
+    hour_no = clock.period_no(F.col("second"), clock.HOUR)
+    return parsing.with_second(records).withColumn("hour_no", hour_no)
+
+
 def hourly_series(records: DataFrame) -> HourlySeries:
     """Count the requests of every hour of every date from the first to the last, 0 where none."""
-    hour_no = clock.period_no(F.col("second"), clock.HOUR).alias("hour_no")
     busy = Snapshot(
-        parsing.with_second(records).groupBy(hour_no).agg(measures.requests()),
+        with_hour_no(records).groupBy("hour_no").agg(measures.requests()),
         first=F.min("hour_no"),
         last=F.max("hour_no"),
     )
@@ -45,3 +50,20 @@ def trailing_days(daily: DataFrame, days: int) -> DataFrame:
     """
     aged = daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
     return aged.withColumn("log_date", F.date_add("log_date", "age"))
+
+
+def with_trailing(daily: DataFrame, days: int, *aggregates: Column) -> DataFrame:
+    """Add to one row per ``log_date`` aggregates over the ``days`` dates that end with it."""
+    is_own = F.col("age") == 0
+    own_figures = [
+        F.max(F.when(is_own, F.col(name))).alias(name)
+        for name in daily.columns
+        if name != "log_date"
+    ]
+    return (
+        trailing_days(daily, days)
+        .groupBy("log_date")
+        .agg(*own_figures, *aggregates, F.bool_or(is_own).alias("_has_row"))
+        .where("_has_row")
+        .drop("_has_row")
+    )

@@ -1 +1 @@
-"""Dead links, server errors and outages."""
+"""Dead links, server errors, outages and unusual traffic."""

@@ -7,8 +7,8 @@ from logweir.catalog import job
 from logweir.functions import clock, measures, urls
 from logweir.operators import edits, ordering, parsing, skew, visits
 from logweir.plans.reports import weekday
+from logweir.scratch import materialize
 from logweir.sources import tables
-from logweir.sources.scratch import materialize
 
 
 def worst_endpoints(records: DataFrame, limit: int = 10) -> DataFrame:

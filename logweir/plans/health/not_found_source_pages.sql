@@ -1,5 +1,6 @@
 WITH requests AS (SELECT * FROM {{timed_records}} WHERE host <> '' AND endpoint <> ''),
-pages AS (SELECT host, epoch_second, min(endpoint) AS endpoint FROM requests WHERE status = 200 GROUP BY ALL),
+pages AS (SELECT host, epoch_second, min(endpoint) AS endpoint FROM requests
+          WHERE status = 200 GROUP BY ALL),
 misses AS (SELECT * FROM requests WHERE status = 404)
 SELECT pages.endpoint AS source_endpoint, misses.endpoint AS missing_endpoint,
        count(*) AS not_found, count(DISTINCT misses.host) AS hosts

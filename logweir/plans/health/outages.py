@@ -1,13 +1,13 @@
-"""Times when the site misbehaved: bursts of server errors, silences, and unusual hours."""
+"""Times when the site misbehaved: bursts of server errors, and silences."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.catalog import job
 from logweir.functions import clock, measures
-from logweir.operators import ordering, parsing, skew, timeline, visits
+from logweir.operators import ordering, parsing, skew, visits
+from logweir.scratch import materialize
 from logweir.sources import tables
-from logweir.sources.scratch import materialize
 
 SLOT_SECONDS = 5 * clock.MINUTE
 
@@ -63,31 +63,6 @@ def silences(records: DataFrame, longer_than_seconds: int = 600) -> DataFrame:
     )
 
 
-def unusual_hours(records: DataFrame, spreads: float = 6) -> DataFrame:
-    """The hours whose requests lie far from the median of that weekday and hour.
-
-    Distance is measured in median absolute deviations, of at least 1, so that the outliers
-    themselves do not widen the yardstick. Hours without any request count as 0.
-    """
-    peers = Window.partitionBy("hour_of_week")
-    distance = F.abs(F.col("requests") - F.col("usual"))
-    direction = F.when(F.col("requests") > F.col("usual"), "spike").otherwise("drop")
-    return (
-        timeline.hourly_series(records)
-        .counts.withColumn("hour_of_week", F.pmod("hour_no", timeline.HOURS_PER_WEEK))
-        .withColumn("usual", F.median("requests").over(peers))
-        .withColumn("spread", F.median(distance).over(peers))
-        .where(distance > spreads * F.greatest("spread", F.lit(1)))
-        .select(
-            clock.to_time(F.col("hour_no") * clock.HOUR).alias("hour_start"),
-            "requests",
-            "usual",
-            "spread",
-            direction.alias("direction"),
-        )
-    )
-
-
 @job
 def server_error_incidents(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Turn bursts of server errors into incidents with a start, an end and the clients hit."""
@@ -98,9 +73,3 @@ def server_error_incidents(spark: SparkSession, data_dir: str, **options) -> Dat
 def logging_gaps(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Find stretches of over ten minutes without a request: outages, or lost log data."""
     return silences(tables.records(spark, data_dir), **options)
-
-
-@job
-def hourly_traffic_anomalies(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Flag hours whose traffic is far from what is usual for that weekday and hour."""
-    return unusual_hours(tables.records(spark, data_dir), **options)

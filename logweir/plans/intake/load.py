@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logweir import scratch
 from logweir.catalog import job
 from logweir.operators import framing, parsing
-from logweir.sources import landed, scratch, tables
+from logweir.sources import landed, tables
 from logweir.sources.log_files import open_logs
 
 

@@ -6,10 +6,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir import schemas
+from logweir import schemas, scratch
 from logweir.catalog import job
 from logweir.operators import framing
-from logweir.sources import landed, scratch, tables
+from logweir.sources import landed, tables
 from logweir.sources.log_files import open_logs
 from logweir.sources.topics import FolderTopic, KafkaTopic, Topic
 from logweir.streaming.runs import DRAIN, RunFolder

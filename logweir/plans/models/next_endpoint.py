@@ -6,26 +6,28 @@ from pyspark.sql import functions as F
 from logweir.catalog import job
 from logweir.functions import clock, measures
 from logweir.operators import ordering, skew, visits
+from logweir.scratch import materialize
 from logweir.sources import tables
-from logweir.sources.scratch import materialize
 
 
 def split_steps(records: DataFrame, held_out_days: int = 7) -> tuple[DataFrame, DataFrame]:
-    """The steps to learn from, and those that end in the last ``held_out_days`` dates."""
+    """The ``count`` of each step to learn from, and of those ending in the last few dates."""
     day = clock.period_no(F.col("second"), clock.DAY)
     (last_day,) = visits.page_requests(records).agg(F.max(day)).first()
-    is_held_out = day > F.lit(last_day) - held_out_days
-    steps = visits.steps(records)
-    return steps.where(~is_held_out), steps.where(is_held_out)
+    is_held_out = (day > F.lit(last_day) - held_out_days).alias("is_held_out")
+    counts = materialize(
+        visits.steps(records).groupBy("from_endpoint", "to_endpoint", is_held_out).count()
+    )
+    training, held_out = counts.where(~F.col("is_held_out")), counts.where("is_held_out")
+    return training.drop("is_held_out"), held_out.drop("is_held_out")
 
 
-def likely_next(steps: DataFrame, limit: int = 3) -> DataFrame:
+def likely_next(counts: DataFrame, limit: int = 3) -> DataFrame:
     """Up to ``limit`` guesses at the ``next_endpoint`` for each ``from_endpoint``, best first.
 
     Observed successors are ranked by how often they followed, then by how popular they are overall.
     Where too few were observed, the most popular targets of all fill the list.
     """
-    counts = materialize(steps.groupBy("from_endpoint", "to_endpoint").count())
     targets = counts.groupBy("to_endpoint").agg(
         F.sum("count").alias("popularity"), F.count("*").alias("sources")
     )
@@ -36,7 +38,8 @@ def likely_next(steps: DataFrame, limit: int = 3) -> DataFrame:
         .agg(F.collect_list(F.struct("to_endpoint", "popularity", F.lit(0).alias("count"))))
     )
     best_first = [F.desc("count"), F.desc("popularity"), "to_endpoint"]
-    observed = ordering.top_per_group(popularity.attach(counts), ["from_endpoint"], best_first, limit)
+    successors = popularity.attach(counts)
+    observed = ordering.top_per_group(successors, ["from_endpoint"], best_first, limit)
     own = F.array(F.struct("to_endpoint", "popularity", "count"))
     guesses = (
         observed.withColumn("guesses", F.concat(own, favourites.scalar()))
@@ -49,12 +52,12 @@ def likely_next(steps: DataFrame, limit: int = 3) -> DataFrame:
     return ranked.select("from_endpoint", "rank", F.col("to_endpoint").alias("next_endpoint"))
 
 
-def hit_rates(predictions: DataFrame, steps: DataFrame) -> DataFrame:
-    """Per ``rank``, how many of the steps that guess would have prefetched, and their share.
+def hit_rates(predictions: DataFrame, counts: DataFrame) -> DataFrame:
+    """Per ``rank``, how many counted steps that guess would have prefetched, and their share.
 
     The steps that no guess covered are counted under a null rank.
     """
-    taken = steps.groupBy("from_endpoint", F.col("to_endpoint").alias("next_endpoint")).count()
+    taken = counts.withColumnRenamed("to_endpoint", "next_endpoint")
     per_rank = materialize(
         taken.join(predictions, ["from_endpoint", "next_endpoint"], "left")
         .groupBy("rank")

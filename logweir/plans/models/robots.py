@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from logweir.catalog import job
 from logweir.functions import measures
 from logweir.plans.models.behaviour import FEATURES, behaviour
+from logweir.scratch import Snapshot
 from logweir.sources import tables
-from logweir.sources.scratch import Snapshot
 
 # One labelled host in this many is kept out of training, to measure the model on.
 TEST_ONE_IN = 5
@@ -18,7 +18,7 @@ _UNINFORMED_SCORE = 0.5
 
 
 def verdicts(labels: DataFrame) -> DataFrame:
-    """One ``is_robot`` per host: null if its verdicts are all undecided or contradict each other."""
+    """One ``is_robot`` per host: null if its verdicts are all undecided, or disagree."""
     is_unanimous = F.min("is_robot") == F.max("is_robot")
     return labels.groupBy("host").agg(F.when(is_unanimous, F.min("is_robot")).alias("is_robot"))
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from logweir.catalog import job
 from logweir.functions import measures
 from logweir.operators import parsing
+from logweir.scratch import Snapshot
 from logweir.sources import tables
-from logweir.sources.scratch import Snapshot
 
 _ATTEMPTS = 8
 

@@ -16,8 +16,8 @@ from logweir.catalog import job
 from logweir.functions import measures
 from logweir.operators import ordering, parsing
 from logweir.plans.models.behaviour import FEATURES, behaviour
+from logweir.scratch import materialize
 from logweir.sources import tables
-from logweir.sources.scratch import materialize
 
 # Added to every variance, so that a feature which hardly varies cannot decide the score alone.
 VARIANCE_FLOOR = 0.01
@@ -49,7 +49,8 @@ class NormalBehaviour:
         whitening = np.linalg.inv(np.linalg.cholesky(self.covariance))
         squares = []
         for weights, centre in zip(whitening, whitening @ self.mean):
-            terms = [f"{weight:+.17e} * {name}" for weight, name in zip(weights, FEATURES) if weight]
+            weighted = zip(weights, FEATURES)
+            terms = [f"{weight:+.17e} * {name}" for weight, name in weighted if weight]
             squares.append(f"pow({' '.join(terms)} {-centre:+.17e}, 2)")
         return F.sqrt(F.expr(" + ".join(squares)))
 

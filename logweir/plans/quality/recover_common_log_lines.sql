@@ -2,7 +2,8 @@ WITH matched AS (
     SELECT file_id, byte_offset,
            unnest(regexp_extract(
                line,
-               replace('^(\S+) \S+ \S+ \[(\d\d/[A-Z][a-z]{2}/\d{4}:\d\d:\d\d:\d\d) ([+-])(\d\d)(\d\d)\] '
+               replace('^(\S+) \S+ \S+ \[(\d\d/[A-Z][a-z]{2}/\d{4}:\d\d:\d\d:\d\d) '
+                       || '([+-])(\d\d)(\d\d)\] '
                        || '"(\S+) (\S+) (\S+)" (\d{3}) (\d+|-)( "([^"]*)" "([^"]*)")?$',
                        '\S', '[^[:space:]]'),
                ['host', 'stamp', 'sign', 'zone_hours', 'zone_minutes', 'http_method', 'endpoint',

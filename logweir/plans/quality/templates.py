@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from logweir.catalog import job
 from logweir.functions import fields, measures
 from logweir.operators import skew
+from logweir.scratch import Snapshot
 from logweir.sources import tables
-from logweir.sources.scratch import Snapshot
 
 WILDCARD = "<*>"
 
@@ -99,5 +99,5 @@ def _fixed_words(worded: DataFrame, min_share: float) -> skew.Lookup:
 
 @job
 def mine_rejected_line_templates(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Learn the recurring templates of the lines that the parser drops, with counts and examples."""
+    """Learn the recurring templates of lines that the parser drops, with counts and examples."""
     return rejected_line_templates(tables.lines(spark, data_dir), **options)

@@ -1,6 +1,6 @@
 """Diagnostics of a topic: what its messages hold, which are missing and how late they come."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweir.catalog import job
@@ -34,6 +34,21 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     )
 
 
+def partition_load(messages: DataFrame) -> DataFrame:
+    """Each partition's messages and bytes. A ``relative_load`` of 1 is its topic's mean bytes."""
+    size = F.zeroifnull(F.octet_length("msg_value")).cast("bigint")
+    topic_mean = F.avg("value_bytes").over(Window.partitionBy("topic"))
+    return (
+        messages.groupBy("topic", "partition_no")
+        .agg(
+            F.count("*").alias("messages"),
+            F.sum(size).alias("value_bytes"),
+            F.max(size).alias("largest_message_bytes"),
+        )
+        .withColumn("relative_load", F.try_divide("value_bytes", topic_mean))
+    )
+
+
 def arrival_delays(messages: DataFrame, delimiter: str = framing.DELIMITER) -> DataFrame:
     """Count each sending day's records by how long after their log time, taken as UTC, they came.
 
@@ -73,3 +88,9 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrival_delay_profile(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Measure how late requests reach the topic, to tell when a day's reports are complete."""
     return arrival_delays(tables.messages(spark, data_dir), **options)
+
+
+@job
+def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how evenly the topic's partitions are filled, and how large a message must fit."""
+    return partition_load(tables.messages(spark, data_dir))

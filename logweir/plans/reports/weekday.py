@@ -8,10 +8,11 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweir import scratch, storage
 from logweir.catalog import job
 from logweir.functions import clock, measures
 from logweir.operators import ordering
-from logweir.sources import scratch, storage, tables
+from logweir.sources import tables
 from logweir.sources.csv_report import write_weekday_csv
 
 log = logging.getLogger(__name__)

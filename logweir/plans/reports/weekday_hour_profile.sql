@@ -1,5 +1,6 @@
 WITH per_endpoint AS (
-    SELECT strftime(real_time, '%a') AS day_of_week, hour(real_time)::INTEGER AS hour_of_day, endpoint,
+    SELECT strftime(real_time, '%a') AS day_of_week, hour(real_time)::INTEGER AS hour_of_day,
+           endpoint,
            count(*) AS hits, count(*) FILTER (status = 404) AS misses
     FROM {{timed_records}}
     GROUP BY 1, 2, 3),

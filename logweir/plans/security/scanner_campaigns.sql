@@ -14,7 +14,8 @@ connected(origin, host) AS (
     SELECT origin, partner FROM connected JOIN links USING (host)),
 named AS (SELECT host, min(origin) AS campaign FROM connected GROUP BY host),
 sizes AS (
-    SELECT campaign, count(DISTINCT host) AS campaign_hosts, count(DISTINCT endpoint) AS campaign_endpoints
+    SELECT campaign, count(DISTINCT host) AS campaign_hosts,
+           count(DISTINCT endpoint) AS campaign_endpoints
     FROM named JOIN members USING (host)
     GROUP BY campaign)
 SELECT host, campaign, campaign_hosts, campaign_endpoints FROM named JOIN sizes USING (campaign)

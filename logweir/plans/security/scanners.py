@@ -89,5 +89,5 @@ def similar_host_pairs(spark: SparkSession, data_dir: str, **options) -> DataFra
 
 @job
 def scanner_campaigns(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Group hosts that probe for overlapping lists of addresses, so they can be blocked together."""
+    """Group hosts that probe for overlapping lists of addresses, to block them together."""
     return campaigns(tables.records(spark, data_dir), **options)

@@ -9,10 +9,11 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweir import scratch
 from logweir.catalog import job
 from logweir.functions import measures
 from logweir.operators import parsing, timeline
-from logweir.sources import scratch, tables
+from logweir.sources import tables
 
 # HyperLogLog with 2^15 registers: a standard error of 0.6%, in at most 32 KiB.
 HLL_PRECISION = 15

@@ -1,8 +1,10 @@
 WITH pieces AS (
-    SELECT request_no, unnest(string_split(regexp_extract(endpoint, '^[^?#]*\?([^#]*)', 1), '&')) AS piece
+    SELECT request_no, unnest(string_split(regexp_extract(endpoint, '^[^?#]*\?([^#]*)', 1), '&'))
+               AS piece
     FROM (SELECT row_number() OVER () AS request_no, endpoint FROM log_records)),
 named AS (
-    SELECT request_no, unnest(regexp_extract(piece, '(?s)^([^=]*)=?(.*)', ['param_name', 'param_value']))
+    SELECT request_no, unnest(regexp_extract(piece, '(?s)^([^=]*)=?(.*)',
+           ['param_name', 'param_value']))
     FROM pieces
     WHERE piece <> '')
 SELECT param_name, count(*) AS uses, count(DISTINCT request_no) AS requests,

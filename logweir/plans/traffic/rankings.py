@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from logweir.catalog import job
 from logweir.functions import clock, measures
 from logweir.operators import ordering, parsing
+from logweir.scratch import Snapshot, materialize
 from logweir.sources import tables
-from logweir.sources.scratch import Snapshot, materialize
 
 
 def weekly_movers(records: DataFrame, limit: int = 10) -> DataFrame:

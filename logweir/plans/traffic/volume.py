@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from logweir.catalog import job
 from logweir.functions import measures
 from logweir.operators import parsing, timeline
+from logweir.scratch import materialize
 from logweir.sources import tables
-from logweir.sources.scratch import materialize
 
 # Size bands are logarithmic: each is 0.1% wide, and 44,000 of them cover every positive bigint.
 _BANDS_PER_E_FOLD = 1000
@@ -33,15 +33,7 @@ def daily_summary(records: DataFrame) -> DataFrame:
             measures.server_errors(),
         )
     )
-    own_figures = [
-        F.max(F.when(F.col("age") == 0, F.col(name))).alias(name) for name in daily.columns[1:]
-    ]
-    return (
-        timeline.trailing_days(daily, 7)
-        .groupBy("log_date")
-        .agg(*own_figures, (F.sum("requests") / 7).alias("avg_requests_7d"))
-        .where(F.col("requests").isNotNull())
-    )
+    return timeline.with_trailing(daily, 7, (F.sum("requests") / 7).alias("avg_requests_7d"))
 
 
 def status_cube(records: DataFrame) -> DataFrame:

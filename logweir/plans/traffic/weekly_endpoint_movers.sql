@@ -10,7 +10,8 @@ changes AS (
     FULL JOIN (SELECT week_start + 7 AS week_start, endpoint, hits AS earlier_hits FROM counts)
         USING (week_start, endpoint))
 SELECT week_start, direction,
-       (row_number() OVER (PARTITION BY week_start, direction ORDER BY abs(delta) DESC, endpoint))::INTEGER AS rank,
+       (row_number() OVER (PARTITION BY week_start, direction ORDER BY abs(delta) DESC,
+       endpoint))::INTEGER AS rank,
        endpoint, requests, previous_requests, delta
 FROM changes
 WHERE delta <> 0

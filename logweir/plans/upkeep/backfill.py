@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweir import scratch
 from logweir.catalog import job
 from logweir.functions import measures
 from logweir.operators import framing, parsing, skew
 from logweir.schemas import RECORD_COLUMNS
-from logweir.sources import landed, scratch, tables
-from logweir.sources.scratch import Snapshot
+from logweir.scratch import Snapshot
+from logweir.sources import landed, tables
 
 _COUNTS = ("rows_before", "rows_offered", "rows_added", "rows_after")
 

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from logweir import schemas, session
+from logweir import schemas, scratch, session
 from logweir.catalog import job
 from logweir.functions import measures
 from logweir.operators import parsing
-from logweir.sources import landed, scratch, tables
-from logweir.sources.storage import Location
+from logweir.sources import landed, tables
+from logweir.storage import Location
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 DATED_RECORDS = StructType([*schemas.RECORDS, StructField("log_date", DateType())])

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweir import scratch
 from logweir.catalog import job
 from logweir.schemas import RECORD_COLUMNS
-from logweir.sources import landed, scratch, tables
+from logweir.sources import landed, tables
 
 
 def dedupe(records: DataFrame, cleaned_path: str) -> DataFrame:

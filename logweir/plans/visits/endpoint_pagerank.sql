@@ -1,6 +1,7 @@
 WITH RECURSIVE
 links AS MATERIALIZED (
-    SELECT from_endpoint, to_endpoint, count(*) / sum(count(*)) OVER (PARTITION BY from_endpoint) AS share
+    SELECT from_endpoint, to_endpoint,
+           count(*) / sum(count(*)) OVER (PARTITION BY from_endpoint) AS share
     FROM {{steps}}
     GROUP BY from_endpoint, to_endpoint),
 nodes AS MATERIALIZED (

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from logweir.catalog import job
 from logweir.functions import measures
 from logweir.operators import itemsets, pagerank, parsing, shortest_paths, skew, visits
+from logweir.scratch import materialize
 from logweir.sources import tables
-from logweir.sources.scratch import materialize
 
 
 def transitions(records: DataFrame) -> DataFrame:
@@ -42,12 +42,12 @@ def endpoints_requested_together(
 ) -> DataFrame:
     """The frequent pairs and triples of endpoints, a basket being one host's date."""
     known = records.where(measures.has_host() & measures.has_endpoint())
-    rows = parsing.with_date(known).select(
-        F.struct("host", "log_date").alias("basket"), F.col("endpoint").alias("item")
+    rows = parsing.with_date(known).select("log_date", "host", F.col("endpoint").alias("item"))
+    return itemsets.frequent_sets(rows, min_baskets, min_support).select(
+        *[F.get("items", index).alias(f"endpoint_{place}") for index, place in enumerate("abc")],
+        "baskets",
+        "support",
     )
-    endpoints = [F.get("items", index).alias(f"endpoint_{place}") for index, place in enumerate("abc")]
-    frequent = itemsets.frequent_sets(rows, min_baskets, min_support)
-    return frequent.select(*endpoints, "baskets", "support")
 
 
 def _steps_per_host(records: DataFrame, are_hot: bool) -> DataFrame:

@@ -9,7 +9,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from logweir.sources import storage
+from logweir import storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -49,6 +49,20 @@ class Snapshot:
         self._folder.remove()
 
 
+class SnapshotSeries:
+    """The successive states of an iteration, of which only the latest is kept."""
+
+    def __init__(self) -> None:
+        self._latest: Snapshot | None = None
+
+    def store(self, frame: DataFrame, **aggregates: Column) -> Snapshot:
+        """Store the next state, and then discard the one that it was computed from."""
+        previous, self._latest = self._latest, Snapshot(frame, **aggregates)
+        if previous:
+            previous.discard()
+        return self._latest
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, and return a DataFrame that reads the stored result."""
     return Snapshot(frame).frame

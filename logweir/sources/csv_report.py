@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweir import scratch
 from logweir.functions import clock
-from logweir.sources import scratch
-from logweir.sources.storage import Location
+from logweir.storage import Location
 
 # RFC 4180 quoting, and no trimming, so that any endpoint reads back exactly.
 _CSV_OPTIONS = {

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from logweir.sources.storage import Location
+from logweir.storage import Location
 
 # Spark's file source overlooks files that are a week older than the newest, unless told otherwise.
 _ANY_FILE_AGE = {"maxFileAge": "36500d"}

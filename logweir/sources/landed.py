@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from logweir import schemas
-from logweir.sources.storage import Location
+from logweir.storage import Location
 
 
 def read(spark: SparkSession, path: str, schema: StructType = schemas.RECORDS) -> DataFrame:

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from logweir.sources import storage
-from logweir.sources.scratch import Snapshot
+from logweir import storage
+from logweir.scratch import Snapshot
 
 # Superseded files stay for this many commits, so that readers who are under way can finish.
 RETAINED_COMMITS = 20

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweir import schemas
-from logweir.sources import landed, storage
+from logweir import schemas, storage
+from logweir.sources import landed
 from logweir.sources.log_files import LineTable
 from logweir.sources.topics import FolderTopic
 

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from logweir import schemas
+from logweir.scratch import materialize
 from logweir.sources import file_streams
-from logweir.sources.scratch import materialize
-from logweir.sources.storage import Location
+from logweir.storage import Location
 
 DEFAULT_BROKER = "127.0.0.1:9092"
 DEFAULT_TOPIC = "access_log"

@@ -47,7 +47,8 @@ def track_daily_counts(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch_id, daily_counts(batch), _combine)
 
-    schedule.execute(spark, records.writeStream.foreachBatch(upsert), run)
+    needed = records.select("log_time", "endpoint", "status")
+    schedule.execute(spark, needed.writeStream.foreachBatch(upsert), run)
     return table.read()
 
 

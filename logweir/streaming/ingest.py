@@ -5,9 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweir import scratch
 from logweir.catalog import job
 from logweir.operators import framing
-from logweir.sources import landed, scratch, tables
+from logweir.sources import landed, tables
 from logweir.streaming.runs import DRAIN, FOLLOW, RunFolder, Schedule
 
 

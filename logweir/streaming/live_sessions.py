@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from logweir.catalog import job
 from logweir.functions import clock, measures
 from logweir.operators import framing, visits
+from logweir.scratch import Snapshot
 from logweir.sources import tables
-from logweir.sources.scratch import Snapshot
 from logweir.sources.sharded_table import ShardedTable
 from logweir.streaming.runs import DRAIN, FOLLOW, RunFolder, Schedule
 
@@ -34,7 +34,8 @@ def track_sessions(
         if not table.has_applied(batch_id):
             _absorb(table, batch, batch_id, gap_seconds)
 
-    schedule.execute(spark, records.select("host", "log_time").writeStream.foreachBatch(absorb), run)
+    needed = records.select("host", "log_time")
+    schedule.execute(spark, needed.writeStream.foreachBatch(absorb), run)
     return table.read()
 
 

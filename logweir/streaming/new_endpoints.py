@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from logweir.catalog import job
 from logweir.functions import clock, measures
 from logweir.operators import framing
+from logweir.scratch import Snapshot
 from logweir.sources import tables
-from logweir.sources.scratch import Snapshot
 from logweir.sources.sharded_table import ShardedTable
 from logweir.streaming.runs import DRAIN, FOLLOW, RunFolder, Schedule
 

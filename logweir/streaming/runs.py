@@ -9,8 +9,8 @@ from datetime import datetime, timezone
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from logweir import session
-from logweir.sources import scratch, storage, tables
+from logweir import scratch, session, storage
+from logweir.sources import tables
 
 # For state that grows with the data: keep it on disk, and checkpoint only what changed.
 LARGE_STATE = {

@@ -21,7 +21,8 @@ STATUSES = [200] * 6 + [404] * 3 + [204, 299, 304, 500, 599, 600, 99, 100, None]
 SIZES = [0, 0, 1, 7, 7, 5120, 2**31, 2**53 + 1, None]
 ENDPOINTS = [
     *["", "/", "//", "*", "/a", "/A", "/aa", "/aaa", "/ab", "/a/", "/a/../b/", "a/1", "/.hidden"],
-    *["/\u00e9", "/e\u0301", "/\uffee", "/\U0001f600", "/\U0001f600x", "/%41", '/q"uo,te\\', "/..", "7"],
+    *["/\u00e9", "/e\u0301", "/\uffee", "/\U0001f600", "/\U0001f600x", "/%41"],
+    *['/q"uo,te\\', "/..", "7"],
     *["/1/22/", "/1//2.tar.gz", "/x.1/3", "/\u0663/", "/a#b?c=1", "?", "/s?", "/s?&&", "/s?=", "#"],
     *["/s?q=1&q=2&q=1", "/s?q=a=b&Q&p=", "/s?p=/x/y.z#f&g=1", "/s?a?b=1", "/long/" + "x/" * 150],
 ]
@@ -49,7 +50,8 @@ def _times(rng, count):
 def lines(count=1500):
     """Log lines, half of them cut, padded, spliced or written in another format."""
     rng = random.Random(1)
-    made = ["", " ", "\u3000\t", "Bye....", "x ||", "|| x", line(datetime(1969, 12, 31, 23, 59, 58))]
+    made = ["", " ", "\u3000\t", "Bye....", "x ||", "|| x"]
+    made += [line(datetime(1969, 12, 31, 23, 59, 58))]
     made += [line(size=size) for size in (2**63, "007", "5\r", "5\u2028")]
     made += [line(time.replace("\n", "")) for time in UNREAL_TIMES]
     for tail in ("", ' "-" "Agent/1.0 (x)"', ' "" ""', ' "one"'):
@@ -71,7 +73,7 @@ def damage(rng, text):
 
 
 def line_rows(texts):
-    """A shuffled table of three files: one of exactly 1000 lines, one longer, one of a blank line."""
+    """A shuffled table of three files: of exactly 1000 lines, of more, and of one blank line."""
     files = {-1: texts[:1000], 2**40: texts[200:], 3: [""]}
     rows = [
         (file_id, 2**33 + number * 300_000, text)
@@ -121,12 +123,16 @@ def records():
     made += [record(ANCHORS[2], "/gone", 404, host) for host in ("", "a.example", "a.example")]
     made += [record(ANCHORS[2], path, 404) for path in ("/b", "/aaaa", "a", "/\U0001f601", "/ba?x")]
     made += [record(datetime(2024, 5, 5), "/free", size=None)]
+    for number in range(14):
+        time = ANCHORS[3] + timedelta(seconds=300 * number + rng.choice([0, 0, 29]))
+        made += [record(time, "/health", host="poller.example")] * rng.choice([1, 1, 2])
     rng.shuffle(made)
     return made
 
 
 def host_labels():
     robots = [(f"scanner{number}.example", True) for number in range(8)]
-    people = [("A.example", False), ("\u00e9.example", False), ("\u00e9.example", None), ("localhost", False)]
+    people = [(host, False) for host in ("A.example", "\u00e9.example", "localhost")]
+    people += [("\u00e9.example", None)]
     unusable = [("a.example", True), ("a.example", False), ("192.0.2.1", None), ("absent", True)]
     return robots + people + unusable

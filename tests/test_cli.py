@@ -19,11 +19,13 @@ def logweir(spark, tmp_path):
 
 
 def test_a_log_file_becomes_reports_and_then_feeds_other_jobs(spark, logweir, tmp_path):
-    logweir("run @/access.log --topic-folder @/topic --save-dir @/runs --run-id a --lines-per-message 2")
+    places = "--topic-folder @/topic --save-dir @/runs --run-id a"
+    logweir(f"run @/access.log {places} --lines-per-message 2")
     report = Path(tmp_path, "runs/a/reports/top_endpoint_by_weekday.csv")
     assert report.read_text() == "day_of_week,endpoint,count\nSun,/b,2\nMon,/a,1\n"
     logweir("job logging_gaps @/runs/a --set longer_than_seconds=0 --output @/gaps")
-    assert rows(spark.read.parquet(f"{tmp_path}/gaps").select("gap_seconds")) == [(1,), (1,), (86_398,)]
+    gaps = spark.read.parquet(f"{tmp_path}/gaps")
+    assert rows(gaps.select("gap_seconds")) == [(1,), (1,), (86_398,)]
 
 
 def test_several_consumers_share_one_publication(spark, logweir, tmp_path):
@@ -40,6 +42,11 @@ def test_several_consumers_share_one_publication(spark, logweir, tmp_path):
     assert catalog.jobs()["unpack_messages"](spark, f"{tmp_path}/runs/d").count() == 2
 
 
+def test_watching_a_folder_prints_the_rows_landed_so_far(logweir, capsys):
+    logweir("watch @/*.log --save-dir @/runs --run-id a")
+    assert "|        4|" in capsys.readouterr().out
+
+
 def test_table_upkeep(spark, logweir, tmp_path):
     (tmp_path / "more.log").write_text("\n".join([line()] * 3))
     logweir("load @/access.log @/loaded")
@@ -56,3 +63,9 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     cli.main(["jobs"])
     listed = dict(text.split(maxsplit=1) for text in capsys.readouterr().out.splitlines())
     assert listed.keys() == catalog.jobs().keys()
+
+
+def test_the_guide_lists_every_job_with_its_purpose():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    for name, function in catalog.jobs().items():
+        assert f"| `{name}` | {catalog.purpose(function)} |" in guide

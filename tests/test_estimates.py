@@ -73,7 +73,8 @@ def test_rolling_hosts(spark, data_dir):
 
 def test_heavy_endpoints(spark, data_dir):
     found = estimates.approx_heavy_endpoints(spark, data_dir).collect()
-    for day, endpoints in grouped(tables.records(spark, data_dir), "day_of_week", "endpoint").items():
+    records = tables.records(spark, data_dir)
+    for day, endpoints in grouped(records, "day_of_week", "endpoint").items():
         counts, total = Counter(endpoints), len(endpoints)
         reported = {row.endpoint: row for row in found if row.day_of_week == day}
         assert {endpoint for endpoint, n in counts.items() if n >= 0.01 * total} <= reported.keys()
@@ -99,6 +100,8 @@ def test_size_quantiles(spark, data_dir):
 
 
 @pytest.mark.parametrize("percent", [0, 10, 50, 100])
-def test_the_sample_holds_all_rows_of_the_hosts_that_their_checksum_picks(spark, awkward_dir, percent):
-    picked = [row for row in awkward.records() if row[0] and zlib.crc32(row[0].encode()) % 100 < percent]
-    assert bag(estimates.sample_hosts_consistently(spark, awkward_dir, percent=percent)) == Counter(picked)
+def test_the_sample_holds_all_rows_of_the_hosts_it_picks(spark, awkward_dir, percent):
+    known = [row for row in awkward.records() if row[0]]
+    picked = [row for row in known if zlib.crc32(row[0].encode()) % 100 < percent]
+    sample = estimates.sample_hosts_consistently(spark, awkward_dir, percent=percent)
+    assert bag(sample) == Counter(picked)

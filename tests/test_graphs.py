@@ -68,7 +68,10 @@ def test_a_long_chain_takes_few_steps(spark, monkeypatch, edges):
 
 @pytest.mark.parametrize(
     "edges",
-    [random_edges(4, 30, 40) | {(name(0), name(n)) for n in range(1, 25)}, {("/a", "/b"), ("/b", "/a")}],
+    [
+        random_edges(4, 30, 40) | {(name(0), name(number)) for number in range(1, 25)},
+        {("/a", "/b"), ("/b", "/a")},
+    ],
     ids=["hub and dead ends", "no dead end"],
 )
 def test_pagerank(spark, narrow_lanes, edges):
@@ -91,7 +94,9 @@ def shuffled_chain(length):
     return set(zip(map(name, order), map(name, order[1:])))
 
 
-@pytest.mark.parametrize("edges", [random_edges(6, 300, 200), chain(299), shuffled_chain(300), set()])
+@pytest.mark.parametrize(
+    "edges", [random_edges(6, 300, 200), chain(299), shuffled_chain(300), set()]
+)
 def test_components(spark, edges):
     groups = {name(number): {name(number)} for number in range(300)}
     for a, b in edges:

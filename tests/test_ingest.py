@@ -1,5 +1,7 @@
 """Landing a stream: stopping, resuming, crashing and going quiet."""
 
+import gzip
+import os
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -9,8 +11,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from logweir.sources import landed
+from logweir.sources.topics import FolderTopic
 from logweir.streaming.accounting import BatchCounts, ingest_with_ledger
 from logweir.streaming.ingest import ingest
+from logweir.streaming.log_folder import ingest_folder
 from logweir.streaming.quarantine import ingest_with_quarantine
 from logweir.streaming.redelivery import ingest_without_resends
 from logweir.streaming.runs import DRAIN, Follow, RunFolder
@@ -113,7 +117,8 @@ def test_the_ledger_reports_each_batch_and_counts_a_replayed_one_once(spark, fee
     ingest_with_ledger(feed.messages(), run, DRAIN, on_batch=reported.append)
     assert reported == [BatchCounts(0, 2, 0, 2, 1), BatchCounts(1, 2, 1, 2, 1)]
     forget_last_commit(run)
-    assert rows(ingest_with_ledger(feed.messages(), run, DRAIN)) == [("access_log", 0, 4, 1, 4, 2, 3)]
+    totals = ingest_with_ledger(feed.messages(), run, DRAIN)
+    assert rows(totals) == [("access_log", 0, 4, 1, 4, 2, 3)]
     assert landed.read(spark, run.records).count() == 2
 
 
@@ -125,3 +130,22 @@ def test_resends_are_recognised_across_batches_and_restarts(feed, run, lanes):
     assert ingest_without_resends(feed.messages(), run, DRAIN, lanes=lanes).count() == 3
     feed.deliver_messages([message(twice, 50, b"key", partition=7), message(line(), topic="other")])
     assert ingest_without_resends(feed.messages(), run, DRAIN, lanes=lanes).count() == 4
+
+
+def test_each_file_that_arrives_in_a_folder_is_landed_once(spark, tmp_path, run):
+    folder = tmp_path / "logs"
+    (folder / "web2").mkdir(parents=True)
+    (folder / "web1.log").write_text(f" {line()}\r\nnoise\n")
+    assert rows(ingest_folder(spark, str(folder), run, DRAIN)) == [record()]
+    long_forgotten = folder / "web2" / "old.log.gz"
+    long_forgotten.write_bytes(gzip.compress(line(at(1)).encode()))
+    os.utime(long_forgotten, (0, 0))
+    assert rows(ingest_folder(spark, str(folder), run, DRAIN)) == [record(), record(at(1))]
+
+
+def test_a_single_file_can_be_a_topic(spark, feed, run):
+    feed.deliver(line())
+    feed.deliver(line(at(1)))
+    first = min(Path(feed.topic.path).iterdir())
+    topic = FolderTopic(str(first.rename(first.with_name("march,april.parquet"))))
+    assert rows(ingest(topic.subscribe(spark), run, DRAIN)) == [record()]

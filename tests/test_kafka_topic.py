@@ -28,7 +28,8 @@ from tests.support import line, record, rows
 
 def connector_stand_in(folder: Path):
     def stored():
-        sent = [row for path in sorted(folder.glob("*.sent")) for row in pickle.loads(path.read_bytes())]
+        files = sorted(folder.glob("*.sent"))
+        sent = [row for path in files for row in pickle.loads(path.read_bytes())]
         return [
             (key, value, "logs", 0, offset, datetime(2024, 1, 7), 0, headers)
             for offset, (key, value, headers) in enumerate(sent)
@@ -59,7 +60,8 @@ def connector_stand_in(folder: Path):
         def schema(self):
             return (
                 "key binary, value binary, topic string, partition int, offset bigint, "
-                "timestamp timestamp, timestampType int, headers array<struct<key string, value binary>>"
+                "timestamp timestamp, timestampType int, "
+                "headers array<struct<key string, value binary>>"
             )
 
         def noting(self, use, result):

@@ -38,7 +38,9 @@ from tests.support import (
         ("stream_new_endpoints", track_new_endpoints, True),
     ],
 )
-def test_batches_and_crashes_leave_no_trace(spark, awkward_dir, feed, run, name, track, needs_history):
+def test_batches_and_crashes_leave_no_trace(
+    spark, awkward_dir, feed, run, name, track, needs_history
+):
     history = [tables.records(spark, awkward_dir)] if needs_history else []
     messages = awkward.messages(awkward.lines())
     feed.deliver("no record in this batch")
@@ -71,7 +73,8 @@ def test_a_late_line_joins_two_sessions_even_if_one_lasts_for_days(feed, run):
     feed.deliver(line(at(0)), *map(line, polling))
     assert track_sessions(feed.records(), run, DRAIN).count() == 2
     feed.deliver(line(at(1800)))
-    assert rows(track_sessions(feed.records(), run, DRAIN)) == [("192.0.2.7", at(0), polling[-1], 202)]
+    sessions = track_sessions(feed.records(), run, DRAIN)
+    assert rows(sessions) == [("192.0.2.7", at(0), polling[-1], 202)]
 
 
 def test_a_batch_rewrites_only_the_dates_it_touches(spark, feed, run):

@@ -1,4 +1,4 @@
-"""Similar sets, frequent sets and near-equal texts, against comparing everything with everything."""
+"""Similar sets, frequent sets and near-equal texts, against brute force."""
 
 import random
 from collections import Counter
@@ -27,13 +27,20 @@ def families_of_sets():
 
 def index_of(spark, sets, threshold):
     members = [(owner, item) for owner, items in sets.items() for item in items]
-    return SetIndex(spark.createDataFrame(members * 2, "owner string, item string"), 4, float(threshold))
+    frame = spark.createDataFrame(members * 2, "owner string, item string")
+    return SetIndex(frame, 4, float(threshold))
 
 
 def similar_pairs(sets, threshold):
     owners = sorted(owner for owner, items in sets.items() if len(items) >= 4)
-    sizes = [(a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(owners, 2)]
-    return [(a, b, shared, shared / union) for a, b, shared, union in sizes if shared >= threshold * union]
+    overlaps = [
+        (a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(owners, 2)
+    ]
+    return [
+        (a, b, shared, shared / union)
+        for a, b, shared, union in overlaps
+        if shared >= threshold * union
+    ]
 
 
 @pytest.fixture(params=["usual limits", "tiny limits"])
@@ -78,13 +85,19 @@ def test_a_crowd_of_near_copies_is_grouped_without_comparing_all_its_pairs(spark
 
 def test_frequent_sets(spark, narrow_lanes):
     rng = random.Random(2)
-    baskets = [{str(int(rng.paretovariate(0.7))) for _ in range(rng.randint(1, 9))} for _ in range(296)]
+    baskets = [
+        {str(int(rng.paretovariate(0.7))) for _ in range(rng.randint(1, 9))} for _ in range(296)
+    ]
     baskets += [set(map(str, range(40)))] * 4
     counts = Counter(
-        items for basket in baskets for size in (2, 3) for items in combinations(sorted(basket), size)
+        items
+        for basket in baskets
+        for size in (2, 3)
+        for items in combinations(sorted(basket), size)
     )
     members = [(number, item) for number, basket in enumerate(baskets) for item in basket]
-    found = itemsets.frequent_sets(spark.createDataFrame(members, "basket int, item string"), 2, 0.02)
+    frame = spark.createDataFrame(members, "basket int, item string")
+    found = itemsets.frequent_sets(frame, min_baskets=2, min_support=0.02)
     assert rows(found) == sorted((list(items), n, n / 300) for items, n in counts.items() if n >= 6)
 
 
@@ -103,7 +116,8 @@ def test_best_match_one_edit_away(spark, narrow_lanes):
     targets = sorted((-weight, text) for text, is_target, weight in texts if is_target)
     expected = []
     for text in sorted(text for text, is_target, _ in texts if not is_target):
-        if near := [(match, -weight) for weight, match in targets if is_one_edit_apart(text, match)]:
+        near = [(match, -weight) for weight, match in targets if is_one_edit_apart(text, match)]
+        if near:
             expected.append((text, len(near), *near[0]))
     frame = spark.createDataFrame(texts, "text string, is_target boolean, weight bigint")
     assert rows(edits.best_match_one_edit_away(frame)) == expected

@@ -20,7 +20,8 @@ def test_the_forecast_beats_the_mean(spark, sample_dir):
     hours = forecast.forecast_hourly_requests(spark, sample_dir).toPandas()
     assert len(hours) == hours.hour_start.nunique() == 168
     assert (hours.predicted >= 0).all()
-    assert (hours.predicted - hours.actual).abs().mean() < 0.9 * (hours.baseline - hours.actual).abs().mean()
+    forecast_error = (hours.predicted - hours.actual).abs().mean()
+    assert forecast_error < 0.9 * (hours.baseline - hours.actual).abs().mean()
 
 
 def test_the_forecast_ignores_a_past_crowd_and_the_held_out_week(spark):
@@ -75,7 +76,12 @@ def test_one_class_alone_gives_equal_scores(spark, awkward_dir):
 def test_segments_are_compact_and_settled(spark, request, folder):
     hosts = segments.cluster_host_behaviour(spark, request.getfixturevalue(folder)).toPandas()
     points = np.column_stack(
-        [np.log(hosts.requests), hosts.endpoint_ratio, hosts.not_found_share, np.log(hosts.active_days)]
+        [
+            np.log(hosts.requests),
+            hosts.endpoint_ratio,
+            hosts.not_found_share,
+            np.log(hosts.active_days),
+        ]
     )
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(hosts.cluster_no) == {0, 1, 2, 3}
@@ -88,7 +94,9 @@ def test_segments_are_compact_and_settled(spark, request, folder):
 @pytest.mark.parametrize("kinds", [1, 2, 4])
 def test_rare_kinds_of_host_get_segments_of_their_own(spark, kinds):
     crowd = [record(host=f"{number}.example") for number in range(300)]
-    rare = [record(host=f"rare{kind}.example") for kind in range(1, kinds) for _ in range(500 + kind)]
+    rare = [
+        record(host=f"rare{kind}.example") for kind in range(1, kinds) for _ in range(500 + kind)
+    ]
     found = segments.host_segments(records_frame(spark, crowd + rare))
     assert sorted(bag(found.select("cluster_no")).values()) == [1] * (kinds - 1) + [300]
 
@@ -102,10 +110,11 @@ def test_host_profiles(spark):
 
 def test_predictions_hit_twice_as_often_as_the_favourites(spark, sample_dir):
     training, held_out = (
-        bag(steps.select("from_endpoint", "to_endpoint"))
+        Counter({(start, target): count for start, target, count in rows(steps)})
         for steps in next_endpoint.split_steps(tables.records(spark, sample_dir))
     )
-    guesses = {(a, b): rank for a, rank, b in rows(next_endpoint.predict_next_endpoint(spark, sample_dir))}
+    predictions = rows(next_endpoint.predict_next_endpoint(spark, sample_dir))
+    guesses = {(start, guess): rank for start, rank, guess in predictions}
     starts = {start for start, _ in training}
     favourites = dict(Counter(target for _, target in training.elements()).most_common(3))
     assert {start for start, _ in guesses} == starts
@@ -135,23 +144,28 @@ def test_a_planted_scan_is_the_most_unusual_day(spark):
         for _ in range(rng.randint(3, 9))
     ]
     scan = [record(at(number, days=5), f"/probe{number}", 404, "7.example") for number in range(30)]
-    days = unusual_hosts.unusual_days(records_frame(spark, ordinary + scan)).orderBy("rank").collect()
+    scored = unusual_hosts.unusual_days(records_frame(spark, ordinary + scan))
+    days = scored.orderBy("rank").collect()
     assert [day.rank for day in days] == list(range(1, 122))
-    assert (days[0].host, days[0].log_date, days[0].reason) == ("7.example", at(days=5).date(), "not_found_share")
+    assert (days[0].host, days[0].log_date) == ("7.example", at(days=5).date())
+    assert days[0].reason == "not_found_share"
     assert [day.host_rank for day in days if day.host == "7.example"] == [1, 2, 3, 4]
 
 
 def test_the_distance_is_the_mahalanobis_distance(spark, awkward_dir):
     hosts = behaviour(tables.records(spark, awkward_dir), "host")
-    found = np.array(hosts.select(unusual_hosts.NormalBehaviour.fit(hosts).distance(), *FEATURES).collect())
+    distance = unusual_hosts.NormalBehaviour.fit(hosts).distance()
+    found = np.array(hosts.select(distance, *FEATURES).collect())
     centred = found[:, 1:] - found[:, 1:].mean(axis=0)
     covariance = np.cov(centred.T, bias=True) + unusual_hosts.VARIANCE_FLOOR * np.eye(len(FEATURES))
-    assert found[:, 0] ** 2 == pytest.approx((centred @ np.linalg.inv(covariance) * centred).sum(axis=1))
+    squares = (centred @ np.linalg.inv(covariance) * centred).sum(axis=1)
+    assert found[:, 0] ** 2 == pytest.approx(squares)
 
 
 def test_templates_keep_recurring_words_and_mask_the_rest(spark):
     # Made-up server notices.
-    texts = [f"user {name} logged out after {len(name)} s" for name in ("ann", "bo", "cy", "dee", "eve")]
+    names = ("ann", "bo", "cy", "dee", "eve")
+    texts = [f"user {name} logged out after {len(name)} s" for name in names]
     texts += [f"worker {number} {verb}" for number in range(3) for verb in ("started", "exited")]
     texts += [line("2024-02-30 00:00:00"), "", " \t", line()]
     lines = spark.createDataFrame([(n % 2, n, text) for n, text in enumerate(texts)], schemas.LINES)
@@ -168,4 +182,5 @@ def test_templates_keep_recurring_words_and_mask_the_rest(spark):
 def test_every_rejected_line_has_one_template(spark, awkward_dir, narrow_lanes):
     rejected = files.parse_log_lines(spark, awkward_dir).where("day_of_week IS NULL").count()
     found = templates.mine_rejected_line_templates(spark, awkward_dir)
-    assert found.agg(F.sum("line_count"), F.sum("line_share")).first() == (rejected, pytest.approx(1))
+    totals = found.agg(F.sum("line_count"), F.sum("line_share")).first()
+    assert totals == (rejected, pytest.approx(1))

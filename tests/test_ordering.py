@@ -19,7 +19,8 @@ def frame(spark):
     """Rows of a hot key, a null key and a key with a single row, with gaps and null values."""
     rng = random.Random(0)
     places = rng.sample(range(-5000, 5000), 2500)
-    rows = [(rng.choice(["hot"] * 4 + [None]), place, rng.choice([None, -3, 0, 8])) for place in places]
+    keys, values = ["hot"] * 4 + [None], [None, -3, 0, 8]
+    rows = [(rng.choice(keys), place, rng.choice(values)) for place in places]
     return spark.createDataFrame([*rows, ("lone", 0, 1)], "key string, place int, value int")
 
 
@@ -63,11 +64,14 @@ def test_range_slices_split_a_hot_key(spark, frame):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_salted_lookup_joins_every_row_once_and_spreads_the_hot_key(spark, frame, narrow_lanes, how):
+def test_a_salted_lookup_joins_every_row_once_and_spreads_the_hot_key(
+    spark, frame, narrow_lanes, how
+):
     counts = frame.groupBy("key").count()
     joined = skew.Lookup(counts, "key", size="count").attach(frame, how)
     assert bag(joined) == bag(frame.join(counts, "key", how))
-    with session.settings(spark, {**UNMERGED_PARTITIONS, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    no_broadcast = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session.settings(spark, UNMERGED_PARTITIONS | no_broadcast):
         assert max(bag(joined.select(F.spark_partition_id())).values()) < frame.count() / 2
 
 

@@ -13,7 +13,7 @@ from logweir import session
 from logweir.functions import clock, fields
 from logweir.operators import parsing
 from logweir.plans.quality import common_log
-from logweir.schemas import RECORD_COLUMNS, RECORDS
+from logweir.schemas import RECORDS, RECORD_COLUMNS
 from tests import awkward
 from tests.support import line, record, rows
 
@@ -49,7 +49,10 @@ CASES = [
         (line(text), {"log_time": "", "day_of_week": None})
         for text in ("07/Jan/2024:10:15:00 +0000", "2024-01-07T10:15:00")
     ],
-    *[(text, {**NOTHING_BUT_TIME, "log_time": "", "day_of_week": None}) for text in ("", "Bye....")],
+    *[
+        (text, {**NOTHING_BUT_TIME, "log_time": "", "day_of_week": None})
+        for text in ("", "Bye....")
+    ],
 ]
 
 
@@ -118,6 +121,27 @@ def test_strip_removes_exactly_unicode_white_space(spark):
     assert [text for _, text in rows(stripped)] == ["a \tb", "\u200ba\x1f", ""]
 
 
+def strict_time(text):
+    if not re.fullmatch(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d", text, re.ASCII):
+        return None
+    try:
+        return datetime.fromisoformat(text)
+    except ValueError:
+        return None
+
+
+def test_only_the_exact_format_is_a_real_time(spark):
+    rng = random.Random(1)
+    texts = [*awkward.UNREAL_TIMES, "2024-03-01 1:2:3+01", "2024-03-01 10:15:+1"]
+    for _ in range(20_000):
+        characters = list("2024-02-29 13:45:59")
+        for place in rng.sample(range(len(characters)), rng.randint(1, 3)):
+            characters[place] = rng.choice([*"1234569-+:. \tTZ\u0663", "", "11"])
+        texts.append("".join(characters))
+    found = rows(numbered(spark, texts).select("line_no", clock.real_time(F.col("line"))))
+    assert [time for _, time in found] == list(map(strict_time, texts))
+
+
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Australia/Lord_Howe"])
 def test_times_convert_to_seconds_and_back_in_any_session_zone(spark, zone):
     texts = ["0001-01-01 00:00:00", "1969-12-31 23:59:59", "2024-03-10 02:30:00"]
@@ -125,7 +149,8 @@ def test_times_convert_to_seconds_and_back_in_any_session_zone(spark, zone):
     with session.settings(spark, {"spark.sql.session.timeZone": zone}):
         found = rows(numbered(spark, texts).select(clock.to_time(seconds).cast("string"), seconds))
     epoch = datetime(1970, 1, 1)
-    assert found == [(text, (datetime.fromisoformat(text) - epoch).total_seconds()) for text in texts]
+    elapsed = [(datetime.fromisoformat(text) - epoch).total_seconds() for text in texts]
+    assert found == list(zip(texts, elapsed))
 
 
 def test_common_log_times_move_to_utc(spark):

@@ -53,7 +53,10 @@ def test_lines_keep_their_order_across_splits_and_files(spark, tmp_path):
     (tmp_path / "a.log").write_text("\n".join(logs["a"]))
     (tmp_path / "b.log.gz").write_bytes(gzip.compress("\n".join(logs["b"]).encode()))
     (tmp_path / "older" / "c.log").write_text("c0\n")
-    tiny_splits = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}
+    tiny_splits = {
+        "spark.sql.files.maxPartitionBytes": "2000",
+        "spark.sql.files.openCostInBytes": "1",
+    }
     with session.settings(spark, tiny_splits):
         numbered = rows(TextFiles(str(tmp_path)).numbered_lines(spark))
     assert sorted(text for *_, text in numbered) == sorted(sum(logs.values(), []))
@@ -123,4 +126,5 @@ def test_a_subscriber_gets_exactly_what_was_published(spark, awkward_dir):
 def test_loading_text_strips_lines_but_does_not_split_them(spark, tmp_path):
     glued = f"{line(endpoint='/first')} || {line(endpoint='/second')}"
     path = log_file(tmp_path, f"\t{line()}\r\nnoise\n{glued}\n")
-    assert rows(load.load(spark, path, str(tmp_path / "table"))) == [record(), record(endpoint="/first")]
+    table = load.load(spark, path, str(tmp_path / "table"))
+    assert rows(table) == [record(), record(endpoint="/first")]

@@ -6,8 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from logweir import session
-from logweir.sources import scratch
+from logweir import scratch, session
 
 
 def session_without_shared_folder(master):
@@ -28,6 +27,19 @@ def test_a_snapshot_lies_in_the_shared_folder_until_discarded(spark):
     assert set(shared.iterdir()) == before
 
 
+def test_an_iteration_keeps_only_its_latest_state(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before, states, frame = set(shared.iterdir()), scratch.SnapshotSeries(), spark.range(1)
+    for _ in range(3):
+        frame = states.store(frame.union(frame)).frame
+    assert (frame.count(), len(set(shared.iterdir()) - before)) == (8, 1)
+
+
+def test_a_default_gives_way_to_the_owner_of_the_session(spark):
+    unset = {"spark.sql.files.maxRecordsPerFile": "5"}
+    assert session.unless_set(spark, unset | {"spark.sql.shuffle.partitions": "3"}) == unset
+
+
 def test_a_cluster_has_to_name_its_shared_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.new_folder(session_without_shared_folder("yarn"), "x")
