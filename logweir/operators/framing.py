@@ -14,11 +14,11 @@ DELIMITER = " || "
 END_MARKER_KEY = b"Stop"
 END_MARKER_VALUE = b"Bye...."
 
-_SLICE_BITS = 23
+_SLICE_BITS = 21
 
 
 def file_order() -> ordering.Order:
-    """The order of each file's lines, in slices of 8 MiB."""
+    """The order of each file's lines, in slices of 2 MiB."""
     return ordering.Order(
         keys=["file_id"], by=["byte_offset"], slice_no=F.shiftright("byte_offset", _SLICE_BITS)
     )
@@ -38,18 +38,16 @@ def strip_lines(lines: DataFrame) -> DataFrame:
 def frames(numbered: DataFrame, size: int = LINES_PER_MESSAGE) -> DataFrame:
     """Group numbered lines, stripped, into ``file_id``, ``message_no`` and an array of ``lines``.
 
-    Every frame but a file's last has ``size`` lines; a size below 1 acts as 1.
+    Every frame but a file's last has ``size`` lines.
     """
-    message_no = F.floor(F.col("line_no") / max(size, 1)).alias("message_no")
+    message_no = F.floor(F.col("line_no") / size).alias("message_no")
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
     return strip_lines(numbered).groupBy("file_id", message_no).agg(in_order.alias("lines"))
 
 
-def data_messages(
-    numbered: DataFrame, size: int = LINES_PER_MESSAGE, delimiter: str = DELIMITER
-) -> DataFrame:
-    """Pack numbered lines into keyless UTF-8 messages. The delimiter is not escaped."""
-    return frames(numbered, size).select(
+def data_messages(framed: DataFrame, delimiter: str = DELIMITER) -> DataFrame:
+    """Turn :func:`frames` into keyless UTF-8 messages. The delimiter is not escaped."""
+    return framed.select(
         "file_id",
         "message_no",
         F.size("lines").cast("bigint").alias("line_count"),
@@ -62,7 +60,7 @@ def end_markers(files: DataFrame, size: int = LINES_PER_MESSAGE) -> DataFrame:
     """The closing message of each ``file_id`` of so many ``lines``, numbered after its data."""
     return files.select(
         "file_id",
-        F.ceil(F.col("lines") / max(size, 1)).alias("message_no"),
+        F.ceil(F.col("lines") / size).alias("message_no"),
         F.lit(0).cast("bigint").alias("line_count"),
         F.lit(END_MARKER_KEY).alias("msg_key"),
         F.lit(END_MARKER_VALUE).alias("msg_value"),

@@ -6,9 +6,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir import schemas, scratch
+from logweir import schemas, scratch, session
 from logweir.catalog import job
-from logweir.operators import framing
+from logweir.operators import framing, split_framing
 from logweir.sources import landed, tables
 from logweir.sources.log_files import open_logs
 from logweir.sources.topics import FolderTopic, KafkaTopic, Topic
@@ -31,14 +31,13 @@ def publish(
     """Send text files, or a table of lines, to a topic as messages of consecutive stripped lines.
 
     A message never mixes files. Each file is closed by an end marker, which is only sent once all
-    data has been delivered. A missing input or a failed delivery raises.
+    data has been delivered. A missing input or a failed delivery raises. Fewer than one line per
+    message acts as one.
     """
-    logs = open_logs(input_path)
-    numbered = logs.numbered_lines(spark)
-    topic.send(
-        framing.data_messages(numbered, lines_per_message, delimiter),
-        framing.end_markers(logs.line_counts(numbered), lines_per_message),
-    )
+    size = max(lines_per_message, 1)
+    with session.settings(spark, split_framing.fixed_splits(spark)):
+        frames, files = open_logs(input_path).frames(spark, size)
+        topic.send(framing.data_messages(frames, delimiter), framing.end_markers(files, size))
     log.info("published %s to topic %s", input_path, topic.name)
 
 

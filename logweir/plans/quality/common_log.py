@@ -4,14 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.catalog import job
-from logweir.functions import clock
-from logweir.operators import framing, parsing
+from logweir.functions import clock, fields
+from logweir.operators import parsing
 from logweir.sources import tables
 
-# Host, time, method, endpoint, protocol, status and size; then referrer and agent if Combined.
+# Host, identity, user, time, request, status and size; then referrer and agent if Combined.
 COMMON_LOG_PATTERN = (
-    r"^(\S+) \S+ \S+ \[(\d\d/[A-Z][a-z]{2}/\d{4}:\d\d:\d\d:\d\d [+-]\d{4})\] "
-    r'"(\S+) (\S+) (\S+)" (\d{3}) (\d+|-)(?: "([^"]*)" "([^"]*)")?\z'
+    r"^\S+ \S+ \S+ \[\d\d/[A-Z][a-z]{2}/\d{4}:\d\d:\d\d:\d\d [+-]\d{4}\] "
+    r'"\S+ \S+ \S+" \d{3} (?:\d+|-)(?: "[^"]*" "[^"]*")?\z'
 )
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
@@ -23,27 +23,27 @@ def common_log_records(lines: DataFrame) -> DataFrame:
 
     Lines in any other format, or with a time or offset that does not exist, are left out.
     """
-    line = F.col("line")
-
-    def group(number: int) -> Column:
-        return F.regexp_extract(line, COMMON_LOG_PATTERN, number)
-
-    is_combined = line.endswith('"')
-    stamped = parsing.keep_where_known(
-        framing.strip_lines(lines), "stamp", F.nullif(group(2), F.lit(""))
+    # A matching line has ten words, and whatever follows them is the two quoted texts.
+    words = F.col("words")
+    quoted = F.split(F.get(words, 10), '"')
+    matching = (
+        lines.withColumn("line", parsing.evaluate_once(fields.strip(F.col("line"))))
+        .where(F.col("line").rlike(COMMON_LOG_PATTERN))
+        .withColumn("words", parsing.evaluate_once(F.split("line", " ", 11)))
+        .withColumn("stamp", F.substr(F.concat_ws(" ", words[3], words[4]), F.lit(2)))
     )
-    return parsing.keep_where_known(stamped, "time", _utc_time(F.col("stamp"))).select(
+    return parsing.keep_where_known(matching, "time", _utc_time(F.col("stamp"))).select(
         *[name for name in lines.columns if name != "line"],
-        group(1).alias("host"),
+        words[0].alias("host"),
         F.col("time").cast("string").alias("log_time"),
-        group(3).alias("http_method"),
-        group(4).alias("endpoint"),
-        group(5).alias("protocol"),
-        group(6).cast("int").alias("status"),
-        F.nullif(group(7), F.lit("-")).try_cast("bigint").alias("content_size"),
-        F.dayname(F.col("time").cast("date")).alias("day_of_week"),
-        F.when(is_combined, group(8)).alias("referrer"),
-        F.when(is_combined, group(9)).alias("user_agent"),
+        F.substr(words[5], F.lit(2)).alias("http_method"),
+        words[6].alias("endpoint"),
+        F.left(words[7], F.length(words[7]) - 1).alias("protocol"),
+        words[8].cast("int").alias("status"),
+        F.nullif(words[9], F.lit("-")).try_cast("bigint").alias("content_size"),
+        clock.weekday(F.col("time").cast("date")).alias("day_of_week"),
+        F.get(quoted, 1).alias("referrer"),
+        F.get(quoted, 3).alias("user_agent"),
     )
 
 
@@ -51,7 +51,7 @@ def _utc_time(stamp: Column) -> Column:
     """Convert text laid out as ``07/Jan/2024:10:15:00 +0100``; null if any part is impossible."""
     month = F.lpad(F.array_position(F.lit(list(MONTHS)), stamp.substr(4, 3)).cast("string"), 2, "0")
     date = F.concat_ws("-", stamp.substr(8, 4), month, stamp.substr(1, 2))
-    local = clock.real_time(F.concat_ws(" ", date, stamp.substr(13, 8)))
+    local = F.concat_ws(" ", date, stamp.substr(13, 8)).try_cast("timestamp_ntz")
     hours, minutes = stamp.substr(23, 2).cast("int"), stamp.substr(25, 2).cast("int")
     distance = hours * clock.HOUR + minutes * clock.MINUTE
     offset = F.when(stamp.substr(22, 1) == "-", -distance).otherwise(distance)

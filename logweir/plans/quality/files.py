@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from logweir.catalog import job
 from logweir.functions import clock, fields, measures
 from logweir.operators import framing, ordering, parsing
+from logweir.scratch import materialize
 from logweir.sources import tables
 
 # The delimiters that a framing check compares.
@@ -14,7 +15,8 @@ DELIMITERS = {"pipes": framing.DELIMITER, "newline": "\n"}
 
 def parse_quality(lines: DataFrame) -> DataFrame:
     """Per file, how many lines are records, and how many of those lack each field."""
-    stripped = framing.strip_lines(lines).withColumn("is_blank", F.col("line") == "")
+    line = F.col("line")
+    stripped = framing.strip_lines(lines).withColumn("is_blank", line == "")
     is_record = F.col("day_of_week").isNotNull()
     lacking = {
         "no_host": ~measures.has_host(),
@@ -23,7 +25,7 @@ def parse_quality(lines: DataFrame) -> DataFrame:
         "no_size": ~F.col("has_size"),
     }
     # A size too large for its column parses to null, but the server did log one.
-    sized = stripped.withColumn("has_size", F.col("line").rlike(fields.SIZE_PATTERN))
+    sized = stripped.withColumn("has_size", line.rlike(fields.SIZE_PATTERN))
     return (
         parsing.parse_fields(sized)
         .groupBy("file_id")
@@ -71,7 +73,8 @@ def _trial(name: str, delimiter: str) -> Column:
 def late_lines(lines: DataFrame) -> DataFrame:
     """The records that follow one with a later time in their file, and by how many seconds."""
     second = clock.to_seconds(fields.request_time(F.col("line")))
-    timed = parsing.keep_where_known(lines, "second", second).drop("line")
+    # The running maximum reads its input twice, so the times are stored apart from the text.
+    timed = materialize(parsing.keep_where_known(lines, "second", second).drop("line"))
     return (
         ordering.aggregate_before(timed, framing.file_order(), F.max, latest=F.col("second"))
         .where(F.col("second") < F.col("latest"))

@@ -9,7 +9,8 @@ from logweir.operators import framing, ordering, parsing
 from logweir.schemas import MESSAGE_POSITION
 from logweir.sources import tables
 
-_SLICE_BITS = 18
+# A partition's offsets are compared in slices of 65,536.
+_SLICE_BITS = 16
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from logweir.catalog import job
 from logweir.functions import clock, measures
-from logweir.operators import ordering, parsing, timeline
+from logweir.operators import ordering, timeline
 from logweir.plans.reports import weekday
 from logweir.sources import tables
 
@@ -31,9 +31,9 @@ def matching_records(
 
 def hour_profile(records: DataFrame) -> DataFrame:
     """Load, 404s and busiest endpoint for each of the week's 168 hours, empty ones included."""
-    hour_of_week = F.pmod(clock.period_no(F.col("second"), clock.HOUR), timeline.HOURS_PER_WEEK)
+    hour_of_week = F.pmod("hour_no", timeline.HOURS_PER_WEEK)
     busy_hours = (
-        parsing.with_second(records)
+        timeline.with_hour_no(records)
         .groupBy(hour_of_week.alias("hour_no"), "endpoint")
         .agg(measures.requests(), measures.not_found())
         .groupBy("hour_no")
@@ -44,7 +44,7 @@ def hour_profile(records: DataFrame) -> DataFrame:
     )
     week = records.sparkSession.range(timeline.HOURS_PER_WEEK, numPartitions=1).toDF("hour_no")
     return week.join(F.broadcast(busy_hours), "hour_no", "left").select(
-        F.dayname(clock.to_date(F.col("hour_no") * clock.HOUR)).alias("day_of_week"),
+        clock.weekday(clock.to_date(F.col("hour_no") * clock.HOUR)).alias("day_of_week"),
         F.pmod("hour_no", timeline.HOURS_PER_DAY).cast("int").alias("hour_of_day"),
         F.zeroifnull("requests").alias("requests"),
         F.zeroifnull("not_found").alias("not_found"),

@@ -31,17 +31,18 @@ def distinct_by_weekday(records: DataFrame) -> DataFrame:
         _distinct_sketch("host").alias("hosts"),
         _distinct_sketch("endpoint").alias("endpoints"),
     )
-    # With this blank row, an empty table gets its overall row too.
-    blank = records.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("requests"))
-    return (
+    estimated = (
         sketches.withColumn("day_of_week", F.explode(F.array("day_of_week", F.lit(None))))
-        .unionByName(blank, allowMissingColumns=True)
         .groupBy("day_of_week")
-        .agg(
-            *measures.sums("requests"),
-            *[_merged_estimate(F.col(name)).alias(name) for name in ("hosts", "endpoints")],
-        )
+        .agg(*measures.sums("requests"), _merged_estimate("hosts"), _merged_estimate("endpoints"))
+    )
+    # With this blank row, an empty table gets its overall row too.
+    figures = ("requests", "hosts", "endpoints")
+    blank = records.sparkSession.range(1, numPartitions=1).select(
+        *[F.lit(0).alias(name) for name in figures]
     )
+    with_blank = estimated.unionByName(blank, allowMissingColumns=True)
+    return with_blank.groupBy("day_of_week").agg(*measures.sums(*figures))
 
 
 def daily_host_sketches(records: DataFrame) -> DataFrame:
@@ -58,16 +59,22 @@ def rolling_audiences(sketches: DataFrame) -> DataFrame:
 
     A date may have several rows, so sketches of newly landed records can simply be appended.
     """
-    age = F.col("age")
-    return (
+    per_span = (
         timeline.trailing_days(sketches, max(AUDIENCE_DAYS))
-        .groupBy("log_date")
+        .withColumn("days", F.explode(F.lit(list(AUDIENCE_DAYS))))
+        .where(F.col("age") < F.col("days"))
+        .groupBy("log_date", "days")
+        .agg(*measures.sums("requests"), _merged_estimate("sketch").alias("hosts"))
+    )
+
+    def of_span(name: str, days: int) -> Column:
+        return F.max(F.when(F.col("days") == days, F.col(name)))
+
+    return (
+        per_span.groupBy("log_date")
         .agg(
-            F.sum(F.when(age == 0, F.col("requests"))).alias("requests"),
-            *[
-                _merged_estimate(F.when(age < days, F.col("sketch"))).alias(f"hosts_{days}d")
-                for days in AUDIENCE_DAYS
-            ],
+            of_span("requests", 1).alias("requests"),
+            *[of_span("hosts", days).alias(f"hosts_{days}d") for days in AUDIENCE_DAYS],
         )
         .where(F.col("requests").isNotNull())
     )
@@ -129,9 +136,9 @@ def _distinct_sketch(name: str) -> Column:
     return F.hll_sketch_agg(measures.known(name), HLL_PRECISION)
 
 
-def _merged_estimate(sketch: Column) -> Column:
-    # A task that saw only nulls hands on an empty sketch of the default, lower precision.
-    return F.hll_sketch_estimate(F.hll_union_agg(sketch, allowDifferentLgConfigK=True))
+def _merged_estimate(name: str) -> Column:
+    # No sketch may be null: a task that sees only nulls hands on a sketch of lower precision.
+    return F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name)
 
 
 @job

@@ -1 +1 @@
-"""Reading and writing: log files, topics, tables, reports and scratch space."""
+"""Reading and writing: log files, topics, tables and reports."""

@@ -1,13 +1,11 @@
 """Raw logs, either as UTF-8 text files or as a Parquet table of their lines.
 
-Both kinds offer the same three views, and for both a missing path is an error:
+Both kinds offer the same two views, and for both a missing path is an error:
 
 ``lines(spark)``
     ``file_id`` and ``line``, in no particular order.
-``numbered_lines(spark)``
-    The same with a ``line_no``, from 0 in each file.
-``line_counts(numbered)``
-    The number of ``lines`` of every ``file_id``, given its numbered lines.
+``frames(spark, size)``
+    Each file's runs of ``size`` consecutive lines, and the number of ``lines`` of every file.
 """
 
 from dataclasses import dataclass
@@ -16,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir import schemas
-from logweir.operators import framing, ordering
+from logweir.operators import framing, split_framing
 from logweir.sources import file_streams
 
 # Only a line feed ends a line. A carriage return before it goes when the line is stripped.
@@ -32,11 +30,10 @@ class LineTable:
     def lines(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(schemas.LINES).parquet(self.path)
 
-    def numbered_lines(self, spark: SparkSession) -> DataFrame:
-        return framing.number_lines(self.lines(spark))
-
-    def line_counts(self, numbered: DataFrame) -> DataFrame:
-        return numbered.groupBy("file_id").agg(F.count("*").alias("lines"))
+    def frames(self, spark: SparkSession, size: int) -> tuple[DataFrame, DataFrame]:
+        lines = self.lines(spark)
+        files = lines.groupBy("file_id").agg(F.count("*").alias("lines"))
+        return framing.frames(framing.number_lines(lines), size), files
 
 
 @dataclass(frozen=True)
@@ -46,24 +43,13 @@ class TextFiles:
     path: str
 
     def lines(self, spark: SparkSession) -> DataFrame:
-        return self._text(spark).select(
-            _file_id(F.col("_metadata.file_path")),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            _line(),
-        )
-
-    def numbered_lines(self, spark: SparkSession) -> DataFrame:
-        # A scan reads each split of a file in order, so the lines need no sorting.
-        lines = ordering.number_as_stored(self.lines(spark), ["file_id"], "split_start", "line_no")
-        return lines.select("file_id", "line_no", "line")
-
-    def line_counts(self, numbered: DataFrame) -> DataFrame:
-        # A scan skips empty files, so those are taken from the listing that Spark holds anyway.
-        spark = numbered.sparkSession
-        listed = spark.createDataFrame(self._text(spark).inputFiles(), "string")
-        files = listed.select(_file_id(F.col("value")))
-        every_file = numbered.unionByName(files, allowMissingColumns=True)
-        return every_file.groupBy("file_id").agg(F.count("line_no").alias("lines"))
+        return _scan(self._text(spark))
+
+    def frames(self, spark: SparkSession, size: int) -> tuple[DataFrame, DataFrame]:
+        text = self._text(spark)
+        frames, splits = split_framing.frame_splits(_scan(text), size)
+        every_file = splits.select("file_id", "lines").unionByName(_listed_files(text))
+        return frames, every_file.groupBy("file_id").agg(F.sum("lines").alias("lines"))
 
     def follow(self, spark: SparkSession) -> DataFrame:
         """A stream of the ``line`` rows of every file that is in the folder or is moved into it.
@@ -82,9 +68,24 @@ def open_logs(path: str) -> LineTable | TextFiles:
     return LineTable(path) if path.rstrip("/").endswith(".parquet") else TextFiles(path)
 
 
+def _scan(text: DataFrame) -> DataFrame:
+    return text.select(
+        _file_id(F.col("_metadata.file_path")),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        _line(),
+    )
+
+
+def _listed_files(text: DataFrame) -> DataFrame:
+    """Every file with 0 ``lines``, from the listing that Spark holds. A scan skips empty files."""
+    listed = text.sparkSession.createDataFrame(text.inputFiles(), "string")
+    # The listing says file:///a where a scan says file:/a.
+    uri = F.replace("value", F.lit(":///"), F.lit(":/"))
+    return listed.select(_file_id(uri), F.lit(0).alias("lines"))
+
+
 def _file_id(uri: Column) -> Column:
-    # A listing says file:///a where a scan says file:/a.
-    return F.xxhash64(F.replace(uri, F.lit(":///"), F.lit(":/"))).alias("file_id")
+    return F.xxhash64(uri).alias("file_id")
 
 
 def _line() -> Column:

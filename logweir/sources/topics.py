@@ -34,6 +34,13 @@ ORIGIN = ("file_id", "message_no", "line_count")
 # partition however busy it is. With full messages these bounds come to about 1 TB and 1 GB.
 _BOUNDED_READS = {"maxOffsetsPerTrigger": "10000000", "maxRecordsPerPartition": "10000"}
 
+# Values are large and unique. Small row groups let many consuming tasks share one file of them.
+_LARGE_VALUES = {
+    "parquet.block.size": str(8 * 2**20),
+    "parquet.enable.dictionary#msg_value": "false",
+    "parquet.column.statistics.enabled#msg_value": "false",
+}
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -114,7 +121,7 @@ class FolderTopic:
                 F.lit(0).alias("time_type"),
                 *ORIGIN,
             )
-            stored.write.mode("append").parquet(self.path)
+            stored.write.options(**_LARGE_VALUES).mode("append").parquet(self.path)
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         source = file_streams.reader(spark, self.options).schema(schemas.MESSAGES)

@@ -4,10 +4,10 @@ import gzip
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PythonException
 
 from logweir import catalog, schemas, session
-from logweir.operators import framing
+from logweir.operators import framing, split_framing
 from logweir.plans.intake import load, publish
 from logweir.plans.quality.topic import offset_gaps
 from logweir.sources.log_files import TextFiles
@@ -47,21 +47,45 @@ def test_lines_are_stripped_and_packed_in_order(spark, tmp_path, topic, text, si
     assert stored(spark, topic) == [*data, MARKER]
 
 
-def test_lines_keep_their_order_across_splits_and_files(spark, tmp_path):
+def small_splits(split_bytes):
+    return {
+        "spark.sql.files.maxPartitionBytes": str(split_bytes),
+        "spark.sql.files.openCostInBytes": "1",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
+    }
+
+
+@pytest.mark.parametrize(
+    ("size", "broadcast_limit"),
+    [(1, 1000), (7, 1000), (120, 1000), (1000, 1000), (10_000, 1000), (7, 0)],
+)
+def test_lines_keep_their_order_across_splits_and_files(
+    spark, tmp_path, monkeypatch, size, broadcast_limit
+):
+    monkeypatch.setattr(split_framing, "MAX_BROADCAST_SPLITS", broadcast_limit)
     logs = {"a": [f"a{number}" for number in range(5000)], "b": ["b0", "b1"], "c": ["c0"]}
     (tmp_path / "older").mkdir()
     (tmp_path / "a.log").write_text("\n".join(logs["a"]))
     (tmp_path / "b.log.gz").write_bytes(gzip.compress("\n".join(logs["b"]).encode()))
     (tmp_path / "older" / "c.log").write_text("c0\n")
-    tiny_splits = {
-        "spark.sql.files.maxPartitionBytes": "2000",
-        "spark.sql.files.openCostInBytes": "1",
-    }
-    with session.settings(spark, tiny_splits):
-        numbered = rows(TextFiles(str(tmp_path)).numbered_lines(spark))
-    assert sorted(text for *_, text in numbered) == sorted(sum(logs.values(), []))
-    assert all(int(text[1:]) == line_no for _, line_no, text in numbered)
-    assert len({(file_id, text[0]) for file_id, _, text in numbered}) == len(logs)
+    with session.settings(spark, small_splits(2000)):
+        frames, files = map(rows, TextFiles(str(tmp_path)).frames(spark, size))
+    assert sorted((number, lines) for _, number, lines in frames) == sorted(
+        (start // size, lines[start : start + size])
+        for lines in logs.values()
+        for start in range(0, len(lines), size)
+    )
+    names = {(file_id, lines[0][0]) for file_id, _, lines in frames}
+    assert files == sorted((file_id, len(logs[name])) for file_id, name in names)
+
+
+def test_a_second_scan_that_differs_fails_instead_of_losing_lines(spark, tmp_path):
+    path = log_file(tmp_path, "line\n" * 1000)
+    with session.settings(spark, small_splits(500)):
+        frames, _ = TextFiles(path).frames(spark, 10)
+    with session.settings(spark, small_splits(300)):
+        with pytest.raises(PythonException, match="changed while"):
+            frames.collect()
 
 
 def test_an_empty_file_is_closed_by_a_marker_too(spark, tmp_path, topic):
