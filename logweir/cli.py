@@ -13,8 +13,9 @@ from logweir.operators import framing
 from logweir.plans.intake import consume, load, publish
 from logweir.plans.reports import weekday
 from logweir.plans.upkeep import backfill, compact, dedupe
-from logweir.sources import landed, topics
+from logweir.sources import landed, tables, topics
 from logweir.sources.log_files import open_logs
+from logweir.storage import Location
 from logweir.streaming import (
     accounting,
     daily_counts,
@@ -71,14 +72,17 @@ def _publish(args: Arguments) -> None:
 
 def _consume(args: Arguments) -> DataFrame:
     """Land a topic, then save the standard reports."""
-    return consume.consume(_spark(args), _topic(args), _run(args), _schedule(args), args.delimiter)
+    return weekday.in_reading_order(
+        consume.consume(_spark(args), _topic(args), _run(args), _schedule(args), args.delimiter)
+    )
 
 
 def _end_to_end(args: Arguments) -> DataFrame:
     """Publish log files, land them, and save the standard reports."""
-    return consume.publish_and_consume(
+    reports = consume.publish_and_consume(
         _spark(args), args.input, _topic(args), _run(args), args.lines_per_message, args.delimiter
     )
+    return weekday.in_reading_order(reports)
 
 
 def _ingest(args: Arguments) -> DataFrame:
@@ -106,7 +110,7 @@ def _track(args: Arguments) -> DataFrame:
         return LIVE_TABLES[args.table](records, _run(args), _schedule(args))
     if not args.history:
         raise SystemExit(f"{args.table} needs --history")
-    history = landed.read(spark, args.history)
+    history = landed.read_foreign(spark, args.history)
     return LIVE_TABLES_WITH_HISTORY[args.table](records, history, _run(args), _schedule(args))
 
 
@@ -117,7 +121,13 @@ def _load(args: Arguments) -> DataFrame:
 
 def _report(args: Arguments) -> DataFrame:
     """Save the standard reports on a landed table."""
-    return weekday.save_reports(landed.read(_spark(args), args.table), args.output_dir)
+    records = landed.read_foreign(_spark(args), args.table)
+    return weekday.in_reading_order(weekday.save_reports(records, args.output_dir))
+
+
+def _copy(args: Arguments) -> None:
+    """Write a plain copy of a landed table, with the standard column names."""
+    backfill.writable_copy(landed.read_foreign(_spark(args), args.table), args.target)
 
 
 def _backfill(args: Arguments) -> DataFrame:
@@ -125,25 +135,31 @@ def _backfill(args: Arguments) -> DataFrame:
     spark = _spark(args)
     lines = open_logs(args.input).lines(spark)
     if args.copy_from:
-        backfill.writable_copy(landed.read(spark, args.copy_from), args.table)
+        backfill.writable_copy(landed.read_foreign(spark, args.copy_from), args.table)
+    landed.check(spark, args.table)
     return backfill.backfill(lines, args.table).orderBy("log_date")
 
 
 def _compact(args: Arguments) -> DataFrame:
     """Rewrite a landed table into few files, with one folder per date."""
-    summary = compact.compact(_spark(args), args.table, args.target, args.file_bytes, args.dates)
+    spark = _spark(args)
+    landed.check(spark, args.table)
+    summary = compact.compact(spark, args.table, args.target, args.file_bytes, args.dates)
     return summary.orderBy("log_date")
 
 
 def _dedupe(args: Arguments) -> DataFrame:
     """Write a copy of a landed table without exact repeats."""
-    return dedupe.dedupe(landed.read(_spark(args), args.table), args.target)
+    return dedupe.dedupe(landed.read_foreign(_spark(args), args.table), args.target)
 
 
 def _job(args: Arguments) -> DataFrame | None:
     """Run a named job on a data folder or a run folder."""
     options = {name: _literal(text) for name, text in args.settings}
-    result = catalog.jobs()[args.name](_spark(args), args.data_dir, **options)
+    spark, records_path = _spark(args), tables.path(args.data_dir, "log_records")
+    if Location(spark, records_path).exists():
+        landed.check(spark, records_path)
+    result = catalog.jobs()[args.name](spark, args.data_dir, **options)
     if not args.output:
         return result
     result.write.parquet(args.output)
@@ -278,6 +294,8 @@ def _parser() -> argparse.ArgumentParser:
     add = command("report", _report, _add_table)
     add("output_dir", help="the folder for the two CSV files")
 
+    command("copy", _copy, _add_table, _add_target)
+
     add = command("backfill", _backfill, _add_input, _add_table)
     add("--copy-from", help="first create the table as a writable copy of this one")
 

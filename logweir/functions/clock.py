@@ -6,18 +6,30 @@ clock, so no result depends on the session's time zone. ``date_trunc``, ``date_f
 hour that daylight saving skips.
 """
 
+import datetime
+from collections.abc import Collection
+from functools import reduce
+from itertools import groupby
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Weekday labels in report order.
 WEEKDAYS = ("Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat")
 
+# Month names as web servers write them.
+MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
+
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
+# The most ranges of dates that are worth handing to a scan.
+_MOST_PUSHED_RANGES = 32
+
 
 def real_time(text: Column) -> Column:
     """The time that text in :data:`TIME_FORMAT` names; null for other text or impossible times.
@@ -35,6 +47,19 @@ def real_time(text: Column) -> Column:
     return F.when(is_well_formed, text.try_cast("timestamp_ntz"))
 
 
+def starts_with_any(text: Column, dates: Collection[datetime.date | str]) -> Column:
+    """Whether a time's text starts with one of the dates.
+
+    The condition includes one range of text per month. Parquet can check those against its
+    statistics, and so skip most of a table that was landed in time order.
+    """
+    days = sorted(map(str, dates))
+    months = [list(run) for _, run in groupby(days, key=lambda day: day[: len("yyyy-MM")])]
+    runs = months if len(months) <= _MOST_PUSHED_RANGES else [days]
+    ranges = [(text >= run[0]) & ((text <= run[-1]) | text.startswith(run[-1])) for run in runs]
+    return reduce(or_, ranges, F.lit(False)) & text.substr(1, len("yyyy-MM-dd")).isin(days)
+
+
 def to_seconds(time: Column) -> Column:
     """Whole seconds from the start of 1970 to a ``timestamp_ntz``."""
     return (time - _epoch()).cast("bigint")

@@ -11,6 +11,11 @@ def is_not_found() -> Column:
     return F.col("status") == NOT_FOUND
 
 
+def is_refused() -> Column:
+    """Whether the status is 400 to 499, but not 404."""
+    return F.col("status").between(400, 499) & ~is_not_found()
+
+
 def is_server_error() -> Column:
     """Whether the status is 500 to 599."""
     return F.col("status").between(500, 599)
@@ -58,6 +63,16 @@ def hosts() -> Column:
     return F.count_distinct(known("host")).alias("hosts")
 
 
+def estimated_endpoints() -> Column:
+    """The distinct endpoints to about 10%, which shuffles one row per group, not per endpoint."""
+    return F.least(F.approx_count_distinct("endpoint", rsd=0.1), F.count("*")).alias("endpoints")
+
+
+def distinct_hours(hour: Column) -> Column:
+    """How many of the hours 0 to 23 occur, counted as the bits of one integer."""
+    return F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), hour)))
+
+
 def share(condition: Column) -> Column:
     """The fraction of all rows that meet a condition."""
     return F.count_if(condition) / F.count("*")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from logweir.functions import measures
 from logweir.operators import skew
-from logweir.scratch import materialize
+from logweir.scratch import Snapshot, materialize
 
 
 def frequent_sets(rows: DataFrame, min_baskets: int, min_support: float) -> DataFrame:
@@ -24,7 +24,8 @@ def frequent_sets(rows: DataFrame, min_baskets: int, min_support: float) -> Data
     ``items``, the number of ``baskets`` with all of them, and their share of all as ``support``.
     """
     basket = [name for name in rows.columns if name != "item"]
-    members = materialize(rows.distinct())
+    stored = Snapshot(rows.distinct())
+    members = stored.frame
     total = members.select(*basket).distinct().count()
     enough = max(min_baskets, math.ceil(Fraction(str(min_support)) * total))
     is_frequent = F.col("baskets") >= enough
@@ -39,6 +40,8 @@ def frequent_sets(rows: DataFrame, min_baskets: int, min_support: float) -> Data
         .groupBy("rest")
         .agg(F.count("*").alias("baskets"))
     )
+    stored.discard()
+
     after_first = _take_next(baskets, "a")
     pairs = materialize(_count(_take_next(after_first, "b"), "a", "b").where(is_frequent))
 

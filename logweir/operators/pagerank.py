@@ -42,7 +42,8 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     pool = edges.sparkSession.range(_POOL, _POOL + 1, numPartitions=1)
     everyone = nodes.frame.select("id", "lanes").unionByName(pool.withColumn("lanes", pool_lanes))
     even_share = F.when(F.col("id") == _POOL, dead_ends).otherwise(1) / count
-    with session.settings(edges.sparkSession, skew.iteration_settings(links.measured["rows"])):
+    already_balanced = skew.iteration_settings(links.measured["rows"]) | skew.FIXED_PLAN
+    with session.settings(edges.sparkSession, already_balanced):
         scores = _iterate(
             everyone.withColumn("score", even_share),
             _with_links_into_pool(links.frame, pool_lanes),

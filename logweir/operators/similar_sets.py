@@ -5,6 +5,19 @@ similar ones must share an item near the front of both (Xiao et al., "Efficient
 Near Duplicate Detection", 2008). Only those leading items are joined on, so the popular ones that
 everybody has bring no candidates. Most false candidates fail a bound on sizes, positions and a
 64-bit parity signature inside the join, and the rest are checked against the whole sets.
+
+The terms used below:
+
+posting
+    One leading item of one set, with the set's size and the ``rest`` of its items from there on.
+bucket
+    All postings of one item. Candidates are looked for only within a bucket.
+parity
+    A bit flipped for each item by its hash. Two sets differ in at least as many items as bits.
+chunk
+    An array holding a share of one set's items, so that no set has to fit in one row.
+label
+    The smallest owner that a set is already known to be connected to.
 """
 
 from fractions import Fraction

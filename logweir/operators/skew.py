@@ -27,6 +27,9 @@ SPLIT_SKEWED_JOINS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# For steps that need no skew handling from Spark: run all their shuffles as one job.
+FIXED_PLAN = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 # A key that fills a lane has about this many rows in the sample that looks for hot keys.
 _SAMPLED_ROWS_PER_LANE = 100
 
@@ -141,8 +144,4 @@ def iteration_settings(rows: int) -> dict[str, str]:
     lanes = math.ceil(rows / ROWS_PER_LANE)
     if lanes > _FEW_LANES:
         return shared_code | SPLIT_SKEWED_JOINS
-    return shared_code | {
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": str(2 * max(lanes, 1)),
-    }
+    return shared_code | FIXED_PLAN | {"spark.sql.shuffle.partitions": str(2 * max(lanes, 1))}

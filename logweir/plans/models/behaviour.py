@@ -25,22 +25,18 @@ _NIGHT_ENDS_AT = 6
 
 def behaviour(records: DataFrame, *keys: str) -> DataFrame:
     """One row per ``keys``, with ``requests`` and the :data:`FEATURES`, which are never null."""
-    endpoint, status = F.col("endpoint"), F.col("status")
-    hour = F.col("hour")
-    hour_bit = F.call_function("shiftleft", F.lit(1), hour)
-    # With a sketch in place of an exact count, one row per client is shuffled, not per endpoint.
-    endpoints = F.approx_count_distinct(endpoint, rsd=0.1)
+    endpoint, status, hour = F.col("endpoint"), F.col("status"), F.col("hour")
     features = {
         "log_requests": F.log(F.count("*")),
-        "endpoint_ratio": F.least(endpoints / F.count("*"), F.lit(1)),
+        "endpoint_ratio": measures.estimated_endpoints() / F.count("*"),
         "not_found_share": measures.share(measures.is_not_found()),
-        "refused_share": measures.share(status.between(400, 499) & ~measures.is_not_found()),
+        "refused_share": measures.share(measures.is_refused()),
         "cached_share": measures.share(status == 304),
         "asset_share": measures.share(urls.is_page_asset(endpoint)),
         "query_share": measures.share(endpoint.contains("?")),
         "other_method_share": measures.share(F.col("http_method") != "GET"),
         "night_share": measures.share(hour < _NIGHT_ENDS_AT),
-        "hours_of_day": F.bit_count(F.bit_or(hour_bit)),
+        "hours_of_day": measures.distinct_hours(hour),
         "log_size": F.avg(F.log1p("content_size")),
         "reads_robots_txt": F.bool_or(endpoint == "/robots.txt"),
     }

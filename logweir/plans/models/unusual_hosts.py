@@ -1,9 +1,12 @@
-"""Ranking each host's days by how far they lie from normal behaviour, for security review.
+"""Ranking each host's days by how far they exceed normal behaviour, for security review.
 
-Normal is a multivariate Gaussian over the behaviour features, and a day's score is its Mahalanobis
-distance from it. Outliers would stretch that Gaussian until it covers them, so it is fitted again
-without the most distant days (the concentration step of Rousseeuw and Van Driessen, "A Fast
-Algorithm for the Minimum Covariance Determinant Estimator", 1999).
+Normal is learned as a histogram of each measure over all host-days. A day's surprise in a measure
+is minus the logarithm of the share of days that reach its level: 3 means one day in a thousand. Its
+score is the sum of its surprises (after Li et al., "ECOD: Unsupervised Outlier Detection Using
+Empirical Cumulative Distribution Functions", 2022).
+
+Only excess counts, so quiet days are never suspicious. Behaviour that many hosts share, such as
+polling round the clock, scores low however far it lies from the average.
 """
 
 from dataclasses import dataclass
@@ -15,81 +18,87 @@ from pyspark.sql import functions as F
 from logweir.catalog import job
 from logweir.functions import measures
 from logweir.operators import ordering, parsing
-from logweir.plans.models.behaviour import FEATURES, behaviour
 from logweir.scratch import materialize
 from logweir.sources import tables
 
-# Added to every variance, so that a feature which hardly varies cannot decide the score alone.
-VARIANCE_FLOOR = 0.01
+# What is measured of a day, the most alarming first. Equal surprises are put down to the first.
+MEASURES = (
+    "not_found",
+    "refused",
+    "other_methods",
+    "requests_per_hour",
+    "endpoints",
+    "total_bytes",
+    "requests",
+)
+
+# Histogram levels are logarithmic, and this many of them reach past any bigint.
+_LEVELS_PER_DOUBLING = 4
+_LEVELS = 64 * _LEVELS_PER_DOUBLING
+
+
+def daily_activity(records: DataFrame) -> DataFrame:
+    """The :data:`MEASURES` of each known ``host`` and ``log_date``; ``endpoints`` is estimated."""
+    return (
+        parsing.with_time(records.where(measures.has_host()))
+        .groupBy("host", F.col("time").cast("date").alias("log_date"))
+        .agg(
+            measures.not_found(),
+            F.count_if(measures.is_refused()).alias("refused"),
+            F.count_if(F.col("http_method") != "GET").alias("other_methods"),
+            (F.count("*") / measures.distinct_hours(F.hour("time"))).alias("requests_per_hour"),
+            measures.estimated_endpoints(),
+            measures.total_bytes(),
+            measures.requests(),
+        )
+    )
 
 
 @dataclass(frozen=True)
-class NormalBehaviour:
-    """The mean and covariance of the behaviour features."""
+class NormalActivity:
+    """For each measure, the surprise of each of its levels."""
 
-    mean: np.ndarray
-    covariance: np.ndarray
+    surprises: dict[str, np.ndarray]
 
     @classmethod
-    def fit(cls, days: DataFrame) -> "NormalBehaviour":
-        """Estimate both in one aggregation. Without any rows the mean is zero."""
-        value = F.col("value")
-        moments_by_feature = (
-            days.select(*FEATURES, F.posexplode(F.array(*FEATURES)).alias("feature_no", "value"))
-            .groupBy("feature_no")
-            .agg(F.avg(value), *[F.sum(value * F.col(name)) / F.count("*") for name in FEATURES])
-        )
-        mean, products = np.zeros(len(FEATURES)), np.zeros((len(FEATURES), len(FEATURES)))
-        for feature_no, own_mean, *mean_products in moments_by_feature.collect():
-            mean[feature_no], products[feature_no] = own_mean, mean_products
-        return cls(mean, products - np.outer(mean, mean) + VARIANCE_FLOOR * np.eye(len(FEATURES)))
-
-    def distance(self) -> Column:
-        """A row's Mahalanobis distance from the mean."""
-        whitening = np.linalg.inv(np.linalg.cholesky(self.covariance))
-        squares = []
-        for weights, centre in zip(whitening, whitening @ self.mean):
-            weighted = zip(weights, FEATURES)
-            terms = [f"{weight:+.17e} * {name}" for weight, name in weighted if weight]
-            squares.append(f"pow({' '.join(terms)} {-centre:+.17e}, 2)")
-        return F.sqrt(F.expr(" + ".join(squares)))
-
-    def most_unusual_feature(self) -> Column:
-        """The name of the feature in which a row is the most standard deviations from the mean."""
-        deviations = np.sqrt(np.diag(self.covariance))
-        distances = [
-            F.struct(F.abs(F.col(name) - centre) / deviation, F.lit(name).alias("name"))
-            for name, centre, deviation in zip(FEATURES, self.mean.tolist(), deviations.tolist())
-        ]
-        return F.greatest(*distances)["name"]
-
-
-def unusual_days(records: DataFrame, normal_share: float = 0.9) -> DataFrame:
-    """Score every date of every known host, learning from the most ordinary ``normal_share``.
-
-    ``rank`` orders all host-days from the most unusual, ``host_rank`` orders one host's days, and
-    ``reason`` names the feature that stands out the most.
+    def fit(cls, days: DataFrame) -> "NormalActivity":
+        """Learn from :func:`daily_activity` in one aggregation, whose result has a fixed size."""
+        levels = F.posexplode(F.array(*map(_level, MEASURES))).alias("measure_no", "level")
+        counts = np.zeros((len(MEASURES), _LEVELS))
+        for row in days.select(levels).groupBy("measure_no", "level").count().collect():
+            counts[row["measure_no"], row["level"]] = row["count"]
+        # A level that no day has reached counts as reached by one.
+        reaching = np.maximum(np.cumsum(counts[:, ::-1], axis=1)[:, ::-1], 1)
+        return cls(dict(zip(MEASURES, np.log10(reaching[:, :1] / reaching))))
+
+    def score(self, days: DataFrame) -> DataFrame:
+        """Add the ``score`` and its main ``reason``, also to days that were not learned from."""
+        surprises = [F.get(F.lit(self.surprises[name]), _level(name)) for name in MEASURES]
+        greatest = F.array_position(F.array(*surprises), F.greatest(*surprises)).cast("int")
+        reason = F.get(F.lit(list(MEASURES)), greatest - 1)
+        return days.withColumns({"score": sum(surprises), "reason": reason})
+
+
+def unusual_days(records: DataFrame) -> DataFrame:
+    """Score every date of every known host, and show the measures behind the score.
+
+    ``rank`` orders all host-days from the most unusual, and ``host_rank`` orders one host's days.
     """
-    dated = parsing.with_date(records.where(measures.has_host()))
-    days = materialize(behaviour(dated, "host", "log_date"))
-    rough = days.withColumn("distance", NormalBehaviour.fit(days).distance())
-    (cutoff,) = rough.agg(F.percentile_approx("distance", normal_share)).first()
-    normal = NormalBehaviour.fit(rough.where(F.col("distance") <= F.lit(cutoff)))
-    scored = days.select(
-        "host",
-        "log_date",
-        "requests",
-        "not_found_share",
-        normal.distance().alias("score"),
-        normal.most_unusual_feature().alias("reason"),
-    )
+    days = materialize(daily_activity(records))
+    scored = NormalActivity.fit(days).score(days)
     ranked = ordering.with_rank(scored, [], [F.desc("score"), "host", "log_date"])
-    return ranked.withColumn(
-        "host_rank", F.row_number().over(Window.partitionBy("host").orderBy("rank"))
+    host_rank = F.row_number().over(Window.partitionBy("host").orderBy("rank"))
+    return ranked.select(
+        "host", "log_date", "score", "reason", "rank", host_rank.alias("host_rank"), *MEASURES
     )
 
 
+def _level(name: str) -> Column:
+    doublings = F.log2(F.greatest(F.col(name), F.lit(0)) + 1.0)
+    return F.rint(doublings * _LEVELS_PER_DOUBLING).cast("int")
+
+
 @job
-def score_unusual_hosts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def score_unusual_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn normal client behaviour without labels, and rank host-days by how unusual they are."""
-    return unusual_days(tables.records(spark, data_dir), **options)
+    return unusual_days(tables.records(spark, data_dir))

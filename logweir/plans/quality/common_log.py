@@ -13,7 +13,6 @@ COMMON_LOG_PATTERN = (
     r"^\S+ \S+ \S+ \[\d\d/[A-Z][a-z]{2}/\d{4}:\d\d:\d\d:\d\d [+-]\d{4}\] "
     r'"\S+ \S+ \S+" \d{3} (?:\d+|-)(?: "[^"]*" "[^"]*")?\z'
 )
-MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
 _LARGEST_OFFSET_SECONDS = 18 * clock.HOUR
 
@@ -49,8 +48,8 @@ def common_log_records(lines: DataFrame) -> DataFrame:
 
 def _utc_time(stamp: Column) -> Column:
     """Convert text laid out as ``07/Jan/2024:10:15:00 +0100``; null if any part is impossible."""
-    month = F.lpad(F.array_position(F.lit(list(MONTHS)), stamp.substr(4, 3)).cast("string"), 2, "0")
-    date = F.concat_ws("-", stamp.substr(8, 4), month, stamp.substr(1, 2))
+    month = F.array_position(F.lit(list(clock.MONTHS)), stamp.substr(4, 3)).cast("string")
+    date = F.concat_ws("-", stamp.substr(8, 4), F.lpad(month, 2, "0"), stamp.substr(1, 2))
     local = F.concat_ws(" ", date, stamp.substr(13, 8)).try_cast("timestamp_ntz")
     hours, minutes = stamp.substr(23, 2).cast("int"), stamp.substr(25, 2).cast("int")
     distance = hours * clock.HOUR + minutes * clock.MINUTE

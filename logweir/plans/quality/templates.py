@@ -1,6 +1,6 @@
 """Learning the templates of rejected lines, to show which formats the parser should support next.
 
-Addresses, paths, numbers and the like are masked first. Lines with the same reason, length and
+Addresses, paths, numbers and the like are masked first. Lines with the same reason, punctuation and
 opening word then form a family, and at each position a family keeps only the words that recur in
 it. Any other word is learned to be a variable, ``<*>``. This is the frequent-word clustering of
 Vaarandi, "A Data Clustering Algorithm for Mining Patterns from Event Logs" (2003). It needs only
@@ -13,20 +13,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.catalog import job
-from logweir.functions import fields, measures
-from logweir.operators import skew
+from logweir.functions import clock, fields, measures
+from logweir.operators import framing, skew
 from logweir.scratch import Snapshot
 from logweir.sources import tables
 
 WILDCARD = "<*>"
 
-# What is variable in any log format, in the order in which it is masked.
+# What is variable in any log format, in the order in which it is masked. The second kind of host is
+# an IPv6 address, and a lone dash after a number stands for a missing number.
 MASKS = (
     (r'"[^"]*"', '"<text>"'),
     (r"(?:\\x\p{XDigit}{2})++", "<bytes>"),
     (r"(?<!\S)/\S*", "<path>"),
     (r"(?<!\S)[\w-]++\.[\w.-]++(?!\S)", "<host>"),
-    (r"\d+", "<n>"),
+    (r"(?<!\S)(?=\S*::|(?:\w++:){7})[\p{XDigit}:]++(?!\S)", "<host>"),
+    (rf"\b(?:{'|'.join(clock.MONTHS)})\b", "<month>"),
+    (r"(?<!\S)[+-]\d{4}\b", "<zone>"),
+    (r"\d+|(?<=\d )-(?!\S)", "<n>"),
 )
 
 
@@ -37,8 +41,8 @@ def rejected_line_templates(lines: DataFrame, min_word_share: float = 0.2) -> Da
     position, and it is not peculiar to one of them. Every rejected line has exactly one template,
     so ``line_share`` adds up to 1.
     """
-    rejected = lines.where(fields.request_time(F.col("line")).isNull())
-    line = fields.strip(F.col("line"))
+    line = F.col("line")
+    rejected = framing.strip_lines(lines.where(fields.request_time(line).isNull()))
     variants = Snapshot(
         rejected.groupBy(
             fields.rejection_reason(line).alias("reason"), _mask(line).alias("masked"), "file_id"
@@ -46,8 +50,9 @@ def rejected_line_templates(lines: DataFrame, min_word_share: float = 0.2) -> Da
         line_count=F.sum("line_count"),
     )
     words = F.split("masked", " ")
+    punctuation = F.regexp_replace("masked", r"[\p{L}<>]+", "")
     worded = variants.frame.withColumns(
-        {"words": words, "family": F.concat_ws(" ", "reason", F.size(words), words[0])}
+        {"words": words, "family": F.concat_ws(" ", "reason", words[0], punctuation)}
     )
     template = F.transform(
         "words",

@@ -103,6 +103,11 @@ def save_reports(records: DataFrame, output_dir: str) -> DataFrame:
     )
 
 
+def in_reading_order(reports: DataFrame) -> DataFrame:
+    """Sort the result of :func:`save_reports` by report, and Sunday first."""
+    return reports.orderBy("report", clock.weekday_position(F.col("day_of_week")))
+
+
 def _is_weekday() -> Column:
     return F.col("day_of_week").isin(*clock.WEEKDAYS)
 

@@ -1,11 +1,11 @@
 """Completing a landed table from the original log files after an interrupted ingest."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir import scratch
 from logweir.catalog import job
-from logweir.functions import measures
+from logweir.functions import clock, measures
 from logweir.operators import framing, parsing, skew
 from logweir.schemas import RECORD_COLUMNS
 from logweir.scratch import Snapshot
@@ -31,10 +31,12 @@ def backfill(lines: DataFrame, table_path: str, delimiter: str = framing.DELIMIT
         raise ValueError(f"a streaming job owns {table_path}; backfill a writable copy instead")
     before = landed.read(spark, table_path)
     rows_before = scratch.materialize(_rows_per_date(before, "rows_before"))
-    offered = Snapshot(_as_ingested(lines, delimiter), days=F.collect_set(_written_day()))
-    compared = scratch.materialize(
-        _compare(offered.frame, before.where(_written_day().isin(offered.measured["days"])))
+    log_time = F.col("log_time")
+    offered = Snapshot(
+        _as_ingested(lines, delimiter), days=F.collect_set(F.substring_index(log_time, " ", 1))
     )
+    same_days = before.where(clock.starts_with_any(log_time, offered.measured["days"]))
+    compared = scratch.materialize(_compare(offered.frame, same_days))
     offered.discard()
 
     missing = skew.repeat_rows(compared.drop("rows_offered"), "rows_added")
@@ -70,10 +72,6 @@ def _compare(offered: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _written_day() -> Column:
-    return F.substring("log_time", 1, len("yyyy-MM-dd"))
-
-
 def _rows_per_date(records: DataFrame, name: str) -> DataFrame:
     return records.groupBy(parsing.log_date()).agg(F.count("*").alias(name))
 

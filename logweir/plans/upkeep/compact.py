@@ -9,7 +9,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from logweir import schemas, scratch, session
 from logweir.catalog import job
-from logweir.functions import measures
+from logweir.functions import clock, measures
 from logweir.operators import parsing
 from logweir.sources import landed, tables
 from logweir.storage import Location
@@ -43,6 +43,8 @@ def compact(
         raise ValueError("the compacted table must lie apart from its source")
     wanted = F.lit(True) if dates is None else F.col("log_date").isin(list(dates))
     rows = landed.read(spark, source_path).select("*", parsing.log_date()).where(wanted)
+    if dates is not None:
+        rows = rows.where(clock.starts_with_any(F.col("log_time"), dates))
     expected = rows.count()
     _write_by_date(rows, target_path, target_file_bytes)
 

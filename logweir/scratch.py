@@ -9,7 +9,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from logweir import storage
+from logweir import session, storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -81,7 +81,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not session.is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="logweir-"))
     return context.getCheckpointDir()

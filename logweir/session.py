@@ -22,11 +22,19 @@ def start(name: str = "logweir", config: Mapping[str, str] | None = None) -> Spa
         .config(map=dict(config or {}))
         .getOrCreate()
     )
-    for key, value in unless_set(spark, FINE_SPLITS).items():
+    defaults = dict(FINE_SPLITS)
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in unless_set(spark, defaults).items():
         spark.conf.set(key, value)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
     """Those of ``defaults`` for which the session's owner has not chosen a value."""
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

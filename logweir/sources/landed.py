@@ -8,6 +8,9 @@ from pyspark.sql.types import StructType
 from logweir import schemas
 from logweir.storage import Location
 
+# Other names under which existing tables hold two of the record columns.
+COLUMN_ALIASES = {"timestamp": "log_time", "method": "http_method"}
+
 
 def read(spark: SparkSession, path: str, schema: StructType = schemas.RECORDS) -> DataFrame:
     """Read a table's committed rows. An empty folder has none; a missing one is an error.
@@ -18,6 +21,22 @@ def read(spark: SparkSession, path: str, schema: StructType = schemas.RECORDS) -
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def read_foreign(spark: SparkSession, path: str) -> DataFrame:
+    """Read records that another program may have landed, perhaps under :data:`COLUMN_ALIASES`."""
+    records = read(spark, path)
+    if records.isEmpty():
+        return records
+    stored = spark.read.parquet(path).withColumnsRenamed(COLUMN_ALIASES)
+    _require_record_columns(stored, path)
+    return stored.to(schemas.RECORDS)
+
+
+def check(spark: SparkSession, path: str) -> None:
+    """Raise unless a table has the record columns; :func:`read` would fill them with nulls."""
+    if not read(spark, path).isEmpty():
+        _require_record_columns(spark.read.parquet(path), path)
+
+
 def is_stream_output(spark: SparkSession, path: str) -> bool:
     """Whether a streaming job owns the table, in which case readers miss files added by others."""
     table = Location(spark, path)
@@ -44,3 +63,8 @@ class BatchAppender:
             rows.write.parquet(pending.uri)
             pending.move_to(partition)
         return partition.uri
+
+
+def _require_record_columns(stored: DataFrame, path: str) -> None:
+    if missing := [name for name in schemas.RECORD_COLUMNS if name not in stored.columns]:
+        raise ValueError(f"{path} is not a landed table: it lacks {', '.join(missing)}")

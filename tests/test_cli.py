@@ -7,7 +7,7 @@ import pytest
 from logweir import catalog, cli
 from logweir.sources import landed
 from logweir.sources.sharded_table import read_current
-from tests.support import at, line, rows
+from tests.support import at, line, record, rows
 
 
 @pytest.fixture
@@ -59,6 +59,31 @@ def test_table_upkeep(spark, logweir, tmp_path):
     assert len(list(tmp_path.glob("reports/*.csv"))) == 2
 
 
+@pytest.mark.parametrize(
+    "command",
+    [
+        "report @/log_records.parquet @/out",
+        "compact @/log_records.parquet @/out",
+        "backfill @/access.log @/log_records.parquet",
+        "job landed_row_count @",
+    ],
+)
+def test_a_table_of_something_else_is_refused(spark, logweir, tmp_path, command):
+    spark.range(3).write.parquet(f"{tmp_path}/log_records.parquet")
+    with pytest.raises(ValueError, match="lacks host, log_time"):
+        logweir(command)
+
+
+def test_a_table_with_other_column_names_can_be_adopted(spark, logweir, tmp_path):
+    columns = (
+        "host string, timestamp string, method string, endpoint string, protocol string, "
+        "status int, content_size int, day_of_week string"
+    )
+    spark.createDataFrame([record()], columns).write.parquet(f"{tmp_path}/theirs")
+    logweir("copy @/theirs @/ours")
+    assert rows(landed.read(spark, f"{tmp_path}/ours")) == [record()]
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     cli.main(["jobs"])
     listed = dict(text.split(maxsplit=1) for text in capsys.readouterr().out.splitlines())

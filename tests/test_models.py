@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from logweir import schemas
 from logweir.plans.models import forecast, next_endpoint, robots, segments, unusual_hosts
-from logweir.plans.models.behaviour import FEATURES, behaviour
 from logweir.plans.quality import files, templates
+from logweir.plans.security import scanners
 from logweir.sources import tables
 from tests import awkward
 from tests.support import at, bag, line, record, records_frame, rows
@@ -148,18 +148,36 @@ def test_a_planted_scan_is_the_most_unusual_day(spark):
     days = scored.orderBy("rank").collect()
     assert [day.rank for day in days] == list(range(1, 122))
     assert (days[0].host, days[0].log_date) == ("7.example", at(days=5).date())
-    assert days[0].reason == "not_found_share"
+    assert days[0].reason == "not_found"
     assert [day.host_rank for day in days if day.host == "7.example"] == [1, 2, 3, 4]
 
 
-def test_the_distance_is_the_mahalanobis_distance(spark, awkward_dir):
-    hosts = behaviour(tables.records(spark, awkward_dir), "host")
-    distance = unusual_hosts.NormalBehaviour.fit(hosts).distance()
-    found = np.array(hosts.select(distance, *FEATURES).collect())
-    centred = found[:, 1:] - found[:, 1:].mean(axis=0)
-    covariance = np.cov(centred.T, bias=True) + unusual_hosts.VARIANCE_FLOOR * np.eye(len(FEATURES))
-    squares = (centred @ np.linalg.inv(covariance) * centred).sum(axis=1)
-    assert found[:, 0] ** 2 == pytest.approx(squares)
+def test_the_score_adds_up_how_rare_each_measure_is(spark, awkward_dir):
+    days = unusual_hosts.score_unusual_hosts(spark, awkward_dir).toPandas()
+    levels = np.rint(4 * np.log2(days[list(unusual_hosts.MEASURES)].to_numpy() + 1))
+    share_as_high = (levels[None, :] >= levels[:, None]).mean(axis=1)
+    assert days.score.tolist() == pytest.approx(-np.log10(share_as_high).sum(axis=1))
+
+
+def test_scanning_days_rank_among_the_most_unusual(spark, sample_dir):
+    days = unusual_hosts.score_unusual_hosts(spark, sample_dir)
+    best_days = days.where("host_rank = 1").join(scanners.scanner_hosts(spark, sample_dir), "host")
+    assert np.median(rows(best_days.select("rank"))) < 0.03 * days.count()
+
+
+def test_a_rare_format_keeps_its_own_template_beside_a_common_one(spark):
+    common = [
+        line(time, host=host, size=size)
+        for time in ("07/Jan/2024:10:15:00 +0100", "07/Feb/2024:10:15:00 -0530")
+        for host in ("192.0.2.7", "2001:db8::c4bb", "2001:db8:0:0:0:0:0:f")
+        for size in (5, "-")
+    ]
+    texts = common * 5 + [line("2024-01-07 10:15:00.250")] * 2
+    lines = spark.createDataFrame([(0, n, text) for n, text in enumerate(texts)], schemas.LINES)
+    assert rows(templates.rejected_line_templates(lines).select("line_count", "template")) == [
+        (2, '<host> - - [<n>-<n>-<n> <n>:<n>:<n>.<n>] "<text>" <n> <n>'),
+        (60, '<host> - - [<n>/<month>/<n>:<n>:<n>:<n> <zone>] "<text>" <n> <n>'),
+    ]
 
 
 def test_templates_keep_recurring_words_and_mask_the_rest(spark):

@@ -1,14 +1,18 @@
 """Properties of the physical plans that results alone cannot show."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
+from logweir.functions import clock
 from logweir.operators import framing, visits
 from logweir.plans.reports import detail, weekday
 from logweir.plans.visits import sessions
 from logweir.sources import tables
 from logweir.streaming import time_windows
-from tests.support import plan
+from tests import awkward
+from tests.support import bag, plan
 
 
 @pytest.fixture
@@ -39,6 +43,15 @@ def test_filters_reach_the_scan(records):
     assert "EqualTo(day_of_week,Sun)" in plan(detail.matching_records(records))
 
 
+@pytest.mark.parametrize("other_years", [[], [1970], range(1900, 2000)])
+def test_a_choice_of_dates_reaches_the_scan(records, other_years):
+    dates = ["2024-02-29", "2024-03-02", "2024-03-26", *[f"{year}-01-01" for year in other_years]]
+    chosen = records.where(clock.starts_with_any(F.col("log_time"), dates))
+    assert "GreaterThanOrEqual(log_time," in plan(chosen)
+    expected = [row for row in awkward.records() if row[1].startswith(tuple(dates))]
+    assert bag(chosen) == Counter(expected)
+
+
 def test_parsing_needs_no_shuffle_and_no_python(unpacked):
     text = plan(unpacked)
     assert "Exchange" not in text and "Python" not in text
