@@ -2,10 +2,13 @@
 
 Spark's own session windows need a watermark, which drops late lines, or else emit every session
 again for each micro-batch. Here the stored table is the state. It is sharded by the day on which a
-session ends, and a micro-batch rewrites only the shards that hold sessions within its reach.
+session ends and by roughly how many days it lasts, so a shard's number alone tells whether a
+micro-batch can touch it. Only those shards are read and rewritten.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.catalog import job
@@ -18,6 +21,9 @@ from logweir.streaming.runs import DRAIN, FOLLOW, RunFolder, Schedule
 
 _SESSIONS = "host string, start_time timestamp_ntz, end_time timestamp_ntz, requests bigint"
 
+# A session of length class c began at most 2^c days before the day on which it ends.
+_LENGTH_CLASSES = 32
+
 
 def track_sessions(
     records: DataFrame,
@@ -27,8 +33,7 @@ def track_sessions(
 ) -> DataFrame:
     """Keep the run's ``sessions`` current from a stream of records, and return the table."""
     spark = records.sparkSession
-    last_day = F.unix_date(F.col("end_time").cast("date"))
-    table = ShardedTable(spark, run.path("sessions"), _SESSIONS, last_day)
+    table = ShardedTable(spark, run.path("sessions"), _SESSIONS, _shard())
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         if not table.has_applied(batch_id):
@@ -40,42 +45,52 @@ def track_sessions(
 
 
 def _absorb(table: ShardedTable, records: DataFrame, batch_id: int, gap_seconds: int) -> None:
-    reach = F.array(
+    days_reached = F.array(
         clock.period_no(F.col("first_second") - gap_seconds, clock.DAY),
         clock.period_no(F.col("last_second") + gap_seconds, clock.DAY),
     )
     new = Snapshot(
         visits.slot_spans(visits.host_requests(records), gap_seconds, measures.requests()),
-        day_ranges=F.collect_set(reach),
+        day_ranges=F.collect_set(days_reached),
     )
-    days = {day for first, last in new.measured["day_ranges"] for day in range(first, last + 1)}
-    if days:
-        shards = days | _shards_reaching_back(table, days)
-        stored = table.read(shards).select(
-            "host",
-            clock.to_seconds(F.col("start_time")).alias("first_second"),
-            clock.to_seconds(F.col("end_time")).alias("last_second"),
-            "requests",
-        )
-        spans = stored.unionByName(new.frame.drop("slot"))
-        merged = visits.merge_spans(spans, gap_seconds, *measures.sums("requests")).withColumns(
-            {
-                "start_time": clock.to_time(F.col("first_second")),
-                "end_time": clock.to_time(F.col("last_second")),
-            }
-        )
-        table.replace(batch_id, merged, shards)
+    if day_ranges := new.measured["day_ranges"]:
+        shards = {shard for shard in table.shards() if _may_overlap(shard, day_ranges)}
+        spans = _as_spans(table.read(shards)).unionByName(new.frame.drop("slot"))
+        merged = visits.merge_spans(spans, gap_seconds, *measures.sums("requests"))
+        table.replace(batch_id, _as_sessions(merged), shards)
     new.discard()
 
 
-def _shards_reaching_back(table: ShardedTable, days: set[int]) -> set[int]:
-    """The other shards that hold a session so long that it was already open on one of the days."""
-    later = {shard for shard in table.shards() - days if shard > min(days)}
-    if not later:
-        return set()
-    first_day = F.unix_date(F.col("start_time").cast("date"))
-    extents = table.read(later).groupBy(table.shard).agg(F.min(first_day)).collect()
-    return {last for last, first in extents if any(first <= day <= last for day in days)}
+def _shard() -> Column:
+    first_day, last_day = (
+        F.unix_date(F.col(name).cast("date")) for name in ("start_time", "end_time")
+    )
+    length_class = F.ceil(F.log2(F.greatest(last_day - first_day, F.lit(1))))
+    return last_day * _LENGTH_CLASSES + length_class
+
+
+def _may_overlap(shard: int, day_ranges: Collection[list[int]]) -> bool:
+    last_day, length_class = divmod(shard, _LENGTH_CLASSES)
+    earliest_day = last_day - 2**length_class
+    return any(first <= last_day and earliest_day <= last for first, last in day_ranges)
+
+
+def _as_spans(sessions: DataFrame) -> DataFrame:
+    return sessions.select(
+        "host",
+        clock.to_seconds(F.col("start_time")).alias("first_second"),
+        clock.to_seconds(F.col("end_time")).alias("last_second"),
+        "requests",
+    )
+
+
+def _as_sessions(spans: DataFrame) -> DataFrame:
+    return spans.select(
+        "host",
+        clock.to_time(F.col("first_second")).alias("start_time"),
+        clock.to_time(F.col("last_second")).alias("end_time"),
+        "requests",
+    )
 
 
 @job

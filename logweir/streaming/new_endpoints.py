@@ -7,7 +7,7 @@ from logweir.catalog import job
 from logweir.functions import clock, measures
 from logweir.operators import framing
 from logweir.scratch import Snapshot
-from logweir.sources import tables
+from logweir.sources import landed, tables
 from logweir.sources.sharded_table import ShardedTable
 from logweir.streaming.runs import DRAIN, FOLLOW, RunFolder, Schedule
 
@@ -19,26 +19,32 @@ def track_new_endpoints(
 ) -> DataFrame:
     """Keep the run's ``new_endpoints`` current from a stream of records, and return the table.
 
-    The landed ``history`` is reduced to its distinct endpoints once. Each micro-batch is reduced to
-    one row per endpoint before the two meet, so a hot endpoint cannot skew the join.
+    A new run stores the distinct endpoints of the landed ``history``, and keeps to them when it is
+    resumed. Each micro-batch is reduced to one row per endpoint before the two meet, so a hot
+    endpoint cannot skew the join.
     """
     spark = records.sparkSession
     table = ShardedTable(spark, run.path("new_endpoints"), _ENDPOINTS)
-    known = Snapshot(history.select("endpoint").distinct())
+    known = _known_endpoints(history, run)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         sightings = Snapshot(_sightings(batch))
         # Narrowing history to the batch first spares it a shuffle whenever the batch is small.
-        familiar = known.frame.join(sightings.frame, "endpoint", "left_semi")
+        familiar = known.join(sightings.frame, "endpoint", "left_semi")
         table.merge(batch_id, sightings.frame.join(familiar, "endpoint", "left_anti"), _combine)
         sightings.discard()
 
     needed = records.select("endpoint", "log_time", "status")
     schedule.execute(spark, needed.writeStream.foreachBatch(upsert), run)
-    known.discard()
     return table.read()
 
 
+def _known_endpoints(history: DataFrame, run: RunFolder) -> DataFrame:
+    spark, endpoints = history.sparkSession, history.select("endpoint").distinct()
+    path = landed.BatchAppender(spark, run.path("known_endpoints")).append(endpoints, batch_id=0)
+    return landed.read(spark, path, endpoints.schema)
+
+
 def _sightings(records: DataFrame) -> DataFrame:
     first_seen = F.min(clock.real_time(F.col("log_time"))).alias("first_seen")
     return (

@@ -24,6 +24,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.buffer.pageSize", "4m")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")

@@ -77,6 +77,23 @@ def test_a_late_line_joins_two_sessions_even_if_one_lasts_for_days(feed, run):
     assert rows(sessions) == [("192.0.2.7", at(0), polling[-1], 202)]
 
 
+def test_a_reset_clock_leaves_the_stored_sessions_alone(feed, run):
+    feed.deliver(*[line(at(days=day)) for day in range(3)])
+    before = set(track_sessions(feed.records(), run, DRAIN).inputFiles())
+    feed.deliver(line("1969-12-31 23:59:59"))
+    feed.deliver(line("1970-01-01 00:00:01"))
+    sessions = track_sessions(feed.records(), run, DRAIN)
+    assert before < set(sessions.inputFiles())
+    assert rows(sessions.select("requests")) == [(1,), (1,), (1,), (2,)]
+
+
+def test_an_endpoint_stays_new_when_history_grows_between_restarts(spark, feed, run):
+    for history in ([record()], [record(), record(endpoint="/new")]):
+        feed.deliver(line(), line(endpoint="/new"))
+        found = track_new_endpoints(feed.records(), records_frame(spark, history), run, DRAIN)
+    assert rows(found) == [("/new", at(0), 2, 0)]
+
+
 def test_a_batch_rewrites_only_the_dates_it_touches(spark, feed, run):
     history = records_frame(spark, [record(at(days=day)) for day in range(3)])
     before = set(track_daily_counts(feed.records(), history, run, DRAIN).inputFiles())
