@@ -1,5 +1,5 @@
 -- The rows of the enclosing query's "requests", with each host's sessions numbered from 1.
-SELECT *, 1 + count(*) FILTER (pause > 1800) OVER in_time AS session_no
+SELECT *, (sum(CASE WHEN pause <= 1800 THEN 0 ELSE 1 END) OVER in_time)::BIGINT AS session_no
 FROM (SELECT *, epoch(real_time - lag(real_time) OVER each_host) AS pause
       FROM requests
       WINDOW each_host AS (PARTITION BY host ORDER BY real_time))

@@ -53,14 +53,27 @@ def slot_spans(requests: DataFrame, gap_seconds: int, *aggregates: Column) -> Da
     )
 
 
-def merge_spans(spans: DataFrame, gap_seconds: int, *aggregates: Column) -> DataFrame:
-    """Merge spans of activity, which may overlap, into one row per ``host`` and ``session_no``.
+def number_sessions(
+    activity: DataFrame, gap_seconds: int, start: str = "first_second", end: str = "last_second"
+) -> DataFrame:
+    """Add ``session_no``, from 1 per host, to spans of activity, which may overlap.
 
-    A host's spans do meet in one task, but their number is bounded by the calendar and not by the
-    host's traffic: with the default gap there are 48 slots a day.
+    A host's rows meet in one task, so pass :func:`slot_spans` if it may be hot. Their number is
+    bounded by the calendar and not by its traffic: with the default gap there are 48 a day.
     """
+    in_time = Window.partitionBy("host").orderBy(start)
+    active_until = F.max(end).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        activity.withColumn("_break", F.col(start) - active_until > gap_seconds)
+        .withColumn("session_no", F.count_if("_break").over(in_time) + 1)
+        .drop("_break")
+    )
+
+
+def merge_spans(spans: DataFrame, gap_seconds: int, *aggregates: Column) -> DataFrame:
+    """Merge spans into one row per ``host`` and ``session_no``."""
     return (
-        _number_sessions(spans, gap_seconds, "first_second", "last_second")
+        number_sessions(spans, gap_seconds)
         .groupBy("host", "session_no")
         .agg(
             F.min("first_second").alias("first_second"),
@@ -70,22 +83,6 @@ def merge_spans(spans: DataFrame, gap_seconds: int, *aggregates: Column) -> Data
     )
 
 
-def with_session_no(requests: DataFrame, are_hot: bool, gap_seconds: int) -> DataFrame:
-    """Add to each request its ``session_no``, from 1 per host.
-
-    A hot host's requests look their number up by slot, so only its slots meet in one task.
-    """
-    if not are_hot:
-        return _number_sessions(requests, gap_seconds, "second", "second")
-    spans = slot_spans(requests, gap_seconds)
-    numbers = _number_sessions(spans, gap_seconds, "first_second", "last_second")
-    return (
-        requests.select("*", slot(gap_seconds))
-        .join(numbers.select("slot", "host", "session_no"), ["slot", "host"])
-        .drop("slot")
-    )
-
-
 def steps(records: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """One row for each time a ``host`` went from one endpoint straight to a different one.
 
@@ -112,13 +109,3 @@ def steps_of(
             F.col("endpoint").alias("to_endpoint"),
         )
     )
-
-
-def _number_sessions(activity: DataFrame, gap_seconds: int, start: str, end: str) -> DataFrame:
-    in_time = Window.partitionBy("host").orderBy(start)
-    active_until = F.max(end).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        activity.withColumn("_break", F.col(start) - active_until > gap_seconds)
-        .withColumn("session_no", F.count_if("_break").over(in_time) + 1)
-        .drop("_break")
-    )

@@ -3,7 +3,11 @@ offered AS (
     SELECT host, log_time, http_method, endpoint, protocol, status, content_size, day_of_week
     FROM {{parsed_lines}}
     WHERE real_time IS NOT NULL),
-added AS (SELECT * FROM offered EXCEPT ALL SELECT * FROM log_records)
+added AS (
+    SELECT * FROM offered
+    EXCEPT ALL
+    SELECT host, log_time, http_method, endpoint, protocol, status, content_size, day_of_week
+    FROM log_records)
 SELECT {{real_date}} AS log_date,
        count(*) FILTER (kind = 'before') AS rows_before,
        count(*) FILTER (kind = 'offered') AS rows_offered,

@@ -13,27 +13,44 @@ def sessions(records: DataFrame, gap_seconds: int = visits.SESSION_GAP_SECONDS)
     """One row per host and session, with its times, requests, endpoints, 404s and bytes."""
 
     def summarise(host_records: DataFrame, are_hot: bool) -> DataFrame:
-        counted = _count_requests(visits.host_requests(host_records), are_hot)
-        return (
-            visits.with_session_no(counted, are_hot, gap_seconds)
-            .groupBy("host", "session_no")
-            .agg(
-                clock.to_time(F.min("second")).alias("start_time"),
-                clock.to_time(F.max("second")).alias("end_time"),
-                F.sum("count").alias("requests"),
-                F.count_distinct("endpoint").alias("endpoints"),
-                F.sum(F.col("count") * F.col("not_found")).alias("not_found"),
-                F.sum(F.col("count") * F.col("bytes")).alias("total_bytes"),
-            )
-        )
+        method = _sessions_by_slot if are_hot else _sessions_by_window
+        return method(visits.host_requests(host_records), gap_seconds)
 
     return skew.isolate_hot(records, "host", summarise)
 
 
-def _count_requests(requests: DataFrame, are_hot: bool) -> DataFrame:
-    not_found = F.when(measures.is_not_found(), 1).otherwise(0).alias("not_found")
-    size = F.zeroifnull("content_size").alias("bytes")
-    return skew.fold_copies(requests.select("host", "second", "endpoint", not_found, size), are_hot)
+def _sessions_by_window(requests: DataFrame, gap_seconds: int) -> DataFrame:
+    """One shuffle, which brings each host's requests to one task."""
+    return (
+        visits.number_sessions(requests, gap_seconds, start="second", end="second")
+        .groupBy("host", "session_no")
+        .agg(
+            clock.to_time(F.min("second")).alias("start_time"),
+            clock.to_time(F.max("second")).alias("end_time"),
+            measures.requests(),
+            F.count_distinct("endpoint").alias("endpoints"),
+            measures.not_found(),
+            measures.total_bytes(),
+        )
+    )
+
+
+def _sessions_by_slot(requests: DataFrame, gap_seconds: int) -> DataFrame:
+    """Only a host's slots meet in one task. Its requests look their session up by slot."""
+    slots = visits.number_sessions(visits.slot_spans(requests, gap_seconds), gap_seconds)
+    return (
+        requests.groupBy(visits.slot(gap_seconds), "host", "endpoint")
+        .agg(measures.requests(), measures.not_found(), measures.total_bytes())
+        .join(slots, ["slot", "host"])
+        .groupBy("host", "session_no")
+        .agg(
+            clock.to_time(F.min("first_second")).alias("start_time"),
+            clock.to_time(F.max("last_second")).alias("end_time"),
+            *measures.sums("requests"),
+            F.count_distinct("endpoint").alias("endpoints"),
+            *measures.sums("not_found", "total_bytes"),
+        )
+    )
 
 
 def entries_and_exits(

@@ -93,4 +93,4 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 def test_the_guide_lists_every_job_with_its_purpose():
     guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
     for name, function in catalog.jobs().items():
-        assert f"| `{name}` | {catalog.purpose(function)} |" in guide
+        assert f"### `{name}`\n\n{catalog.purpose(function)}\n" in guide
