@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from logweir.scratch import materialize
+from logweir.scratch import Snapshot, materialize
 
 # Up to this limit Spark cuts each group down before it shuffles for a top-k window.
 _LARGEST_PUSHED_LIMIT = 1000
@@ -23,23 +23,26 @@ class Order:
 
     ``slice_no`` must never fall along that order, and must leave few enough rows in a slice for one
     task: for example a byte offset divided by a block size, or a time cut to five minutes. It may
-    be None only where every group is known to fit one task.
+    be None only where every group is known to fit one task. If ``slice_count`` is given, slices are
+    numbered from 0 and each gets a task of its own, where hashing would put some together.
     """
 
     keys: Sequence[str]
     by: Sequence[Column | str]
     slice_no: Column | None
+    slice_count: int | None = None
 
 
 def slice_by_range(
     frame: DataFrame, keys: Sequence[str], by: Sequence[Column | str]
 ) -> tuple[DataFrame, Order]:
-    """Add a ``slice_no`` column of evenly filled slices, for an order that has no natural ones.
+    """Cut evenly filled slices for :func:`aggregate_before`, where an order has no natural ones.
 
     The boundaries come from sampling, so the result is stored to keep them fixed.
     """
-    ranged = frame.repartitionByRange(*keys, *by).withColumn("slice_no", F.spark_partition_id())
-    return materialize(ranged), Order(keys, by, F.col("slice_no"))
+    ranged = frame.repartitionByRange(*keys, *by).withColumn("_slice", F.spark_partition_id())
+    stored = Snapshot(ranged, slices=F.zeroifnull(F.max("_slice")) + 1)
+    return stored.frame, Order(keys, by, F.col("_slice"), stored.measured["slices"])
 
 
 def aggregate_before(
@@ -65,6 +68,8 @@ def aggregate_before(
     totals = rows.groupBy(*slice_keys).agg(*[aggregate(name).alias(name) for name in values])
     carried = accumulate(totals, Window.partitionBy(*order.keys).orderBy("_slice"))
     seeded = rows.unionByName(carried.withColumn("_carried", F.lit(True)), allowMissingColumns=True)
+    if order.slice_count:
+        seeded = seeded.repartitionById(order.slice_count, "_slice")
     in_slice = Window.partitionBy(*slice_keys).orderBy(F.desc("_carried"), *order.by)
     return accumulate(seeded, in_slice).where(~F.col("_carried")).drop("_slice", "_carried")
 

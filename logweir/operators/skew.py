@@ -33,6 +33,9 @@ FIXED_PLAN = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoi
 # A key that fills a lane has about this many rows in the sample that looks for hot keys.
 _SAMPLED_ROWS_PER_LANE = 100
 
+# One task with more than this share of a stage's rows holds the whole stage up.
+_LARGE_SHARE = 0.01
+
 # A table that fills no more lanes than this is too small for skew to matter.
 _FEW_LANES = 8
 
@@ -54,10 +57,14 @@ def every_lane(lanes: Column) -> Column:
 
 def hot_keys(frame: DataFrame, key: str) -> list:
     """The non-null values of ``key`` that fill more than a lane, judged from a sample."""
-    fraction = min(1.0, _SAMPLED_ROWS_PER_LANE / ROWS_PER_LANE)
-    counts = frame.select(key).sample(fraction, seed=0).dropna().groupBy(key).count()
-    hot = counts.where(F.col("count") > ROWS_PER_LANE * fraction)
-    return [row[key] for row in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+    hot = _estimated_rows(frame, F.col(key)).where(F.col("rows") > ROWS_PER_LANE)
+    return [row["key"] for row in hot.orderBy(F.desc("rows")).take(MAX_HOT_KEYS)]
+
+
+def is_lopsided(frame: DataFrame, key: Column) -> bool:
+    """Whether one value of ``key`` is hot and also has a large share of all rows."""
+    most, total = _estimated_rows(frame, key).agg(F.max("rows"), F.sum("rows")).first()
+    return most is not None and most > max(ROWS_PER_LANE, _LARGE_SHARE * total)
 
 
 def isolate_hot(
@@ -145,3 +152,9 @@ def iteration_settings(rows: int) -> dict[str, str]:
     if lanes > _FEW_LANES:
         return shared_code | SPLIT_SKEWED_JOINS
     return shared_code | FIXED_PLAN | {"spark.sql.shuffle.partitions": str(2 * max(lanes, 1))}
+
+
+def _estimated_rows(frame: DataFrame, key: Column) -> DataFrame:
+    fraction = min(1.0, _SAMPLED_ROWS_PER_LANE / ROWS_PER_LANE)
+    sample = frame.select(key.alias("key")).sample(fraction, seed=0).dropna()
+    return sample.groupBy("key").agg((F.count("*") / fraction).alias("rows"))

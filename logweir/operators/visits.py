@@ -35,10 +35,18 @@ def in_time_order(
     keys: Sequence[str] = ("host",),
     within_second: Sequence[Column | str] = (),
 ) -> tuple[DataFrame, ordering.Order]:
-    """Prepare requests to be followed through time: rows with a ``count``, and their order."""
-    slice_no = clock.period_no(F.col("second"), _SLICE_SECONDS) if are_hot else None
-    order = ordering.Order(keys, ["second", *within_second], slice_no)
-    return skew.fold_copies(requests, are_hot), order
+    """Prepare requests to be followed through time: rows with a ``count``, and their order.
+
+    Hot hosts are cut into slices of five minutes. If a burst or a stuck clock crowds one of those,
+    they are cut at sampled boundaries instead, which costs one more shuffle.
+    """
+    rows, by = skew.fold_copies(requests, are_hot), ["second", *within_second]
+    if not are_hot:
+        return rows, ordering.Order(keys, by, slice_no=None)
+    slice_no = clock.period_no(F.col("second"), _SLICE_SECONDS)
+    if skew.is_lopsided(requests, slice_no):
+        return ordering.slice_by_range(rows, keys, by)
+    return rows, ordering.Order(keys, by, slice_no)
 
 
 def slot(gap_seconds: int) -> Column:

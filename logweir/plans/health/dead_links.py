@@ -69,7 +69,7 @@ def source_pages(records: DataFrame, within_seconds: int = visits.SESSION_GAP_SE
 
     def trace(host_records: DataFrame, are_hot: bool) -> DataFrame:
         requests = visits.page_requests(host_records).select("host", "second", "status", "endpoint")
-        misses_before_pages = [F.desc("status")]
+        misses_before_pages = [F.desc("status"), "endpoint"]
         rows, order = visits.in_time_order(requests, are_hot, within_second=misses_before_pages)
         return ordering.aggregate_before(rows, order, F.min, page=page)
 

@@ -49,15 +49,28 @@ def test_every_row_is_either_hot_or_ordinary(spark, narrow_lanes, monkeypatch):
         "repeated_downloads",
     ],
 )
-@pytest.mark.parametrize("lanes", ["hot_gateway", "narrow_lanes"])
-def test_results_do_not_depend_on_which_hosts_are_hot(spark, request, awkward_dir, name, lanes):
+@pytest.mark.parametrize(
+    ("lanes", "has_burst"),
+    [("hot_gateway", False), ("narrow_lanes", False), ("narrow_lanes", True)],
+)
+def test_results_do_not_depend_on_which_hosts_are_hot_or_how_they_are_cut(
+    spark, request, monkeypatch, awkward_dir, name, lanes, has_burst
+):
     request.getfixturevalue(lanes)
+    monkeypatch.setattr(skew, "is_lopsided", lambda *_: has_burst)
     job = catalog.jobs()[name]
-    assert assert_matches_sql(job(spark, awkward_dir), catalog.check_sql(job), awkward_dir)
+    with session.settings(spark, UNMERGED_PARTITIONS):
+        assert assert_matches_sql(job(spark, awkward_dir), catalog.check_sql(job), awkward_dir)
+
+
+@pytest.mark.parametrize(("keys", "expected"), [(10, True), (200, False), (20_000, False)])
+def test_only_a_large_share_is_lopsided(spark, hot_gateway, keys, expected):
+    assert skew.is_lopsided(spark.range(40_000), F.col("id") % keys) is expected
 
 
-def test_the_steps_of_a_hot_host_are_found_by_many_tasks(spark, hot_gateway):
-    crawl = records_frame(spark, [record(at(10 * page), f"/{page}") for page in range(3000)])
+@pytest.mark.parametrize("pause", [10, 0], ids=["steady", "stuck clock"])
+def test_the_steps_of_a_hot_host_are_found_by_many_tasks(spark, hot_gateway, pause):
+    crawl = records_frame(spark, [record(at(pause * page), f"/{page}") for page in range(3000)])
     with session.settings(spark, UNMERGED_PARTITIONS):
         per_task = bag(visits.steps(crawl).select(F.spark_partition_id()))
     assert per_task.total() == 2999

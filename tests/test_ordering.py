@@ -59,8 +59,8 @@ def test_ranks_run_on_across_slices(spark, frame, limit):
 
 def test_range_slices_split_a_hot_key(spark, frame):
     with session.settings(spark, UNMERGED_PARTITIONS):
-        sliced, _ = ordering.slice_by_range(frame, ORDER_KEYS, ["place"])
-    assert max(bag(sliced.select("slice_no")).values()) < frame.count() / 5
+        sliced, order = ordering.slice_by_range(frame, ORDER_KEYS, ["place"])
+    assert max(bag(sliced.select(order.slice_no)).values()) < frame.count() / 5
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
