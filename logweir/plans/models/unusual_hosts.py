@@ -6,7 +6,7 @@ score is the sum of its surprises (after Li et al., "ECOD: Unsupervised Outlier
 Empirical Cumulative Distribution Functions", 2022).
 
 Only excess counts, so quiet days are never suspicious. Behaviour that many hosts share, such as
-polling round the clock, scores low however far it lies from the average.
+polling day and night, scores low however far it lies from the average.
 """
 
 from dataclasses import dataclass

@@ -131,6 +131,7 @@ def test_a_failed_delivery_is_an_error(spark, tmp_path):
         (b"a||b ||c || || d", " || ", ["a||b ||c", "|| d"]),
         (b"", " || ", [""]),
         (None, " || ", []),
+        # Made-up bytes that are deliberately not UTF-8.
         (b"a\xff || \xe2\x82", " || ", ["a\ufffd", "\ufffd"]),
         (b"a || b\nc", "\n", ["a || b", "c"]),
         (b"a.*\\Eb", ".*\\E", ["a", "b"]),
