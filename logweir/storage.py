@@ -53,10 +53,14 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        """Create this file, which must not exist yet."""
+        self.write_bytes(text.encode("utf-8"))
+
+    def write_bytes(self, content: bytes) -> None:
         """Create this file, which must not exist yet."""
         stream = self._file_system.create(self._path, False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
 
