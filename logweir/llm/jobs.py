@@ -9,11 +9,16 @@ from pyspark.sql import functions as F
 from logweir.llm import (
     additive,
     decontamination,
+    derivatives,
     language,
+    license_scan,
     neighbours,
     packing,
     quality,
+    secret_scan,
     simhash,
+    suffix_dedup,
+    warc,
 )
 from logweir.llm.columns import let
 from logweir.sources import tables
@@ -34,6 +39,46 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.search(vectors.where(F.col("vec_id") % _QUERY_EVERY == 0), vectors, k=20)
 
 
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets in each document: counts and a digest of the generic kinds, and all spans."""
+    generic = [rule.kind for rule in secret_scan.GENERIC_RULES]
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+    def listed(secrets: Column) -> Column:
+        spans = F.transform(secrets, lambda own: F.concat_ws(":", own.kind, own.start, own.end))
+        return F.array_join(spans, ",")
+
+    return secret_scan.scan(read(spark, data_dir, "documents")).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in generic],
+        F.sha2(listed(of_kinds(*generic)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, their strictest category, and the evidence."""
+    return license_scan.scan(read(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.array_join("licenses", ",").alias("licenses"),
+        "license_category",
+        F.array_join("sentence_ids", ",").alias("sentence_ids"),
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 100 or more earlier bytes, and a digest of the rest."""
+    return suffix_dedup.remove_repeats(read(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences that mirror the mixture of sources."""
     return pieces(packing.pack(read(spark, data_dir, "documents")))
@@ -85,6 +130,26 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archive_derivatives(records: DataFrame, folder: str) -> DataFrame:
+    """Write the derivatives of WARC records to a new folder, and list what its files then hold."""
+    derived = derivatives.build(records)
+    warc.write(derived.where(F.col("kind") != "unreadable"), folder)
+    stored = warc.read(records.sparkSession, folder).withColumn("head", warc.head(F.col("record")))
+    fields = {
+        "record_id": "WARC-Record-ID",
+        "kind": "WARC-Type",
+        "refers_to": "WARC-Refers-To",
+        "concurrent_to": "WARC-Concurrent-To",
+        "target_uri": "WARC-Target-URI",
+        "source_payload_digest": "WARC-Refers-To-Payload-Digest",
+        "block_digest": "WARC-Block-Digest",
+    }
+    return stored.select(
+        *[warc.field(F.col("head"), name).alias(column) for column, name in fields.items()],
+        warc.block(F.col("record")).cast("string").alias("content"),
+    )
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document come from benchmark items, and from which."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
