@@ -17,7 +17,7 @@ def merge_labels(labelled: DataFrame, links: DataFrame) -> DataFrame:
     spark = labelled.sparkSession
     pending = _distinct_links(links)
     while pending.measured["links"]:
-        with session.settings(spark, skew.iteration_settings(pending.measured["links"])):
+        with session.settings(spark, skew.ITERATION):
             hooks = pending.frame.groupBy(F.col("b").alias("child")).agg(F.min("a").alias("parent"))
             roots = _roots(hooks)
             contracted = _distinct_links(_follow(_follow(pending.frame, "a", roots), "b", roots))

@@ -11,7 +11,6 @@ The links of a hub, and of the pool, are dealt into lanes, each of which gets a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweir import session
 from logweir.functions import measures
 from logweir.operators import skew
 from logweir.scratch import Snapshot, SnapshotSeries
@@ -34,7 +33,6 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     pool_lanes = skew.lane_count(F.lit(count))
     links = Snapshot(
         _links(stored_edges.frame, nodes).unionByName(_pool_links(nodes.frame, count, pool_lanes)),
-        rows=F.count("*"),
         has_hubs=F.max("lane") > 0,
     )
     stored_edges.discard()
@@ -42,16 +40,14 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     pool = edges.sparkSession.range(_POOL, _POOL + 1, numPartitions=1)
     everyone = nodes.frame.select("id", "lanes").unionByName(pool.withColumn("lanes", pool_lanes))
     even_share = F.when(F.col("id") == _POOL, dead_ends).otherwise(1) / count
-    already_balanced = skew.iteration_settings(links.measured["rows"]) | skew.FIXED_PLAN
-    with session.settings(edges.sparkSession, already_balanced):
-        scores = _iterate(
-            everyone.withColumn("score", even_share),
-            _with_links_into_pool(links.frame, pool_lanes),
-            # Without hubs, the scores come out of each iteration partitioned for the next.
-            keys=["id", "lane"] if links.measured["has_hubs"] else ["id"],
-            next_score=(1 - damping) * even_share + damping * F.col("received"),
-            iterations=iterations,
-        )
+    scores = _iterate(
+        everyone.withColumn("score", even_share),
+        _with_links_into_pool(links.frame, pool_lanes),
+        # Without hubs, the scores come out of each iteration partitioned for the next.
+        keys=["id", "lane"] if links.measured["has_hubs"] else ["id"],
+        next_score=(1 - damping) * even_share + damping * F.col("received"),
+        iterations=iterations,
+    )
     links.discard()
     return nodes.frame.join(scores, "id").select("node", "score")
 
@@ -67,7 +63,7 @@ def _iterate(
         for done in range(1, iterations + 1):
             scores = (
                 scores.select("id", "score", skew.every_lane(F.col("lanes")).alias("lane"))
-                .join(links, keys)
+                .join(links.hint("merge"), keys)
                 .groupBy(F.col("target").alias("id"))
                 .agg(received, F.max("target_lanes").alias("lanes"))
                 .select("id", "lanes", next_score.alias("score"))

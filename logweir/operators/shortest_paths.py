@@ -47,7 +47,7 @@ def _one_edge_further(edges: DataFrame, reached: DataFrame) -> DataFrame:
 def _search_core(edges: Snapshot, origin: DataFrame) -> tuple[DataFrame, int | None]:
     """Go level by level while they widen. Return the depths, and the last level unless empty."""
     reached, widest, states = origin, 0, SnapshotSeries()
-    with session.settings(origin.sparkSession, skew.iteration_settings(edges.measured["rows"])):
+    with session.settings(origin.sparkSession, skew.ITERATION):
         for level in count(1):
             frontier = reached.where(F.col("depth") == level - 1)
             offers = _one_edge_further(edges.frame, frontier).drop("source")
@@ -77,7 +77,7 @@ def _search_tails(edges: Snapshot, core: DataFrame, last_level: int) -> DataFram
         F.lit(None).cast("bigint").alias("known_depth"),
     )
     is_improved = _is_from_start() & ~F.col("hops").eqNullSafe(F.col("known_depth"))
-    rows, states = edge_count, SnapshotSeries()
+    states = SnapshotSeries()
     for level in count(last_level + 1):
         # No shortest path has more hops than the graph has edges, but a cycle's keep doubling.
         shortest = (
@@ -85,15 +85,14 @@ def _search_tails(edges: Snapshot, core: DataFrame, last_level: int) -> DataFram
             .groupBy("source", "target")
             .agg(F.min("hops").alias("hops"), F.min("known_depth").alias("known_depth"))
         )
-        with session.settings(spark, skew.iteration_settings(rows)):
-            state = states.store(shortest, rows=F.count("*"), improved=F.count_if(is_improved))
+        with session.settings(spark, skew.ITERATION):
+            state = states.store(shortest, improved=F.count_if(is_improved))
         depths = state.frame.where(_is_from_start())
         if not state.measured["improved"]:
             return depths.select(F.col("target").alias("node"), F.col("hops").alias("depth"))
         proposals = _advance(state.frame, level).unionByName(
             depths.withColumn("known_depth", F.col("hops")), allowMissingColumns=True
         )
-        rows = state.measured["rows"]
 
 
 def _is_from_start() -> Column:

@@ -27,8 +27,8 @@ SPLIT_SKEWED_JOINS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-# For steps that need no skew handling from Spark: run all their shuffles as one job.
-FIXED_PLAN = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+# For the steps of an iteration. Without stage numbers in their names, equal steps share their code.
+ITERATION = SPLIT_SKEWED_JOINS | {"spark.sql.codegen.useIdInClassName": "false"}
 
 # A key that fills a lane has about this many rows in the sample that looks for hot keys.
 _SAMPLED_ROWS_PER_LANE = 100
@@ -36,8 +36,8 @@ _SAMPLED_ROWS_PER_LANE = 100
 # One task with more than this share of a stage's rows holds the whole stage up.
 _LARGE_SHARE = 0.01
 
-# A table that fills no more lanes than this is too small for skew to matter.
-_FEW_LANES = 8
+# This many lanes for each partition are enough to fill the partitions evenly.
+_LANES_PER_PARTITION = 8
 
 
 def lane_count(rows: Column, rows_per_lane: int | None = None) -> Column:
@@ -98,8 +98,7 @@ class Lookup(Snapshot):
 
     def __init__(self, frame: DataFrame, key: str, size: str, **aggregates: Column) -> None:
         self._key = key
-        # A few lanes for each partition are enough to fill them evenly.
-        most_lanes = _FEW_LANES * session.shuffle_width(frame.sparkSession)
+        most_lanes = _LANES_PER_PARTITION * session.shuffle_width(frame.sparkSession)
         self._lanes = F.least(lane_count(F.col(size)), F.lit(most_lanes))
         super().__init__(frame, hot_keys=F.count_if(self._lanes > 1), **aggregates)
 
@@ -140,20 +139,6 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(session.shuffle_width(frame.sparkSession), *keys)
 
 
-def iteration_settings(rows: int) -> dict[str, str]:
-    """Session settings for one step of an iteration whose stored state has ``rows`` rows.
-
-    A large state gets its skewed joins split. For a small one, the job that adaptive execution
-    spends on each shuffle and broadcast is most of the cost, so it gets a fixed, narrow plan.
-    """
-    # Without stage numbers in their names, equal steps share one compiled class.
-    shared_code = {"spark.sql.codegen.useIdInClassName": "false"}
-    lanes = math.ceil(rows / ROWS_PER_LANE)
-    if lanes > _FEW_LANES:
-        return shared_code | SPLIT_SKEWED_JOINS
-    return shared_code | FIXED_PLAN | {"spark.sql.shuffle.partitions": str(2 * max(lanes, 1))}
-
-
 def _estimated_rows(frame: DataFrame, key: Column) -> DataFrame:
     fraction = min(1.0, _SAMPLED_ROWS_PER_LANE / ROWS_PER_LANE)
     sample = frame.select(key.alias("key")).sample(fraction, seed=0).dropna()
