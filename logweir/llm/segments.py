@@ -1,9 +1,13 @@
 """Cut texts into segments such that equal windows lie in segments with equal labels.
 
-A *window* is a string of a fixed number of bytes. Its *label* is the smallest hash of any of its
-substrings of three fifths that length (a minimiser; Schleimer, Wilkerson and Aiken, 2003), so it
-depends on nothing but the window, and neighbouring windows mostly agree in it. A *segment* is a run
-of consecutive windows with one label. Every window is in exactly one segment.
+A *window* is a string of a fixed number of bytes. Its *anchor* is the substring of a shorter length
+that has the smallest hash (a minimiser; Schleimer, Wilkerson and Aiken, 2003), and that hash is its
+*label*. So a label depends on nothing but the window. A *segment* is a run of consecutive windows
+with one anchor, which each has at another offset, so no two of them are equal. Longer anchors give
+shorter segments.
+
+Periodic text has a new anchor with the same label in every period. After the first, those segments
+are joined. They may then hold equal windows, but are never alone with their label.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,27 +22,84 @@ from logweir.llm import tasks
 # 2^64 divided by the golden ratio, the usual multiplier for spreading bits.
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
+# Few enough for their hashes to stay in the processor's cache.
+_WINDOWS_AT_ONCE = 15_000
 
-def find(texts: DataFrame, length: int) -> DataFrame:
+
+def find(texts: DataFrame, length: int, anchor: int) -> DataFrame:
     """One row per segment: ``label``, ``start``, and its number of ``windows``, ``length`` at most.
 
     The first column of ``texts`` holds the bytes. The others are copied to each segment.
     """
     copied = texts.drop(texts.columns[0]).schema.toNullable().toDDL()
     columns = f"label long, start int, windows int, {copied}"
-    return tasks.map_batches(texts, partial(_find, length), columns)
+    return tasks.map_batches(texts, partial(_find, length, anchor), columns)
+
+
+def cut(texts: list[bytes], length: int, anchor: int) -> tuple[np.ndarray, ...]:
+    """The label, start, windows and text number of each segment of some texts.
+
+    The texts are labelled as one, and the windows that run from one into the next are dropped.
+    """
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+    begins = np.cumsum(sizes) - sizes
+    limits = begins + np.maximum(sizes - length + 1, 0)
+    bounds = np.union1d(begins, limits)
+    cuts, labels = _anchor_runs(b"".join([*texts, bytes(length)]), bounds, length, anchor)
 
+    goes_on = np.r_[False, labels[1:] == labels[:-1]]
+    goes_on[np.searchsorted(cuts, bounds)] = False
+    stays = ~(goes_on & np.r_[False, goes_on[:-1]])
+    cuts, labels = cuts[stays], labels[stays]
 
-def window_labels(text: bytes, length: int) -> np.ndarray:
-    """The label of each window of a text that has at least one."""
-    substring = max(3 * length // 5, 1)
-    hashes = _slide(
-        (np.frombuffer(text, np.uint8) + np.uint64(1)) * np.uint64(_MULTIPLIER),
-        substring,
-        lambda left, right, reach: left * np.uint64(pow(_MULTIPLIER, reach, 1 << 64)) + right,
-    )
-    smallest = _slide(hashes, length - substring + 1, lambda left, right, _: np.minimum(left, right))
-    return smallest.view(np.int64)
+    owners = np.searchsorted(begins, cuts[:-1], side="right") - 1
+    parts = np.where(cuts[:-1] < limits[owners], -(-np.diff(cuts) // length), 0)
+    run = np.repeat(np.arange(len(parts)), parts)
+    starts = cuts[run] + length * (np.arange(len(run)) - (np.cumsum(parts) - parts)[run])
+    windows = np.minimum(cuts[run + 1] - starts, length)
+    return labels[run], starts - begins[owners[run]], windows, owners[run]
+
+
+def _find(
+    length: int, anchor: int, batches: Iterator[pa.RecordBatch], schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        first_row = 0
+        for (texts,) in tasks.chunks(batch[0]):
+            *own, owners = cut(texts, length, anchor)
+            copied = [column.take(first_row + owners) for column in batch.columns[1:]]
+            yield pa.record_batch([*own, *copied], schema=schema)
+            first_row += len(texts)
+
+
+def _anchor_runs(
+    text: bytes, bounds: np.ndarray, length: int, anchor: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The windows up to the last bound that are a bound or have a new anchor, and their labels."""
+    offsets = np.arange(_WINDOWS_AT_ONCE + length - anchor)
+    offset_bits = (1 << len(offsets).bit_length()) - 1
+    cuts, labels = [], []
+    for first in range(0, bounds[-1] + 1, _WINDOWS_AT_ONCE):
+        count = min(_WINDOWS_AT_ONCE, bounds[-1] + 1 - first)
+        hashes = _hashes(np.frombuffer(text, np.uint8, count + length - 1, first), anchor)
+        # With its offset in the low bits, the smallest hash also says where it is.
+        tagged = hashes & ~offset_bits | offsets[: len(hashes)]
+        chosen = _slide(tagged, length - anchor + 1, lambda left, right, _: np.minimum(left, right))
+        is_cut = np.concatenate([[True], chosen[1:] != chosen[:-1]])
+        is_cut[bounds[slice(*np.searchsorted(bounds, [first, first + count]))] - first] = True
+        at = np.flatnonzero(is_cut)
+        cuts.append(first + at)
+        labels.append(hashes[chosen[at] & offset_bits])
+    return np.concatenate(cuts), np.concatenate(labels)
+
+
+def _hashes(content: np.ndarray, width: int) -> np.ndarray:
+    """A polynomial hash of every ``width`` consecutive bytes."""
+
+    def combine(left: np.ndarray, right: np.ndarray, reach: int) -> np.ndarray:
+        return left * np.uint64(pow(_MULTIPLIER, reach, 1 << 64)) + right
+
+    return _slide((content + np.uint64(1)) * np.uint64(_MULTIPLIER), width, combine).view(np.int64)
 
 
 def _slide(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
@@ -49,31 +110,3 @@ def _slide(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
         values = combine(values[:-step], values[step:], reach)
         reach += step
     return values
-
-
-def _find(
-    length: int, batches: Iterator[pa.RecordBatch], schema: pa.Schema
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for texts, rows in tasks.chunks(batch[0], pa.array(range(len(batch)))):
-            found = [
-                (*block, np.full(len(block[0]), row))
-                for text, row in zip(texts, rows)
-                for block in _blocks(text, length)
-            ]
-            if found:
-                *own, owners = map(np.concatenate, zip(*found))
-                copied = [column.take(owners) for column in batch.columns[1:]]
-                yield pa.record_batch([*own, *copied], schema=schema)
-
-
-def _blocks(text: bytes, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The labels, starts and sizes of a text's segments, for a bounded stretch of it at a time."""
-    for first in range(0, len(text) - length + 1, tasks.CHUNK_BYTES):
-        labels = window_labels(text[first : first + tasks.CHUNK_BYTES + length - 1], length)
-        cuts = np.flatnonzero(np.concatenate([[True], labels[1:] != labels[:-1], [True]]))
-        # Only in periodic text does one label go on for longer than a window.
-        if len(long := np.flatnonzero(cuts[1:] - cuts[:-1] > length)):
-            more = [np.arange(cuts[run], cuts[run + 1], length) for run in long]
-            cuts = np.union1d(cuts, np.concatenate(more))
-        yield labels[cuts[:-1]], first + cuts[:-1], cuts[1:] - cuts[:-1]

@@ -113,7 +113,8 @@ def _repeated_windows(texts: DataFrame, doubling: Doubling) -> DataFrame:
 
     The windows of a segment all overlap, so those two cover whatever the ones between them do.
     """
-    shared = SortedRuns(segments.find(texts, doubling.min_length), ["label"], _PLACE, _SEGMENT)
+    found = segments.find(texts, doubling.min_length, math.ceil(0.6 * doubling.min_length))
+    shared = SortedRuns(found, ["label"], _PLACE, _SEGMENT)
     spelt = Snapshot(_with_bytes(shared.frame, texts, doubling.min_length))
     shared.discard()
     whole = [*_SEGMENT, "bytes"]
