@@ -56,12 +56,12 @@ FORMAT_RULES = (
         r"(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
     ),
     Rule("jwt", r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}+"),
-    Rule("bearer", r"\bBearer [\w.~+/-]{20,}+=*+"),
+    Rule("bearer", r"(?<!\w)Bearer [\w.~+/-]{20,}+=*+"),
     Rule("url_password", r"://[^\s:/@]{1,64}+:[^\s/@]{3,128}+@"),
-    Rule("github", r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}+|github_pat_\w{22,}+)"),
-    Rule("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}+"),
-    Rule("stripe", r"\b[rs]k_live_[A-Za-z0-9]{16,}+"),
-    Rule("google", r"\bAIza[\w-]{35}(?![\w-])"),
+    Rule("github", r"(?<!\w)(?:gh[pousr]_[A-Za-z0-9]{36,}+|github_pat_\w{22,}+)"),
+    Rule("slack", r"(?<!\w)xox[abprs]-[A-Za-z0-9-]{10,}+"),
+    Rule("stripe", r"(?<!\w)[rs]k_live_[A-Za-z0-9]{16,}+"),
+    Rule("google", r"(?<!\w)AIza[\w-]{35}(?![\w-])"),
 )
 
 RULES = GENERIC_RULES + FORMAT_RULES
