@@ -1,144 +1,203 @@
-"""A Parquet table whose rows a streaming job can replace, one micro-batch at a time.
+"""A Parquet table that a streaming job keeps current, one micro-batch at a time.
 
-Overwriting Parquet in place loses data if the job dies half-way. Instead, each change writes the
-shards it touches to a new folder, and then publishes a small commit file that says where every
-shard lies now and which micro-batch has been applied::
+Overwriting Parquet in place loses data if the job dies half-way, and costs as much as the table is
+large. Instead, each micro-batch writes just its changes, as a new *layer*, and then publishes a
+small commit file that lists the layers and says which micro-batch has been applied::
 
     rows/<unique name>/shard=<n>/part-*.parquet
     commits/<number>.json
+
+Readers add the layers up. Whenever there are ``LAYERS_PER_FOLD`` of one tier, they are folded into
+one of the next, so both the layers and the rewrites of any row are logarithmic in the batches.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, field
+from collections.abc import Collection, Mapping
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logweir import storage
-from logweir.scratch import Snapshot
+
+LAYERS_PER_FOLD = 8
 
 # Superseded files stay for this many commits, so that readers who are under way can finish.
 RETAINED_COMMITS = 20
 
 
+@dataclass(frozen=True)
+class Layer:
+    """A folder of shards. ``tier`` counts the folds behind it; None means never folded."""
+
+    folder: str
+    shards: list[int]
+    tier: int | None
+
+    def places(self, shards: Collection[int] | None = None) -> list[str]:
+        return [f"{self.folder}/shard={n}" for n in self.shards if shards is None or n in shards]
+
+
 @dataclass(frozen=True)
 class Commit:
-    """The table after micro-batch ``batch_id``: its schema and the folder of each shard."""
+    """The table after micro-batch ``batch_id``. ``note`` is a number for the writer to recall."""
 
     number: int = 0
     batch_id: int | None = None
+    note: int | None = None
     schema: dict | None = None
-    shards: dict[str, str] = field(default_factory=dict)
+    totals: dict[str, str] = field(default_factory=dict)
+    layers: list[Layer] = field(default_factory=list)
 
 
 class ShardedTable:
     """The writer's view of a table. ``shard`` is an integer expression over its columns.
 
+    ``totals`` says how rows that agree in all other columns become one: by the ``sum``, ``min`` or
+    ``max`` of each column it names. A row whose sums are all 0 is gone, so a row is deleted by
+    adding its negative. Without ``totals``, rows simply accumulate.
+
     There is one writer at a time. It frees the superseded files that it wrote itself, and never
     those of an earlier run.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, shard: Column | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        shard: Column | None = None,
+        totals: Mapping[str, str] | None = None,
     ) -> None:
-        self.shard = F.lit(0) if shard is None else shard
+        self._shard = F.lit(0) if shard is None else shard
+        self._totals = dict(totals or {})
         self._spark = spark
         self._root = storage.Location(spark, path)
         self._schema = StructType.fromDDL(schema)
-        self._commit = _latest_commit(self._root)
         self._last_needed: dict[str, int] = {}
+        self.commit = _latest_commit(self._root)
 
     def has_applied(self, batch_id: int) -> bool:
-        """Whether this micro-batch is already part of the table."""
-        return self._commit.batch_id is not None and batch_id <= self._commit.batch_id
+        """Whether this micro-batch is already part of the table. Only the last can come again."""
+        applied = self.commit.batch_id
+        if applied is not None and batch_id < applied:
+            raise RuntimeError(f"{self._root.uri} is ahead of its job's checkpoint")
+        return batch_id == applied
 
     def shards(self) -> set[int]:
         """The shards that hold rows."""
-        return {int(shard) for shard in self._commit.shards}
+        return {shard for layer in self.commit.layers for shard in layer.shards}
 
-    def read(self, shards: Collection[int] | None = None) -> DataFrame:
-        """The current rows of the given shards, or of all."""
-        stored = self._commit.shards
-        folders = [stored[shard] for shard in stored if shards is None or int(shard) in shards]
-        return _read_folders(self._spark, self._root.uri, folders, self._schema)
+    def read(
+        self, shards: Collection[int] | None = None, like: DataFrame | None = None
+    ) -> DataFrame:
+        """The current rows of the given shards, or of all; with ``like``, just those it matches."""
+        return self._read(self.commit.layers, shards, like)
 
-    def replace(
-        self, batch_id: int, rows: DataFrame, shards: Collection[int] | None = None
-    ) -> None:
-        """Make ``rows`` the content of the given shards, or of the whole table."""
-        folder = f"rows/{uuid.uuid4().hex}"
-        sharded = rows.select(*self._schema.fieldNames()).withColumn("shard", self.shard)
-        target = self._root / folder
-        sharded.hint("rebalance", "shard").write.partitionBy("shard").parquet(target.uri)
-        written = {
-            name.removeprefix("shard="): f"{folder}/{name}"
-            for name in target.names()
-            if name.startswith("shard=")
-        }
-        kept = {
-            shard: place
-            for shard, place in self._commit.shards.items()
-            if shards is not None and int(shard) not in shards
-        }
-        if clash := kept.keys() & written.keys():
-            raise ValueError(f"rows fall in shards that are not being replaced: {sorted(clash)}")
-        number = self._commit.number + 1
-        self._last_needed |= dict.fromkeys([folder, *written.values()], number)
-        self._publish(Commit(number, batch_id, self._schema.jsonValue(), kept | written))
-        self._free_superseded()
-
-    def merge(
-        self, batch_id: int, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Upsert a micro-batch, unless it was applied before.
+    def replace(self, batch_id: int, rows: DataFrame, note: int | None = None) -> None:
+        """Make ``rows`` the whole table. Later changes never rewrite them."""
+        self._publish(batch_id, note, [self._write(rows, tier=None)])
 
-        ``combine`` gets the changes together with the stored rows of the shards they touch, and
-        reduces them to one row per key.
-        """
+    def add(self, batch_id: int, changes: DataFrame, note: int | None = None) -> None:
+        """Add a micro-batch's changes, one row per key, unless it was applied before."""
         if self.has_applied(batch_id):
             return
-        stored = Snapshot(changes, shards=F.collect_set(self.shard))
-        if touched := set(stored.measured["shards"]):
-            self.replace(batch_id, combine(self.read(touched).unionByName(stored.frame)), touched)
-        stored.discard()
-
-    def _publish(self, commit: Commit) -> None:
-        name = f"commits/{commit.number:012d}.json"
-        pending = self._root / f"commits/_pending-{uuid.uuid4().hex}"
-        pending.write_text(json.dumps(asdict(commit)))
-        pending.move_to(self._root / name)
-        self._commit = commit
-        self._last_needed[name] = commit.number
-
-    def _free_superseded(self) -> None:
-        in_use = set(self._commit.shards.values())
-        in_use |= {place.rpartition("/")[0] for place in in_use}
+        layers = _non_empty([*self.commit.layers, self._write(changes, tier=0)])
+        while _is_full_tier(latest := layers[-LAYERS_PER_FOLD:]):
+            layers[-LAYERS_PER_FOLD:] = [self._write(self._read(latest), latest[0].tier + 1)]
+        self._publish(batch_id, note, layers)
+
+    def drop(self, shards: Collection[int]) -> None:
+        """Take whole shards out of the table."""
+        layers = [
+            replace(layer, shards=[shard for shard in layer.shards if shard not in shards])
+            for layer in self.commit.layers
+        ]
+        self._publish(self.commit.batch_id, self.commit.note, layers)
+
+    def free_superseded(self, retained_commits: int) -> None:
+        """Delete what this writer wrote, and the table last needed over so many commits ago."""
+        in_use = {place for own in self.commit.layers for place in (own.folder, *own.places())}
         for place, last_needed in list(self._last_needed.items()):
             if place in in_use:
-                self._last_needed[place] = self._commit.number
-            elif self._commit.number - last_needed > RETAINED_COMMITS:
+                self._last_needed[place] = self.commit.number
+            elif self.commit.number - last_needed > retained_commits:
                 (self._root / place).remove()
                 del self._last_needed[place]
 
+    def _read(
+        self,
+        layers: list[Layer],
+        shards: Collection[int] | None = None,
+        like: DataFrame | None = None,
+    ) -> DataFrame:
+        state = Commit(schema=self._schema.jsonValue(), totals=self._totals, layers=layers)
+        return _read(self._spark, self._root.uri, state, shards, like)
+
+    def _write(self, rows: DataFrame, tier: int | None) -> Layer:
+        folder = f"rows/{uuid.uuid4().hex}"
+        target = self._root / folder
+        sharded = rows.select(*self._schema.fieldNames()).withColumn("shard", self._shard)
+        sharded.hint("rebalance", "shard").write.partitionBy("shard").parquet(target.uri)
+        names = [name for name in target.names() if name.startswith("shard=")]
+        layer = Layer(folder, [int(name.removeprefix("shard=")) for name in names], tier)
+        self._last_needed |= dict.fromkeys([folder, *layer.places()], self.commit.number + 1)
+        return layer
+
+    def _publish(self, batch_id: int | None, note: int | None, layers: list[Layer]) -> None:
+        number, schema = self.commit.number + 1, self._schema.jsonValue()
+        commit = Commit(number, batch_id, note, schema, self._totals, _non_empty(layers))
+        name = f"commits/{number:012d}.json"
+        pending = self._root / f"commits/_pending-{uuid.uuid4().hex}"
+        pending.write_text(json.dumps(asdict(commit)))
+        pending.move_to(self._root / name)
+        self.commit = commit
+        self._last_needed[name] = number
+        self.free_superseded(RETAINED_COMMITS)
+
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
     """Read a sharded table as of its latest commit, also while its job is running."""
     commit = _latest_commit(storage.Location(spark, path))
     if commit.schema is None:
         raise FileNotFoundError(f"nothing has been committed to {path}")
-    return _read_folders(spark, path, commit.shards.values(), StructType.fromJson(commit.schema))
+    return _read(spark, path, commit)
 
 
 def _latest_commit(root: storage.Location) -> Commit:
     commits = root / "commits"
     names = [name for name in commits.names() if name.endswith(".json")]
-    return Commit(**json.loads((commits / names[-1]).read_text())) if names else Commit()
+    if not names:
+        return Commit()
+    stored = json.loads((commits / names[-1]).read_text())
+    return Commit(**stored | {"layers": [Layer(**layer) for layer in stored["layers"]]})
+
+
+def _non_empty(layers: list[Layer]) -> list[Layer]:
+    return [layer for layer in layers if layer.shards]
+
+
+def _is_full_tier(layers: list[Layer]) -> bool:
+    return len(layers) == LAYERS_PER_FOLD and len({layer.tier for layer in layers}) == 1
 
 
-def _read_folders(
-    spark: SparkSession, root: str, folders: Collection[str], schema: StructType
+def _read(
+    spark: SparkSession,
+    root: str,
+    commit: Commit,
+    shards: Collection[int] | None = None,
+    like: DataFrame | None = None,
 ) -> DataFrame:
-    return spark.read.schema(schema).parquet(*[storage.join(root, name) for name in folders])
+    paths = [storage.join(root, place) for layer in commit.layers for place in layer.places(shards)]
+    rows = spark.read.schema(StructType.fromJson(commit.schema)).parquet(*paths)
+    columns = rows.columns
+    if like is not None:
+        rows = rows.join(like, like.columns, "left_semi")
+    if commit.totals and len(commit.layers) > 1:
+        totals = [F.call_function(how, name).alias(name) for name, how in commit.totals.items()]
+        sums = F.array(*[name for name, how in commit.totals.items() if how == "sum"])
+        keys = [name for name in columns if name not in commit.totals]
+        rows = rows.groupBy(*keys).agg(*totals).where(F.size(F.array_remove(sums, 0)) > 0)
+    return rows.select(*columns)

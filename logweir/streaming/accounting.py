@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.catalog import job
-from logweir.functions import fields, measures
+from logweir.functions import measures
 from logweir.operators import framing
 from logweir.sources import landed, tables
+from logweir.streaming import batches
 from logweir.streaming.runs import DRAIN, FOLLOW, RunFolder, Schedule
 
 log = logging.getLogger(__name__)
@@ -34,16 +35,14 @@ def log_batch(counts: BatchCounts) -> None:
     log.info("%s", counts)
 
 
-def partition_counts(messages: DataFrame, delimiter: str = framing.DELIMITER) -> DataFrame:
-    """Count the messages, end markers, lines and records of each topic partition."""
-    pieces = framing.split(framing.decode(F.col("msg_value")), delimiter)
-    lines = messages.select("*", F.posexplode_outer(pieces).alias("piece_no", "line"))
+def partition_counts(parsed: DataFrame) -> DataFrame:
+    """Count the messages, end markers, lines and records of each partition in parsed lines."""
     starts_message = F.zeroifnull("piece_no") == 0
-    return lines.groupBy("topic", "partition_no").agg(
+    return parsed.groupBy("topic", "partition_no").agg(
         F.count_if(starts_message).alias("messages"),
-        F.count_if(starts_message & framing.is_end_marker()).alias("end_markers"),
-        F.count("line").alias("line_count"),
-        F.count(fields.request_time(F.col("line"))).alias("records"),
+        F.count_if(starts_message & F.col("is_end_marker")).alias("end_markers"),
+        F.count("piece_no").alias("line_count"),
+        F.count_if(batches.is_record()).alias("records"),
         F.max("offset_no").alias("last_offset"),
     )
 
@@ -61,17 +60,19 @@ def ingest_with_ledger(
     is reported again under the same id, but is neither landed nor counted twice.
     """
     spark = messages.sparkSession
+    checkpoint = run.claim_records(spark, "ledger")
     records = landed.BatchAppender(spark, run.records)
     ledger = landed.BatchAppender(spark, run.path("ledger"))
-    ledger_schema = partition_counts(messages).schema
+    ledger_schema = partition_counts(batches.parsed_lines(messages)).schema
 
     def land_and_count(batch: DataFrame, batch_id: int) -> None:
-        records.append(framing.unpack_records(batch, delimiter), batch_id)
-        entry = ledger.append(partition_counts(batch, delimiter), batch_id)
+        with batches.cached(batches.parsed_lines(batch, delimiter)) as parsed:
+            records.append(batches.records(parsed), batch_id)
+            entry = ledger.append(partition_counts(parsed), batch_id)
         totals = landed.read(spark, entry, ledger_schema).agg(*measures.sums(*_COUNTS))
         on_batch(BatchCounts(batch_id, **totals.fillna(0).first().asDict()))
 
-    schedule.execute(spark, messages.writeStream.foreachBatch(land_and_count), run)
+    schedule.execute(spark, messages.writeStream.foreachBatch(land_and_count), checkpoint)
     return (
         landed.read(spark, ledger.path, ledger_schema)
         .groupBy("topic", "partition_no")

@@ -13,6 +13,7 @@ from logweir.streaming.runs import DRAIN, FOLLOW, RunFolder, Schedule
 _COUNTS = (
     "log_date date, endpoint string, requests bigint, not_found bigint, last_seen timestamp_ntz"
 )
+_TOTALS = {"requests": "sum", "not_found": "sum", "last_seen": "max"}
 
 # History enters the table as the batch before the stream's first.
 _HISTORY_BATCH = -1
@@ -36,28 +37,22 @@ def track_daily_counts(
 ) -> DataFrame:
     """Upsert a stream of records into the run's ``daily_counts``, and return the table.
 
-    A new run starts from the counts of the landed ``history``. The table is sharded by date, so a
-    micro-batch rewrites only the dates it has records for.
+    A new run starts from the counts of the landed ``history``. A micro-batch writes only its own
+    counts, which readers add to the earlier ones, and reads nothing from the table.
     """
     spark = records.sparkSession
-    table = ShardedTable(spark, run.path("daily_counts"), _COUNTS, F.unix_date("log_date"))
-    if not table.has_applied(_HISTORY_BATCH):
+    table = ShardedTable(spark, run.path("daily_counts"), _COUNTS, totals=_TOTALS)
+    if not table.commit.number:
         table.replace(_HISTORY_BATCH, daily_counts(history))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch_id, daily_counts(batch), _combine)
+        table.add(batch_id, daily_counts(batch))
 
-    needed = records.select("log_time", "endpoint", "status")
-    schedule.execute(spark, needed.writeStream.foreachBatch(upsert), run)
+    writer = records.select("log_time", "endpoint", "status").writeStream.foreachBatch(upsert)
+    schedule.execute(spark, writer, run.checkpoint("daily_counts"))
     return table.read()
 
 
-def _combine(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("log_date", "endpoint").agg(
-        *measures.sums("requests", "not_found"), F.max("last_seen").alias("last_seen")
-    )
-
-
 @job
 def stream_upsert_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the landed table by date and endpoint, then merge in the topic's records."""

@@ -1,7 +1,5 @@
 """Landing a stream of packed log messages as a Parquet table of records."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,23 +21,18 @@ def ingest(
     Lines without a real time are dropped, end markers among them. Late and repeated lines are
     landed like any other. The job has no shuffle and no state.
     """
-    return land(framing.unpack_records(messages, delimiter), run, schedule)
+    return land(framing.unpack_records(messages, delimiter), run, schedule, "plain")
 
 
-def land(
-    records: DataFrame,
-    run: RunFolder,
-    schedule: Schedule,
-    settings: Mapping[str, str] | None = None,
-) -> DataFrame:
+def land(records: DataFrame, run: RunFolder, schedule: Schedule, mode: str) -> DataFrame:
     """Append a stream of records to the run's landed table, and return that table.
 
     The checkpoint and the sink's commit log make each record appear exactly once, however often
-    the run is stopped and resumed.
+    the run is stopped and resumed. A run that was begun in another ``mode`` is refused.
     """
     spark = records.sparkSession
     writer = records.writeStream.format("parquet").outputMode("append").option("path", run.records)
-    schedule.execute(spark, writer, run, settings)
+    schedule.execute(spark, writer, run.claim_records(spark, mode))
     return landed.read(spark, run.records)
 
 

@@ -3,7 +3,8 @@
 Spark's own session windows need a watermark, which drops late lines, or else emit every session
 again for each micro-batch. Here the stored table is the state. It is sharded by the day on which a
 session ends and by roughly how many days it lasts, so a shard's number alone tells whether a
-micro-batch can touch it. Only those shards are read and rewritten.
+micro-batch can touch it. Of those shards, only the sessions of the batch's hosts are merged, and
+only the ones that change are written, with the negatives of those they replace.
 """
 
 from collections.abc import Collection
@@ -33,14 +34,14 @@ def track_sessions(
 ) -> DataFrame:
     """Keep the run's ``sessions`` current from a stream of records, and return the table."""
     spark = records.sparkSession
-    table = ShardedTable(spark, run.path("sessions"), _SESSIONS, _shard())
+    table = ShardedTable(spark, run.path("sessions"), _SESSIONS, _shard(), {"requests": "sum"})
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         if not table.has_applied(batch_id):
             _absorb(table, batch, batch_id, gap_seconds)
 
     needed = records.select("host", "log_time")
-    schedule.execute(spark, needed.writeStream.foreachBatch(absorb), run)
+    schedule.execute(spark, needed.writeStream.foreachBatch(absorb), run.checkpoint("sessions"))
     return table.read()
 
 
@@ -55,12 +56,24 @@ def _absorb(table: ShardedTable, records: DataFrame, batch_id: int, gap_seconds:
     )
     if day_ranges := new.measured["day_ranges"]:
         shards = {shard for shard in table.shards() if _may_overlap(shard, day_ranges)}
-        spans = _as_spans(table.read(shards)).unionByName(new.frame.drop("slot"))
-        merged = visits.merge_spans(spans, gap_seconds, *measures.sums("requests"))
-        table.replace(batch_id, _as_sessions(merged), shards)
+        old = Snapshot(_as_spans(table.read(shards, like=new.frame.select("host"))))
+        table.add(batch_id, _as_sessions(_changes(old.frame, new.frame.drop("slot"), gap_seconds)))
+        old.discard()
     new.discard()
 
 
+def _changes(old: DataFrame, new: DataFrame, gap_seconds: int) -> DataFrame:
+    """The merged spans less the old ones. A session that stays as it was cancels out."""
+    return (
+        visits.merge_spans(old.unionByName(new), gap_seconds, *measures.sums("requests"))
+        .drop("session_no")
+        .unionByName(old.withColumn("requests", -F.col("requests")))
+        .groupBy("host", "first_second", "last_second")
+        .agg(*measures.sums("requests"))
+        .where(F.col("requests") != 0)
+    )
+
+
 def _shard() -> Column:
     first_day, last_day = (
         F.unix_date(F.col(name).cast("date")) for name in ("start_time", "end_time")

@@ -16,4 +16,4 @@ def ingest_folder(
     The run's checkpoint remembers which files were read, so resuming it lands only the new ones.
     """
     lines = framing.strip_lines(TextFiles(folder).follow(spark))
-    return ingest.land(parsing.to_records(lines), run, schedule)
+    return ingest.land(parsing.to_records(lines), run, schedule, "folder")

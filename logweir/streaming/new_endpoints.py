@@ -1,17 +1,19 @@
 """A watch for endpoints that history has never seen: new content, new dead links or new probes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.catalog import job
 from logweir.functions import clock, measures
-from logweir.operators import framing
+from logweir.operators import framing, skew
 from logweir.scratch import Snapshot
-from logweir.sources import landed, tables
+from logweir.sources import tables
 from logweir.sources.sharded_table import ShardedTable
 from logweir.streaming.runs import DRAIN, FOLLOW, RunFolder, Schedule
 
 _ENDPOINTS = "endpoint string, first_seen timestamp_ntz, requests bigint, not_found bigint"
+_TOTALS = {"first_seen": "min", "requests": "sum", "not_found": "sum"}
+_MOST_BUCKETS = 65_536
 
 
 def track_new_endpoints(
@@ -19,30 +21,40 @@ def track_new_endpoints(
 ) -> DataFrame:
     """Keep the run's ``new_endpoints`` current from a stream of records, and return the table.
 
-    A new run stores the distinct endpoints of the landed ``history``, and keeps to them when it is
-    resumed. Each micro-batch is reduced to one row per endpoint before the two meet, so a hot
-    endpoint cannot skew the join.
+    A new run stores the distinct endpoints of the landed ``history`` in buckets, and keeps to them
+    when it is resumed. A micro-batch is reduced to one row per endpoint, reads only the buckets of
+    those, and writes only the counts of the ones that are new.
     """
     spark = records.sparkSession
-    table = ShardedTable(spark, run.path("new_endpoints"), _ENDPOINTS)
+    table = ShardedTable(spark, run.path("new_endpoints"), _ENDPOINTS, totals=_TOTALS)
     known = _known_endpoints(history, run)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        sightings = Snapshot(_sightings(batch))
-        # Narrowing history to the batch first spares it a shuffle whenever the batch is small.
-        familiar = known.join(sightings.frame, "endpoint", "left_semi")
-        table.merge(batch_id, sightings.frame.join(familiar, "endpoint", "left_anti"), _combine)
+        sightings = Snapshot(_sightings(batch), buckets=F.collect_set(_bucket(known.commit.note)))
+        buckets = set(sightings.measured["buckets"])
+        familiar = known.read(buckets, sightings.frame.select("endpoint"))
+        table.add(batch_id, sightings.frame.join(familiar, "endpoint", "left_anti"))
         sightings.discard()
 
-    needed = records.select("endpoint", "log_time", "status")
-    schedule.execute(spark, needed.writeStream.foreachBatch(upsert), run)
+    writer = records.select("endpoint", "log_time", "status").writeStream.foreachBatch(upsert)
+    schedule.execute(spark, writer, run.checkpoint("new_endpoints"))
     return table.read()
 
 
-def _known_endpoints(history: DataFrame, run: RunFolder) -> DataFrame:
-    spark, endpoints = history.sparkSession, history.select("endpoint").distinct()
-    path = landed.BatchAppender(spark, run.path("known_endpoints")).append(endpoints, batch_id=0)
-    return landed.read(spark, path, endpoints.schema)
+def _known_endpoints(history: DataFrame, run: RunFolder) -> ShardedTable:
+    """History's endpoints, in a table whose note is its number of buckets."""
+    path, columns = run.path("known_endpoints"), "endpoint string, bucket bigint"
+    known = ShardedTable(history.sparkSession, path, columns, F.col("bucket"))
+    if not known.commit.number:
+        distinct = Snapshot(history.select("endpoint").distinct(), n=skew.lane_count(F.count("*")))
+        buckets = min(distinct.measured["n"], _MOST_BUCKETS)
+        known.replace(0, distinct.frame.withColumn("bucket", _bucket(buckets)), note=buckets)
+        distinct.discard()
+    return known
+
+
+def _bucket(buckets: int) -> Column:
+    return skew.one_lane(F.lit(buckets), "endpoint")
 
 
 def _sightings(records: DataFrame) -> DataFrame:
@@ -54,12 +66,6 @@ def _sightings(records: DataFrame) -> DataFrame:
     )
 
 
-def _combine(sightings: DataFrame) -> DataFrame:
-    return sightings.groupBy("endpoint").agg(
-        F.min("first_seen").alias("first_seen"), *measures.sums("requests", "not_found")
-    )
-
-
 @job
 def stream_new_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the topic with a live table of the endpoints that the landed table lacks."""

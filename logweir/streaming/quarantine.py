@@ -8,17 +8,16 @@ from logweir.functions import fields
 from logweir.operators import framing
 from logweir.schemas import MESSAGE_POSITION
 from logweir.sources import landed, tables
+from logweir.streaming import batches
 from logweir.streaming.runs import DRAIN, FOLLOW, RunFolder, Schedule
 
 
-def rejected_lines(messages: DataFrame, delimiter: str = framing.DELIMITER) -> DataFrame:
-    """The lines that are no record, each with its place in the topic and the ``reason``."""
-    line = F.col("line")
-    reason = F.when(framing.is_end_marker(), "end_marker").otherwise(fields.rejection_reason(line))
-    return (
-        framing.unpack(messages, delimiter)
-        .where(fields.request_time(line).isNull())
-        .select(*MESSAGE_POSITION, "piece_no", "line", reason.alias("reason"))
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """The parsed lines that are no record, each with its place in the topic and the ``reason``."""
+    line = F.col("rejected")
+    reason = F.when(F.col("is_end_marker"), "end_marker").otherwise(fields.rejection_reason(line))
+    return parsed.where(line.isNotNull()).select(
+        *MESSAGE_POSITION, "piece_no", line.alias("line"), reason.alias("reason")
     )
 
 
@@ -33,15 +32,18 @@ def ingest_with_quarantine(
     Both tables take each micro-batch once, even if the job dies between the two writes.
     """
     spark = messages.sparkSession
+    checkpoint = run.claim_records(spark, "quarantine")
     records = landed.BatchAppender(spark, run.records)
     quarantine = landed.BatchAppender(spark, run.path("quarantine"))
 
     def sort_out(batch: DataFrame, batch_id: int) -> None:
-        records.append(framing.unpack_records(batch, delimiter), batch_id)
-        quarantine.append(rejected_lines(batch, delimiter), batch_id)
+        with batches.cached(batches.parsed_lines(batch, delimiter)) as parsed:
+            records.append(batches.records(parsed), batch_id)
+            quarantine.append(rejected_lines(parsed), batch_id)
 
-    schedule.execute(spark, messages.writeStream.foreachBatch(sort_out), run)
-    return landed.read(spark, quarantine.path, rejected_lines(messages).schema)
+    schedule.execute(spark, messages.writeStream.foreachBatch(sort_out), checkpoint)
+    schema = rejected_lines(batches.parsed_lines(messages)).schema
+    return landed.read(spark, quarantine.path, schema)
 
 
 @job

@@ -1,34 +1,22 @@
-"""An ingest that discards resent messages, so that a publisher's retries do not inflate reports."""
+"""An ingest that discards resent messages, so that a publisher's retries do not inflate reports.
+
+Resends are found from SHA-256 digests and positions alone. Only the positions of the few that are
+found go back to the messages, which therefore stay in the task that fetched them.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.catalog import job
-from logweir.operators import framing, skew
+from logweir.operators import framing
 from logweir.schemas import MESSAGE_POSITION
-from logweir.sources import tables
-from logweir.streaming import ingest
-from logweir.streaming.runs import DRAIN, FOLLOW, LARGE_STATE, RunFolder, Schedule
-
-RESEND_LANES = 256
+from logweir.scratch import Snapshot
+from logweir.sources import landed, tables
+from logweir.sources.sharded_table import ShardedTable
+from logweir.streaming import batches
+from logweir.streaming.runs import DRAIN, FOLLOW, RunFolder, Schedule
 
-
-def first_deliveries(messages: DataFrame, lanes: int = RESEND_LANES) -> DataFrame:
-    """Keep one of each topic's messages that have the same value.
-
-    Only SHA-256 digests are remembered, and they never expire, because a resend can come at any
-    time. A publisher stuck in a retry loop would send all its copies to one task, so they are first
-    thinned out in ``lanes`` separate lanes. One lane saves that shuffle, and gives up the guard.
-    """
-    keyed = messages.where(F.col("msg_value").isNotNull()).withColumns(
-        {
-            "_digest": F.unhex(F.sha2("msg_value", 256)),
-            "_lane": skew.one_lane(F.lit(lanes), *MESSAGE_POSITION),
-        }
-    )
-    if lanes > 1:
-        keyed = keyed.dropDuplicates(["topic", "_digest", "_lane"])
-    return keyed.dropDuplicates(["topic", "_digest"]).drop("_digest", "_lane")
+_VALUE = ["topic", "digest"]
 
 
 def ingest_without_resends(
@@ -36,14 +24,50 @@ def ingest_without_resends(
     run: RunFolder,
     schedule: Schedule = FOLLOW,
     delimiter: str = framing.DELIMITER,
-    lanes: int = RESEND_LANES,
 ) -> DataFrame:
-    """Land each distinct message once, across micro-batches and restarts; return the table.
+    """Land each topic's distinct values once, across micro-batches and restarts; return the table.
 
-    Equal lines inside one message, or in messages that differ otherwise, all stay.
+    Equal lines inside one message, or in messages that differ otherwise, all stay. The run's
+    ``digests`` never expire, because a resend can come at any time. Each micro-batch scans them, at
+    32 bytes for every message that was landed.
     """
-    records = framing.unpack_records(first_deliveries(messages, lanes), delimiter)
-    return ingest.land(records, run, schedule, LARGE_STATE)
+    spark = messages.sparkSession
+    checkpoint = run.claim_records(spark, "without-resends")
+    records = landed.BatchAppender(spark, run.records)
+    seen = ShardedTable(spark, run.path("digests"), "topic string, digest binary")
+
+    def land_first_deliveries(batch: DataFrame, batch_id: int) -> None:
+        if seen.has_applied(batch_id):
+            return
+        with batches.cached(batch) as fetched:
+            digest = F.unhex(F.sha2("msg_value", 256)).alias("digest")
+            arrivals = Snapshot(fetched.select(*MESSAGE_POSITION, digest))
+            firsts = Snapshot(_first_deliveries(arrivals.frame, seen))
+            resends = Snapshot(_without(arrivals.frame.drop("digest"), firsts.frame))
+            kept = _without(fetched, resends.frame)
+            records.append(framing.unpack_records(kept, delimiter), batch_id)
+        # The digests go last, so that a batch which is replayed does not meet its own.
+        seen.add(batch_id, firsts.frame)
+        for snapshot in (arrivals, firsts, resends):
+            snapshot.discard()
+
+    with_values = messages.select(*MESSAGE_POSITION, "msg_value").dropna(subset="msg_value")
+    schedule.execute(spark, with_values.writeStream.foreachBatch(land_first_deliveries), checkpoint)
+    return landed.read(spark, run.records)
+
+
+def _first_deliveries(arrivals: DataFrame, seen: ShardedTable) -> DataFrame:
+    """The digest and first position of each value that no earlier micro-batch had."""
+    return (
+        arrivals.groupBy(*_VALUE)
+        .agg(F.min(F.struct("partition_no", "offset_no")).alias("first"))
+        .join(seen.read(like=arrivals.select(*_VALUE)), _VALUE, "left_anti")
+        .select(*_VALUE, "first.*")
+    )
+
+
+def _without(messages: DataFrame, others: DataFrame) -> DataFrame:
+    return messages.join(others, list(MESSAGE_POSITION), "left_anti")
 
 
 @job

@@ -30,7 +30,7 @@ def _start_time() -> str:
 
 @dataclass(frozen=True)
 class RunFolder:
-    """The folder ``[<file_system>/]<save_dir>/<run_id>``, with one job's tables and checkpoint.
+    """The folder ``[<file_system>/]<save_dir>/<run_id>``, with tables and their checkpoints.
 
     Starting a job with the id of an earlier run resumes that run. A new id, by default the start
     time, replays the topic from its beginning into new tables and leaves other runs alone.
@@ -64,9 +64,22 @@ class RunFolder:
     def reports(self) -> str:
         return self.path("reports")
 
-    @property
-    def checkpoint(self) -> str:
-        return self.path("checkpoint")
+    def checkpoint(self, table: str) -> str:
+        """Where the job that writes a table notes what it has read. No two jobs share one."""
+        return self.path(f"checkpoints/{table}")
+
+    def claim_records(self, spark: SparkSession, mode: str) -> str:
+        """Reserve the landed table for one way of landing, and return its checkpoint.
+
+        The ways commit their files differently, so one would hide the rows of another.
+        """
+        owner = storage.Location(spark, self.path("landed_by"))
+        if not owner.names() and not storage.Location(spark, self.records).names():
+            (owner / mode).write_text("")
+        if (modes := owner.names()) != [mode]:
+            other = f"the {modes[0]} ingest" if modes else "another job"
+            raise ValueError(f"{self.records} belongs to {other}; start a new run for a {mode} one")
+        return self.checkpoint("log_records")
 
 
 class Schedule(ABC):
@@ -76,11 +89,11 @@ class Schedule(ABC):
         self,
         spark: SparkSession,
         writer: DataStreamWriter,
-        run: RunFolder,
+        checkpoint: str,
         settings: Mapping[str, str] | None = None,
     ) -> None:
-        """Run a stream to its end on the run's checkpoint. A failed stream raises."""
-        writer = writer.option("checkpointLocation", run.checkpoint)
+        """Run a stream to its end, from where its checkpoint says. A failed stream raises."""
+        writer = writer.option("checkpointLocation", checkpoint)
         overrides = {**session.unless_set(spark, session.FINE_SPLITS), **(settings or {})}
         with session.settings(spark, overrides):
             query = self._with_trigger(writer).start()

@@ -77,7 +77,7 @@ def _keep_current(result: DataFrame, name: str, run: RunFolder, schedule: Schedu
         table.replace(batch_id, rows)
 
     writer = result.writeStream.outputMode("complete").foreachBatch(publish)
-    schedule.execute(spark, writer, run, CALENDAR_STATE)
+    schedule.execute(spark, writer, run.checkpoint(name), CALENDAR_STATE)
     return table.read()
 
 

@@ -46,7 +46,7 @@ def track_weekday_reports(
         table.replace(batch_id, report)
 
     writer = changes.writeStream.outputMode("update").foreachBatch(refresh)
-    schedule.execute(spark, writer, run, LARGE_STATE)
+    schedule.execute(spark, writer, run.checkpoint("weekday_reports"), LARGE_STATE)
     return table.read()
 
 

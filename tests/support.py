@@ -90,7 +90,7 @@ class Feed:
 
 def forget_last_commit(run):
     """Leave a checkpoint as a crash would just after the last micro-batch reached its sink."""
-    commits = Path(run.checkpoint) / "commits"
+    (commits,) = Path(run.root).glob("checkpoints/*/commits")
     last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
     for name in (str(last), f".{last}.crc"):
         (commits / name).unlink(missing_ok=True)
@@ -117,11 +117,26 @@ def plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled(frame, metric):
+    """The sum of a metric over the shuffles of a DataFrame that has been collected."""
+    exchanges, pending = {}, [frame._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "Exchange":
+            exchanges[node.id()] = node.metrics().apply(metric).value()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        pending += [node.children().apply(number) for number in range(node.children().size())]
+    return sum(exchanges.values())
+
+
 def query(data_dir, sql):
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            connection.read_parquet(tables.path(data_dir, name)).create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(sql).to_arrow_table()
 
 

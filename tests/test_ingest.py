@@ -11,14 +11,27 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from logweir.sources import landed
+from logweir.sources.sharded_table import ShardedTable
 from logweir.sources.topics import FolderTopic
 from logweir.streaming.accounting import BatchCounts, ingest_with_ledger
 from logweir.streaming.ingest import ingest
+from logweir.streaming.live_sessions import track_sessions
 from logweir.streaming.log_folder import ingest_folder
 from logweir.streaming.quarantine import ingest_with_quarantine
 from logweir.streaming.redelivery import ingest_without_resends
-from logweir.streaming.runs import DRAIN, Follow, RunFolder
-from tests.support import at, file_states, forget_last_commit, line, message, record, rows
+from logweir.streaming.runs import DRAIN, Drain, Follow, RunFolder
+from tests.support import (
+    at,
+    file_states,
+    forget_last_commit,
+    line,
+    message,
+    record,
+    records_frame,
+    rows,
+)
+
+OTHER_MODES = [ingest_with_quarantine, ingest_with_ledger, ingest_without_resends]
 
 
 def test_a_restart_lands_only_what_is_new(feed, run):
@@ -122,14 +135,63 @@ def test_the_ledger_reports_each_batch_and_counts_a_replayed_one_once(spark, fee
     assert landed.read(spark, run.records).count() == 2
 
 
-@pytest.mark.parametrize("lanes", [1, 4])
-def test_resends_are_recognised_across_batches_and_restarts(feed, run, lanes):
+def test_resends_are_recognised_across_batches_and_restarts(feed, run):
     twice = f"{line()} || {line()}"
     feed.deliver(*[twice] * 10)
     feed.deliver(twice, line())
-    assert ingest_without_resends(feed.messages(), run, DRAIN, lanes=lanes).count() == 3
+    assert ingest_without_resends(feed.messages(), run, DRAIN).count() == 3
+    forget_last_commit(run)
     feed.deliver_messages([message(twice, 50, b"key", partition=7), message(line(), topic="other")])
-    assert ingest_without_resends(feed.messages(), run, DRAIN, lanes=lanes).count() == 4
+    assert ingest_without_resends(feed.messages(), run, DRAIN).count() == 4
+
+
+def test_a_crash_before_the_digests_are_stored_repeats_nothing(feed, run, monkeypatch):
+    feed.deliver(line(), line())
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(ShardedTable, "add", None)
+        ingest_without_resends(feed.messages(), run, DRAIN)
+    feed.deliver(line())
+    assert rows(ingest_without_resends(feed.messages(), run, DRAIN)) == [record()]
+
+
+@pytest.mark.parametrize("land", OTHER_MODES)
+def test_each_message_is_fetched_once_and_enters_no_state_store(feed, run, land):
+    progress = []
+
+    class Watched(Drain):
+        def _wait(self, query):
+            super()._wait(query)
+            progress.extend(query.recentProgress)
+
+    feed.deliver(line(), "noise", line())
+    land(feed.messages(), run, Watched())
+    assert [(batch.numInputRows, batch.stateOperators) for batch in progress] == [(3, [])]
+
+
+def test_jobs_that_share_a_run_each_see_every_message(feed, run):
+    feed.deliver(line())
+    ingest(feed.messages(), run, DRAIN)
+    feed.deliver(line(at(1)))
+    assert rows(track_sessions(feed.records(), run, DRAIN)) == [("192.0.2.7", at(0), at(1), 2)]
+    assert rows(ingest(feed.messages(), run, DRAIN)) == [record(), record(at(1))]
+
+
+@pytest.mark.parametrize("other", OTHER_MODES)
+def test_a_run_cannot_be_resumed_in_another_mode(feed, run, other):
+    feed.deliver(line())
+    ingest(feed.messages(), run, DRAIN)
+    feed.deliver(line(at(1)))
+    before = file_states(run.root)
+    with pytest.raises(ValueError, match="belongs to the plain ingest"):
+        other(feed.messages(), run, DRAIN)
+    assert file_states(run.root) == before
+    assert ingest(feed.messages(), run, DRAIN).count() == 2
+
+
+def test_an_ingest_does_not_hide_rows_that_a_batch_job_wrote(spark, feed, run):
+    records_frame(spark, [record()]).write.parquet(run.records)
+    with pytest.raises(ValueError, match="belongs to another job"):
+        ingest(feed.messages(), run, DRAIN)
 
 
 def test_each_file_that_arrives_in_a_folder_is_landed_once(spark, tmp_path, run):

@@ -2,7 +2,9 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
 from logweir import catalog
@@ -39,8 +41,9 @@ from tests.support import (
     ],
 )
 def test_batches_and_crashes_leave_no_trace(
-    spark, awkward_dir, feed, run, name, track, needs_history
+    spark, awkward_dir, feed, run, monkeypatch, name, track, needs_history
 ):
+    monkeypatch.setattr(sharded_table, "LAYERS_PER_FOLD", 3)
     history = [tables.records(spark, awkward_dir)] if needs_history else []
     messages = awkward.messages(awkward.lines())
     feed.deliver("no record in this batch")
@@ -94,36 +97,79 @@ def test_an_endpoint_stays_new_when_history_grows_between_restarts(spark, feed,
     assert rows(found) == [("/new", at(0), 2, 0)]
 
 
-def test_a_batch_rewrites_only_the_dates_it_touches(spark, feed, run):
-    history = records_frame(spark, [record(at(days=day)) for day in range(3)])
-    before = set(track_daily_counts(feed.records(), history, run, DRAIN).inputFiles())
-    feed.deliver(line(at(days=1)))
-    after = set(track_daily_counts(feed.records(), history, run, DRAIN).inputFiles())
-    assert (len(before), len(after), len(before & after)) == (3, 3, 2)
+@pytest.mark.parametrize(
+    ("track", "needs_history", "rows_written"),
+    [(track_daily_counts, True, 1), (track_new_endpoints, True, 1), (track_sessions, False, 2)],
+)
+def test_one_line_writes_only_its_own_change_to_a_large_table(
+    spark, feed, run, track, needs_history, rows_written
+):
+    history = [records_frame(spark, [record()])] if needs_history else []
+    feed.deliver(" || ".join(line(endpoint=f"/{n}", host=f"{n}.example") for n in range(5000)))
+    before = track(feed.records(), *history, run, DRAIN)
+    files = set(Path(run.root).rglob("*.parquet"))
+    feed.deliver(line(at(9), "/7", host="7.example"))
+    after = track(feed.records(), *history, run, DRAIN)
+    written = set(Path(run.root).rglob("*.parquet")) - files
+    assert sum(pq.read_metadata(path).num_rows for path in written) == rows_written
+    assert after.count() == before.count() >= 5000
+    assert rows(after.subtract(before).select("requests")) == [(2,)]
+
+
+def test_one_line_reads_one_bucket_of_the_known_endpoints(
+    spark, feed, run, narrow_lanes, monkeypatch
+):
+    lookups, read = [], ShardedTable.read
+    monkeypatch.setattr(ShardedTable, "read", lambda *args: lookups.append(args) or read(*args))
+    history = records_frame(spark, [record(endpoint=f"/{n}") for n in range(30)])
+    feed.deliver(line(endpoint="/7"))
+    assert track_new_endpoints(feed.records(), history, run, DRAIN).isEmpty()
+    known, buckets, _ = lookups[0]
+    assert len(buckets) == 1 and len(known.shards()) > 5
+
 
+def counts_table(spark, folder):
+    return ShardedTable(spark, str(folder), "id bigint, n bigint", F.col("id") % 2, {"n": "sum"})
 
-def numbers_table(spark, folder):
-    return ShardedTable(spark, str(folder), "id bigint", F.col("id") % 2)
+
+def counts(spark, ids, n=1):
+    return spark.range(*ids, numPartitions=1).withColumn("n", F.lit(n).cast("bigint"))
+
+
+def test_folding_keeps_the_layers_few_and_the_rows_the_same(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sharded_table, "LAYERS_PER_FOLD", 2)
+    table = counts_table(spark, tmp_path)
+    table.replace(0, counts(spark, (0, 3)))
+    table.add(1, counts(spark, (0, 1), n=-1))
+    for batch_id in (2, 3, 4, 5, 5):
+        table.add(batch_id, counts(spark, (2, 4)))
+    assert [layer.tier for layer in table.commit.layers] == [None, 2, 0]
+    assert rows(read_current(spark, str(tmp_path))) == [(1, 1), (2, 5), (3, 4)]
 
 
 def test_a_failed_change_leaves_the_table_as_it_was(spark, tmp_path):
-    table = numbers_table(spark, tmp_path)
-    table.replace(0, spark.range(2))
-    with pytest.raises(ValueError, match="not being replaced"):
-        table.replace(1, spark.range(10), shards=[0])
-    assert rows(read_current(spark, str(tmp_path))) == [(0,), (1,)]
-    assert not numbers_table(spark, tmp_path).has_applied(1)
+    table = counts_table(spark, tmp_path)
+    table.replace(0, counts(spark, (0, 2)))
+    with pytest.raises(ArithmeticException):
+        table.add(1, spark.range(10).selectExpr("id", "1 div (id - 9) AS n"))
+    assert rows(read_current(spark, str(tmp_path))) == [(0, 1), (1, 1)]
+    assert not counts_table(spark, tmp_path).has_applied(1)
+
+
+def test_a_job_that_has_lost_its_checkpoint_fails_instead_of_skipping_batches(spark, tmp_path):
+    counts_table(spark, tmp_path).add(5, counts(spark, (0, 2)))
+    with pytest.raises(RuntimeError, match="ahead of"):
+        counts_table(spark, tmp_path).add(0, counts(spark, (0, 2)))
 
 
 def test_a_writer_frees_its_own_superseded_files_and_no_others(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sharded_table, "RETAINED_COMMITS", 1)
-    numbers_table(spark, tmp_path).replace(0, spark.range(2))
+    counts_table(spark, tmp_path).replace(0, counts(spark, (0, 2)))
     earlier_run = file_states(tmp_path)
-    table = numbers_table(spark, tmp_path)
-    table.replace(1, spark.range(2, 4))
-    for even in (4, 6, 8):
-        table.replace(even, spark.range(even, even + 1), shards=[0])
-    assert rows(table.read()) == [(3,), (8,)]
+    table = counts_table(spark, tmp_path)
+    for number in (4, 6, 8):
+        table.replace(number, counts(spark, (number, number + 1)))
+    assert rows(table.read()) == [(8, 1)]
     assert earlier_run.items() <= file_states(tmp_path).items()
     kept = [spark.read.parquet(str(path)).first().id for path in Path(tmp_path).rglob("*.parquet")]
-    assert sorted(kept) == [0, 1, 3, 6, 8]
+    assert sorted(kept) == [0, 1, 6, 8]
