@@ -2,7 +2,7 @@
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.functions import fields
@@ -24,25 +24,36 @@ def file_order() -> ordering.Order:
     )
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Replace ``byte_offset`` by ``line_no``, which counts each file's lines from 0."""
-    counted = ordering.aggregate_before(lines, file_order(), F.sum, line_no=F.lit(1))
-    return counted.select("file_id", F.zeroifnull("line_no").alias("line_no"), "line")
-
-
 def strip_lines(lines: DataFrame) -> DataFrame:
     """Remove white space from both ends of ``line``."""
     return lines.withColumn("line", fields.strip(F.col("line")))
 
 
-def frames(numbered: DataFrame, size: int = LINES_PER_MESSAGE) -> DataFrame:
-    """Group numbered lines, stripped, into ``file_id``, ``message_no`` and an array of ``lines``.
+def frame_lines(lines: DataFrame, size: int = LINES_PER_MESSAGE) -> DataFrame:
+    """The :func:`frames` of a table of ``file_id``, ``byte_offset`` and ``line`` in any order.
+
+    The text is shuffled once, into slices of its files, where it is numbered and grouped. Only the
+    lines of frames that straddle two slices move again.
+    """
+    counted = ordering.aggregate_before_in_slices(lines, file_order(), F.sum, line_no=F.lit(1))
+    in_slice, line_no = Window.partitionBy(ordering.SLICE, "file_id"), F.col("line_no")
+    first, last = F.min(line_no).over(in_slice), F.max(line_no).over(in_slice)
+    is_inside = (line_no - line_no % size).between(first, last - size + 1)
+    numbered = counted.withColumn("line_no", F.zeroifnull(line_no)).withColumn("inside", is_inside)
+    whole = frames(numbered.where("inside"), size, ordering.SLICE)
+    return whole.unionByName(frames(numbered.where("NOT inside"), size))
+
+
+def frames(numbered: DataFrame, size: int, *within: str) -> DataFrame:
+    """Group lines, stripped, by ``line_no`` into ``file_id``, ``message_no`` and their ``lines``.
 
-    Every frame but a file's last has ``size`` lines.
+    Every frame but a file's last has ``size`` lines. ``within`` names columns that are constant in
+    each frame and by which the lines are already partitioned.
     """
     message_no = F.floor(F.col("line_no") / size).alias("message_no")
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
-    return strip_lines(numbered).groupBy("file_id", message_no).agg(in_order.alias("lines"))
+    grouped = strip_lines(numbered).groupBy(message_no, "file_id", *within)
+    return grouped.agg(in_order.alias("lines")).select("file_id", "message_no", "lines")
 
 
 def data_messages(framed: DataFrame, delimiter: str = DELIMITER) -> DataFrame:

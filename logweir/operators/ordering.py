@@ -5,7 +5,7 @@ holds a large part of the data. These operators cut every group into slices of c
 work on the slices in parallel, and pass only one row per slice from one slice to the next.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from logweir.scratch import Snapshot, materialize
 
+SLICE = "_slice"
+
 # Up to this limit Spark cuts each group down before it shuffles for a top-k window.
 _LARGEST_PUSHED_LIMIT = 1000
 
@@ -40,9 +42,9 @@ def slice_by_range(
 
     The boundaries come from sampling, so the result is stored to keep them fixed.
     """
-    ranged = frame.repartitionByRange(*keys, *by).withColumn("_slice", F.spark_partition_id())
-    stored = Snapshot(ranged, slices=F.zeroifnull(F.max("_slice")) + 1)
-    return stored.frame, Order(keys, by, F.col("_slice"), stored.measured["slices"])
+    ranged = frame.repartitionByRange(*keys, *by).withColumn(SLICE, F.spark_partition_id())
+    stored = Snapshot(ranged, slices=F.zeroifnull(F.max(SLICE)) + 1)
+    return stored.frame, Order(keys, by, F.col(SLICE), stored.measured["slices"])
 
 
 def aggregate_before(
@@ -53,32 +55,40 @@ def aggregate_before(
     ``aggregate`` is ``F.sum``, ``F.min`` or ``F.max``. The result is null in a group's first row.
     The maximum of the ordering columns themselves gives their values in the row before.
     """
-
-    def accumulate(source: DataFrame, window: WindowSpec) -> DataFrame:
-        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-        return source.withColumns({name: aggregate(name).over(earlier) for name in values})
-
     if order.slice_no is None:
         in_group = Window.partitionBy(*order.keys).orderBy(*order.by)
-        return accumulate(frame.withColumns(values), in_group)
+        return _accumulate(frame.withColumns(values), in_group, aggregate, values)
+    return aggregate_before_in_slices(frame, order, aggregate, **values).drop(SLICE)
 
+
+def aggregate_before_in_slices(
+    frame: DataFrame, order: Order, aggregate: Callable[[str], Column], **values: Column
+) -> DataFrame:
+    """Like :func:`aggregate_before`, but keep ``SLICE``; it and the keys partition the result."""
     # The slice comes first because Spark sorts fastest when the first key tells rows apart.
-    slice_keys = ["_slice", *order.keys]
-    rows = frame.withColumns({"_slice": order.slice_no, "_carried": F.lit(False), **values})
+    slice_keys = [SLICE, *order.keys]
+    rows = frame.withColumns({SLICE: order.slice_no, "_carried": F.lit(False), **values})
     totals = rows.groupBy(*slice_keys).agg(*[aggregate(name).alias(name) for name in values])
-    carried = accumulate(totals, Window.partitionBy(*order.keys).orderBy("_slice"))
+    carried = _accumulate(totals, Window.partitionBy(*order.keys).orderBy(SLICE), aggregate, values)
     seeded = rows.unionByName(carried.withColumn("_carried", F.lit(True)), allowMissingColumns=True)
     if order.slice_count:
-        seeded = seeded.repartitionById(order.slice_count, "_slice")
+        seeded = seeded.repartitionById(order.slice_count, SLICE)
     in_slice = Window.partitionBy(*slice_keys).orderBy(F.desc("_carried"), *order.by)
-    return accumulate(seeded, in_slice).where(~F.col("_carried")).drop("_slice", "_carried")
+    return _accumulate(seeded, in_slice, aggregate, values).where("NOT _carried").drop("_carried")
+
+
+def _accumulate(
+    frame: DataFrame, window: WindowSpec, aggregate: Callable[[str], Column], names: Iterable[str]
+) -> DataFrame:
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    return frame.withColumns({name: aggregate(name).over(earlier) for name in names})
 
 
 def with_rank(frame: DataFrame, keys: Sequence[str], by: Sequence[Column | str]) -> DataFrame:
     """Add ``rank``, which numbers all rows of each group from 1."""
     in_order = frame.repartitionByRange(*keys, *by).sortWithinPartitions(*keys, *by)
-    sliced = in_order.withColumn("_slice", F.spark_partition_id())
-    return number_as_stored(sliced, keys, "_slice", "rank", first=1)
+    sliced = in_order.withColumn(SLICE, F.spark_partition_id())
+    return number_as_stored(sliced, keys, SLICE, "rank", first=1)
 
 
 def number_as_stored(

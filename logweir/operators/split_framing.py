@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweir import session
-from logweir.operators import framing, ordering
-from logweir.scratch import Snapshot, materialize
+from logweir.operators import framing
+from logweir.scratch import materialize
 
-# The most splits whose first line numbers are broadcast: 500 TB of large files, in about 200 MB.
-MAX_BROADCAST_SPLITS = 4_000_000
+# The first line number of every split is broadcast, so an archive is framed in portions of about
+# this many splits: 128 TB of large files, in some 50 MB.
+SPLITS_AT_ONCE = 1_000_000
 
 _SPLIT = ["file_id", "split_start"]
 _EDGE_LINES = "file_id bigint, split_start bigint, place bigint, line string"
@@ -41,31 +42,27 @@ def fixed_splits(spark: SparkSession) -> dict[str, str]:
 def frame_splits(scan: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
     """Return what :func:`framing.frames` would, and the number of ``lines`` in each split.
 
-    ``scan`` is ``file_id``, ``split_start`` and ``line`` straight from the files. Call this, and
-    use the frames, under :func:`fixed_splits`. A scan that differs the second time fails the job.
+    ``scan`` is ``file_id``, ``split_start`` and ``line`` straight from one portion of the files.
+    Call this, and use the frames, under :func:`fixed_splits`. A scan that differs the second time
+    fails the job.
     """
     lines = framing.strip_lines(scan)
     edges = materialize(lines.mapInArrow(partial(_edge_lines, size), _EDGE_LINES))
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_id").orderBy("split_start"))
-    splits = Snapshot(
+    splits = materialize(
         edges.groupBy(*_SPLIT)
         .agg((F.max("place") + 1).alias("lines"))
-        .withColumn("first_line", lines_so_far - F.col("lines")),
-        rows=F.count("*"),
+        .withColumn("first_line", lines_so_far - F.col("lines"))
     )
-    if splits.measured["rows"] > MAX_BROADCAST_SPLITS:
-        numbered = ordering.number_as_stored(scan, ["file_id"], "split_start", "line_no")
-        return framing.frames(numbered, size), splits.frame
-
-    placed = lines.join(F.broadcast(splits.frame), _SPLIT, "left")
+    placed = lines.join(F.broadcast(splits), _SPLIT, "left")
     inside = placed.mapInArrow(partial(_whole_frames, size), _FRAMES)
     frame_place = F.col("place") - F.col("line_no") % size
     straddling = (
-        edges.join(F.broadcast(splits.frame), _SPLIT)
+        edges.join(F.broadcast(splits), _SPLIT)
         .withColumn("line_no", F.col("first_line") + F.col("place"))
         .where((frame_place < 0) | (frame_place + size > F.col("lines")))
     )
-    return inside.unionByName(framing.frames(straddling, size)), splits.frame
+    return inside.unionByName(framing.frames(straddling, size)), splits
 
 
 def _edge_lines(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

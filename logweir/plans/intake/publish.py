@@ -27,29 +27,33 @@ def publish(
     topic: Topic,
     lines_per_message: int = framing.LINES_PER_MESSAGE,
     delimiter: str = framing.DELIMITER,
+    file_id_pattern: str | None = None,
 ) -> None:
     """Send text files, or a table of lines, to a topic as messages of consecutive stripped lines.
 
     A message never mixes files. Each file is closed by an end marker, which is only sent once all
-    data has been delivered. A missing input or a failed delivery raises. Fewer than one line per
-    message acts as one.
+    its data has been delivered. A missing input or a failed delivery raises. Fewer than one line
+    per message acts as one. ``file_id_pattern`` finds the id of a text file in its URI.
     """
     size = max(lines_per_message, 1)
     with session.settings(spark, split_framing.fixed_splits(spark)):
-        frames, files = open_logs(input_path).frames(spark, size)
-        topic.send(framing.data_messages(frames, delimiter), framing.end_markers(files, size))
+        for portion in open_logs(input_path, file_id_pattern).portions(spark):
+            frames, files = portion.frames(spark, size)
+            topic.send(framing.data_messages(frames, delimiter), framing.end_markers(files, size))
     log.info("published %s to topic %s", input_path, topic.name)
 
 
 def archive(spark: SparkSession, topic: Topic, run: RunFolder) -> DataFrame:
     """Subscribe from the earliest offset, copy the messages to the run's folder, and return them.
 
-    The copy outlives the broker's retention, and can itself be opened as a ``FolderTopic``.
+    The copy outlives the broker's retention, and can itself be opened as a ``FolderTopic``. It
+    keeps each message's file and place in it, from which the files can be restored.
     """
     path = tables.path(run.root, "log_messages")
-    writer = topic.subscribe(spark).writeStream.format("parquet").option("path", path)
-    DRAIN.execute(spark, writer, run)
-    return landed.read(spark, path, schemas.MESSAGES)
+    messages = topic.subscribe(spark, with_origin=True)
+    writer = messages.writeStream.format("parquet").option("path", path)
+    DRAIN.execute(spark, writer, run.checkpoint("log_messages"))
+    return landed.read(spark, path, messages.schema)
 
 
 @job

@@ -39,14 +39,14 @@ def parse_quality(lines: DataFrame) -> DataFrame:
     )
 
 
-def framing_damage(numbered: DataFrame, size: int = framing.LINES_PER_MESSAGE) -> DataFrame:
+def framing_damage(lines: DataFrame, size: int = framing.LINES_PER_MESSAGE) -> DataFrame:
     """Per file and delimiter, whether packing and unpacking gives the same lines back.
 
     Delimiters are not escaped, so a line that contains one falls apart on the way.
     """
     trials = F.array(*[_trial(name, delimiter) for name, delimiter in DELIMITERS.items()])
     return (
-        framing.frames(numbered, size)
+        framing.frame_lines(lines, size)
         .select("file_id", F.size("lines").alias("lines_in"), trials.alias("trials"))
         .select("file_id", "lines_in", F.inline_outer("trials"))
         .groupBy("file_id", "delimiter_name")
@@ -102,7 +102,7 @@ def parse_quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def framing_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether each file survives packing and unpacking, and how large its messages get."""
-    return framing_damage(framing.number_lines(tables.lines(spark, data_dir)))
+    return framing_damage(tables.lines(spark, data_dir))
 
 
 @job

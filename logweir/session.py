@@ -45,6 +45,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """The most bytes of a file that the session gives to one task."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 @contextmanager
 def settings(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None]:
     """Apply runtime settings for the length of a block, then restore the caller's own."""

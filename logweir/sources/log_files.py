@@ -1,24 +1,26 @@
 """Raw logs, either as UTF-8 text files or as a Parquet table of their lines.
 
-Both kinds offer the same two views, and for both a missing path is an error:
+Both kinds offer the same three views, and for both a missing path is an error:
 
 ``lines(spark)``
     ``file_id`` and ``line``, in no particular order.
+``portions(spark)``
+    The same logs in groups of whole files, each small enough to be framed in one go.
 ``frames(spark, size)``
     Each file's runs of ``size`` consecutive lines, and the number of ``lines`` of every file.
 """
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir import schemas
-from logweir.operators import framing, split_framing
+from logweir import schemas, session
+from logweir.operators import framing, skew, split_framing
 from logweir.sources import file_streams
 
-# Only a line feed ends a line. A carriage return before it goes when the line is stripped.
-_TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+_WHOLE_TREE = {"recursiveFileLookup": "true"}
 
 
 @dataclass(frozen=True)
@@ -30,25 +32,45 @@ class LineTable:
     def lines(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(schemas.LINES).parquet(self.path)
 
+    def portions(self, spark: SparkSession) -> list["LineTable"]:
+        return [self]
+
     def frames(self, spark: SparkSession, size: int) -> tuple[DataFrame, DataFrame]:
         lines = self.lines(spark)
         files = lines.groupBy("file_id").agg(F.count("*").alias("lines"))
-        return framing.frames(framing.number_lines(lines), size), files
+        return framing.frame_lines(lines, size), files
 
 
 @dataclass(frozen=True)
 class TextFiles:
-    """A text file, a folder tree of them or a glob. A file's id is a hash of its URI."""
+    """A text file, a folder tree of them or a glob. LF, CR or CRLF ends a line.
+
+    A file's id is the number that the first group of ``id_pattern`` finds in its URI, and by
+    default a hash of the URI. ``portion`` narrows the files to one of so many groups.
+    """
 
     path: str
+    id_pattern: str | None = None
+    portion: tuple[int, int] = (0, 1)
 
     def lines(self, spark: SparkSession) -> DataFrame:
-        return _scan(self._text(spark))
+        return self._scan(self._text(spark))
+
+    def portions(self, spark: SparkSession) -> list["TextFiles"]:
+        files = spark.read.format("binaryFile").options(**_WHOLE_TREE).load(self.path)
+        count, ids, size = files.agg(
+            F.count("*"), F.count_distinct(self._file_id(F.col("path"))), F.sum("length")
+        ).first()
+        if ids < count:
+            raise ValueError(f"not every file in {self.path} has an id of its own")
+        splits = count + (size or 0) / session.split_bytes(spark)
+        groups = max(math.ceil(splits / split_framing.SPLITS_AT_ONCE), 1)
+        return [replace(self, portion=(number, groups)) for number in range(groups)]
 
     def frames(self, spark: SparkSession, size: int) -> tuple[DataFrame, DataFrame]:
         text = self._text(spark)
-        frames, splits = split_framing.frame_splits(_scan(text), size)
-        every_file = splits.select("file_id", "lines").unionByName(_listed_files(text))
+        frames, splits = split_framing.frame_splits(self._scan(text), size)
+        every_file = splits.select("file_id", "lines").unionByName(self._listed_files(text))
         return frames, every_file.groupBy("file_id").agg(F.sum("lines").alias("lines"))
 
     def follow(self, spark: SparkSession) -> DataFrame:
@@ -56,36 +78,48 @@ class TextFiles:
 
         Each file is read once, so a server should move a log here only when it has finished it.
         """
-        source = file_streams.reader(spark, _TEXT_OPTIONS)
+        source = file_streams.reader(spark, _WHOLE_TREE)
         return source.text(file_streams.pattern(spark, self.path)).select(_line())
 
     def _text(self, spark: SparkSession) -> DataFrame:
-        return spark.read.options(**_TEXT_OPTIONS).text(self.path)
-
-
-def open_logs(path: str) -> LineTable | TextFiles:
-    """Treat a path that ends in ``.parquet`` as a table of lines, and any other as text."""
-    return LineTable(path) if path.rstrip("/").endswith(".parquet") else TextFiles(path)
+        return spark.read.options(**_WHOLE_TREE).text(self.path)
 
+    def _scan(self, text: DataFrame) -> DataFrame:
+        return text.select(
+            self._file_id(F.col("_metadata.file_path")),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            _line(),
+        ).where(self._is_in_portion())
 
-def _scan(text: DataFrame) -> DataFrame:
-    return text.select(
-        _file_id(F.col("_metadata.file_path")),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        _line(),
-    )
+    def _listed_files(self, text: DataFrame) -> DataFrame:
+        """Every file with 0 ``lines``, since a scan skips empty files.
 
-
-def _listed_files(text: DataFrame) -> DataFrame:
-    """Every file with 0 ``lines``, from the listing that Spark holds. A scan skips empty files."""
-    listed = text.sparkSession.createDataFrame(text.inputFiles(), "string")
-    # The listing says file:///a where a scan says file:/a.
-    uri = F.replace("value", F.lit(":///"), F.lit(":/"))
-    return listed.select(_file_id(uri), F.lit(0).alias("lines"))
-
-
-def _file_id(uri: Column) -> Column:
-    return F.xxhash64(uri).alias("file_id")
+        The listing is the one that Spark holds anyway, and does not leave the JVM.
+        """
+        spark = text.sparkSession
+        paths = spark._jvm.scala.Predef.genericWrapArray(text._jdf.inputFiles()).toSeq()
+        as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+        listed = DataFrame(spark._jsparkSession.createDataset(paths, as_text).toDF(), spark)
+        # The listing says file:///a where a scan says file:/a.
+        uri = F.replace("value", F.lit(":///"), F.lit(":/"))
+        files = listed.select(self._file_id(uri), F.lit(0).alias("lines"))
+        return files.where(self._is_in_portion())
+
+    def _file_id(self, uri: Column) -> Column:
+        if self.id_pattern is None:
+            return F.xxhash64(uri).alias("file_id")
+        return F.regexp_extract(uri, self.id_pattern, 1).try_cast("bigint").alias("file_id")
+
+    def _is_in_portion(self) -> Column:
+        number, groups = self.portion
+        return skew.one_lane(F.lit(groups), "file_id") == number
+
+
+def open_logs(path: str, file_id_pattern: str | None = None) -> LineTable | TextFiles:
+    """Treat a path that ends in ``.parquet`` as a table of lines, and any other as text."""
+    if path.rstrip("/").endswith(".parquet"):
+        return LineTable(path)
+    return TextFiles(path, file_id_pattern)
 
 
 def _line() -> Column:

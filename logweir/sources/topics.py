@@ -5,8 +5,8 @@ Both kinds take and give the same columns, so every job runs on either:
 ``send(*waves)``
     Publishes DataFrames of ``msg_key``, ``msg_value`` and the :data:`ORIGIN` columns. Each wave is
     stored completely before the next one starts, and a failed delivery raises.
-``subscribe(spark)``
-    A stream with the message schema, from the earliest offset.
+``subscribe(spark, with_origin=False)``
+    A stream with the message schema, and if asked the :data:`ORIGIN`, from the earliest offset.
 ``read(spark)``
     The stored messages as a batch, with their :data:`ORIGIN` (null if another program sent them).
 """
@@ -14,8 +14,9 @@ Both kinds take and give the same columns, so every job runs on either:
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import LongType, StructField, StructType
 
 from logweir import schemas
@@ -29,6 +30,7 @@ KAFKA_FORMAT = "kafka"
 
 # Where a message came from. On Kafka these travel as headers, beside the key and value.
 ORIGIN = ("file_id", "message_no", "line_count")
+_WITH_ORIGIN = StructType([*schemas.MESSAGES, *[StructField(name, LongType()) for name in ORIGIN]])
 
 # Left alone, the connector reads a whole backlog as one micro-batch, with one task for each topic
 # partition however busy it is. With full messages these bounds come to about 1 TB and 1 GB.
@@ -71,12 +73,16 @@ class KafkaTopic:
             )
             outgoing.write.format(KAFKA_FORMAT).options(**options).mode("append").save()
 
-    def subscribe(self, spark: SparkSession) -> DataFrame:
-        source = spark.readStream.format(KAFKA_FORMAT).options(**_BOUNDED_READS)
-        return source.options(**self._subscription()).load().select(*_kafka_message_columns())
+    def subscribe(self, spark: SparkSession, with_origin: bool = False) -> DataFrame:
+        return self._load(spark.readStream.options(**_BOUNDED_READS), with_origin)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        source = spark.read.format(KAFKA_FORMAT).options(**self._subscription())
+        return self._load(spark.read, with_origin=True)
+
+    def _load(self, reader: DataFrameReader | DataStreamReader, with_origin: bool) -> DataFrame:
+        source = reader.format(KAFKA_FORMAT).options(**self._subscription())
+        if not with_origin:
+            return source.load().select(*_kafka_message_columns())
         stored = source.option("includeHeaders", True).load()
         return stored.select(*_kafka_message_columns(), *map(_numeric_header, ORIGIN))
 
@@ -123,13 +129,13 @@ class FolderTopic:
             )
             stored.write.options(**_LARGE_VALUES).mode("append").parquet(self.path)
 
-    def subscribe(self, spark: SparkSession) -> DataFrame:
-        source = file_streams.reader(spark, self.options).schema(schemas.MESSAGES)
+    def subscribe(self, spark: SparkSession, with_origin: bool = False) -> DataFrame:
+        schema = _WITH_ORIGIN if with_origin else schemas.MESSAGES
+        source = file_streams.reader(spark, self.options).schema(schema)
         return source.parquet(file_streams.pattern(spark, self.path))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        origin = [StructField(name, LongType()) for name in ORIGIN]
-        return spark.read.schema(StructType([*schemas.MESSAGES, *origin])).parquet(self.path)
+        return spark.read.schema(_WITH_ORIGIN).parquet(self.path)
 
     def _next_offsets(self, spark: SparkSession) -> DataFrame | None:
         if not Location(spark, self.path).exists():

@@ -18,12 +18,12 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
-from logweir import schemas
-from logweir.plans.intake.publish import publish
+from logweir import schemas, session
+from logweir.plans.intake import publish, restore
 from logweir.sources import topics
 from logweir.streaming.ingest import ingest
 from logweir.streaming.runs import Follow
-from tests.support import line, record, rows
+from tests.support import line, record, rows, write_tables
 
 
 def connector_stand_in(folder: Path):
@@ -87,7 +87,7 @@ def topic(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(topics, "KAFKA_FORMAT", "StandIn")
     topic = topics.KafkaTopic("logs", "broker.example:9092", "reports", {"minPartitions": "64"})
     (tmp_path / "access.log").write_text("\n".join([line()] * 3))
-    publish(spark, str(tmp_path / "access.log"), topic, lines_per_message=2)
+    publish.publish(spark, str(tmp_path / "access.log"), topic, lines_per_message=2)
     return topic
 
 
@@ -120,3 +120,20 @@ def test_a_subscription_starts_at_the_earliest_offset(spark, tmp_path, topic, ru
         "maxrecordsperpartition": "10000",
         "minpartitions": "64",
     }
+
+
+def test_an_archive_keeps_the_headers_that_restore_a_file(spark, tmp_path, topic, run):
+    restored = restore.restore_lines(publish.archive(spark, topic, run)).drop("file_id")
+    assert rows(restored) == [(0, 0, line()), (0, 1, line()), (1, 2, line())]
+    assert options(tmp_path, "subscribe")["includeheaders"] == "true"
+
+
+def test_the_round_trip_uses_the_broker_and_group_that_the_session_names(spark, tmp_path, topic):
+    data_dir = write_tables(tmp_path, log_lines=[(1, 0, " a"), (1, 3, "b")])
+    chosen = {publish.BROKER_SETTING: "other.example:9092", publish.GROUP_SETTING: "audit"}
+    with session.settings(spark, chosen):
+        stored = rows(publish.live_broker_round_trip(spark, data_dir))
+    assert stored[3:] == [("logs", 0, 3, None, "a || b"), ("logs", 0, 4, "Stop", "Bye....")]
+    sent, subscribed = options(tmp_path, "write"), options(tmp_path, "subscribe")
+    assert sent["kafka.bootstrap.servers"] == "other.example:9092"
+    assert (subscribed["subscribe"], subscribed["kafka.group.id"]) == (sent["topic"], "audit")

@@ -1,18 +1,20 @@
 """Packing log files into messages, and getting the lines back."""
 
 import gzip
+from functools import reduce
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PythonException
+from pyspark.sql import DataFrame
 
 from logweir import catalog, schemas, session
 from logweir.operators import framing, split_framing
-from logweir.plans.intake import load, publish
+from logweir.plans.intake import load, publish, restore
 from logweir.plans.quality.topic import offset_gaps
 from logweir.sources.log_files import TextFiles
 from logweir.sources.topics import FolderTopic
-from tests.support import line, message, query_rows, record, rows
+from tests.support import line, message, query_rows, record, rows, shuffled
 
 MARKER = (0, b"Stop", b"Bye....")
 
@@ -55,14 +57,8 @@ def small_splits(split_bytes):
     }
 
 
-@pytest.mark.parametrize(
-    ("size", "broadcast_limit"),
-    [(1, 1000), (7, 1000), (120, 1000), (1000, 1000), (10_000, 1000), (7, 0)],
-)
-def test_lines_keep_their_order_across_splits_and_files(
-    spark, tmp_path, monkeypatch, size, broadcast_limit
-):
-    monkeypatch.setattr(split_framing, "MAX_BROADCAST_SPLITS", broadcast_limit)
+@pytest.mark.parametrize("size", [1, 7, 120, 1000, 10_000])
+def test_lines_keep_their_order_across_splits_and_files(spark, tmp_path, size):
     logs = {"a": [f"a{number}" for number in range(5000)], "b": ["b0", "b1"], "c": ["c0"]}
     (tmp_path / "older").mkdir()
     (tmp_path / "a.log").write_text("\n".join(logs["a"]))
@@ -79,10 +75,44 @@ def test_lines_keep_their_order_across_splits_and_files(
     assert files == sorted((file_id, len(logs[name])) for file_id, name in names)
 
 
-def test_a_second_scan_that_differs_fails_instead_of_losing_lines(spark, tmp_path):
+def test_a_large_archive_is_published_in_portions_and_can_be_restored(
+    spark, tmp_path, topic, run, monkeypatch
+):
+    monkeypatch.setattr(split_framing, "SPLITS_AT_ONCE", 3)
+    folder, pattern = tmp_path / "logs", r"web(\d+)\.log$"
+    folder.mkdir()
+    for number in range(5):
+        (folder / f"web{number}.log").write_bytes(b"a\rb || c\r\n\n d\n"[: 99 * number])
+    assert len(TextFiles(str(folder)).portions(spark)) == 2
+    publish.publish(spark, str(folder / "web1.log"), topic, 2, file_id_pattern=pattern)
+    restored = restore.round_trip(spark, str(folder), topic, run, 2, file_id_pattern=pattern)
+    lines = [(0, 0, "a"), (0, 1, "b"), (0, 2, "c"), (1, 3, ""), (1, 4, "d")]
+    assert rows(restored) == [(number, *own) for number in range(1, 5) for own in lines]
+    assert stored(spark, topic).count(MARKER) == 6
+
+
+def test_files_without_ids_of_their_own_are_refused(spark, tmp_path, topic):
+    with pytest.raises(ValueError, match="id of its own"):
+        publish.publish(spark, log_file(tmp_path, "a"), topic, file_id_pattern=r"web(\d+)")
+
+
+def test_a_table_of_lines_is_shuffled_once_but_for_straddling_frames(spark):
+    columns = "1L AS file_id", "id * 1000 AS byte_offset", "'x' AS line"
+    lines = spark.range(20_000).selectExpr(*columns)
+    frames = framing.frame_lines(lines, 10)
+    assert rows(frames) == [(1, number, ["x"] * 10) for number in range(2000)]
+    assert 20_000 < shuffled(frames, "shuffleRecordsWritten") < 20_200
+
+
+@pytest.mark.parametrize("splits_at_once", [1000, 4])
+def test_a_second_scan_that_differs_fails_instead_of_losing_lines(
+    spark, tmp_path, monkeypatch, splits_at_once
+):
+    monkeypatch.setattr(split_framing, "SPLITS_AT_ONCE", splits_at_once)
     path = log_file(tmp_path, "line\n" * 1000)
     with session.settings(spark, small_splits(500)):
-        frames, _ = TextFiles(path).frames(spark, 10)
+        portions = [portion.frames(spark, 10)[0] for portion in TextFiles(path).portions(spark)]
+    frames = reduce(DataFrame.unionByName, portions)
     with session.settings(spark, small_splits(300)):
         with pytest.raises(PythonException, match="changed while"):
             frames.collect()
