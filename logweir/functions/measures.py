@@ -54,8 +54,13 @@ def server_errors() -> Column:
 
 
 def total_bytes() -> Column:
-    """The bytes served, a missing size counting as 0."""
-    return F.sum(F.zeroifnull("content_size")).alias("total_bytes")
+    """The bytes served, a missing size counting as 0; null if they do not fit a bigint."""
+    return F.try_sum(F.zeroifnull("content_size")).alias("total_bytes")
+
+
+def summed_bytes(name: str = "total_bytes") -> Column:
+    """The sum of finer byte counts; null if it, or any of them, does not fit a bigint."""
+    return F.when(F.count(name) == F.count("*"), F.try_sum(name)).alias(name)
 
 
 def hosts() -> Column:

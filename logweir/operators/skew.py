@@ -4,7 +4,6 @@ Such a key is called hot. Its rows are salted into lanes, each small enough for
 apart for a plan that does not need them in one place. Ordinary keys pay for neither.
 """
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from logweir.functions import clock, measures
 from logweir.operators import ordering, parsing, skew
+from logweir.scratch import materialize
 
 # A session ends once its host has been quiet for longer than this.
 SESSION_GAP_SECONDS = 30 * clock.MINUTE
@@ -43,8 +44,9 @@ def in_time_order(
     rows, by = skew.fold_copies(requests, are_hot), ["second", *within_second]
     if not are_hot:
         return rows, ordering.Order(keys, by, slice_no=None)
-    slice_no = clock.period_no(F.col("second"), _SLICE_SECONDS)
-    if skew.is_lopsided(requests, slice_no):
+    # The rows are read up to three times from here on, which the whole log should not be.
+    rows, slice_no = materialize(rows), clock.period_no(F.col("second"), _SLICE_SECONDS)
+    if skew.is_lopsided(rows, slice_no):
         return ordering.slice_by_range(rows, keys, by)
     return rows, ordering.Order(keys, by, slice_no)
 
@@ -54,9 +56,11 @@ def slot(gap_seconds: int) -> Column:
     return clock.period_no(F.col("second"), gap_seconds + 1).alias("slot")
 
 
-def slot_spans(requests: DataFrame, gap_seconds: int, *aggregates: Column) -> DataFrame:
-    """Reduce requests to one row per host and slot, from ``first_second`` to ``last_second``."""
-    return requests.groupBy(slot(gap_seconds), "host").agg(
+def slot_spans(
+    requests: DataFrame, gap_seconds: int, *aggregates: Column, by: Sequence[str] = ()
+) -> DataFrame:
+    """One row per host, slot and value of ``by``, from ``first_second`` to ``last_second``."""
+    return requests.groupBy(slot(gap_seconds), "host", *by).agg(
         F.min("second").alias("first_second"), F.max("second").alias("last_second"), *aggregates
     )
 

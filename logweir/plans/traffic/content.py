@@ -22,7 +22,8 @@ def folder_totals(records: DataFrame) -> DataFrame:
         .agg(
             *measures.sums("requests"),
             F.count("*").alias("paths"),
-            *measures.sums("not_found", "total_bytes"),
+            *measures.sums("not_found"),
+            measures.summed_bytes(),
         )
     )
 

@@ -44,14 +44,17 @@ def weekly_movers(records: DataFrame, limit: int = 10) -> DataFrame:
 
 
 def byte_concentration(records: DataFrame) -> DataFrame:
-    """All endpoints ranked by bytes served, with the share of all bytes up to each rank."""
+    """All endpoints ranked by bytes served, with the share of all bytes up to each rank.
+
+    An endpoint whose bytes do not fit a bigint ranks first, and is left out of the shares.
+    """
     totals = records.groupBy("endpoint").agg(measures.requests(), measures.total_bytes())
-    sliced, order = ordering.slice_by_range(totals, [], [F.desc("total_bytes"), "endpoint"])
-    all_bytes = sliced.agg(F.sum("total_bytes")).scalar()
-    running = ordering.aggregate_before(
-        sliced, order, F.sum, ahead=F.lit(1), bytes_ahead=F.col("total_bytes")
-    )
-    bytes_so_far = F.zeroifnull("bytes_ahead") + F.col("total_bytes")
+    by_bytes = [F.desc_nulls_first("total_bytes"), "endpoint"]
+    sliced, order = ordering.slice_by_range(totals, [], by_bytes)
+    wide = F.col("total_bytes").cast("decimal(28)")
+    all_bytes = sliced.agg(F.sum(wide).cast("double")).scalar()
+    running = ordering.aggregate_before(sliced, order, F.sum, ahead=F.lit(1), bytes_ahead=wide)
+    bytes_so_far = (F.zeroifnull("bytes_ahead") + wide).cast("double")
     return running.select(
         "endpoint",
         "requests",
@@ -68,8 +71,9 @@ def heaviest_hosts(records: DataFrame, limit: int = 10) -> DataFrame:
         .groupBy("log_date", "host")
         .agg(measures.requests(), measures.total_bytes())
     )
-    per_date = per_host.groupBy("log_date").agg(F.sum("total_bytes").alias("date_bytes"))
-    top = ordering.top_per_group(per_host, ["log_date"], [F.desc("total_bytes"), "host"], limit)
+    per_date = per_host.groupBy("log_date").agg(measures.summed_bytes().alias("date_bytes"))
+    by_bytes = [F.desc_nulls_first("total_bytes"), "host"]
+    top = ordering.top_per_group(per_host, ["log_date"], by_bytes, limit)
     share = F.try_divide("total_bytes", "date_bytes").alias("byte_share")
     return top.join(per_date, "log_date").select(
         "log_date", "rank", "host", "requests", "total_bytes", share

@@ -45,7 +45,7 @@ def status_cube(records: DataFrame) -> DataFrame:
         records.groupBy("day_of_week", "http_method", measures.status_class(), "host")
         .agg(measures.requests(), measures.total_bytes())
         .cube("day_of_week", "http_method", "status_class")
-        .agg(*measures.sums("requests", "total_bytes"), measures.hosts())
+        .agg(*measures.sums("requests"), measures.summed_bytes(), measures.hosts())
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from logweir.catalog import job
 from logweir.functions import clock, measures
 from logweir.operators import skew, visits
+from logweir.scratch import materialize
 from logweir.sources import tables
 
 
@@ -37,18 +38,22 @@ def _sessions_by_window(requests: DataFrame, gap_seconds: int) -> DataFrame:
 
 def _sessions_by_slot(requests: DataFrame, gap_seconds: int) -> DataFrame:
     """Only a host's slots meet in one task. Its requests look their session up by slot."""
-    slots = visits.number_sessions(visits.slot_spans(requests, gap_seconds), gap_seconds)
+    counts = measures.requests(), measures.not_found(), measures.total_bytes()
+    pages = materialize(visits.slot_spans(requests, gap_seconds, *counts, by=["endpoint"]))
+    spans = pages.groupBy("slot", "host").agg(
+        F.min("first_second").alias("first_second"), F.max("last_second").alias("last_second")
+    )
+    slots = visits.number_sessions(spans, gap_seconds).select("slot", "host", "session_no")
     return (
-        requests.groupBy(visits.slot(gap_seconds), "host", "endpoint")
-        .agg(measures.requests(), measures.not_found(), measures.total_bytes())
-        .join(slots, ["slot", "host"])
+        pages.join(slots, ["slot", "host"])
         .groupBy("host", "session_no")
         .agg(
             clock.to_time(F.min("first_second")).alias("start_time"),
             clock.to_time(F.max("last_second")).alias("end_time"),
             *measures.sums("requests"),
             F.count_distinct("endpoint").alias("endpoints"),
-            *measures.sums("not_found", "total_bytes"),
+            *measures.sums("not_found"),
+            measures.summed_bytes(),
         )
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from logweir import catalog, session
 from logweir.operators import skew, visits
 from logweir.sources import tables
-from tests.support import assert_matches_sql, at, bag, record, records_frame
+from tests.support import assert_matches_sql, at, bag, plan, record, records_frame
 
 UNMERGED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -75,3 +75,12 @@ def test_the_steps_of_a_hot_host_are_found_by_many_tasks(spark, hot_gateway, pau
         per_task = bag(visits.steps(crawl).select(F.spark_partition_id()))
     assert per_task.total() == 2999
     assert max(per_task.values()) < 2999 / 4
+
+
+@pytest.mark.parametrize("name", ["host_sessions", "periodic_pollers"])
+def test_hot_rows_are_stored_so_that_only_the_ordinary_ones_scan_the_log_again(
+    spark, awkward_dir, hot_gateway, name
+):
+    with session.settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        text = plan(catalog.jobs()[name](spark, awkward_dir))
+    assert "snapshot" in text and text.count("log_records.parquet") == 1
