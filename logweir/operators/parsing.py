@@ -3,6 +3,7 @@
 Everything here works on batches and on streams alike.
 """
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -62,6 +63,22 @@ def log_date() -> Column:
     return _real_log_time().cast("date").alias("log_date")
 
 
+def with_time_range(records: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Partial ``aggregates`` by ``keys``, with the texts ``first_time`` and ``last_time``.
+
+    The least or greatest of a text makes Spark sort every row, so real times are compared as
+    timestamps, and any other text gets a row of its own. Roll the rows up by ``keys`` once more.
+    """
+    time, ends = F.col("_time"), ("first_time", "last_time")
+    return (
+        records.withColumn("_time", _real_log_time())
+        .groupBy(*keys, F.when(time.isNull(), F.col("log_time")).alias("_unreal"))
+        .agg(*aggregates, F.min(time).alias("first_time"), F.max(time).alias("last_time"))
+        .withColumns({end: F.coalesce("_unreal", F.col(end).cast("string")) for end in ends})
+        .drop("_unreal")
+    )
+
+
 def keep_where_known(frame: DataFrame, name: str, value: Column) -> DataFrame:
     """Set a column to a costly value and drop the rows where it is null."""
     return frame.withColumn(name, evaluate_once(value)).where(F.col(name).isNotNull())

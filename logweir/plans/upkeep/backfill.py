@@ -24,12 +24,12 @@ def backfill(lines: DataFrame, table_path: str, delimiter: str = framing.DELIMIT
 
     Records have no key and repeats are real requests, so the two sides are compared as multisets:
     a record that the files hold f times and the table t times gains max(f - t, 0) copies. Running
-    the same backfill again therefore adds nothing.
+    the same backfill again therefore adds nothing. The table may be plain or compacted. If it does
+    not read back with exactly the added rows more, the backfill raises.
     """
     spark = lines.sparkSession
-    if landed.is_stream_output(spark, table_path):
-        raise ValueError(f"a streaming job owns {table_path}; backfill a writable copy instead")
-    before = landed.read(spark, table_path)
+    before = landed.read_foreign(spark, table_path)
+    table = landed.RecordAppender(spark, table_path)
     rows_before = scratch.materialize(_rows_per_date(before, "rows_before"))
     log_time = F.col("log_time")
     offered = Snapshot(
@@ -39,18 +39,21 @@ def backfill(lines: DataFrame, table_path: str, delimiter: str = framing.DELIMIT
     compared = scratch.materialize(_compare(offered.frame, same_days))
     offered.discard()
 
-    missing = skew.repeat_rows(compared.drop("rows_offered"), "rows_added")
-    missing.write.mode("append").parquet(table_path)
+    table.append(skew.repeat_rows(compared.drop("rows_offered"), "rows_added"))
 
     rows_after = _rows_per_date(landed.read(spark, table_path), "rows_after")
-    return (
+    counts = Snapshot(
         compared.select(parsing.log_date(), "rows_offered", "rows_added")
         .unionByName(rows_before, allowMissingColumns=True)
         .unionByName(rows_after, allowMissingColumns=True)
         .groupBy("log_date")
         .agg(*measures.sums(*_COUNTS))
-        .fillna(0, _COUNTS)
+        .fillna(0, _COUNTS),
+        wrong=F.count_if(F.col("rows_after") != F.col("rows_before") + F.col("rows_added")),
     )
+    if wrong := counts.measured["wrong"]:
+        raise landed.RowCountMismatch(f"{wrong} dates of {table_path} do not add up after backfill")
+    return counts.frame
 
 
 def _as_ingested(lines: DataFrame, delimiter: str) -> DataFrame:

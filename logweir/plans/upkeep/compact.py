@@ -21,10 +21,6 @@ DATED_RECORDS = StructType([*schemas.RECORDS, StructField("log_date", DateType()
 _SHUFFLE_BYTES_PER_FILE_BYTE = 3
 
 
-class RowCountMismatch(RuntimeError):
-    """A rewritten table does not have as many rows as its source."""
-
-
 def compact(
     spark: SparkSession,
     source_path: str,
@@ -42,7 +38,7 @@ def compact(
     if source.contains(target) or target.contains(source):
         raise ValueError("the compacted table must lie apart from its source")
     wanted = F.lit(True) if dates is None else F.col("log_date").isin(list(dates))
-    rows = landed.read(spark, source_path).select("*", parsing.log_date()).where(wanted)
+    rows = landed.read_foreign(spark, source_path).select("*", parsing.log_date()).where(wanted)
     if dates is not None:
         rows = rows.where(clock.starts_with_any(F.col("log_time"), dates))
     expected = rows.count()
@@ -51,7 +47,7 @@ def compact(
     rewritten = landed.read(spark, target_path, DATED_RECORDS).where(wanted)
     summary = scratch.Snapshot(_summarise(rewritten), rows=F.zeroifnull(F.sum("records")))
     if summary.measured["rows"] != expected:
-        raise RowCountMismatch(
+        raise landed.RowCountMismatch(
             f"{source_path} has {expected} rows but {target_path} has {summary.measured['rows']}"
         )
     return summary.frame
@@ -69,11 +65,16 @@ def _write_by_date(rows: DataFrame, path: str, file_bytes: int) -> None:
 
 
 def _summarise(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("log_date").agg(
-        F.count("*").alias("records"),
-        measures.total_bytes(),
-        F.min("log_time").alias("first_time"),
-        F.max("log_time").alias("last_time"),
+    counts = F.count("*").alias("records"), measures.total_bytes()
+    return (
+        parsing.with_time_range(rows, ["log_date"], *counts)
+        .groupBy("log_date")
+        .agg(
+            *measures.sums("records"),
+            measures.summed_bytes(),
+            F.min("first_time").alias("first_time"),
+            F.max("last_time").alias("last_time"),
+        )
     )
 
 

@@ -6,19 +6,16 @@ from pyspark.sql import functions as F
 from logweir import scratch
 from logweir.catalog import job
 from logweir.schemas import RECORD_COLUMNS
-from logweir.sources import landed, tables
+from logweir.sources import tables
 
 
 def dedupe(records: DataFrame, cleaned_path: str) -> DataFrame:
-    """Write every distinct record once to a new table, and return those that were repeated.
-
-    The table reads like any landed table. It also notes how many ``copies`` each record had, so
-    that no count is lost and the list of repeats needs no second pass over the input.
-    """
-    counted = records.groupBy(*RECORD_COLUMNS).agg(F.count("*").alias("copies"))
-    counted.write.parquet(cleaned_path)
-    cleaned = landed.read(records.sparkSession, cleaned_path, counted.schema)
-    return cleaned.where(F.col("copies") > 1)
+    """Write each distinct record once to a new table; return the repeated ones with ``copies``."""
+    counted = scratch.Snapshot(records.groupBy(*RECORD_COLUMNS).agg(F.count("*").alias("copies")))
+    counted.frame.drop("copies").write.parquet(cleaned_path)
+    repeated = scratch.materialize(counted.frame.where(F.col("copies") > 1))
+    counted.discard()
+    return repeated
 
 
 @job

@@ -2,45 +2,71 @@
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from logweir import schemas
+from logweir.operators import parsing
 from logweir.storage import Location
 
-# Other names under which existing tables hold two of the record columns.
+# The names that two of the record columns have in the older layout, whose sizes are 32 bits wide.
 COLUMN_ALIASES = {"timestamp": "log_time", "method": "http_method"}
 
+_RECORD_TYPES = {field.name: field.dataType.simpleString() for field in schemas.RECORDS}
+
+
+class RowCountMismatch(RuntimeError):
+    """A table does not have the rows that were written to it."""
+
 
 def read(spark: SparkSession, path: str, schema: StructType = schemas.RECORDS) -> DataFrame:
     """Read a table's committed rows. An empty folder has none; a missing one is an error.
 
     Pass the table's root rather than a pattern of files: only then does Spark consult the commit
-    log of a streaming sink and skip what an interrupted micro-batch left behind.
+    log of a streaming sink and skip what an interrupted micro-batch left behind. A column that the
+    files lack reads as null, so use :func:`read_foreign` unless you wrote them yourself.
     """
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def read_foreign(spark: SparkSession, path: str) -> DataFrame:
-    """Read records that another program may have landed, perhaps under :data:`COLUMN_ALIASES`."""
-    records = read(spark, path)
-    if records.isEmpty():
-        return records
-    stored = spark.read.parquet(path).withColumnsRenamed(COLUMN_ALIASES)
-    _require_record_columns(stored, path)
-    return stored.to(schemas.RECORDS)
+def read_foreign(spark: SparkSession, path: str, check_every_file: bool = False) -> DataFrame:
+    """Read records in place, in the current or the older layout. Any other table is an error.
 
+    The layout is taken from one file, unless ``check_every_file`` asks for all their footers.
+    """
+    stored = _as_stored(spark, path, check_every_file)
+    found = {COLUMN_ALIASES.get(name, name): kind for name, kind in stored.dtypes}
+    if len(found) < len(stored.columns):
+        raise ValueError(f"{path} mixes the current layout with the older one")
+    if found.get("content_size") == "int":
+        found["content_size"] = "bigint"
+    if missing := [name for name, kind in _RECORD_TYPES.items() if found.get(name) != kind]:
+        raise ValueError(f"{path} is not a landed table: it lacks {', '.join(missing)}")
+    return stored.withColumnsRenamed(COLUMN_ALIASES).to(schemas.RECORDS)
 
-def check(spark: SparkSession, path: str) -> None:
-    """Raise unless a table has the record columns; :func:`read` would fill them with nulls."""
-    if not read(spark, path).isEmpty():
-        _require_record_columns(spark.read.parquet(path), path)
 
+class RecordAppender:
+    """Appends records to a plain or a compacted table, in the layout that it has."""
 
-def is_stream_output(spark: SparkSession, path: str) -> bool:
-    """Whether a streaming job owns the table, in which case readers miss files added by others."""
-    table = Location(spark, path)
-    return (table / "_spark_metadata").exists() or (table / "batch_id=0").exists()
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        table = Location(spark, path)
+        if (table / "_spark_metadata").exists() or (table / "batch_id=0").exists():
+            raise ValueError(f"a streaming job owns {path}; use a writable copy instead")
+        self._path = path
+        columns = dict(_as_stored(spark, path).dtypes)
+        self._is_dated = any(name.startswith("log_date=") for name in table.names())
+        if self._is_dated:
+            del columns["log_date"]
+        if columns != _RECORD_TYPES:
+            raise ValueError(f"{path} is not in the current layout; use a writable copy instead")
+
+    def append(self, records: DataFrame) -> None:
+        writer = records.write
+        if self._is_dated:
+            dated = records.select("*", parsing.log_date()).hint("rebalance", "log_date")
+            writer = dated.write.partitionBy("log_date")
+        writer.mode("append").parquet(self._path)
 
 
 class BatchAppender:
@@ -65,6 +91,11 @@ class BatchAppender:
         return partition.uri
 
 
-def _require_record_columns(stored: DataFrame, path: str) -> None:
-    if missing := [name for name in schemas.RECORD_COLUMNS if name not in stored.columns]:
-        raise ValueError(f"{path} is not a landed table: it lacks {', '.join(missing)}")
+def _as_stored(spark: SparkSession, path: str, check_every_file: bool = False) -> DataFrame:
+    """A table with the columns that its files have; without files, those of a record."""
+    try:
+        return spark.read.parquet(path, mergeSchema=check_every_file)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return read(spark, path)

@@ -29,8 +29,8 @@ def topic(data_dir: str) -> FolderTopic:
 
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``log_records``: the landed table, one row per request."""
-    return landed.read(spark, path(data_dir, "log_records"))
+    """``log_records``: the landed table, one row per request, in either layout."""
+    return landed.read_foreign(spark, path(data_dir, "log_records"))
 
 
 def host_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,31 @@ def test_a_backfill_adds_the_missing_copies_and_then_nothing(spark, tmp_path, na
     assert bag(landed.read(spark, table)) == {unsized: 11, other: 2, record(): 1}
 
 
+def test_the_upkeep_jobs_work_on_each_others_output(spark, tmp_path):
+    compacted, cleaned = str(tmp_path / "compacted"), str(tmp_path / "cleaned")
+    compact.compact(spark, table_of(spark, tmp_path / "table", [record()]), compacted)
+    lines, monday = lines_frame(spark, [line(), line(), line(at(days=1))]), at(days=1)
+    added = [(SUNDAY.date(), 1, 2, 1, 2), (monday.date(), 0, 1, 1, 1)]
+    assert rows(backfill.backfill(lines, compacted)) == added
+    assert set(rows(backfill.backfill(lines, compacted).select("rows_added"))) == {(0,)}
+    dedupe.dedupe(landed.read_foreign(spark, compacted), cleaned)
+    backfill.backfill(lines, cleaned)
+    assert bag(spark.read.parquet(cleaned, mergeSchema=True)) == {record(): 2, record(monday): 1}
+
+
+def test_a_backfill_fails_if_its_rows_do_not_show(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landed.RecordAppender, "append", lambda *_: None)
+    with pytest.raises(landed.RowCountMismatch):
+        backfill.backfill(lines_frame(spark, [line()]), table_of(spark, tmp_path / "table", []))
+
+
+def test_a_backfill_does_not_mix_two_layouts(spark, tmp_path):
+    older = records_frame(spark, [record()]).withColumnRenamed("log_time", "timestamp")
+    older.write.parquet(str(tmp_path / "table"))
+    with pytest.raises(ValueError, match="writable copy"):
+        backfill.backfill(lines_frame(spark, [line()]), str(tmp_path / "table"))
+
+
 def test_a_table_that_a_stream_owns_is_not_backfilled(spark, feed, run):
     feed.deliver(line())
     ingest(feed.messages(), run, DRAIN)
@@ -69,7 +94,7 @@ def test_a_busy_date_is_split_into_files_near_the_target_size(spark, sample_dir,
 def test_compaction_fails_if_the_row_counts_differ(spark, tmp_path):
     target = str(tmp_path / "target")
     compact.compact(spark, table_of(spark, tmp_path / "other", [record(at(days=1))]), target)
-    with pytest.raises(compact.RowCountMismatch):
+    with pytest.raises(landed.RowCountMismatch):
         compact.compact(spark, table_of(spark, tmp_path / "source", [record()]), target)
 
 
