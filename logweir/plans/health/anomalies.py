@@ -1,12 +1,11 @@
-"""Hours with unusual traffic, and who or what was behind the spikes."""
+"""Hours with unusual traffic."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweir.catalog import job
-from logweir.functions import clock, measures
+from logweir.functions import clock
 from logweir.operators import timeline
-from logweir.scratch import materialize
 from logweir.sources import tables
 
 
@@ -16,69 +15,21 @@ def unusual_hours(records: DataFrame, spreads: float = 6) -> DataFrame:
     Distance is measured in median absolute deviations, of at least 1, so that the outliers
     themselves do not widen the yardstick. Hours without any request count as 0.
     """
-    direction = F.when(F.col("requests") > F.col("usual"), "spike").otherwise("drop")
-    return _outliers(records, spreads).select(
-        _hour_start(), "requests", "usual", "spread", direction.alias("direction")
-    )
-
-
-def spike_causes(records: DataFrame, spreads: float = 6) -> DataFrame:
-    """The busiest host and endpoint in each spike among the :func:`unusual_hours`.
-
-    ``cause`` is ``one_host`` or else ``one_endpoint`` if that alone had half as many requests as
-    the hour had more than usual. Otherwise it is ``broad``.
-    """
-    excess = F.col("requests") - F.col("usual")
-    spikes = materialize(_outliers(records, spreads).where(excess > 0))
-    # Spikes are at most half the hours of the log's calendar: 4,400 numbers for each year.
-    during_spikes = timeline.with_hour_no(records).join(
-        F.broadcast(spikes.select("hour_no")), "hour_no", "left_semi"
-    )
-    cause = (
-        F.when(F.col("top_host_requests") >= excess / 2, "one_host")
-        .when(F.col("top_endpoint_requests") >= excess / 2, "one_endpoint")
-        .otherwise("broad")
-    )
-    return (
-        spikes.select("hour_no", _hour_start(), "requests", "usual")
-        .join(_busiest(during_spikes, "host"), "hour_no")
-        .join(_busiest(during_spikes, "endpoint"), "hour_no")
-        .withColumn("cause", cause)
-        .drop("hour_no")
-    )
-
-
-def _outliers(records: DataFrame, spreads: float) -> DataFrame:
     peers = Window.partitionBy("hour_of_week")
     distance = F.abs(F.col("requests") - F.col("usual"))
+    direction = F.when(F.col("requests") > F.col("usual"), "spike").otherwise("drop")
+    hour_start = clock.to_time(F.col("hour_no") * clock.HOUR).alias("hour_start")
     hours = timeline.hourly_series(records).counts
     return (
         hours.withColumn("hour_of_week", F.pmod("hour_no", timeline.HOURS_PER_WEEK))
         .withColumn("usual", F.median("requests").over(peers))
         .withColumn("spread", F.median(distance).over(peers))
         .where(distance > spreads * F.greatest("spread", F.lit(1)))
+        .select(hour_start, "requests", "usual", "spread", direction.alias("direction"))
     )
 
 
-def _busiest(requests: DataFrame, name: str) -> DataFrame:
-    counts = requests.groupBy("hour_no", name).count()
-    return counts.groupBy("hour_no").agg(
-        measures.leader(name, by="count").alias(f"top_{name}"),
-        F.max("count").alias(f"top_{name}_requests"),
-    )
-
-
-def _hour_start() -> Column:
-    return clock.to_time(F.col("hour_no") * clock.HOUR).alias("hour_start")
-
-
 @job
 def hourly_traffic_anomalies(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Flag hours whose traffic is far from what is usual for that weekday and hour."""
     return unusual_hours(tables.records(spark, data_dir), **options)
-
-
-@job
-def traffic_spike_causes(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Say whether each traffic spike came from one host, went to one endpoint, or was broad."""
-    return spike_causes(tables.records(spark, data_dir), **options)

@@ -1,6 +1,6 @@
 """Hosts that ask for the same endpoint again: on a timer, or for content they already have."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweir.catalog import job
@@ -9,27 +9,42 @@ from logweir.operators import ordering, skew, visits
 from logweir.sources import tables
 
 
-def pollers(records: DataFrame, min_intervals: int = 10, min_regularity: float = 0.8) -> DataFrame:
-    """The hosts that request an endpoint at a steady period, of a minute or more.
+def pollers(
+    records: DataFrame,
+    min_intervals: int = 10,
+    min_regularity: float = 0.8,
+    tolerance: float = 0.25,
+    min_duration_seconds: int = 100,
+) -> DataFrame:
+    """The hosts that request an endpoint at a steady period, however short.
 
-    The pauses between a host's requests for an endpoint are rounded to minutes, and the commonest
-    is its ``period_minutes``. ``regularity`` is that period's share of all its ``intervals``.
-    Requests within one second count as one.
+    A pause between a host's requests for an endpoint is regular if it differs from their median by
+    at most ``tolerance`` times that. ``period_seconds`` is the mean of the regular pauses, and
+    ``regularity`` their share of all ``intervals``. Requests within one second count as one, and
+    what is over within ``min_duration_seconds`` is a burst, not polling.
     """
-    minutes = F.floor(F.col("pause") / clock.MINUTE + 0.5).alias("minutes")
+    pause, times = F.col("pause"), F.col("count")
+    # The distinct pauses of a pair add up to no more than the log's span, so they are few.
+    pair = Window.partitionBy("host", "endpoint")
+    in_upper_half = 2 * F.sum(times).over(pair.orderBy(pause)) >= F.sum(times).over(pair)
+    regular = F.when(F.abs(pause - F.col("median")) <= tolerance * F.col("median"), times)
     return (
         _with_pauses(records, "endpoint")
-        .where(F.col("pause") > 0)
-        .groupBy("host", "endpoint", minutes)
+        .where(pause > 0)
+        .groupBy("host", "endpoint", "pause")
         .count()
+        .withColumn("upper_half", F.when(in_upper_half, pause))
+        .withColumn("median", F.min("upper_half").over(pair))
         .groupBy("host", "endpoint")
         .agg(
-            measures.leader("minutes", by="count").alias("period_minutes"),
-            F.sum("count").alias("intervals"),
-            (F.max("count") / F.sum("count")).alias("regularity"),
+            F.floor(F.sum(regular * pause) / F.sum(regular) + 0.5).alias("period_seconds"),
+            F.sum(times).alias("intervals"),
+            (F.sum(regular) / F.sum(times)).alias("regularity"),
+            F.sum(times * pause).alias("duration"),
         )
-        .where(F.col("period_minutes") > 0)
+        .where(F.col("duration") >= min_duration_seconds)
         .where((F.col("intervals") >= min_intervals) & (F.col("regularity") >= min_regularity))
+        .drop("duration")
     )
 
 
@@ -43,11 +58,12 @@ def repeat_downloads(records: DataFrame, within_seconds: int = clock.HOUR) -> Da
     repeats = F.col("count") - F.when(F.col("pause") <= within_seconds, 0).otherwise(1)
     return (
         _with_pauses(downloads, "endpoint", "content_size")
+        .withColumn("repeated_bytes", F.try_multiply(repeats, F.col("content_size")))
         .groupBy("endpoint")
         .agg(
             F.sum("count").alias("downloads"),
             F.sum(repeats).alias("repeats"),
-            F.sum(repeats * F.col("content_size")).alias("repeated_bytes"),
+            measures.summed_bytes("repeated_bytes"),
         )
         .where(F.col("repeats") > 0)
     )

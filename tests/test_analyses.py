@@ -1,9 +1,11 @@
 """Worked examples of the analyses, small enough to check by hand. The traffic is made up."""
 
+from datetime import datetime
+
 import pytest
 
 from logweir import schemas
-from logweir.plans.health import anomalies, availability, dead_links, outages
+from logweir.plans.health import availability, dead_links, outages, spikes
 from logweir.plans.quality import audit, topic
 from logweir.plans.security import rate_limits
 from logweir.plans.traffic import repeats, volume
@@ -58,24 +60,47 @@ def test_errors_leave_the_budget_when_they_leave_its_window(spark):
     ]
 
 
-def test_spikes_are_put_down_to_a_host_an_endpoint_or_neither(spark):
-    quiet = [record(at(weeks=week)) for week in range(3)]
-    crawler = [record(at(hours=1), f"/{n}") for n in range(10)]
-    crowd = [record(at(hours=2), "/news", host=f"{n}.example") for n in range(10)]
-    rush = [record(at(hours=3), f"/{n}", host=f"{n}.example") for n in range(10)]
-    found = anomalies.spike_causes(records_frame(spark, quiet + crawler + crowd + rush))
-    assert rows(found.select("hour_start", "top_host", "top_endpoint", "cause")) == [
-        (at(hours=1), HOST, "/0", "one_host"),
-        (at(hours=2), "0.example", "/news", "one_endpoint"),
-        (at(hours=3), "0.example", "/0", "broad"),
+def spike_causes(spark, requests):
+    """The causes on three Sundays, in whose second hour a gateway always makes 100 requests."""
+    steady = [record(at(weeks=week, hours=1), "/", host="gateway") for week in range(3)] * 100
+    found = spikes.spike_causes(records_frame(spark, steady + requests))
+    return rows(found.select("hour_start", "top_host", "top_endpoint", "cause"))
+
+
+@pytest.mark.parametrize("stray", [[], [record(datetime(1970, 1, 4, 1))]], ids=["", "reset clock"])
+def test_spikes_are_put_down_to_what_exceeded_its_own_usual_count(spark, stray):
+    rush = [record(at(hours=1), f"/{n}", host=f"{n}.example") for n in range(150)]
+    crawler = [record(at(hours=2), f"/{n}") for n in range(10)]
+    crowd = [record(at(hours=3), "/news", host=f"{n}.example") for n in range(10)]
+    assert spike_causes(spark, rush + crawler + crowd + stray) == [
+        (at(hours=1), "0.example", "/0", "broad"),
+        (at(hours=2), HOST, "/0", "one_host"),
+        (at(hours=3), "0.example", "/news", "one_endpoint"),
     ]
 
 
+def test_an_unknown_host_or_endpoint_is_never_blamed(spark):
+    unknown = [record(at(hours=1), "", host="")] * 50
+    assert spike_causes(spark, unknown) == [(at(hours=1), None, None, "broad")]
+
+
 def test_a_poller_may_jitter_and_miss_a_beat_but_a_burst_is_none(spark):
     polls = [record(at(300 * beat + beat % 3), "/health") for beat in range(12) if beat != 5]
-    burst = [record(at(second), "/burst") for second in range(20)]
+    burst = [record(at(second), "/burst") for second in range(60)]
     found = repeats.pollers(records_frame(spark, polls * 2 + burst))
-    assert rows(found) == [(HOST, "/health", 5, 10, 0.9)]
+    assert rows(found) == [(HOST, "/health", 300, 10, 0.9)]
+
+
+@pytest.mark.parametrize("jitter", [0, 1])
+def test_fast_pollers_are_found_with_their_true_periods(spark, jitter):
+    periods = (10, 15, 30, 90)
+    polls = [
+        record(at(period * beat + jitter * (beat % 2)), f"/{period}")
+        for period in periods
+        for beat in range(12)
+    ]
+    found = repeats.pollers(records_frame(spark, polls))
+    assert rows(found) == [(HOST, f"/{period}", period, 11, 1) for period in periods]
 
 
 def test_a_download_repeats_only_for_the_same_host_and_size_within_the_hour(spark):
