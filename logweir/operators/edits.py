@@ -1,19 +1,26 @@
 """Matching texts that are one edit apart, without comparing pairs of texts.
 
 Two texts are one edit apart exactly if they agree on both sides of a hole one character wide, which
-each fills differently or the shorter leaves empty. So the text around a hole is a join key. To save
-making that key for every position of every text, the same idea is first applied to holes a quarter
-of the text wide, and only the quarters that occur on both sides are looked at more closely.
+each fills differently or the shorter leaves empty. So a hash of the text around a hole is a join
+key. To save making that key for every position of every text, the same idea is first applied to
+holes a quarter of the text wide. The quarters that occur on both sides are quartered in turn, until
+they are short. Parts and holes carry only a text's number, so their size does not grow with it.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions import measures
 from logweir.operators import skew
+from logweir.scratch import Snapshot, materialize
 
 _PARTS = 4
 
+# A part up to this wide is cut straight into holes.
+_SHORT_PART = 32
+
 
 def best_match_one_edit_away(texts: DataFrame) -> DataFrame:
     """Match each text that is no target to the targets one insertion, deletion or change away.
@@ -22,67 +29,99 @@ def best_match_one_edit_away(texts: DataFrame) -> DataFrame:
     with a match, the number of ``candidates`` and the heaviest one as ``match``, with its
     ``weight``. Ties go to the smallest.
     """
-    parts = _parts(texts)
-    shared_parts = (
-        parts.groupBy("surroundings")
-        .agg(
-            F.count("*").alias("texts"),
-            (F.bool_or("is_target") & ~F.bool_and("is_target")).alias("is_shared"),
-        )
-        .where("is_shared")
-    )
-    holes = _holes(skew.Lookup(shared_parts, "surroundings", size="texts").attach(parts))
+    numbered = materialize(texts.orderBy("text").withColumn("id", F.monotonically_increasing_id()))
+    holes = materialize(_holes(_with_texts(_short_shared_parts(numbered), numbered)))
     targets = (
         holes.where("is_target")
-        .groupBy("before", "after", F.col("filling").alias("target_filling"))
-        .agg(F.count("*").alias("candidates"), *_heaviest("text"))
+        .groupBy("surroundings", F.col("filling").alias("target_filling"))
+        .agg(F.count("*").alias("candidates"), *_heaviest("id"))
     )
     # Dropping any character of a run gives the same text, so only the run's first hole counts.
     is_inside_run = (F.col("filling") != "other") & (F.col("target_filling") != "other")
     return (
         holes.where(~F.col("is_target"))
         .drop("weight")
-        .join(targets, ["before", "after"])
+        .join(targets, "surroundings")
         .where(~is_inside_run)
-        .groupBy("text")
-        .agg(*measures.sums("candidates"), *_heaviest("match"))
+        .groupBy("id")
+        .agg(*measures.sums("candidates"), *_heaviest("match_id"))
+        .join(numbered.select("id", "text"), "id")
+        .join(numbered.selectExpr("id AS match_id", "text AS match"), "match_id")
+        .where(F.levenshtein("text", "match", 1) == 1)
+        .select("text", "candidates", "match", "weight")
+    )
+
+
+def _short_shared_parts(numbered: DataFrame) -> DataFrame:
+    """The short parts, ``start`` to ``end``, around which a target and another text agree.
+
+    Each text is cut twice: as the longer of a pair of ``width``, and as the shorter.
+    """
+    length = F.length("text")
+    wide = (
+        skew.spread(numbered, "id")
+        .withColumn("width", F.explode(F.array(length, length + 1)))
+        .withColumns({"start": F.lit(0), "end": F.col("width")})
     )
+    is_wide, short = F.col("end") - F.col("start") > _SHORT_PART, []
+    while True:
+        quarters = Snapshot(_quarters(wide))
+        shared = Snapshot(_shared(quarters.frame), wide=F.count_if(is_wide))
+        quarters.discard()
+        short.append(shared.frame.where(~is_wide))
+        if not shared.measured["wide"]:
+            return reduce(DataFrame.unionByName, short)
+        wide = _with_texts(shared.frame.where(is_wide), numbered)
 
 
-def _parts(texts: DataFrame) -> DataFrame:
-    """Cut each text into parts twice: as the longer of a pair of ``width``, and as the shorter."""
-    width, part, length = F.col("width"), F.col("part"), F.length("text")
+def _quarters(parts: DataFrame) -> DataFrame:
+    start, end = F.col("start"), F.col("end")
+
+    def cut(number: Column) -> Column:
+        return start + ((end - start) * number / _PARTS).cast("int")
+
     return (
-        texts.withColumn("width", F.explode(F.array(length, length + 1)))
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1))))
-        .withColumn("start", F.floor(width * part / _PARTS).cast("int"))
-        .withColumn("end", F.floor(width * (part + 1) / _PARTS).cast("int"))
-        .where(F.col("start") < F.col("end"))
-        .withColumn("surroundings", F.xxhash64(width, *_around(F.col("start"), F.col("end"))))
+        parts.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1))))
+        .withColumns({"start": cut(F.col("part")), "end": cut(F.col("part") + 1)})
+        .where(start < end)
+        .withColumn("surroundings", F.xxhash64("width", *_around(start, end)))
+        .select("id", "is_target", "width", "start", "end", "surroundings")
     )
 
 
+def _shared(parts: DataFrame) -> DataFrame:
+    on_both_sides = (
+        parts.groupBy("surroundings")
+        .agg(F.count("*").alias("texts"), F.count_if("is_target").alias("targets"))
+        .where(F.col("targets").between(1, F.col("texts") - 1))
+    )
+    found = skew.Lookup(on_both_sides, "surroundings", size="texts").attach(parts)
+    return found.select("id", "width", "start", "end")
+
+
+def _with_texts(parts: DataFrame, numbered: DataFrame) -> DataFrame:
+    """Bring each text to its parts once, in tasks that are spread for the work to come."""
+    return skew.spread(parts, "id").join(numbered.hint("merge"), "id")
+
+
 def _holes(parts: DataFrame) -> DataFrame:
     position = F.col("position")
-    character = F.substr("text", position + 1, F.lit(1))
+    before, after = _around(position, position + 1)
     filling = (
         F.when(F.col("width") > F.length("text"), "nothing")
-        .when(F.col("before").endswith(character), "same as before")
+        .when(before.endswith(F.substr("text", position + 1, F.lit(1))), "same as before")
         .otherwise("other")
     )
-    return (
-        parts.withColumn("position", F.explode(F.sequence("start", F.col("end") - 1)))
-        .select("*", *_around(position, position + 1))
-        .select("text", "is_target", "weight", "before", "after", filling.alias("filling"))
+    # Candidates are counted by this key and never listed, so it must not collide.
+    surroundings = F.unhex(F.sha2(F.concat_ws(" ", position, before, after), 256))
+    return parts.withColumn("position", F.explode(F.sequence("start", F.col("end") - 1))).select(
+        "id", "is_target", "weight", surroundings.alias("surroundings"), filling.alias("filling")
     )
 
 
 def _around(start: Column, end: Column) -> list[Column]:
-    return [
-        F.left("text", start).alias("before"),
-        F.right("text", F.col("width") - end).alias("after"),
-    ]
+    return [F.left("text", start), F.right("text", F.col("width") - end)]
 
 
 def _heaviest(name: str) -> list[Column]:
-    return [measures.leader(name, by="weight").alias("match"), F.max("weight").alias("weight")]
+    return [measures.leader(name, by="weight").alias("match_id"), F.max("weight").alias("weight")]

@@ -108,11 +108,7 @@ def is_one_edit_apart(a, b):
     return any(longer[:cut] + longer[cut + 1 :] == shorter for cut in range(len(longer)))
 
 
-def test_best_match_one_edit_away(spark, narrow_lanes):
-    rng = random.Random(3)
-    short = {"".join(rng.choices("aab\U0001f600", k=rng.randint(1, 9))) for _ in range(900)}
-    texts = [(text, rng.random() < 0.5, rng.randint(1, 3)) for text in sorted(short)]
-    texts += [("ab" * 1500, True, 1), ("ab" * 1499 + "b", False, 0), ("c" + "ab" * 1499, False, 0)]
+def assert_best_matches(spark, texts):
     targets = sorted((-weight, text) for text, is_target, weight in texts if is_target)
     expected = []
     for text in sorted(text for text, is_target, _ in texts if not is_target):
@@ -120,4 +116,22 @@ def test_best_match_one_edit_away(spark, narrow_lanes):
         if near:
             expected.append((text, len(near), *near[0]))
     frame = spark.createDataFrame(texts, "text string, is_target boolean, weight bigint")
-    assert rows(edits.best_match_one_edit_away(frame)) == expected
+    assert expected and rows(edits.best_match_one_edit_away(frame)) == expected
+
+
+def test_best_match_one_edit_away(spark, narrow_lanes):
+    rng = random.Random(3)
+    short = {"".join(rng.choices("aab\U0001f600", k=rng.randint(1, 9))) for _ in range(900)}
+    texts = [(text, rng.random() < 0.5, rng.randint(1, 3)) for text in sorted(short)]
+    texts += [("ab" * 1500, True, 1), ("ab" * 1499 + "b", False, 0), ("c" + "ab" * 1499, False, 0)]
+    assert_best_matches(spark, texts)
+
+
+def test_long_texts_give_few_and_narrow_holes(spark, monkeypatch):
+    made, holes = [], edits._holes
+    monkeypatch.setattr(edits, "_holes", lambda parts: made.append(holes(parts)) or made[-1])
+    base = "".join(random.Random(4).choices("abcdefgh/", k=7000))
+    variants = [f"{base[: n // 2 * 70]}{n % 2}{base[n // 2 * 70 + 1 :]}" for n in range(200)]
+    texts = [(text, n % 3 == 0, n) for n, text in enumerate([base, *variants])]
+    assert_best_matches(spark, texts)
+    assert "text" not in made[0].columns and made[0].count() < 200 * 50
