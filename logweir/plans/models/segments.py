@@ -73,10 +73,10 @@ def _cluster(points: DataFrame, segments: int, seed: int) -> DataFrame:
     )
     for attempt in range(_ATTEMPTS):
         model = kmeans.setSeed(seed + attempt).fit(distinct.frame)
-        if all(model.summary.clusterSizes):
-            break
-    distinct.discard()
-    return model.transform(points)
+        if sum(map(bool, model.summary.clusterSizes)) == k:
+            distinct.discard()
+            return model.transform(points)
+    raise RuntimeError(f"k-means left a segment empty {_ATTEMPTS} times; try another seed")
 
 
 @job

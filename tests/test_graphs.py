@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from logweir.operators import components, pagerank, shortest_paths
+from logweir.scratch import Snapshot
 from tests.support import rows
 
 
@@ -105,3 +106,18 @@ def test_components(spark, edges):
     nodes = spark.createDataFrame([(node, node) for node in groups], "node string, label string")
     labelled = components.merge_labels(nodes, edge_frame(spark, edges).toDF("a", "b"))
     assert rows(labelled.select("node", "label")) == [(node, min(groups[node])) for node in groups]
+
+
+def test_the_callers_shuffle_width_and_adaptive_execution_are_left_alone(spark, monkeypatch):
+    names, seen, store = ("shuffle.partitions", "adaptive.enabled"), set(), Snapshot.__init__
+
+    def noting(*args, **aggregates):
+        seen.add(tuple(spark.conf.get(f"spark.sql.{name}") for name in names))
+        store(*args, **aggregates)
+
+    monkeypatch.setattr(Snapshot, "__init__", noting)
+    edges = edge_frame(spark, chain(2))
+    shortest_paths.shortest_path_tree(edges, name(0))
+    pagerank.pagerank(edges.selectExpr("*", "1 AS weight"), iterations=1)
+    components.merge_labels(edges.toDF("label", "other"), edges.toDF("a", "b"))
+    assert seen == {("8", "true")}

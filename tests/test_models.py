@@ -202,3 +202,10 @@ def test_every_rejected_line_has_one_template(spark, awkward_dir, narrow_lanes):
     found = templates.mine_rejected_line_templates(spark, awkward_dir)
     totals = found.agg(F.sum("line_count"), F.sum("line_share")).first()
     assert totals == (rejected, pytest.approx(1))
+
+
+def test_a_segment_that_stays_empty_is_an_error(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(segments, "_ATTEMPTS", 2)
+    monkeypatch.setattr("pyspark.ml.clustering.KMeansSummary.clusterSizes", [3, 2, 0, 1])
+    with pytest.raises(RuntimeError, match="empty"):
+        segments.cluster_host_behaviour(spark, awkward_dir)
