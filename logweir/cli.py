@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logweir import catalog, session
 from logweir.operators import framing
-from logweir.plans.intake import consume, load, publish
-from logweir.plans.reports import weekday
-from logweir.plans.upkeep import backfill, compact, dedupe
-from logweir.sources import landed, tables, topics
+from logweir.plans.intake import consume, load, publish, restore
+from logweir.plans.reports import runs, weekday
+from logweir.plans.upkeep import backfill, compact, dedupe, expire
+from logweir.sources import landed, topics
 from logweir.sources.log_files import open_logs
-from logweir.storage import Location
 from logweir.streaming import (
     accounting,
     daily_counts,
@@ -67,7 +66,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _publish(args: Arguments) -> None:
     """Pack log files into messages and send them to a topic."""
-    publish.publish(_spark(args), args.input, _topic(args), args.lines_per_message, args.delimiter)
+    packing = args.lines_per_message, args.delimiter, args.file_id_pattern
+    publish.publish(_spark(args), args.input, _topic(args), *packing)
 
 
 def _consume(args: Arguments) -> DataFrame:
@@ -102,6 +102,12 @@ def _archive(args: Arguments) -> None:
     publish.archive(_spark(args), _topic(args), _run(args))
 
 
+def _restore(args: Arguments) -> None:
+    """Rebuild the numbered lines of the published files from an archive."""
+    archived = topics.FolderTopic(args.archive).read(_spark(args))
+    restore.restore_lines(archived, args.delimiter).write.parquet(args.target)
+
+
 def _track(args: Arguments) -> DataFrame:
     """Keep a table of live results current while messages arrive."""
     spark = _spark(args)
@@ -125,6 +131,11 @@ def _report(args: Arguments) -> DataFrame:
     return weekday.in_reading_order(weekday.save_reports(records, args.output_dir))
 
 
+def _runs(args: Arguments) -> DataFrame:
+    """Summarise the landed table of every run in a save folder."""
+    return runs.report_on_runs(_spark(args), args.save_dir).orderBy("run_id", "log_date")
+
+
 def _copy(args: Arguments) -> None:
     """Write a plain copy of a landed table, with the standard column names."""
     backfill.writable_copy(landed.read_foreign(_spark(args), args.table), args.target)
@@ -136,15 +147,12 @@ def _backfill(args: Arguments) -> DataFrame:
     lines = open_logs(args.input).lines(spark)
     if args.copy_from:
         backfill.writable_copy(landed.read_foreign(spark, args.copy_from), args.table)
-    landed.check(spark, args.table)
     return backfill.backfill(lines, args.table).orderBy("log_date")
 
 
 def _compact(args: Arguments) -> DataFrame:
     """Rewrite a landed table into few files, with one folder per date."""
-    spark = _spark(args)
-    landed.check(spark, args.table)
-    summary = compact.compact(spark, args.table, args.target, args.file_bytes, args.dates)
+    summary = compact.compact(_spark(args), args.table, args.target, args.file_bytes, args.dates)
     return summary.orderBy("log_date")
 
 
@@ -153,13 +161,21 @@ def _dedupe(args: Arguments) -> DataFrame:
     return dedupe.dedupe(landed.read_foreign(_spark(args), args.table), args.target)
 
 
+def _expire(args: Arguments) -> DataFrame:
+    """Fold the old records of a retained log into daily counts, and report on all its history."""
+    spark = _spark(args)
+    retained = expire.RetainedLog(spark, args.folder)
+    if args.add:
+        load_no, table = args.add
+        retained.add(int(load_no), landed.read_foreign(spark, table))
+    retained.expire(args.cutoff)
+    return retained.weekday_report()
+
+
 def _job(args: Arguments) -> DataFrame | None:
     """Run a named job on a data folder or a run folder."""
     options = {name: _literal(text) for name, text in args.settings}
-    spark, records_path = _spark(args), tables.path(args.data_dir, "log_records")
-    if Location(spark, records_path).exists():
-        landed.check(spark, records_path)
-    result = catalog.jobs()[args.name](spark, args.data_dir, **options)
+    result = catalog.jobs()[args.name](_spark(args), args.data_dir, **options)
     if not args.output:
         return result
     result.write.parquet(args.output)
@@ -274,11 +290,18 @@ def _parser() -> argparse.ArgumentParser:
             add_group(subparser)
         return subparser.add_argument
 
-    command("publish", _publish, _add_input, _add_packing, _add_topic)
+    add = command("publish", _publish, _add_input, _add_packing, _add_topic)
+    add("--file-id-pattern", help="a regular expression whose group finds a file's id in its URI")
+
     command("consume", _consume, _add_topic, _add_run, _add_schedule)
     command("run", _end_to_end, _add_input, _add_packing, _add_topic, _add_run)
     command("archive", _archive, _add_topic, _add_run)
 
+    add = command("restore", _restore)
+    add("archive", help="the log_messages.parquet that 'archive' wrote")
+    add("target", help="path or URI of the table to write")
+    add("--delimiter", default=framing.DELIMITER, help="what separates the lines of a message")
+
     add = command("ingest", _ingest, _add_topic, _add_run, _add_schedule)
     add("--mode", choices=INGESTS, default="plain", help="what to do besides landing")
 
@@ -294,6 +317,9 @@ def _parser() -> argparse.ArgumentParser:
     add = command("report", _report, _add_table)
     add("output_dir", help="the folder for the two CSV files")
 
+    add = command("runs", _runs)
+    add("save_dir", help="the folder that holds all runs")
+
     command("copy", _copy, _add_table, _add_target)
 
     add = command("backfill", _backfill, _add_input, _add_table)
@@ -305,6 +331,11 @@ def _parser() -> argparse.ArgumentParser:
 
     command("dedupe", _dedupe, _add_table, _add_target)
 
+    add = command("expire", _expire)
+    add("folder", help="the folder of the retained log")
+    add("cutoff", type=date.fromisoformat, help="the first date whose records are kept")
+    add("--add", nargs=2, metavar=("LOAD_NO", "TABLE"), help="first append this table, once")
+
     add = command("job", _job)
     add("name", choices=catalog.jobs(), metavar="name", help="one of those that 'jobs' lists")
     add("data_dir", help="a folder with log_records.parquet, or the other tables the job reads")
