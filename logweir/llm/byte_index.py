@@ -43,7 +43,7 @@ def spanning_links(prints: DataFrame, max_distance: int, shard_size: int = 512)
 
 def _shards(prints: DataFrame, max_distance: int, shard_size: int) -> DataFrame:
     """One row for each shard that a fingerprint ends up in."""
-    pending = prints.select("fingerprint", F.lit(0).cast("long").alias("mask"), F.lit(-1).alias("at"))
+    pending = prints.selectExpr("fingerprint", "0L AS mask", "-1 AS at")
     settled = []
     for fixed in range(1, _BYTES - max_distance + 1):
         further = F.sequence(F.col("at") + 1, F.lit(fixed - 1 + max_distance))

@@ -41,12 +41,12 @@ def build(records: DataFrame) -> DataFrame:
 
     Every response gives a ``metadata`` record: JSON with all its WARC and HTTP headers, whether its
     digests are right, and an HTML page's title, meta tags and links. A successful response that is
-    HTML or plain text also gives a ``conversion`` record with the whole text, even if that is empty.
+    HTML or plain text also gives a ``conversion`` record with the whole text, even an empty one.
     Both name their source in WARC-Refers-To, and the first names the second in WARC-Concurrent-To.
 
     A response that is cut short, fails a digest, is not HTTP or cannot be unpacked gives only its
-    metadata, with the ``problem``. A row that is null or no WARC record with an id is passed on with
-    the kind ``unreadable``. Records of other types give nothing. Repeated rows give repeated
+    metadata, with the ``problem``. A row that is null or no WARC record with an id is passed on
+    as ``unreadable``. Records of other types give nothing. Repeated rows give repeated
     results, and other columns are ignored.
     """
     columns = "kind string, record binary, problem string"
@@ -93,12 +93,13 @@ def _derive(content: bytes) -> Iterator[tuple[str, bytes, str | None]]:
         header = _header("conversion", "text/plain; charset=utf-8", origin, fields)
         yield "conversion", warc.record(header, page.text.encode("utf-8", "replace")), None
         links = [("WARC-Concurrent-To", dict(header)["WARC-Record-ID"])]
+    http = status and _describe(response, status, page)
     envelope = {
         "Format": source.first_line,
         "WARC-Header-Metadata": _as_object(source.fields),
         "Digests-Verified": verified,
         "Problem": problem,
-        "Payload-Metadata": {"HTTP-Response-Metadata": status and _describe(response, status, page)},
+        "Payload-Metadata": {"HTTP-Response-Metadata": http},
     }
     described = json.dumps({"Envelope": envelope}, separators=(",", ":")).encode()
     header = _header("metadata", "application/json", origin, fields) + links
@@ -106,9 +107,10 @@ def _derive(content: bytes) -> Iterator[tuple[str, bytes, str | None]]:
 
 
 def _header(kind: str, content_type: str, origin: str, source: dict[str, str]) -> warc.Fields:
+    record_id = uuid.uuid5(uuid.NAMESPACE_URL, f"urn:sha1:{origin}#{kind}")
     header = {
         "WARC-Type": kind,
-        "WARC-Record-ID": f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'urn:sha1:{origin}#{kind}')}>",
+        "WARC-Record-ID": f"<{record_id.urn}>",
         "WARC-Date": source.get("warc-date"),
         "WARC-Target-URI": source.get("warc-target-uri"),
         "WARC-Refers-To": source["warc-record-id"],
@@ -150,11 +152,12 @@ def _page(response: warc.Message) -> html_page.Page | None:
     """What a response says, or None if it is neither HTML nor plain text."""
     headers = response.by_name()
     content_type = headers.get("content-type", "text/html").lower()
-    if not content_type.startswith((*_HTML_TYPES, "text/plain")):
+    is_html = content_type.startswith(_HTML_TYPES)
+    if not is_html and not content_type.startswith("text/plain"):
         return None
     payload = _unpacked(_joined_chunks(response), headers.get("content-encoding", "").lower())
     text = _decoded(payload, content_type)
-    return html_page.parse(text) if content_type.startswith(_HTML_TYPES) else html_page.Page(text=text)
+    return html_page.parse(text) if is_html else html_page.Page(text=text)
 
 
 def _joined_chunks(response: warc.Message) -> bytes:

@@ -88,7 +88,7 @@ def pieces(sequences: DataFrame) -> DataFrame:
     """One row per piece of packed sequences, with the CRC-32 of its ids."""
 
     def describe(ids: Column, piece: Column) -> Column:
-        own = F.substring(ids, (4 * piece["offset"] + 1).cast("int"), (4 * piece["length"]).cast("int"))
+        own = F.substring(ids, 4 * piece["offset"] + 1, 4 * piece["length"])
         return piece.withField("ids_crc32", F.crc32(own))
 
     described = let(F.col("ids"), lambda ids: F.transform("pieces", lambda own: describe(ids, own)))

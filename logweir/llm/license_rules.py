@@ -28,7 +28,7 @@ SENTENCES = {
     "MitName": rf"mit license|{_NAMED}mit",
     "MitGrant": r"permission is hereby granted free of charge to any person obtaining a copy",
     "MitKeepNotice": r"this permission notice (?:\w+ ){0,4}shall be included in all copies",
-    "IscGrant": r"permission to use copy modify and (?:or )?distribute this software for any purpose",
+    "IscGrant": r"permission to use copy modify and (?:or )?distribute this software for any",
     "IscKeepNotice": r"this permission notice appear in all copies",
     "BsdGrant": r"redistribution and use in source and binary forms with or without modification",
     "BsdSource": r"redistributions of source code must retain",
@@ -73,7 +73,7 @@ CATEGORIES = ("public-domain", "permissive", "copyleft", "restricted", "propriet
 
 
 class Rule(NamedTuple):
-    """A licence, and the sentences that must follow one another. A final ``?`` makes one optional."""
+    """A licence, and the sentences that must follow one another; ``?`` marks an optional one."""
 
     license: str
     category: str

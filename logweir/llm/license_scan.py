@@ -6,6 +6,7 @@ of identifiers is matched against ordered rules. Wrapping, comment marks and cas
 difference, but an added or missing clause does.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -50,9 +51,8 @@ def scan(
 
     def judge(ids: Column) -> Column:
         is_known = F.exists(ids, lambda own: own != UNKNOWN)
-        return F.when(is_known, let(_matching(ids, rules), lambda found: _verdict(ids, found))).otherwise(
-            _findings(ids, F.array(), F.lit("none"))
-        )
+        verdict = let(_matching(ids, rules), lambda found: _verdict(ids, found))
+        return F.when(is_known, verdict).otherwise(_findings(ids, F.array(), F.lit("none")))
 
     text, findings = F.col("text"), private_name("findings")
     ids = F.when(_is_legal(text), _sentence_ids(text, sentences)).otherwise(F.array())
@@ -96,7 +96,7 @@ def _matching(ids: Column, rules: Sequence[Rule]) -> Column:
     """The rules that match. Each leaves a gap in place of its sentences, which no other spans."""
 
     def as_row(rule: Rule) -> Column:
-        steps = [f"(?:<{own[:-1]}>)?" if own[-1] == "?" else f"<{own}>" for own in rule.sentences.split()]
+        steps = [re.sub(r"[^?]+", r"(?:<\g<0>>)", own) for own in rule.sentences.split()]
         return F.struct(
             F.lit(rule.license).alias("license"),
             F.lit(license_rules.CATEGORIES.index(rule.category)).alias("strictness"),

@@ -113,8 +113,9 @@ def search(
 def _blocks(vectors: DataFrame, rows: int, max_copies: int | None) -> tuple[DataFrame, int]:
     """The usable vectors in quantised blocks of about ``rows``, and how many numbers those take."""
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
+    non_zero = F.exists("embedding", lambda value: value != 0)
     usable = Snapshot(
-        vectors.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda v: v != 0))
+        vectors.where(F.col("vec_id").isNotNull() & finite & non_zero)
         .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
         .agg(F.min("embedding").alias("embedding")),
         rows=F.count("*"),
@@ -182,7 +183,7 @@ class _Best:
             yield from ((query_id, -negated_id, score) for score, negated_id in heap)
 
     def _survivors(self, rows: slice, block: _Block) -> np.ndarray:
-        """Which pairs of these queries and a block's candidates the error bounds cannot rule out."""
+        """Which pairs of these queries and a block's candidates the bounds cannot rule out."""
         queries = self._queries
         fits = block.codes.shape[1] * _LARGEST_CODE**2 <= _EXACT_IN_FLOAT
         kind = np.float32 if fits else np.float64

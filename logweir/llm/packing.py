@@ -182,6 +182,7 @@ class _Packer:
                     pieces.append((*document, start, length, offset))
                     content.append(ids[: length * width])
                     offset, due = offset + length, due - length
-            padded = np.full(offset if offset.bit_count() == 1 else window, self.layout.pad_id, "<u4")
+            stored = offset if offset.bit_count() == 1 else window
+            padded = np.full(stored, self.layout.pad_id, "<u4")
             padded[:offset] = np.frombuffer(b"".join(content), self.dtype)
             yield sequence_id, offset, padded.tobytes(), pieces

@@ -28,7 +28,7 @@ _BYTE_CLASSES = {
     "white_space": string.whitespace.encode(),
     "beyond_ascii": bytes(range(128, 256)),
 }
-_IN_CLASS = np.array([[byte in own for byte in range(256)] for own in _BYTE_CLASSES.values()], float)
+_IN_CLASS = np.array([np.isin(range(256), list(own)) for own in _BYTE_CLASSES.values()], float)
 
 # Words up to this many bytes are mostly function words, in any language written with spaces.
 _SHORT_WORD = 3
@@ -36,7 +36,7 @@ _LONG_WORD = 20
 
 
 class Measures(NamedTuple):
-    """The features of a text. From ``short_words`` on they are shares of its words, lines, bytes."""
+    """The features of a text. From ``short_words`` on: shares of words, lines or bytes."""
 
     log_words: float
     log_words_per_line: float

@@ -31,7 +31,7 @@ class RoundRobin:
         return cls(window, tuple(lengths), tuple(weights), zeros, zeros)
 
     def boundaries(self, first_window: int) -> Iterator[list[int]]:
-        """The tokens that each queue has sent before each window from this one on, and at the end."""
+        """What each queue has sent before each window from this one on, and at the very end."""
         total = sum(self.lengths)
         position = min(first_window * self.window, total)
         state = self._last_round_within(position)

@@ -67,8 +67,10 @@ FORMAT_RULES = (
 RULES = GENERIC_RULES + FORMAT_RULES
 
 
-def scan(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFrame | None = None) -> DataFrame:
-    """Add ``secrets``, or replace it: the ``kind``, ``start`` and ``end`` of each match in ``text``.
+def scan(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFrame | None = None
+) -> DataFrame:
+    """Add or replace ``secrets``: the ``kind``, ``start`` and ``end`` of each match in ``text``.
 
     Places are code points from 0, the end excluded. Matches are ordered by start and then by rule;
     those of different rules may overlap. A null text has none. Each row is searched by itself, even

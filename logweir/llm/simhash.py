@@ -36,8 +36,8 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     A text with too few words is one shingle, and one without words has fingerprint 0.
     """
     words = text.lower().split()
-    shifted = [itertools.islice(words, skip, None) for skip in range(min(shingle_words, len(words)))]
-    shingles = map(b" ".join, zip(*shifted))
+    skips = range(min(shingle_words, len(words)))
+    shingles = map(b" ".join, zip(*[itertools.islice(words, skip, None) for skip in skips]))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, itertools.repeat(_SEED)), "<u8")
     votes = np.zeros(64, np.int64)
     for start in range(0, len(hashes), _HASHES_AT_ONCE):

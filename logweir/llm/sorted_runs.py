@@ -50,7 +50,7 @@ class SortedRuns(Snapshot):
 
 
 def _joined_up(marked: DataFrame) -> DataFrame:
-    """Give the later parts of a divided run the rank of its first. There is one per task at most."""
+    """Give the later parts of a divided run the rank of its first. A task has one at most."""
     edges = marked.where(F.col("edge").isNotNull()).select("rank", "edge").collect()
     opened: dict[str, int] = {}
     for rank, key in sorted(edges):

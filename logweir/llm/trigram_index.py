@@ -22,7 +22,8 @@ def postings(docs: DataFrame, vocabulary: Collection[str] | None = None) -> Data
     found = F.regexp_extract_all("text", F.lit(f"(?i)(?=({wanted}))"), 1)
     distinct = F.array_distinct(F.transform(F.array_distinct(found), F.lower))
     # Ahead of a plain explode, Spark would search each text once more to see if it has a trigram.
-    return docs.select(F.explode_outer(distinct).alias("trigram"), "doc_id").dropna(subset="trigram")
+    posted = docs.select(F.explode_outer(distinct).alias("trigram"), "doc_id")
+    return posted.dropna(subset="trigram")
 
 
 def candidates(index: DataFrame, queries: Mapping[str, Query]) -> DataFrame:

@@ -117,7 +117,8 @@ def read(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 
 def _read(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for chunk in tasks.chunks(*batch.columns) for row in zip(*chunk))
+    chunks = (chunk for batch in batches for chunk in tasks.chunks(*batch.columns))
+    rows = (row for chunk in chunks for row in zip(*chunk))
     held, size = [], 0
     for (file, _), split in itertools.groupby(rows, lambda row: row[1:]):
         for content in _reassemble(piece for piece, *_ in split):

@@ -55,7 +55,8 @@ def test_code_lengths_equal_a_byte_by_byte_coder(model, monkeypatch):
     texts = [prose(99), "", "k", "Unseen 😀 bytes", prose(98, syllables=OTHER_SYLLABLES)]
     training = [[text for _, text, own in TRAINING if text and own == lang] for lang in model.trees]
     expected = [[textbook_bits(own, text, 3) for own in training] for text in texts]
-    assert model.code_lengths([text.encode() for text in texts]) == pytest.approx(np.array(expected))
+    found = model.code_lengths([text.encode() for text in texts])
+    assert found == pytest.approx(np.array(expected))
 
 
 def test_a_pruned_model_is_still_a_distribution(spark):

@@ -16,7 +16,8 @@ MIT = [
     AS_IS,
 ]
 BSD = [
-    "Redistribution and use in source and binary forms, with or without modification, are permitted:",
+    "Redistribution and use in source and binary forms, with or without modification, are"
+    " permitted:",
     "1. Redistributions of source code must retain the above copyright notice.",
     "2. Redistributions in binary form must reproduce the above copyright notice.",
 ]

@@ -59,7 +59,8 @@ def test_sample_documents(spark, sample_dir):
 def test_near_copies_and_odd_rows(spark):
     texts = [*odd_rows(), *[(n, f"{prose(0, 900)} {prose(n, 3)}".title()) for n in range(60)]]
     found = simhash.group(with_clashing_columns(documents(spark, texts))).collect()
-    assert Counter((doc_id, own % 2**64, first) for doc_id, own, first in found) == brute_force(texts)
+    unsigned = [(doc_id, own % 2**64, first) for doc_id, own, first in found]
+    assert Counter(unsigned) == brute_force(texts)
 
 
 @pytest.mark.parametrize("max_distance, shard_size", [(2, 512), (2, 2), (3, 40), (0, 512)])

@@ -66,8 +66,9 @@ def test_derivatives_are_linked_and_keep_their_source(spark):
 
 
 def test_encodings_and_damage(spark):
+    chunked = b"2\r\n<p\r\n3;x\r\n>\xc3\xa9\r\n0\r\n\r\n"
     cases = [
-        (response(0, b"2\r\n<p\r\n3;x\r\n>\xc3\xa9\r\n0\r\n\r\n", "Transfer-Encoding: chunked"), "é"),
+        (response(0, chunked, "Transfer-Encoding: chunked"), "é"),
         (response(1, gzip.compress("é".encode()), "Content-Encoding: gzip"), "é"),
         (response(2, b"\xe9", "Content-Type: text/html; charset=ISO-8859-1"), "é"),
         (response(3, b"<meta charset=cp1252>\xe9", "Content-Type: text/html; charset=no"), "é"),
