@@ -20,7 +20,6 @@ from logweir.llm import (
     suffix_dedup,
     warc,
 )
-from logweir.llm.columns import let
 from logweir.sources import tables
 
 GOOD_ENOUGH = 0.5
@@ -81,20 +80,15 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences that mirror the mixture of sources."""
-    return pieces(packing.pack(read(spark, data_dir, "documents")))
+    sequences = packing.pack(read(spark, data_dir, "documents"))
+    return checked_pieces(sequences).drop("ids")
 
 
-def pieces(sequences: DataFrame) -> DataFrame:
-    """One row per piece of packed sequences, with the CRC-32 of its ids."""
-
-    def describe(ids: Column, piece: Column) -> Column:
-        own = F.substring(ids, 4 * piece["offset"] + 1, 4 * piece["length"])
-        return piece.withField("ids_crc32", F.crc32(own))
-
-    described = let(F.col("ids"), lambda ids: F.transform("pieces", lambda own: describe(ids, own)))
-    return sequences.select("sequence_id", F.inline(described)).select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source"
-    )
+def checked_pieces(sequences: DataFrame) -> DataFrame:
+    """One row per piece of packed sequences, with its ids and their CRC-32."""
+    place = ["doc_tokens", "sequence_id", "offset", "source"]
+    crc = F.crc32("ids").alias("ids_crc32")
+    return packing.pieces(sequences).select("doc_id", "start", "length", crc, *place, "ids")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

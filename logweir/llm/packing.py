@@ -17,11 +17,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.llm import tasks, tokens
-from logweir.llm.columns import utf8
+from logweir.llm.columns import let, utf8
 from logweir.llm.round_robin import RoundRobin
 from logweir.scratch import materialize
 
@@ -98,6 +98,16 @@ def pack(
     return tasks.map_groups(dealt, ["lane"], packer.fill, _SEQUENCES)
 
 
+def pieces(sequences: DataFrame) -> DataFrame:
+    """One row per piece of packed sequences, with the ``sequence_id`` and its own ``ids``."""
+
+    def with_own(ids: Column, piece: Column) -> Column:
+        return piece.withField("ids", F.substring(ids, 4 * piece.offset + 1, 4 * piece.length))
+
+    cut = let(F.col("ids"), lambda ids: F.transform("pieces", lambda piece: with_own(ids, piece)))
+    return sequences.select("sequence_id", F.inline_outer(cut))
+
+
 def _largest_sources(rows: DataFrame, limit: int) -> set[str]:
     sizes = rows.where(F.col("source").isNotNull()).groupBy("source").count()
     return {row["source"] for row in sizes.orderBy(F.desc("count"), "source").take(limit)}
