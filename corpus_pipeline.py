@@ -5,11 +5,13 @@ All but the last return the columns they were given, extra ones too, with ``n_ch
 date where they change a text. No stage minds nulls, repeated rows or an empty table.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweir import session
 from logweir.llm import decontamination, jobs, packing, quality, secret_scan, simhash
 from logweir.llm.columns import private_name
 from logweir.scratch import SnapshotSeries
@@ -39,8 +41,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack all rows, a null text as an empty one, and return one row per piece of a sequence."""
-    return jobs.pieces(packing.pack(docs))
+    """Pack all rows, a null text as an empty one, and return every piece with its token ids."""
+    return jobs.checked_pieces(packing.pack(docs))
 
 
 STAGES = [
@@ -67,3 +69,16 @@ def _edit_texts(docs: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> Data
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
     n_chars = F.when(length != F.col(before), length).otherwise(F.col("n_chars"))
     return edit(docs.withColumn(before, length)).withColumn("n_chars", n_chars).drop(before)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="a folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="the folder to write the packed pieces to")
+    args = parser.parse_args()
+    spark = session.start(config={"spark.ui.enabled": "false"})
+    run(spark, args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
