@@ -9,7 +9,8 @@ and others, 2008).
 A row for every byte would make each sort thirty times the size of the corpus, so suffixes start out
 in bundles, the segments of :mod:`logweir.llm.segments`. A segment that is alone with its label has
 only unique windows. Copies of a segment are folded into the first, since all their suffixes tie
-with its own. Hashes only ever prove windows different; every tie rests on comparing the bytes.
+with its own. What is left is bundled once more, more finely, and then ranked suffix by suffix.
+Hashes only ever prove windows different; every tie rests on comparing the bytes.
 """
 
 import math
@@ -30,6 +31,7 @@ from logweir.scratch import Snapshot, materialize
 _DOCUMENT = ["id", "text_hash"]
 _PLACE = [*_DOCUMENT, "start"]
 _SEGMENT = ["label", *_PLACE, "windows"]
+_SPELT = [*_SEGMENT, "bytes"]
 
 # Each sort is stored, so its shuffle files can go at once rather than at a garbage collection.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -39,17 +41,24 @@ _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tr
 class Doubling:
     """The length of a repeat, and how the work is divided. Only the first affects the result.
 
-    The first round compares up to ``first_prefix`` bytes. Segments with different labels share no
+    ``anchor_shares`` are the lengths of the anchors, as shares of a window, for each bundling. The
+    first round compares up to ``first_prefix`` bytes. Segments with different labels share no
     window, so labels are dealt into as many as ``max_waves`` waves that are ranked one after the
-    other, each with about ``windows_per_task`` for every shuffle partition. That limits the disk
+    other, each with about ``segments_per_task`` for every shuffle partition. That limits the disk
     space in use.
     """
 
     min_length: int = 100
+    anchor_shares: tuple[float, ...] = (0.6, 0.94)
     first_prefix: int = 32
-    windows_per_task: int = 150_000
+    segments_per_task: int = 150_000
     max_waves: int = 16
 
+    @property
+    def anchors(self) -> list[int]:
+        """The length of the anchors in each bundling."""
+        return [math.ceil(share * self.min_length) for share in self.anchor_shares]
+
     @property
     def lengths(self) -> list[int]:
         """The prefix lengths by which the rounds rank."""
@@ -70,7 +79,7 @@ def remove_repeats(docs: DataFrame, doubling: Doubling = Doubling()) -> DataFram
     Earlier is in a document of smaller ``doc_id``, or further up in the same one. Windows may
     overlap, never cross documents, and are judged on the input. Every row gets these columns, in
     place of any with the same names: ``n_bytes``, ``n_removed``, ``removed_spans`` (the maximal
-    runs, from 0, the end excluded) and ``kept``, which is binary since a cut may divide a character.
+    runs, from 0, the end excluded) and ``kept``, which is binary as a cut may divide a character.
 
     A null text is empty, and a null id counts as the largest. Rows equal in id and text are one
     document and get the same result. Different texts with one id are ordered by their hashes.
@@ -113,33 +122,46 @@ def _repeated_windows(texts: DataFrame, doubling: Doubling) -> DataFrame:
 
     The windows of a segment all overlap, so those two cover whatever the ones between them do.
     """
-    found = segments.find(texts, doubling.min_length, math.ceil(0.6 * doubling.min_length))
-    shared = SortedRuns(found, ["label"], _PLACE, _SEGMENT)
-    spelt = Snapshot(_with_bytes(shared.frame, texts, doubling.min_length))
+    length, (coarsest, *finer) = doubling.min_length, doubling.anchors
+    shared = SortedRuns(segments.find(texts, length, coarsest), ["label"], _PLACE, _SEGMENT)
+    spelt = Snapshot(_with_bytes(shared.frame, texts, length), segments=F.count("*"))
     shared.discard()
-    whole = [*_SEGMENT, "bytes"]
-    folded = SortedRuns(spelt.frame, ["label", "bytes"], _PLACE, whole, tied_only=False)
+    per_wave = doubling.segments_per_task * session.shuffle_width(texts.sparkSession)
+    waves = min(spelt.measured["segments"] // per_wave + 1, doubling.max_waves)
+    repeated = []
+    for number in range(waves):
+        wave = spelt.frame.where(skew.one_lane(F.lit(waves), "label") == number)
+        copies, rivals = _fold_copies(wave)
+        repeated.append(copies)
+        for anchor in finer:
+            coarser = rivals
+            copies, rivals = _fold_copies(_cut_finer(coarser.frame, length, anchor))
+            repeated.append(copies)
+            coarser.discard()
+        repeated.append(_tied_with_earlier(rivals.frame, doubling))
+        rivals.discard()
     spelt.discard()
+    return reduce(DataFrame.unionByName, repeated)
+
+
+def _fold_copies(spelt: DataFrame) -> tuple[DataFrame, SortedRuns]:
+    """The later copies among some segments, and the first ones that still share their label."""
+    folded = SortedRuns(spelt, ["label", "bytes"], _PLACE, _SPELT, tied_only=False)
     last_start = (F.col("start") + F.col("windows") - 1).alias("last_start")
     copies = materialize(folded.frame.where(~F.col("first")).select(*_PLACE, last_start))
-    rivals = SortedRuns(folded.frame.where("first").select(*whole), ["label"], _PLACE, whole)
+    rivals = SortedRuns(folded.frame.where("first").select(*_SPELT), ["label"], _PLACE, _SPELT)
     folded.discard()
+    return copies, rivals
 
-    # Segments are numbered in the order of the corpus, so a smaller position is an earlier one.
-    in_order = rivals.frame.select(*whole).orderBy(*_PLACE)
-    numbered = Snapshot(
-        in_order.withColumn("segment", F.monotonically_increasing_id()),
-        windows=F.zeroifnull(F.sum("windows")),
+
+def _cut_finer(spelt: DataFrame, length: int, anchor: int) -> DataFrame:
+    wholes = spelt.selectExpr("bytes AS text", *_DOCUMENT, "start AS base", "bytes")
+    own_bytes = F.substring("bytes", F.col("start") + 1, F.col("windows") + length - 1)
+    return (
+        segments.find(wholes, length, anchor)
+        .withColumns({"bytes": own_bytes, "start": F.col("base") + F.col("start")})
+        .select(*_SPELT)
     )
-    rivals.discard()
-    per_wave = doubling.windows_per_task * session.shuffle_width(texts.sparkSession)
-    waves = min(math.ceil(numbered.measured["windows"] / per_wave), doubling.max_waves)
-    ranked = [
-        _tied_with_earlier(numbered.frame.where(skew.one_lane(F.lit(waves), "label") == n), doubling)
-        for n in range(waves)
-    ]
-    numbered.discard()
-    return reduce(DataFrame.unionByName, ranked, copies)
 
 
 def _with_bytes(found: DataFrame, texts: DataFrame, min_length: int) -> DataFrame:
@@ -159,8 +181,27 @@ def _with_bytes(found: DataFrame, texts: DataFrame, min_length: int) -> DataFram
     return joined.select(*_DOCUMENT, F.inline_outer(spelt))
 
 
-def _tied_with_earlier(numbered: DataFrame, doubling: Doubling) -> DataFrame:
+def _tied_with_earlier(spelt: DataFrame, doubling: Doubling) -> DataFrame:
     """Rank the suffixes of these segments by prefix doubling, and report the repeated windows."""
+    # Segments are numbered in the order of the corpus, so a smaller position is an earlier one.
+    in_order = spelt.select(*_SPELT).orderBy(*_PLACE)
+    numbered = Snapshot(in_order.withColumn("segment", F.monotonically_increasing_id()))
+    ranks = _rank_windows(numbered.frame, doubling)
+    in_segment = (F.col("position") % doubling.stride).cast("int")
+    repeated = materialize(
+        ranks.frame.where(~F.col("first"))
+        .groupBy(F.expr(f"position div {doubling.stride}").alias("segment"))
+        .agg(F.min(in_segment).alias("low"), F.max(in_segment).alias("high"))
+        .join(numbered.frame, "segment")
+        .selectExpr(*_DOCUMENT, "start + high AS last_start", "start + low AS start")
+    )
+    ranks.discard()
+    numbered.discard()
+    return repeated
+
+
+def _rank_windows(numbered: DataFrame, doubling: Doubling) -> SortedRuns:
+    """The part of the suffix array that is still tied after the last round of doubling."""
     length, *longer = doubling.lengths
     offset = F.col("offset")
     prefixes = (
@@ -177,24 +218,14 @@ def _tied_with_earlier(numbered: DataFrame, doubling: Doubling) -> DataFrame:
     for target in longer:
         if not ranks.has_ties():
             break
-        pairs = _rank_pairs(ranks.frame, target - length, doubling.stride).where(
-            _is_needed(F.col("position") % doubling.stride, target, doubling)
-        )
-        former = ranks
-        ranks = SortedRuns(pairs, ["head", "tail"], ["position"], ["position", "windows"])
-        former.discard()
+        is_needed = _is_needed(F.col("position") % doubling.stride, target, doubling)
+        step = target - length
+        pairs = Snapshot(_rank_pairs(ranks.frame, step, doubling.stride).where(is_needed))
+        ranks.discard()
+        ranks = SortedRuns(pairs.frame, ["head", "tail"], ["position"], ["position", "windows"])
+        pairs.discard()
         length = target
-
-    in_segment = (F.col("position") % doubling.stride).cast("int")
-    repeated = materialize(
-        ranks.frame.where(~F.col("first"))
-        .groupBy(F.expr(f"position div {doubling.stride}").alias("segment"))
-        .agg(F.min(in_segment).alias("low"), F.max(in_segment).alias("high"))
-        .join(numbered, "segment")
-        .selectExpr(*_DOCUMENT, "start + high AS last_start", "start + low AS start")
-    )
-    ranks.discard()
-    return repeated
+    return ranks
 
 
 def _rank_pairs(ranks: DataFrame, step: int, stride: int) -> DataFrame:

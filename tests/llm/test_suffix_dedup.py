@@ -62,7 +62,7 @@ def test_boundaries_hot_passages_and_odd_rows(spark):
 
 @pytest.mark.parametrize(
     "doubling",
-    [Doubling(13, first_prefix=2), Doubling(10, first_prefix=5, windows_per_task=1, max_waves=2)],
+    [Doubling(13, first_prefix=2), Doubling(10, first_prefix=5, segments_per_task=1, max_waves=2)],
     ids=["uneven rounds", "two waves"],
 )
 def test_random_texts_over_two_letters(spark, doubling):
