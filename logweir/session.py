@@ -12,6 +12,9 @@ from pyspark.sql import SparkSession
 # cores idle on a small table or micro-batch.
 FINE_SPLITS = {"spark.sql.files.openCostInBytes": "256k"}
 
+# For steps whose results are stored: free their shuffle files at once, not at a garbage collection.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def start(name: str = "logweir", config: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session for log jobs. The master and its resources come from ``spark-submit``."""
