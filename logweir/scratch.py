@@ -6,6 +6,8 @@ any executor, and tells the planner their true size when it chooses how to join
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -19,6 +21,9 @@ _SHORT_LIVED = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 
+# The snapshots made within the innermost call of settle().
+_intermediates: ContextVar[list["Snapshot"]] = ContextVar("intermediates")
+
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """Return an unused path in the shared folder."""
@@ -41,6 +46,7 @@ class Snapshot:
             frame = frame.observe(observation, *named)
         frame.write.options(**_SHORT_LIVED).parquet(self._folder.uri)
         self._folder.remove_at_exit()
+        _intermediates.get([]).append(self)
         self.frame = spark.read.schema(frame.schema).parquet(self._folder.uri)
         self.measured = observation.get if aggregates else {}
 
@@ -68,6 +74,20 @@ def materialize(frame: DataFrame) -> DataFrame:
     return Snapshot(frame).frame
 
 
+def settle(compute: Callable[..., DataFrame], *arguments: object) -> Snapshot:
+    """Store ``compute(*arguments)``, and free every snapshot that was made on the way to it."""
+    made: list[Snapshot] = []
+    outer = _intermediates.set(made)
+    try:
+        frame = compute(*arguments)
+    finally:
+        _intermediates.reset(outer)
+    result = Snapshot(frame)
+    for snapshot in made:
+        snapshot.discard()
+    return result
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but quicker for a small result that no join needs the size of."""
     spark = frame.sparkSession

@@ -27,6 +27,14 @@ def test_a_snapshot_lies_in_the_shared_folder_until_discarded(spark):
     assert set(shared.iterdir()) == before
 
 
+def test_settling_a_result_frees_the_snapshots_that_led_to_it(spark):
+    shared, earlier = Path(spark.conf.get("spark.checkpoint.dir")), scratch.Snapshot(spark.range(5))
+    before = set(shared.iterdir())
+    result = scratch.settle(lambda rows: scratch.materialize(rows).limit(3), earlier.frame)
+    assert (result.frame.count(), earlier.frame.count()) == (3, 5)
+    assert len(set(shared.iterdir()) - before) == 1
+
+
 def test_an_iteration_keeps_only_its_latest_state(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before, states, frame = set(shared.iterdir()), scratch.SnapshotSeries(), spark.range(1)
