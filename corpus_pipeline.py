@@ -11,10 +11,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir import session
+from logweir import scratch, session
 from logweir.llm import decontamination, jobs, packing, quality, secret_scan, simhash
 from logweir.llm.columns import private_name
-from logweir.scratch import SnapshotSeries
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,9 +55,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, writing each result as Parquet for the next to read."""
-    docs, results = jobs.read(spark, sf_dir, "documents"), SnapshotSeries()
+    docs, previous = jobs.read(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        docs = results.store(stage(spark, docs, sf_dir)).frame
+        result = scratch.settle(stage, spark, docs, sf_dir)
+        if previous:
+            previous.discard()
+        docs, previous = result.frame, result
     return docs
 
 
