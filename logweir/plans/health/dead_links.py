@@ -6,20 +6,19 @@ from pyspark.sql import functions as F
 from logweir.catalog import job
 from logweir.functions import clock, measures, urls
 from logweir.operators import edits, ordering, parsing, skew, visits
-from logweir.plans.reports import weekday
 from logweir.scratch import materialize
 from logweir.sources import tables
 
 
 def worst_endpoints(records: DataFrame, limit: int = 10) -> DataFrame:
     """The endpoints with the most 404s on each weekday, and their share of that weekday's 404s."""
-    counts = (
+    counts = materialize(
         records.where(measures.is_not_found())
         .groupBy("day_of_week", "endpoint")
         .agg(F.count("*").alias("count"), measures.hosts())
     )
     top = ordering.top_per_group(counts, ["day_of_week"], [F.desc("count"), "endpoint"], limit)
-    totals = weekday.status_counts(records).withColumnRenamed("count", "weekday_count")
+    totals = counts.groupBy("day_of_week").agg(F.sum("count").alias("weekday_count"))
     share = (F.col("count") / F.col("weekday_count")).alias("weekday_share")
     return top.join(totals, "day_of_week").select(
         "day_of_week", "rank", "endpoint", "count", "hosts", share

@@ -16,15 +16,17 @@ _ATTEMPTS = 8
 
 def host_profiles(records: DataFrame) -> DataFrame:
     """Each known host's requests, distinct endpoints per request, 404 share and active dates."""
-    return (
-        parsing.with_date(records.where(measures.has_host()))
-        .groupBy("host")
-        .agg(
-            measures.requests(),
-            (F.count_distinct("endpoint") / F.count("*")).alias("endpoint_ratio"),
-            measures.share(measures.is_not_found()).alias("not_found_share"),
-            F.count_distinct("log_date").alias("active_days"),
-        )
+    dated = parsing.with_date(records.where(measures.has_host()))
+    # Two distinct counts in one aggregation would triple every row.
+    activity = dated.groupBy("host").agg(
+        measures.requests(),
+        measures.share(measures.is_not_found()).alias("not_found_share"),
+        F.count_distinct("log_date").alias("active_days"),
+    )
+    variety = dated.groupBy("host").agg(F.count_distinct("endpoint").alias("endpoints"))
+    ratio = (F.col("endpoints") / F.col("requests")).alias("endpoint_ratio")
+    return activity.join(variety, "host").select(
+        "host", "requests", ratio, "not_found_share", "active_days"
     )
 
 

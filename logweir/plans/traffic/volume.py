@@ -19,19 +19,28 @@ _BANDS_PER_E_FOLD = 1000
 def daily_summary(records: DataFrame) -> DataFrame:
     """Each date's requests, audience, bytes and errors, with a trailing seven-day average.
 
-    Dates without requests have no row, but count as 0 in the average.
+    Dates without requests have no row, but count as 0 in the average. Hosts and endpoints are
+    counted apart, each from its own columns, because two distinct counts at once triple every row.
     """
-    daily = (
-        parsing.with_date(records)
-        .groupBy("log_date")
+    dated, counts = parsing.with_date(records), ("requests", "not_found", "server_errors")
+    audience = (
+        dated.groupBy("log_date", "host")
         .agg(
             measures.requests(),
-            measures.hosts(),
-            F.count_distinct(measures.known("endpoint")).alias("endpoints"),
-            measures.total_bytes(),
             measures.not_found(),
             measures.server_errors(),
+            measures.total_bytes(),
         )
+        .groupBy("log_date")
+        .agg(
+            *measures.sums(*counts),
+            measures.summed_bytes(),
+            F.count_if(measures.has_host()).alias("hosts"),
+        )
+    )
+    endpoints = F.count_distinct(measures.known("endpoint")).alias("endpoints")
+    daily = audience.join(dated.groupBy("log_date").agg(endpoints), "log_date").select(
+        "log_date", "requests", "hosts", "endpoints", "total_bytes", "not_found", "server_errors"
     )
     return timeline.with_trailing(daily, 7, (F.sum("requests") / 7).alias("avg_requests_7d"))
 

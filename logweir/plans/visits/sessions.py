@@ -62,31 +62,57 @@ def entries_and_exits(
     records: DataFrame, gap_seconds: int = visits.SESSION_GAP_SECONDS
 ) -> DataFrame:
     """How many sessions begin at each endpoint, end there, and never go anywhere else."""
-    requests = visits.page_requests(records).withColumns(
-        {
-            "entry": F.struct("second", "endpoint"),
-            "exit": F.struct("second", "endpoint"),
-            "smallest": F.col("endpoint"),
-            "largest": F.col("endpoint"),
-        }
+
+    def find_ends(host_records: DataFrame, are_hot: bool) -> DataFrame:
+        method = _ends_by_slot if are_hot else _ends_by_window
+        return method(visits.page_requests(host_records), gap_seconds)
+
+    return (
+        skew.isolate_hot(records, "host", find_ends)
+        .groupBy("endpoint")
+        .agg(
+            F.count_if("is_entry").alias("entries"),
+            F.count_if("is_exit").alias("exits"),
+            F.count_if(F.col("is_exit") & F.col("is_bounce")).alias("bounces"),
+        )
+        .withColumn("bounce_rate", F.try_divide("bounces", "entries"))
     )
+
+
+def _ends_by_window(requests: DataFrame, gap_seconds: int) -> DataFrame:
+    """The first and last request of each session, from their neighbours in time."""
+    in_time, second = Window.partitionBy("host").orderBy("second", "endpoint"), F.col("second")
+    is_entry = F.coalesce(second - F.lag(second).over(in_time) > gap_seconds, F.lit(True))
+    is_exit = F.coalesce(F.lead(second).over(in_time) - second > gap_seconds, F.lit(True))
+    has_moved = F.col("endpoint") != F.lag("endpoint").over(in_time)
+    still_at_entry = F.last(F.when(is_entry, True).when(has_moved, False), ignorenulls=True)
+    return requests.select(
+        "endpoint",
+        is_entry.alias("is_entry"),
+        is_exit.alias("is_exit"),
+        still_at_entry.over(in_time.rowsBetween(Window.unboundedPreceding, 0)).alias("is_bounce"),
+    ).where("is_entry OR is_exit")
+
+
+def _ends_by_slot(requests: DataFrame, gap_seconds: int) -> DataFrame:
+    """The same, from the extremes of each slot, so that only those meet in one task."""
+    timed, endpoint = F.struct("second", "endpoint"), F.col("endpoint")
+    compared = {"entry": timed, "exit": timed, "smallest": endpoint, "largest": endpoint}
     extremes = [
         *[F.min(name).alias(name) for name in ("entry", "smallest")],
         *[F.max(name).alias(name) for name in ("exit", "largest")],
     ]
-    spans = visits.slot_spans(requests, gap_seconds, *extremes)
+    spans = visits.slot_spans(requests.withColumns(compared), gap_seconds, *extremes)
     ends = F.posexplode(F.array("entry.endpoint", "exit.endpoint")).alias("end_no", "endpoint")
-    is_entry, is_bounce = F.col("end_no") == 0, F.col("smallest") == F.col("largest")
     return (
         visits.merge_spans(spans, gap_seconds, *extremes)
         .select("*", ends)
-        .groupBy("endpoint")
-        .agg(
-            F.count_if(is_entry).alias("entries"),
-            F.count_if(~is_entry).alias("exits"),
-            F.count_if(is_entry & is_bounce).alias("bounces"),
+        .selectExpr(
+            "endpoint",
+            "end_no = 0 AS is_entry",
+            "end_no = 1 AS is_exit",
+            "smallest = largest AS is_bounce",
         )
-        .withColumn("bounce_rate", F.try_divide("bounces", "entries"))
     )
 
 

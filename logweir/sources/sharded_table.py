@@ -71,7 +71,7 @@ class ShardedTable:
         shard: Column | None = None,
         totals: Mapping[str, str] | None = None,
     ) -> None:
-        self._shard = F.lit(0) if shard is None else shard
+        self._shard = shard
         self._totals = dict(totals or {})
         self._spark = spark
         self._root = storage.Location(spark, path)
@@ -139,8 +139,10 @@ class ShardedTable:
     def _write(self, rows: DataFrame, tier: int | None) -> Layer:
         folder = f"rows/{uuid.uuid4().hex}"
         target = self._root / folder
-        sharded = rows.select(*self._schema.fieldNames()).withColumn("shard", self._shard)
-        sharded.hint("rebalance", "shard").write.partitionBy("shard").parquet(target.uri)
+        sharded = rows.select(*self._schema.fieldNames(), F.lit(0).alias("shard"))
+        if self._shard is not None:
+            sharded = sharded.withColumn("shard", self._shard).hint("rebalance", "shard")
+        sharded.write.partitionBy("shard").parquet(target.uri)
         names = [name for name in target.names() if name.startswith("shard=")]
         layer = Layer(folder, [int(name.removeprefix("shard=")) for name in names], tier)
         self._last_needed |= dict.fromkeys([folder, *layer.places()], self.commit.number + 1)

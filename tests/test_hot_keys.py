@@ -43,6 +43,7 @@ def test_every_row_is_either_hot_or_ordinary(spark, narrow_lanes, monkeypatch):
     "name",
     [
         "host_sessions",
+        "entry_exit_endpoints",
         "endpoint_transitions",
         "not_found_source_pages",
         "periodic_pollers",

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from logweir.functions import clock
 from logweir.operators import framing, visits
+from logweir.plans.models import segments
 from logweir.plans.reports import detail, weekday
+from logweir.plans.traffic import volume
 from logweir.plans.visits import sessions
 from logweir.sources import tables
 from logweir.streaming import time_windows
@@ -73,3 +75,11 @@ def test_later_filters_do_not_parse_a_line_again(unpacked, consumer):
 @pytest.mark.parametrize("analysis", [visits.steps, sessions.sessions])
 def test_ordinary_hosts_are_shuffled_once(records, analysis):
     assert plan(analysis(records)).count("Exchange") == 1
+
+
+@pytest.mark.parametrize(
+    "analysis", [sessions.entries_and_exits, volume.daily_summary, segments.host_profiles]
+)
+def test_aggregating_neither_sorts_nor_multiplies_the_log(records, analysis):
+    text = plan(analysis(records))
+    assert "SortAggregate" not in text and "Expand" not in text
