@@ -74,8 +74,9 @@ def scan(
 
     Places are code points from 0, the end excluded. Matches are ordered by start and then by rule;
     those of different rules may overlap. A null text has none. Each row is searched by itself, even
-    if its ``doc_id`` is null or repeated. ``index`` is a stored :func:`trigram_index.postings` of
-    these documents; by default one is built for the rules' trigrams alone.
+    if its ``doc_id`` is repeated, and with every rule if that is null. ``index`` is a stored
+    :func:`trigram_index.postings` of these documents; by default one is built for the rules'
+    trigrams alone. The texts stay in place if candidates are few or ``docs`` is bucketed by id.
     """
     return _with_secrets(docs, "secrets", rules, index)
 
@@ -103,18 +104,16 @@ def _with_secrets(
         if index is None:
             vocabulary = set().union(*(query.trigrams() for query in selective.values()))
             index = trigram_index.postings(docs, vocabulary)
-        # Stored, so that Spark knows its size and leaves the texts in place if it is small.
         suspects = materialize(trigram_index.candidates(index, selective)).toDF(key, suspected)
-        docs = docs.join(suspects, F.col("doc_id").eqNullSafe(F.col(key)), "left")
-
-    nothing = F.array().cast(_SECRETS)
-    found = [
-        F.when(
-            F.array_contains(suspected, rule.kind) if rule.kind in selective else F.lit(True),
-            F.coalesce(_matches(F.col("text"), rule, number), nothing),
-        ).otherwise(nothing)
-        for number, rule in enumerate(rules)
-    ]
+        docs = docs.join(suspects, F.col("doc_id") == F.col(key), "left")
+
+    nothing, found = F.array().cast(_SECRETS), []
+    for number, rule in enumerate(rules):
+        matches = _matches(F.col("text"), rule, number)
+        if rule.kind in selective:
+            is_candidate = F.col("doc_id").isNull() | F.array_contains(suspected, rule.kind)
+            matches = F.when(is_candidate, matches)
+        found.append(F.coalesce(matches, nothing))
     secrets = F.transform(
         F.sort_array(F.concat(nothing, *found)),
         lambda own: F.struct(*[own[field].alias(field) for field in ("kind", "start", "end")]),
