@@ -6,16 +6,28 @@ it gives, for each word, the longest such run that ends there, in constant amort
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
+
+from logweir.llm.ranges import Range
 
 Item = tuple[str | None, Sequence[bytes]]
 
 _ROOT = 0
 
 
+class Hits(NamedTuple):
+    """Where windows lie, the items they are from, and the longest quotation of one item."""
+
+    ranges: list[Range]
+    items: set[str | None]
+    longest: int
+
+
 class SuffixAutomaton:
     """A *window* is ``window`` consecutive words of an item, or all the words of a shorter one."""
 
     def __init__(self, items: Sequence[Item], window: int) -> None:
+        self._window = window
         self._moves: list[dict[bytes, int]] = [{}]
         self._link = [-1]
         self._longest = [0]
@@ -38,17 +50,19 @@ class SuffixAutomaton:
             self._shortest[state] = min([self._shortest[link], *self._windows.get(state, ())])
             self._next_marked[state] = link if link in self._windows else self._next_marked[link]
 
-    def search(self, words: Iterable[bytes]) -> tuple[list[tuple[int, int]], set[str | None]]:
-        """The ranges of ``words`` that are windows, and the items that those windows are from."""
-        ranges, found = [], set()
+    def search(self, words: Iterable[bytes]) -> Hits:
+        """Find the windows among ``words``."""
+        ranges, found, longest = [], set(), 0
         for end, state, matched in self._matches(words):
             while state != _ROOT:
                 for length in self._windows.get(state, ()):
                     if length <= matched:
                         ranges.append((end - length, end))
                         found.add((state, length))
+                        longest = max(longest, matched if length == self._window else length)
                 state = self._next_marked[state]
-        return ranges, set().union(*(self._windows[state][length] for state, length in found))
+        items = set().union(*(self._windows[state][length] for state, length in found))
+        return Hits(ranges, items, longest)
 
     def _matches(self, words: Iterable[bytes]) -> Iterator[tuple[int, int, int]]:
         """The end, state and length of each longest match that is long enough to hold a window."""

@@ -30,7 +30,10 @@ _NORMALISE = bytes(
 _WORD = re.compile(rb"[^ ]+")
 
 _SPANS = "array<struct<start: long, end: long>>"
-_FINDINGS = f"n_words long, n_hit long, hit_spans {_SPANS}, items array<string>, clean_text binary"
+_FINDINGS = (
+    f"n_words long, n_hit long, hit_spans {_SPANS}, items array<string>, longest_match long,"
+    " clean_text binary"
+)
 
 
 @dataclass(frozen=True)
@@ -56,6 +59,7 @@ def mark(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits()) -> Da
     - ``n_words``, and ``n_hit`` for the words inside hits;
     - ``hit_spans``: the maximal runs of such words, counted from 0, the end excluded;
     - ``items``: the ids of the items that were hit, as sorted strings;
+    - ``longest_match``: the most consecutive words of one item among the hits, or 0;
     - ``contaminated``: whether there is a hit and the coverage limit is reached;
     - ``clean_text``: the text without those runs.
 
@@ -64,15 +68,15 @@ def mark(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits()) -> Da
     """
     context = docs.sparkSession.sparkContext
     marked, passes = docs, SnapshotSeries()
-    spans, items = F.array().cast(_SPANS), F.array().cast("array<string>")
+    so_far = [F.array().cast(_SPANS), F.array().cast("array<string>"), F.lit(0)]
     shared = None
     for automaton in _automata(benchmark, limits):
         if shared is not None:
             marked = passes.store(marked).frame
             shared.destroy()
         shared = context.broadcast(automaton)
-        marked = tasks.annotate(marked, partial(_search, shared), _FINDINGS, spans, items)
-        spans, items = F.col("hit_spans"), F.col("items")
+        marked = tasks.annotate(marked, partial(_search, shared), _FINDINGS, *so_far)
+        so_far = [F.col("hit_spans"), F.col("items"), F.col("longest_match")]
     hit, share = F.col("n_hit"), Fraction(limits.coverage).limit_denominator()
     covered = hit * share.denominator >= F.col("n_words") * share.numerator
     return marked.withColumns(
@@ -109,19 +113,18 @@ def _automata(benchmark: DataFrame, limits: Limits) -> Iterator[SuffixAutomaton]
     yield SuffixAutomaton(items, limits.window)
 
 
-def _search(
-    automaton: Broadcast, texts: list[bytes], spans_so_far: list[list], items_so_far: list[list]
-) -> Iterator[tuple]:
-    for text, earlier_spans, earlier_items in zip(texts, spans_so_far, items_so_far):
+def _search(automaton: Broadcast, texts: list[bytes], *so_far: list) -> Iterator[tuple]:
+    for text, earlier_spans, earlier_items, earlier_longest in zip(texts, *so_far):
         normalised = text.translate(_NORMALISE)
         words = normalised.split()
-        ranges, items = automaton.value.search(words)
-        spans = merge(ranges + [(span["start"], span["end"]) for span in earlier_spans])
+        hits = automaton.value.search(words)
+        spans = merge(hits.ranges + [(span["start"], span["end"]) for span in earlier_spans])
         yield (
             len(words),
             sum(end - start for start, end in spans),
             spans,
-            sorted(items.union(earlier_items) - {None}),
+            sorted(hits.items.union(earlier_items) - {None}),
+            max(hits.longest, earlier_longest),
             _without(text, normalised, spans) if spans else None,
         )
 

@@ -81,6 +81,13 @@ def test_odd_rows_on_both_sides(spark):
     assert bag(found, *RESULT) == brute_force(texts, items)
 
 
+def test_the_longest_match_lies_within_one_item(spark):
+    items = frame(spark, [(1, f"{QUESTION} a b"), (2, "c d"), (3, "x y c d z")], ITEMS)
+    texts = [(1, f"{QUESTION} a b c d"), (2, "x y c d"), (3, QUESTION[3:])]
+    found = decontamination.mark(documents(spark, texts), items)
+    assert bag(found, "n_hit", "longest_match") == Counter([(17, 15), (2, 2), (0, 0)])
+
+
 def test_contaminated_documents_go_and_lesser_hits_are_cut(spark):
     quoted = QUESTION.upper().replace(" ", ",\n")
     texts = [(1, f"Q: {QUESTION}?"), (2, f"{prose(2, 300)} «x» {quoted}. End"), (3, "é"), (4, None)]
