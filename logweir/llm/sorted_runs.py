@@ -2,7 +2,7 @@
 
 The sort's ranges take in the order within a key, so a key that a third of all rows have is spread
 over many tasks. Each task ranks its own runs in one streaming pass. A run that crosses into the
-next task is joined up afterwards, from the first and last row of each task alone.
+next task is joined up afterwards, from the first and last run of each task alone.
 """
 
 from collections.abc import Iterator, Sequence
@@ -19,16 +19,18 @@ from logweir.llm import tasks
 from logweir.scratch import Snapshot
 
 _RANKS_PER_TASK = 1 << 40
-# ``edge`` spells out the key in the first and last row of each task, and is null elsewhere.
+# ``edge`` spells out the key of each task's first and last run, and is null in all other rows.
 _MARKS = "rank long, first boolean, edge string"
 
 
 class SortedRuns(Snapshot):
-    """The ``columns`` of a frame sorted by ``keys`` and then ``order``, with two more.
+    """The ``columns`` of a frame that is sorted by ``keys``, with ``rank`` and ``first``.
 
     ``rank`` is equal for equal keys, which must not be null, and rises with them. ``first`` marks
-    the first row of each key. With ``tied_only``, rows alone with their key are left out, except at
-    the ends of a task's range.
+    the row of each run that comes first by ``order``, or with ``any_first`` just one of them, which
+    is quicker. All other rows are kept, but a first row only if its run has more. With ``rivals``
+    it is kept instead if another run agrees with it in the leading key, and only first rows keep
+    their keys. The first rows at the ends of a task's range are kept in any case.
     """
 
     def __init__(
@@ -37,11 +39,19 @@ class SortedRuns(Snapshot):
         keys: Sequence[str],
         order: Sequence[str],
         columns: Sequence[str],
-        tied_only: bool = True,
+        any_first: bool = False,
+        rivals: bool = False,
     ) -> None:
-        in_order = frame.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+        # Spark copies binary values to compare them, but not strings. The cast changes no byte.
+        binary = [name for name, kind in frame.dtypes if kind == "binary"]
+        in_order = (
+            frame.withColumns({name: F.col(name).cast("string") for name in binary})
+            .repartitionByRange(*keys, *order)
+            .sortWithinPartitions(*keys, *([] if any_first else order))
+            .withColumns({name: F.col(name).cast("binary") for name in binary})
+        )
         output = f"{frame.select(*columns).schema.toNullable().toDDL()}, {_MARKS}"
-        super().__init__(tasks.map_batches(in_order, partial(_mark, keys, tied_only), output))
+        super().__init__(tasks.map_batches(in_order, partial(_mark, keys, rivals), output))
         self.frame = _joined_up(self.frame).drop("edge")
 
     def has_ties(self) -> bool:
@@ -68,30 +78,39 @@ def _joined_up(marked: DataFrame) -> DataFrame:
 
 
 def _mark(
-    keys: Sequence[str], tied_only: bool, batches: Iterator[pa.RecordBatch], schema: pa.Schema
+    keys: Sequence[str], rivals: bool, batches: Iterator[pa.RecordBatch], schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    def output(rows: pa.RecordBatch, ranks, firsts, edges: pa.Array) -> pa.RecordBatch:
-        carried = [rows[name] for name in schema.names[:-3]]
-        return pa.record_batch([*carried, ranks, firsts, edges], schema=schema)
+    carried = schema.names[:-3]
 
-    def edge(row: pa.RecordBatch, rank: int, first: bool) -> pa.RecordBatch:
-        return output(row, [rank], [first], [repr(row.select(keys).to_pylist())])
+    def edge(row: pa.RecordBatch, rank: int) -> pa.RecordBatch:
+        marks = [[rank], [True], [repr(row.select(keys).to_pylist())]]
+        return pa.record_batch([*row.select(carried).columns, *marks], schema=schema)
 
-    # The last row of a batch is held back, because only the next row shows whether it is alone.
-    held, rank, first = [], TaskContext.get().partitionId() * _RANKS_PER_TASK, True
-    at_start = True
+    # The first row of a batch's last run is held back until later rows show whether it stays.
+    held, held_stays, at_start = [], False, True
+    rank = TaskContext.get().partitionId() * _RANKS_PER_TASK
     for batch in batches:
         rows = pa.concat_batches([*held, batch])
-        changes = np.zeros(len(rows) - 1, bool)
-        for key in keys:
-            changes |= pc.not_equal(rows[key][1:], rows[key][:-1]).to_numpy(zero_copy_only=False)
-        firsts, ranks = np.r_[first, changes], rank + np.r_[0, np.cumsum(changes)]
-        wanted = ~(firsts[:-1] & changes & tied_only)
-        if at_start and len(wanted):
-            yield edge(rows[:1], rank, first)
+        repeats = [np.asarray(pc.equal(rows[key][1:], rows[key][:-1])) for key in keys]
+        firsts = np.r_[True, ~np.logical_and.reduce(repeats)]
+        ranks, heads = rank + np.cumsum(firsts) - 1, np.flatnonzero(firsts)
+        if rivals:
+            follows_rival = repeats[0][heads[1:] - 1]
+            stays = np.r_[follows_rival, False] | np.r_[False, follows_rival]
+        else:
+            stays = np.diff(heads, append=len(rows)) > 1
+        stays[0] |= held_stays
+
+        wanted = ~firsts
+        wanted[heads[:-1]] = stays[:-1]
+        if at_start and len(heads) > 1:
+            yield edge(rows[:1], rank)
             wanted[0] = at_start = False
         at = np.flatnonzero(wanted)
-        yield output(rows.take(at), ranks[at], firsts[at], pa.nulls(len(at), pa.string()))
-        held, rank, first = [rows[-1:]], int(ranks[-1]), bool(firsts[-1])
+        keyed = pa.array(at, mask=~firsts[at] & rivals)
+        own = [rows[name].take(keyed if name in keys else at) for name in carried]
+        no_edges = pa.nulls(len(at), pa.string())
+        yield pa.record_batch([*own, ranks[at], firsts[at], no_edges], schema=schema)
+        held, held_stays, rank = [rows.slice(heads[-1], 1)], stays[-1], int(ranks[-1])
     for row in held:
-        yield edge(row, rank, first)
+        yield edge(row, rank)

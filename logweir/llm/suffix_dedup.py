@@ -18,7 +18,7 @@ import operator
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from logweir import session
@@ -26,15 +26,12 @@ from logweir.llm import segments
 from logweir.llm.columns import let, private_name, utf8
 from logweir.llm.sorted_runs import SortedRuns
 from logweir.operators import skew
-from logweir.scratch import Snapshot, materialize
+from logweir.scratch import Snapshot, materialize, settle
 
 _DOCUMENT = ["id", "text_hash"]
 _PLACE = [*_DOCUMENT, "start"]
 _SEGMENT = ["label", *_PLACE, "windows"]
-_SPELT = [*_SEGMENT, "bytes"]
-
-# Each sort is stored, so its shuffle files can go at once rather than at a garbage collection.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SPELT = [*_PLACE, "windows", "bytes"]
 
 
 @dataclass(frozen=True)
@@ -91,14 +88,9 @@ def remove_repeats(docs: DataFrame, doubling: Doubling = Doubling()) -> DataFram
         F.xxhash64(utf8()).alias("text_hash"),
     ]
     key, spans = private_name("key"), private_name("spans")
-    with session.settings(docs.sparkSession, _FREE_SHUFFLES):
-        repeated = _repeated_windows(docs.select(utf8().alias("text"), *identity), doubling)
-        span = F.struct("start", (F.col("last_start") + doubling.min_length).alias("end"))
-        removed = materialize(
-            repeated.groupBy(*_DOCUMENT)
-            .agg(F.sort_array(F.collect_list(span)).alias("spans"))
-            .select(F.struct(*_DOCUMENT).alias(key), _maximal(F.col("spans")).alias(spans))
-        )
+    texts = docs.select(utf8().alias("text"), *identity)
+    with session.settings(docs.sparkSession, session.FREE_SHUFFLES):
+        removed = settle(_removed_spans, texts, doubling).frame.toDF(key, spans)
     runs = F.coalesce(spans, F.array())
     return (
         docs.withColumn(key, F.struct(*identity))
@@ -117,41 +109,49 @@ def remove_repeats(docs: DataFrame, doubling: Doubling = Doubling()) -> DataFram
     )
 
 
+def _removed_spans(texts: DataFrame, doubling: Doubling) -> DataFrame:
+    """Each document that loses anything, and its maximal removed runs."""
+    span = F.struct("start", (F.col("last_start") + doubling.min_length).alias("end"))
+    return (
+        _by_document(_repeated_windows(texts, doubling))
+        .agg(F.sort_array(F.collect_list(span)).alias("spans"))
+        .select(F.struct(*_DOCUMENT).alias("document"), _maximal(F.col("spans")).alias("spans"))
+    )
+
+
 def _repeated_windows(texts: DataFrame, doubling: Doubling) -> DataFrame:
     """For each segment with repeated windows, the ``start`` of the first and the ``last_start``.
 
     The windows of a segment all overlap, so those two cover whatever the ones between them do.
     """
     length, (coarsest, *finer) = doubling.min_length, doubling.anchors
-    shared = SortedRuns(segments.find(texts, length, coarsest), ["label"], _PLACE, _SEGMENT)
+    found = segments.find(texts, length, coarsest)
+    shared = SortedRuns(found, ["label"], _PLACE, _SEGMENT, any_first=True)
     spelt = Snapshot(_with_bytes(shared.frame, texts, length), segments=F.count("*"))
     shared.discard()
     per_wave = doubling.segments_per_task * session.shuffle_width(texts.sparkSession)
     waves = min(spelt.measured["segments"] // per_wave + 1, doubling.max_waves)
+    last_start = (F.col("start") + F.col("windows") - 1).alias("last_start")
     repeated = []
     for number in range(waves):
         wave = spelt.frame.where(skew.one_lane(F.lit(waves), "label") == number)
-        copies, rivals = _fold_copies(wave)
-        repeated.append(copies)
+        folds = [_fold_copies(wave)]
         for anchor in finer:
-            coarser = rivals
-            copies, rivals = _fold_copies(_cut_finer(coarser.frame, length, anchor))
-            repeated.append(copies)
-            coarser.discard()
-        repeated.append(_tied_with_earlier(rivals.frame, doubling))
-        rivals.discard()
+            folds.append(_fold_copies(_cut_finer(folds[-1].where("first"), length, anchor)))
+        repeated.append(_tied_with_earlier(folds[-1].where("first"), doubling))
+        repeated += [fold.where("NOT first").select(*_PLACE, last_start) for fold in folds]
     spelt.discard()
     return reduce(DataFrame.unionByName, repeated)
 
 
-def _fold_copies(spelt: DataFrame) -> tuple[DataFrame, SortedRuns]:
-    """The later copies among some segments, and the first ones that still share their label."""
-    folded = SortedRuns(spelt, ["label", "bytes"], _PLACE, _SPELT, tied_only=False)
-    last_start = (F.col("start") + F.col("windows") - 1).alias("last_start")
-    copies = materialize(folded.frame.where(~F.col("first")).select(*_PLACE, last_start))
-    rivals = SortedRuns(folded.frame.where("first").select(*_SPELT), ["label"], _PLACE, _SPELT)
-    folded.discard()
-    return copies, rivals
+def _fold_copies(spelt: DataFrame) -> DataFrame:
+    """The later copies among some segments, and the ``first`` ones that still share their label."""
+    return SortedRuns(spelt, ["label", "bytes"], _PLACE, _SPELT, rivals=True).frame
+
+
+def _by_document(rows: DataFrame) -> GroupedData:
+    """A document's rows lie scattered, so grouping them before the shuffle would gain nothing."""
+    return rows.repartition(*_DOCUMENT).groupBy(*_DOCUMENT)
 
 
 def _cut_finer(spelt: DataFrame, length: int, anchor: int) -> DataFrame:
@@ -160,13 +160,13 @@ def _cut_finer(spelt: DataFrame, length: int, anchor: int) -> DataFrame:
     return (
         segments.find(wholes, length, anchor)
         .withColumns({"bytes": own_bytes, "start": F.col("base") + F.col("start")})
-        .select(*_SPELT)
+        .select("label", *_SPELT)
     )
 
 
 def _with_bytes(found: DataFrame, texts: DataFrame, min_length: int) -> DataFrame:
     """Add each segment's ``bytes``, moving each text once however many segments it has."""
-    of_document = found.groupBy(*_DOCUMENT).agg(
+    of_document = _by_document(found).agg(
         F.collect_set(F.struct("start", "windows", "label")).alias("segments")
     )
 
@@ -202,6 +202,11 @@ def _tied_with_earlier(spelt: DataFrame, doubling: Doubling) -> DataFrame:
 
 def _rank_windows(numbered: DataFrame, doubling: Doubling) -> SortedRuns:
     """The part of the suffix array that is still tied after the last round of doubling."""
+
+    def rank(rows: DataFrame, keys: list[str], length: int) -> SortedRuns:
+        is_final = length == doubling.min_length
+        return SortedRuns(rows, keys, ["position"], ["position", "windows"], any_first=not is_final)
+
     length, *longer = doubling.lengths
     offset = F.col("offset")
     prefixes = (
@@ -214,7 +219,7 @@ def _rank_windows(numbered: DataFrame, doubling: Doubling) -> SortedRuns:
             "windows",
         )
     )
-    ranks = SortedRuns(prefixes, ["prefix"], ["position"], ["position", "windows"])
+    ranks = rank(prefixes, ["prefix"], length)
     for target in longer:
         if not ranks.has_ties():
             break
@@ -222,7 +227,7 @@ def _rank_windows(numbered: DataFrame, doubling: Doubling) -> SortedRuns:
         step = target - length
         pairs = Snapshot(_rank_pairs(ranks.frame, step, doubling.stride).where(is_needed))
         ranks.discard()
-        ranks = SortedRuns(pairs.frame, ["head", "tail"], ["position"], ["position", "windows"])
+        ranks = rank(pairs.frame, ["head", "tail"], target)
         pairs.discard()
         length = target
     return ranks
