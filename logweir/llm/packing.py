@@ -25,6 +25,9 @@ from logweir.llm.columns import let, utf8
 from logweir.llm.round_robin import RoundRobin
 from logweir.scratch import materialize
 
+# Bytes of text. Each distinct word among them is looked up only once.
+_TOKENISED_AT_ONCE = 6 << 20
+
 _QUEUED = "ids binary, doc_id long, source string, queue int, doc_tokens long, part int, place long"
 _DEALT = (
     "lane long, queue int, place long, doc_id long, source string, doc_tokens long, start long,"
@@ -125,15 +128,17 @@ def _enqueue(
     queue_of = {source: queue for queue, source in enumerate(queues)}
     part, filled = TaskContext.get().partitionId(), Counter()
 
-    def enqueue(text: bytes, doc_id: int | None, source: str | None) -> tuple:
-        ids = encoder.encode(text) + encoder.pack(end_id)
+    def enqueue(ids: bytes, doc_id: int | None, source: str | None) -> tuple:
+        ids += encoder.pack([end_id])
         queue, length = queue_of.get(source, queue_of[None]), len(ids) // encoder.dtype.itemsize
         filled[queue] += length
         return ids, doc_id, source, queue, length, part, filled[queue] - length
 
     for batch in batches:
-        for chunk in tasks.chunks(*batch.columns):
-            yield tasks.to_batch(map(enqueue, *chunk), schema)
+        for rows in tasks.slices(batch[0], _TOKENISED_AT_ONCE):
+            texts, *others = batch[rows].columns
+            columns = encoder.encode(texts), *(own.to_pylist() for own in others)
+            yield tasks.to_batch(map(enqueue, *columns), schema)
 
 
 @dataclass(frozen=True)

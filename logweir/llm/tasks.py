@@ -53,12 +53,17 @@ def to_batch(rows: Iterable[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(list(rows), pa.struct(schema)))
 
 
+def slices(texts: pa.Array, size: int) -> list[slice]:
+    """Runs of rows that each have about ``size`` bytes of text."""
+    run_no = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // size
+    starts = np.flatnonzero(np.diff(run_no, prepend=-1)).tolist()
+    return list(map(slice, starts, [*starts[1:], len(texts)]))
+
+
 def chunks(texts: pa.Array, *others: pa.Array) -> Iterator[list[list]]:
     """Cut parallel columns into runs of about ``CHUNK_BYTES`` of text, each column as a list."""
-    chunk_no = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // CHUNK_BYTES
-    starts = np.flatnonzero(np.diff(chunk_no, prepend=-1)).tolist()
-    for start, end in zip(starts, [*starts[1:], len(texts)]):
-        yield [column[start:end].to_pylist() for column in (texts, *others)]
+    for rows in slices(texts, CHUNK_BYTES):
+        yield [column[rows].to_pylist() for column in (texts, *others)]
 
 
 def annotate(

@@ -1,19 +1,33 @@
 """Token ids from a ready-made vocabulary file of the ``tokenizers`` library."""
 
 import os
-import struct
+import re
+import string
+from array import array
+from collections.abc import Iterable
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 DEFAULT_FILE = "word_bpe_49k.json"
 
-_CACHED_WORDS = 750_000
-_LONGEST_CACHED_WORD = 64
+_WORDS_PER_GENERATION = 340_000
+_LONGEST_REMEMBERED_WORD = 64
 
-# A tokenizer that gives this text the same ids whole and word by word drops white space.
-_PROBE = b" One two,  it's\n\n3 4\t(five) . six\r\n"
+# A plain word is made of these letters, and may have some of these marks at its end.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = "!#$%&*,.:;?"
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_MARKS}]*)")
+
+# The shortcuts are taken only for a tokenizer that gives this text the same ids with and without.
+_PROBE = " ".join(
+    [" One two,  it's\n\n3 4\t(five) . six\r\n", _LETTERS + _MARKS, *_LETTERS]
+    + [f"Word{mark}" for mark in _MARKS]
+).encode()
 
 
 def default_path() -> str:
@@ -21,22 +35,20 @@ def default_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
 
 
-class Encoder(dict[bytes, bytes]):
+class Encoder:
     """Turns texts into ids, packed as bytes of type ``dtype``.
 
-    If the tokenizer drops white space, as the default one does, the encoder remembers the ids of a
-    bounded number of words, which is ten times faster. Broadcast it, and a worker keeps that memory
-    from task to task; executors then need no copy of the file either.
+    If the tokenizer treats each word by itself, as the default one does, two shortcuts make it many
+    times faster: the ids of a bounded number of words are remembered, and plain words go straight
+    to its model. Broadcast the encoder, and a worker keeps its memory from task to task; executors
+    then need no copy of the file either.
     """
 
     def __init__(self, definition: str) -> None:
-        super().__init__()
         self._definition = definition
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() < 1 << 16 else "<u4")
-        self._by_word = self._whole(_PROBE) == b"".join(map(self._whole, _PROBE.split()))
+        self._words = words = _Words(Tokenizer.from_str(definition))
+        self.dtype, self.pack = words.dtype, words.pack
+        self._takes_shortcuts = self._word_by_word(pa.array([_PROBE])) == [words.whole(_PROBE)]
 
     @classmethod
     def from_file(cls, path: str) -> "Encoder":
@@ -45,24 +57,64 @@ class Encoder(dict[bytes, bytes]):
     def __reduce__(self) -> tuple:
         return type(self), (self._definition,)
 
+    def encode(self, texts: pa.BinaryArray) -> list[bytes]:
+        """The ids of each whole text, with no special tokens added."""
+        if self._takes_shortcuts:
+            return self._word_by_word(texts)
+        return [self._words.whole(text) for text in texts.to_pylist()]
+
+    def _word_by_word(self, texts: pa.BinaryArray) -> list[bytes]:
+        words = pc.ascii_split_whitespace(texts.cast(pa.string(), safe=False))
+        numbered = words.values.view(pa.binary()).dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
+        known = pa.array(list(map(self._words.__getitem__, distinct)), pa.binary())
+        of_words = pa.ListArray.from_arrays(words.offsets, known.take(numbered.indices))
+        return pc.binary_join(of_words, b"").to_pylist()
+
+
+class _Words(dict[bytes, bytes]):
+    """The ids of any word, remembered for the recent ones.
+
+    When the memory is full it becomes the older generation, from which words still in use return.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        super().__init__()
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self.dtype = np.dtype("H" if tokenizer.get_vocab_size() < 1 << 16 else "I")
+        self._tokenizer = tokenizer
+        self._model = tokenizer.model
+        self._spelling = {ord(letter): self._as_model_sees(letter) for letter in _LETTERS}
+        self._older: dict[bytes, bytes] = {}
+
     def __missing__(self, word: bytes) -> bytes:
-        ids = self._whole(word)
-        if len(word) <= _LONGEST_CACHED_WORD:
-            if len(self) >= _CACHED_WORDS:
-                self.clear()
+        ids = self._older.get(word) or self._new(word)
+        if len(self) >= _WORDS_PER_GENERATION:
+            self._older = self.copy()
+            self.clear()
+        if len(word) <= _LONGEST_REMEMBERED_WORD:
             self[word] = ids
         return ids
 
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a whole text, with no special tokens added."""
-        if self._by_word:
-            return b"".join(map(self.__getitem__, text.split()))
-        return self._whole(text)
-
-    def pack(self, *ids: int) -> bytes:
-        """Ids in the form that :meth:`encode` gives."""
-        return struct.pack(f"<{len(ids)}{self.dtype.char}", *ids)
+    def pack(self, ids: Iterable[int]) -> bytes:
+        return array(self.dtype.char, ids).tobytes()
 
-    def _whole(self, text: bytes) -> bytes:
+    def whole(self, text: bytes) -> bytes:
+        """The ids of a text, with no shortcut."""
         decoded = text.decode("utf-8", "replace")
-        return self.pack(*self._tokenizer.encode(decoded, add_special_tokens=False).ids)
+        return self.pack(self._tokenizer.encode(decoded, add_special_tokens=False).ids)
+
+    def _new(self, word: bytes) -> bytes:
+        if not (plain := _PLAIN_WORD.fullmatch(word.decode("utf-8", "replace"))):
+            return self.whole(word)
+        letters, marks = plain.groups()
+        if marks:
+            return self[word[: -len(marks)]] + self[word[-len(marks) :]]
+        tokens = self._model.tokenize(letters.translate(self._spelling))
+        return self.pack(map(attrgetter("id"), tokens))
+
+    def _as_model_sees(self, letter: str) -> str:
+        normaliser, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        letter = normaliser.normalize_str(letter) if normaliser else letter
+        return "".join(own for own, _ in splitter.pre_tokenize_str(letter)) if splitter else letter

@@ -2,11 +2,13 @@
 
 import itertools
 import math
+import random
 import zlib
 from collections import Counter, defaultdict
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -115,10 +117,15 @@ def test_a_schedule_can_be_taken_up_at_any_window(weights):
 
 
 @pytest.mark.parametrize("file", [tokens.DEFAULT_FILE, "byte_bpe_50k.json"])
-def test_the_encoder_agrees_with_its_tokenizer(file):
+def test_the_encoder_agrees_with_its_tokenizer(file, monkeypatch):
+    monkeypatch.setattr(tokens, "_WORDS_PER_GENERATION", 500)
     path = tokens.default_path().replace(tokens.DEFAULT_FILE, file)
     tokenizer, encoder = Tokenizer.from_file(path), tokens.Encoder.from_file(path)
-    texts = [text for _, text in odd_rows()[:-1] if text] + ["a ́b\x0bc   'S ΑΣ 12 " * 2]
-    for text in texts * 2:
-        ids = np.frombuffer(encoder.encode(text.encode()), encoder.dtype).tolist()
-        assert ids == tokenizer.encode(text, add_special_tokens=False).ids
+    rng = random.Random(7)
+    parts = [*map(chr, range(0x180)), *"abcÉß.,! " * 40, *"\u0301\u2028Σ", "'S", "<|endoftext|>"]
+    texts = [text or "" for _, text in odd_rows()[:-1]]
+    texts += ["".join(rng.choices(parts, k=60)) for _ in range(1000)]
+    for _ in range(2):
+        for text, ids in zip(texts, encoder.encode(pa.array(texts).cast(pa.binary())), strict=True):
+            expected = tokenizer.encode(text, add_special_tokens=False).ids
+            assert np.frombuffer(ids, encoder.dtype).tolist() == expected
