@@ -2,8 +2,8 @@
 
 Queries and candidates are packed into blocks, and every pair of blocks is a *tile*. The product of
 a tile's codes estimates all its scores, each within a known error. A pair whose best case is below
-the worst cases of ``k`` others is dropped; the few that survive are computed in double precision.
-The result is therefore exact. Nothing is broadcast, so both sides may be of any size.
+what ``k`` others are sure to reach is dropped, and the few that survive are computed in double
+precision. The result is therefore exact. Nothing is broadcast, so each side may be of any size.
 """
 
 import heapq
@@ -12,7 +12,7 @@ import math
 import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,26 +22,29 @@ from pyspark.sql import functions as F
 from logweir import session
 from logweir.llm import tasks
 from logweir.operators import ordering, skew
-from logweir.scratch import Snapshot
+from logweir.scratch import Snapshot, materialize
 
 _LARGEST_CODE = 127
 # Single precision holds whole numbers up to here, so below it BLAS multiplies codes exactly.
 _EXACT_IN_FLOAT = 1 << 24
 # Widens each error bound, relative to the vectors' lengths, for the rounding of the bound itself.
 _ROUNDING = 1e-9
-_VALUES_AT_ONCE = 1 << 19
+# Few enough to stay in the processor's cache.
+_VALUES_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
 class Tiling:
     """The rows in a block of queries and of candidates, and the most tiles that one task takes.
 
-    Each block of candidates is shuffled once for every block of queries.
+    The candidates are shuffled once for every block of queries. Those go in waves of so many
+    blocks, one wave after the other, which bounds the disk space in use.
     """
 
-    query_rows: int = 8192
+    query_rows: int = 32_768
     candidate_rows: int = 1024
     tiles_per_stripe: int = 256
+    query_blocks_per_wave: int = 2
 
 
 @dataclass(frozen=True)
@@ -81,11 +84,25 @@ def search(
     query_blocks, n_query_blocks = _blocks(queries, tiling.query_rows, None)
     # Of equal vectors only the first k can be found, or k + 1 if one of them is the query.
     blocks, n_blocks = _blocks(candidates, tiling.candidate_rows, k + 1)
-    to_fill_tasks = math.ceil(session.shuffle_width(queries.sparkSession) / n_query_blocks)
+    spark, per_wave = queries.sparkSession, min(tiling.query_blocks_per_wave, n_query_blocks)
+    to_fill_tasks = math.ceil(session.shuffle_width(spark) / per_wave)
     stripes = min(n_blocks, max(to_fill_tasks, math.ceil(n_blocks / tiling.tiles_per_stripe)))
-
+    found = []
+    with session.settings(spark, session.FREE_SHUFFLES):
+        for first in range(0, n_query_blocks, per_wave):
+            wave = list(range(n_query_blocks)[first : first + per_wave])
+            found.append(materialize(_join(query_blocks.frame, wave, blocks.frame, stripes, k)))
+    query_blocks.discard()
+    blocks.discard()
+    return reduce(DataFrame.unionByName, found)
+
+
+def _join(
+    query_blocks: DataFrame, wave: list[int], blocks: DataFrame, stripes: int, k: int
+) -> DataFrame:
+    """The neighbours of the queries in the blocks with these numbers."""
     # A stripe is one block of queries, followed by its share of the blocks of candidates.
-    heads = query_blocks.select(
+    heads = query_blocks.where(F.col("block").isin(wave)).select(
         "dimensions",
         F.col("block").alias("query_block"),
         skew.every_lane(F.lit(stripes)).alias("stripe"),
@@ -94,7 +111,7 @@ def search(
     )
     tiles = blocks.select(
         "dimensions",
-        skew.every_lane(F.lit(n_query_blocks)).alias("query_block"),
+        F.explode(F.lit(wave)).alias("query_block"),
         (F.col("block") % stripes).alias("stripe"),
         F.lit(True).alias("is_candidate"),
         "content",
@@ -110,7 +127,7 @@ def search(
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
-def _blocks(vectors: DataFrame, rows: int, max_copies: int | None) -> tuple[DataFrame, int]:
+def _blocks(vectors: DataFrame, rows: int, max_copies: int | None) -> tuple[Snapshot, int]:
     """The usable vectors in quantised blocks of about ``rows``, and how many numbers those take."""
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     non_zero = F.exists("embedding", lambda value: value != 0)
@@ -126,7 +143,9 @@ def _blocks(vectors: DataFrame, rows: int, max_copies: int | None) -> tuple[Data
     )
     pack = partial(_pack, max_copies)
     columns = "dimensions int, block int, content binary"
-    return tasks.map_groups(keyed, ["dimensions", "block"], pack, columns), count
+    blocks = Snapshot(tasks.map_groups(keyed, ["dimensions", "block"], pack, columns))
+    usable.discard()
+    return blocks, count
 
 
 def _pack(max_copies: int | None, group: pa.Table) -> Iterator[tuple]:
@@ -194,7 +213,7 @@ class _Best:
         error = of_queries @ np.stack([block.errors, block.norms + block.errors])
         is_other = queries.ids[rows, None] != block.ids
         bar = self._to_beat[rows]
-        if len(block.ids) > self._k:
+        if len(block.ids) > self._k and bar.min() == -np.inf:
             worst_cases = np.where(is_other, estimate - error, -np.inf)
             bar = np.maximum(bar, np.partition(worst_cases, -self._k, axis=1)[:, -self._k])
         return is_other & ~(estimate + error < bar[:, None])
