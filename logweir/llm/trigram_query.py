@@ -104,7 +104,8 @@ def _characters(members: list[tuple]) -> _Known:
     characters = set()
     for member in members:
         match member:
-            case (syntax.LITERAL, code) if code < 128:
+            # To Java, \v is any vertical white space.
+            case (syntax.LITERAL, code) if code < 128 and code != ord("\v"):
                 characters.add(chr(code).lower())
             case (syntax.RANGE, (low, high)) if high < 128:
                 characters.update(chr(code).lower() for code in range(low, high + 1))
