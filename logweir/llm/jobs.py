@@ -125,9 +125,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_derivatives(records: DataFrame, folder: str) -> DataFrame:
-    """Write the derivatives of WARC records to a new folder, and list what its files then hold."""
+    """Write the derivatives of WARC records to a new folder, and list what its files then hold.
+
+    Metadata and plain text go to the subfolders ``kind=metadata`` and ``kind=conversion``.
+    """
     derived = derivatives.build(records)
-    warc.write(derived.where(F.col("kind") != "unreadable"), folder)
+    warc.write(derived.where(F.col("kind") != "unreadable"), folder, by=["kind"])
     stored = warc.read(records.sparkSession, folder).withColumn("head", warc.head(F.col("record")))
     fields = {
         "record_id": "WARC-Record-ID",

@@ -8,7 +8,7 @@ import base64
 import hashlib
 import itertools
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -92,14 +92,17 @@ def block(content: Column) -> Column:
     return F.substring(content, start, F.length(content))
 
 
-def write(records: DataFrame, folder: str, compression: str = "gzip") -> None:
-    """Write one WARC file per task to a new folder, leaving out null records.
+def write(
+    records: DataFrame, folder: str, compression: str = "gzip", by: Sequence[str] = ()
+) -> None:
+    """Write WARC files to a new folder, with a subfolder for each value of the columns ``by``.
 
-    Spark's text writer does this, so a lost task leaves no partial file. With ``gzip`` each file is
-    compressed as a whole, which suits reading it through but not seeking to a record.
+    Null records are left out. Spark's text writer does the work, so a lost task leaves no partial
+    file. With ``gzip`` each file is compressed as a whole, which suits reading it through but not
+    seeking to a record.
     """
-    contents = records.where(F.col("record").isNotNull()).select(F.col("record").cast("string"))
-    writer = contents.write.option("zlib.compress.level", "BEST_SPEED")
+    contents = records.dropna(subset="record").select(F.col("record").cast("string"), *by)
+    writer = contents.write.partitionBy(*by).option("zlib.compress.level", "BEST_SPEED")
     writer.text(folder, compression=compression, lineSep=_EMPTY_LINE.decode())
 
 
