@@ -42,6 +42,23 @@ def test_several_consumers_share_one_publication(spark, logweir, tmp_path):
     assert catalog.jobs()["unpack_messages"](spark, f"{tmp_path}/runs/d").count() == 2
 
 
+def test_an_archive_restores_the_published_file(spark, logweir, tmp_path):
+    (tmp_path / "web7.log").write_text("b\na\n")
+    logweir(r"publish @/web7.log --topic-folder @/topic --file-id-pattern web(\d+)\.log")
+    logweir("archive --topic-folder @/topic --save-dir @/runs --run-id a")
+    logweir("restore @/runs/a/log_messages.parquet @/lines")
+    assert rows(spark.read.parquet(f"{tmp_path}/lines")) == [(7, 0, 0, "b"), (7, 0, 1, "a")]
+
+
+def test_runs_are_summarised_and_their_records_expire(spark, logweir, tmp_path, capsys):
+    logweir("load @/access.log @/runs/a/log_records.parquet")
+    logweir("runs @/runs")
+    assert "|     a|2024-01-07|        GET|       3|" in capsys.readouterr().out
+    for _ in range(2):
+        logweir("expire @/retained 2024-01-08 --add 0 @/runs/a/log_records.parquet")
+    assert rows(read_current(spark, f"{tmp_path}/retained/records")) == [record(at(days=1))]
+
+
 def test_watching_a_folder_prints_the_rows_landed_so_far(logweir, capsys):
     logweir("watch @/*.log --save-dir @/runs --run-id a")
     assert "|        4|" in capsys.readouterr().out
