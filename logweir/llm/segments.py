@@ -1,10 +1,10 @@
 """Cut texts into segments such that equal windows lie in segments with equal labels.
 
-A *window* is a string of a fixed number of bytes. Its *anchor* is the substring of a shorter length
-that has the smallest hash (a minimiser; Schleimer, Wilkerson and Aiken, 2003), and that hash is its
-*label*. So a label depends on nothing but the window. A *segment* is a run of consecutive windows
-with one anchor, which each has at another offset, so no two of them are equal. Longer anchors give
-shorter segments.
+A *window* is a string of a fixed number of bytes. Its *anchor* is a substring of a shorter length,
+and that substring's hash is its *label*. The anchor is chosen by the window's content alone, and so
+that neighbouring windows mostly agree on it (a mod-minimiser; Groot Koerkamp and Pibiri, 2024). A
+*segment* is a run of consecutive windows with one anchor, which each has at another offset, so no
+two of them are equal. Longer anchors give shorter segments.
 
 Periodic text has a new anchor with the same label in every period. After the first, those segments
 are joined. They may then hold equal windows, but are never alone with their label.
@@ -25,6 +25,9 @@ _MULTIPLIER = 0x9E3779B97F4A7C15
 # Few enough for their hashes to stay in the processor's cache.
 _WINDOWS_AT_ONCE = 15_000
 
+# Shorter strings would often come twice in one window of ordinary text.
+_SHORTEST_SEED = 8
+
 
 def find(texts: DataFrame, length: int, anchor: int) -> DataFrame:
     """One row per segment: ``label``, ``start``, and its number of ``windows``, ``length`` at most.
@@ -75,31 +78,43 @@ def _find(
 def _anchor_runs(
     text: bytes, bounds: np.ndarray, length: int, anchor: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The windows up to the last bound that are a bound or have a new anchor, and their labels."""
-    offsets = np.arange(_WINDOWS_AT_ONCE + length - anchor)
-    offset_bits = (1 << len(offsets).bit_length()) - 1
+    """The windows up to the last bound that are a bound or have a new anchor, and their labels.
+
+    A window's anchor starts at the offset of its *seed* of smallest hash, modulo the number of
+    offsets that an anchor can have.
+    """
+    choices = length - anchor + 1
+    seed = min(anchor, _SHORTEST_SEED + (anchor - _SHORTEST_SEED) % choices)
+    offsets = np.arange(_WINDOWS_AT_ONCE + length - seed)
+    offset_bits, wrapped = (1 << len(offsets).bit_length()) - 1, np.arange(length) % choices
+    # An anchor's hash is made from those of the seeds that cover it.
+    covering = np.r_[0 : anchor - seed : seed, anchor - seed]
+    weights = np.array([_power(anchor - seed - at) for at in covering.tolist()]).view(np.int64)
     cuts, labels = [], []
     for first in range(0, bounds[-1] + 1, _WINDOWS_AT_ONCE):
         count = min(_WINDOWS_AT_ONCE, bounds[-1] + 1 - first)
-        hashes = _hashes(np.frombuffer(text, np.uint8, count + length - 1, first), anchor)
+        hashes = _hashes(np.frombuffer(text, np.uint8, count + length - 1, first), seed)
         # With its offset in the low bits, the smallest hash also says where it is.
         tagged = hashes & ~offset_bits | offsets[: len(hashes)]
-        chosen = _slide(tagged, length - anchor + 1, lambda left, right, _: np.minimum(left, right))
-        is_cut = np.concatenate([[True], chosen[1:] != chosen[:-1]])
+        smallest = _slide(tagged, length - seed + 1, lambda left, right, _: np.minimum(left, right))
+        anchors = offsets[:count] + wrapped[(smallest & offset_bits) - offsets[:count]]
+        is_cut = np.concatenate([[True], anchors[1:] != anchors[:-1]])
         is_cut[bounds[slice(*np.searchsorted(bounds, [first, first + count]))] - first] = True
         at = np.flatnonzero(is_cut)
         cuts.append(first + at)
-        labels.append(hashes[chosen[at] & offset_bits])
+        labels.append(hashes[anchors[at, None] + covering] @ weights)
     return np.concatenate(cuts), np.concatenate(labels)
 
 
-def _hashes(content: np.ndarray, width: int) -> np.ndarray:
-    """A polynomial hash of every ``width`` consecutive bytes."""
+def _power(exponent: int) -> np.uint64:
+    return np.uint64(pow(_MULTIPLIER, exponent, 1 << 64))
 
-    def combine(left: np.ndarray, right: np.ndarray, reach: int) -> np.ndarray:
-        return left * np.uint64(pow(_MULTIPLIER, reach, 1 << 64)) + right
 
-    return _slide((content + np.uint64(1)) * np.uint64(_MULTIPLIER), width, combine).view(np.int64)
+def _hashes(content: np.ndarray, width: int) -> np.ndarray:
+    """A polynomial hash of every ``width`` consecutive bytes."""
+    spread = (content + np.uint64(1)) * _power(1)
+    hashes = _slide(spread, width, lambda left, right, reach: left * _power(reach) + right)
+    return hashes.view(np.int64)
 
 
 def _slide(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:

@@ -46,7 +46,7 @@ class Doubling:
     """
 
     min_length: int = 100
-    anchor_shares: tuple[float, ...] = (0.6, 0.94)
+    anchor_shares: tuple[float, ...] = (0.55, 0.95)
     first_prefix: int = 32
     segments_per_task: int = 150_000
     max_waves: int = 16
