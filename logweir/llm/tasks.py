@@ -76,13 +76,17 @@ def annotate(
     """
     ship_library(docs.sparkSession)
     schema = arrow_schema(columns)
+    kind = pa.struct(schema)
 
-    def per_batch(*arrays: pa.Array) -> pa.Array:
-        parts = [pa.array(list(compute(*chunk)), pa.struct(schema)) for chunk in chunks(*arrays)]
-        return pa.chunked_array(parts, pa.struct(schema)).combine_chunks()
+    def per_task(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            arrays = batch if isinstance(batch, tuple) else [batch]
+            parts = [pa.array(list(compute(*chunk)), kind) for chunk in chunks(*arrays)]
+            yield pa.chunked_array(parts, kind).combine_chunks()
+        _free_memory()
 
     # A deterministic function would be copied into every filter on its result, and run again.
-    function = F.arrow_udf(per_batch, StructType.fromDDL(columns)).asNondeterministic()
+    function = F.arrow_udf(per_task, StructType.fromDDL(columns)).asNondeterministic()
     result = private_name("result")
     return (
         docs.withColumn(result, function(utf8(), *others))
@@ -99,7 +103,12 @@ def map_batches(
     """Run ``function(batches, schema)`` on each partition; ``schema`` is that of ``columns``."""
     ship_library(frame.sparkSession)
     schema = arrow_schema(columns)
-    return frame.mapInArrow(lambda batches: function(batches, schema), columns)
+
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches, schema)
+        _free_memory()
+
+    return frame.mapInArrow(per_task, columns)
 
 
 def map_groups(
@@ -113,3 +122,8 @@ def map_groups(
         return pa.Table.from_batches([to_batch(function(group), schema)])
 
     return frame.groupBy(*keys).applyInArrow(per_group, columns)
+
+
+def _free_memory() -> None:
+    """Workers outlive their tasks, and would each keep the most that Arrow ever needed."""
+    pa.default_memory_pool().release_unused()
