@@ -134,4 +134,6 @@ def test_long_texts_give_few_and_narrow_holes(spark, monkeypatch):
     variants = [f"{base[: n // 2 * 70]}{n % 2}{base[n // 2 * 70 + 1 :]}" for n in range(200)]
     texts = [(text, n % 3 == 0, n) for n, text in enumerate([base, *variants])]
     assert_best_matches(spark, texts)
-    assert "text" not in made[0].columns and made[0].count() < 200 * 50
+    # At each of two widths: one short part of every variant, and the 100 of the base they edit.
+    assert made[0].count() <= 2 * (200 + 100) * edits._SHORT_PART
+    assert "text" not in made[0].columns
