@@ -15,7 +15,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from logweir.llm import tasks
@@ -54,10 +54,13 @@ def _shards(prints: DataFrame, max_distance: int, shard_size: int) -> DataFrame:
         )
         if fixed == _BYTES - max_distance:
             break
-        sizes = pending.groupBy(*_SHARD).count()
-        large = Snapshot(sizes.where(F.col("count") > shard_size).drop("count"), n=F.count("*"))
+        is_large, shards = F.col("count") > shard_size, Observation()
+        sizes = pending.groupBy(*_SHARD).count().observe(shards, F.count("*").alias("n"))
+        large = Snapshot(sizes.where(is_large).drop("count"), n=F.count("*"))
         if not large.measured["n"]:
             break
+        if large.measured["n"] == shards.get["n"]:
+            continue
         marks = large.frame.withColumn("large", F.lit(True))
         judged = materialize(pending.join(marks, _SHARD, "left"))
         settled.append(judged.where(F.col("large").isNull()))
