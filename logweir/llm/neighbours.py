@@ -31,6 +31,8 @@ _EXACT_IN_FLOAT = 1 << 24
 _ROUNDING = 1e-9
 # Few enough to stay in the processor's cache.
 _VALUES_AT_ONCE = 1 << 16
+# Blocks of long vectors get fewer rows, so that none takes much over 20 MB.
+_VALUES_PER_BLOCK = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -135,9 +137,10 @@ def _blocks(vectors: DataFrame, rows: int, max_copies: int | None) -> tuple[Snap
         vectors.where(F.col("vec_id").isNotNull() & finite & non_zero)
         .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
         .agg(F.min("embedding").alias("embedding")),
-        rows=F.count("*"),
+        by_rows=skew.lane_count(F.count("*"), rows),
+        by_values=skew.lane_count(F.sum(F.size("embedding")), _VALUES_PER_BLOCK),
     )
-    count = max(math.ceil(usable.measured["rows"] / rows), 1)
+    count = max(usable.measured.values())
     keyed = usable.frame.withColumns(
         {"dimensions": F.size("embedding"), "block": skew.one_lane(F.lit(count), "vec_id")}
     )

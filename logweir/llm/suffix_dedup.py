@@ -18,7 +18,7 @@ import operator
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir import session
@@ -112,8 +112,11 @@ def remove_repeats(docs: DataFrame, doubling: Doubling = Doubling()) -> DataFram
 def _removed_spans(texts: DataFrame, doubling: Doubling) -> DataFrame:
     """Each document that loses anything, and its maximal removed runs."""
     span = F.struct("start", (F.col("last_start") + doubling.min_length).alias("end"))
+    # A document's spans lie scattered, so grouping them before the shuffle would gain nothing.
     return (
-        _by_document(_repeated_windows(texts, doubling))
+        _repeated_windows(texts, doubling)
+        .repartition(*_DOCUMENT)
+        .groupBy(*_DOCUMENT)
         .agg(F.sort_array(F.collect_list(span)).alias("spans"))
         .select(F.struct(*_DOCUMENT).alias("document"), _maximal(F.col("spans")).alias("spans"))
     )
@@ -149,11 +152,6 @@ def _fold_copies(spelt: DataFrame) -> DataFrame:
     return SortedRuns(spelt, ["label", "bytes"], _PLACE, _SPELT, rivals=True).frame
 
 
-def _by_document(rows: DataFrame) -> GroupedData:
-    """A document's rows lie scattered, so grouping them before the shuffle would gain nothing."""
-    return rows.repartition(*_DOCUMENT).groupBy(*_DOCUMENT)
-
-
 def _cut_finer(spelt: DataFrame, length: int, anchor: int) -> DataFrame:
     wholes = spelt.selectExpr("bytes AS text", *_DOCUMENT, "start AS base", "bytes")
     own_bytes = F.substring("bytes", F.col("start") + 1, F.col("windows") + length - 1)
@@ -166,7 +164,7 @@ def _cut_finer(spelt: DataFrame, length: int, anchor: int) -> DataFrame:
 
 def _with_bytes(found: DataFrame, texts: DataFrame, min_length: int) -> DataFrame:
     """Add each segment's ``bytes``, moving each text once however many segments it has."""
-    of_document = _by_document(found).agg(
+    of_document = found.groupBy(*_DOCUMENT).agg(
         F.collect_set(F.struct("start", "windows", "label")).alias("segments")
     )
 

@@ -72,6 +72,17 @@ def test_random_texts_over_two_letters(spark, doubling):
     assert bag(found, *RESULT) == brute_force(texts, doubling.min_length)
 
 
+def test_texts_spliced_from_periods_and_from_each_other(spark):
+    rng, texts = random.Random(8), [(0, prose(0))]
+    for doc_id in range(1, 400):
+        period = "".join(rng.choices("abcé", k=rng.choice([1, 2, 3, 7, 20, 45, 46, 47, 99, 101])))
+        sources = [period * 300, rng.choice(texts)[1], rng.choice(texts)[1], prose(doc_id)]
+        parts = [own[rng.randrange(len(own)) :][: rng.randint(60, 220)] for own in sources]
+        texts.append((doc_id * 7919 % 1009, "".join(rng.sample(parts, 4))))
+    found = suffix_dedup.remove_repeats(documents(spark, texts))
+    assert bag(found, *RESULT) == brute_force(texts, 100)
+
+
 @pytest.mark.parametrize("texts", [[], [(1, prose(1)), (2, "short")]], ids=["empty", "no repeat"])
 def test_nothing_to_remove(spark, texts):
     found = suffix_dedup.remove_repeats(documents(spark, texts))
