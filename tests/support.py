@@ -1,6 +1,7 @@
 """Builders of small inputs, and ways to compare results. All hosts and requests are made up."""
 
 import math
+import os
 from collections import Counter
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -70,6 +71,7 @@ class Feed:
         self._spark = spark
         self._folder = folder
         self._offset = 0
+        self._started = folder.stat().st_mtime
 
     def deliver(self, *values):
         """Deliver one message for each value."""
@@ -78,6 +80,8 @@ class Feed:
     def deliver_messages(self, messages):
         hidden = self._folder / "_arriving"
         pq.write_table(arrow_table(messages, schemas.MESSAGES), hidden)
+        # Spark takes files in the order of their times, which it reads only to the millisecond.
+        os.utime(hidden, (0, self._started + self._offset))
         hidden.rename(self._folder / f"{self._offset:06d}.parquet")
         self._offset += len(messages)
 

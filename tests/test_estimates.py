@@ -26,6 +26,9 @@ def busy_dir(spark, tmp_path_factory):
         F.concat(F.lit("/"), endpoint.cast("string")).alias("endpoint"),
         (F.floor(F.exp(F.rand(4) * 42)) + 1).alias("content_size"),
         F.dayname(date).alias("day_of_week"),
+        F.lit("GET").alias("http_method"),
+        F.lit("HTTP/1.1").alias("protocol"),
+        F.lit(200).alias("status"),
     )
     records.write.parquet(tables.path(folder, "log_records"))
     return folder
