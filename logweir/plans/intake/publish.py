@@ -12,6 +12,7 @@ from logweir.operators import framing, split_framing
 from logweir.sources import landed, tables
 from logweir.sources.log_files import open_logs
 from logweir.sources.topics import FolderTopic, KafkaTopic, Topic
+from logweir.storage import Location
 from logweir.streaming.runs import DRAIN, RunFolder
 
 log = logging.getLogger(__name__)
@@ -49,10 +50,13 @@ def archive(spark: SparkSession, topic: Topic, run: RunFolder) -> DataFrame:
     The copy outlives the broker's retention, and can itself be opened as a ``FolderTopic``. It
     keeps each message's file and place in it, from which the files can be restored.
     """
-    path = tables.path(run.root, "log_messages")
+    path, checkpoint = tables.path(run.root, "log_messages"), run.checkpoint("log_messages")
+    # The sink would take the first batches of a fresh checkpoint for ones it has already stored.
+    if Location(spark, path).names() and not Location(spark, checkpoint).exists():
+        raise ValueError(f"{path} belongs to another job; start a new run to archive the topic")
     messages = topic.subscribe(spark, with_origin=True)
     writer = messages.writeStream.format("parquet").option("path", path)
-    DRAIN.execute(spark, writer, run.checkpoint("log_messages"))
+    DRAIN.execute(spark, writer, checkpoint)
     return landed.read(spark, path, messages.schema)
 
 

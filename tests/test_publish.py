@@ -1,6 +1,7 @@
 """Packing log files into messages, and getting the lines back."""
 
 import gzip
+import shutil
 from functools import reduce
 
 import pytest
@@ -14,6 +15,7 @@ from logweir.plans.intake import load, publish, restore
 from logweir.plans.quality.topic import offset_gaps
 from logweir.sources.log_files import TextFiles
 from logweir.sources.topics import FolderTopic
+from logweir.streaming.runs import RunFolder
 from tests.support import line, message, query_rows, record, rows, shuffled
 
 MARKER = (0, b"Stop", b"Bye....")
@@ -91,6 +93,16 @@ def test_a_large_archive_is_published_in_portions_and_can_be_restored(
     assert stored(spark, topic).count(MARKER) == 6
 
 
+def test_an_archive_is_resumed_only_with_its_own_checkpoint(spark, feed, run):
+    for expected in (1, 2):
+        feed.deliver(line())
+        assert publish.archive(spark, feed.topic, run).count() == expected
+    other = RunFolder(run.save_dir, "other")
+    shutil.copytree(run.root, other.root, ignore=shutil.ignore_patterns("checkpoints"))
+    with pytest.raises(ValueError, match="another job"):
+        publish.archive(spark, feed.topic, other)
+
+
 def test_files_without_ids_of_their_own_are_refused(spark, tmp_path, topic):
     with pytest.raises(ValueError, match="id of its own"):
         publish.publish(spark, log_file(tmp_path, "a"), topic, file_id_pattern=r"web(\d+)")
