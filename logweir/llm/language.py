@@ -1,7 +1,9 @@
 """Language identification: a text is in the language whose byte model compresses it best.
 
-Training counts byte grams over every labelled text, combining them in each task before the shuffle.
-The counts are then frozen into one context tree per language. Prediction needs no shuffle.
+Training counts byte grams over every labelled text, combining them in each task before the shuffle,
+and freezes all the counts. A byte's cost depends on its gram alone, so the commonest grams are coded
+once and their costs broadcast. Texts add those up where they are read, and only their rare grams
+travel to the stored context trees. No count is dropped, so code lengths are exact at every size.
 """
 
 from collections import defaultdict
@@ -12,13 +14,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.llm import ppm, tasks
-from logweir.llm.columns import utf8
-from logweir.operators import ordering
-from logweir.scratch import Snapshot
+from logweir.llm.columns import private_name, utf8
+from logweir.llm.context_forest import ContextForest
+from logweir.scratch import materialize, settle
 
 UNDETERMINED = "und"
 
@@ -27,61 +29,65 @@ _MAX_HELD_COUNTS = 1_000_000
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """One frozen context tree per language, in the order of the languages' names."""
+class Memory:
+    """The most costs that are broadcast, one per gram and language, and the size of a task.
+
+    These decide where a gram is coded, never what it costs.
+    """
+
+    broadcast_costs: int = 2_000_000
+    rows_per_task: int = 250_000
+
+
+@dataclass(frozen=True)
+class CostTable:
+    """Sorted grams, and a row of their ``bits`` for each language, with a 0 at its end."""
 
     order: int
-    trees: dict[str, ppm.ContextTree]
+    grams: np.ndarray
+    bits: np.ndarray
 
-    def code_lengths(self, texts: list[bytes]) -> np.ndarray:
-        """The bits that each text (row) takes under each language's tree (column)."""
-        bits = np.zeros((len(texts), len(self.trees)))
+    def add_up(self, texts: list[bytes]) -> Iterator[tuple[np.ndarray, list[int]]]:
+        """What each text's listed grams cost in each language, and its other grams."""
+        bits, rare = np.zeros((len(texts), len(self.bits))), [[] for _ in texts]
         for rows, starts, grams in _gram_blocks(texts, self.order):
             encoded = pc.dictionary_encode(pa.array(grams))
             distinct = encoded.dictionary.to_numpy()
             which = encoded.indices.to_numpy().astype(np.intp)
             # Sorted keys are looked up several times faster.
             ascending = np.argsort(distinct)
-            costs = np.empty(len(distinct))
-            for column, tree in enumerate(self.trees.values()):
-                costs[ascending] = tree.code_lengths(distinct[ascending])
-                np.add.at(bits[:, column], rows, np.add.reduceat(costs[which], starts))
-        return bits
+            entry = np.empty(len(distinct), np.intp)
+            entry[ascending] = ppm.find(self.grams, distinct[ascending])
+            for column, costs in enumerate(self.bits):
+                np.add.at(bits[:, column], rows, np.add.reduceat(costs[entry][which], starts))
+            unlisted = np.flatnonzero((entry < 0)[which])
+            stretches = np.split(grams[unlisted], np.searchsorted(unlisted, starts[1:]))
+            for row, stretch in zip(rows, stretches):
+                rare[row] += stretch.tolist()
+        return zip(bits, rare)
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """The context trees of all languages, and what the commonest grams cost in them."""
+
+    forest: ContextForest
+    common: CostTable
 
 
-def train(docs: DataFrame, order: int = 4, max_grams: int = 1_000_000) -> LanguageModel:
+def train(docs: DataFrame, order: int = 4, memory: Memory = Memory()) -> LanguageModel:
     """Learn from the whole ``text`` of every row that has a ``lang``.
 
-    ``order`` is the longest context, in bytes. ``max_grams`` bounds the model, which is broadcast:
-    each language gets an equal part and fills it with its most frequent grams, so rare contexts
-    fall back on shorter ones. Null and empty texts teach nothing; repeated rows count each time.
+    ``order`` is the longest context, in bytes. Null and empty texts teach nothing; repeated rows
+    count each time. The model lasts as long as the application.
     """
     if not 0 <= order <= ppm.MAX_ORDER:
         raise ValueError(f"order must be between 0 and {ppm.MAX_ORDER}")
     labelled = docs.where(F.col("lang").isNotNull()).select(utf8(), F.col("lang").cast("string"))
-    longest = (
-        tasks.map_batches(labelled, partial(_count_grams, order), "lang string, gram long, n long")
-        .groupBy("lang", "gram")
-        .agg(F.sum("n").alias("n"))
-    )
-    endings = F.array(*[F.col("gram").bitwiseAND(ppm.mask(k)) for k in range(order + 1)])
-    counts = Snapshot(
-        longest.select("lang", "n", F.posexplode(endings).alias("order", "gram"))
-        .groupBy("lang", "order", "gram")
-        .agg(F.sum("n").alias("n"))
-    )
-    share = max_grams // max(counts.frame.select("lang").distinct().count(), 1)
-    if not share:
-        raise ValueError("there are more languages than max_grams")
-    # An ending is at least as frequent as its gram and sorts before it, so the trees stay closed.
-    by_frequency = [F.desc("n"), "order", "gram"]
-    kept = ordering.top_per_group(counts.frame, ["lang"], by_frequency, share).toArrow()
-    counts.discard()
-    trees = {}
-    for lang in sorted(kept["lang"].unique().to_pylist()):
-        own = kept.filter(pc.equal(kept["lang"], lang))
-        trees[lang] = ppm.ContextTree(*(own[c].to_numpy() for c in ("order", "gram", "n")), order)
-    return LanguageModel(order, trees)
+    columns = "lang string, gram long, n long"
+    counted = tasks.map_batches(labelled, partial(_count_grams, order), columns)
+    forest = ContextForest(counted, order, memory.rows_per_task)
+    return LanguageModel(forest, _cost_table(forest, memory.broadcast_costs))
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -92,23 +98,66 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     letter, and any text if the model is empty, gets ``und``, 0 and null. Columns with these three
     names are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    return tasks.annotate(
-        docs,
-        lambda texts, have_letters: _predict(shared.value, texts, have_letters),
-        "lang_pred string, score double, code_bits double",
-        F.col("text").rlike(r"\p{L}"),
+    key, verdict = private_name("key"), private_name("verdict")
+    verdicts = settle(_verdicts, docs.where(F.col("text").rlike(r"\p{L}")), model).frame
+    return (
+        docs.withColumn(key, _digest())
+        .join(verdicts.toDF(key, verdict), key, "left")
+        .withColumns(
+            {
+                "lang_pred": F.coalesce(F.col(verdict)["lang"], F.lit(UNDETERMINED)),
+                "score": F.coalesce(F.col(verdict)["score"], F.lit(0.0)),
+                "code_bits": F.col(verdict)["shortest"],
+            }
+        )
+        .drop(key, verdict)
+    )
+
+
+def code_lengths(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The SHA-256 ``digest`` of each distinct ``text``, and its ``bits`` in each language."""
+    shared = docs.sparkSession.sparkContext.broadcast(model.common)
+    columns = "bits array<double>, rare array<long>"
+    texts = materialize(
+        tasks.annotate(docs.select("text"), lambda own: shared.value.add_up(own), columns)
+        .select(_digest().alias("digest"), "bits", "rare")
+        .dropDuplicates(["digest"])
+        .withColumn("owner", F.monotonically_increasing_id())
+    )
+    of_rare = model.forest.code_lengths(texts.select("owner", F.explode("rare").alias("gram")))
+    sums = [F.sum(F.col("bits")[column]) for column in range(len(model.forest.languages))]
+    extras = of_rare.groupBy("owner").agg(F.array(*sums).cast("array<double>").alias("extra"))
+    whole = F.zip_with("bits", "extra", lambda own, extra: own + extra)
+    return texts.join(extras, "owner", "left").select(
+        "digest", F.coalesce(whole, "bits").alias("bits")
     )
 
 
-def _predict(model: LanguageModel, texts: list[bytes], have_letters: list[bool]) -> Iterator[tuple]:
-    languages = list(model.trees)
-    for bits, has_letter in zip(model.code_lengths(texts), have_letters):
-        if has_letter and languages:
-            best = bits.argmin()
-            yield languages[best], 1 / np.exp2(bits[best] - bits).sum(), bits[best]
-        else:
-            yield UNDETERMINED, 0.0, None
+def _digest() -> Column:
+    return F.unhex(F.sha2(utf8(), 256))
+
+
+def _verdicts(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    shortest = F.col("shortest")
+    names = F.array(*map(F.lit, model.forest.languages)).cast("array<string>")
+    lang = F.get(names, F.array_position("bits", shortest).cast("int") - 1)
+    odds = F.aggregate("bits", F.lit(0.0), lambda so_far, own: so_far + F.pow(2, shortest - own))
+    verdict = F.struct(lang.alias("lang"), F.try_divide(F.lit(1), odds).alias("score"), shortest)
+    lengths = code_lengths(docs, model).withColumn("shortest", F.array_min("bits"))
+    return lengths.select("digest", verdict.alias("verdict"))
+
+
+def _cost_table(forest: ContextForest, max_costs: int) -> CostTable:
+    def code(limit: int) -> DataFrame:
+        grams = materialize(forest.commonest(limit))
+        return forest.code_lengths(grams.withColumn("owner", F.col("gram")))
+
+    stored = settle(code, max_costs // max(len(forest.languages), 1))
+    coded = stored.frame.toArrow().sort_by("owner")
+    stored.discard()
+    bits = np.zeros((len(forest.languages), len(coded) + 1))
+    bits[:, :-1] = pc.list_flatten(coded["bits"]).to_numpy().reshape(len(coded), len(bits)).T
+    return CostTable(forest.order, coded["owner"].to_numpy(), bits)
 
 
 def _gram_blocks(texts: list[bytes], order: int) -> Iterator[tuple[list, list, np.ndarray]]:

@@ -29,7 +29,7 @@ def grams(text: bytes, order: int, start: int = 0, end: int | None = None) -> np
     return words.astype(np.int64) & mask(order)
 
 
-def _find(sorted_keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+def find(sorted_keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The index of each wanted key, or -1."""
     if not len(sorted_keys):
         return np.full(len(wanted), -1)
@@ -69,7 +69,7 @@ class ContextTree:
             above = np.zeros(len(seen))
             if order:
                 parent = self._levels[-1]
-                above = parent.counts[_find(parent.grams, seen & mask(order - 1))]
+                above = parent.counts[find(parent.grams, seen & mask(order - 1))]
             totals, in_parent = np.bincount(node, counts), np.bincount(node, above)
             self._levels.append(_Level(seen, counts, contexts, totals, variety, in_parent))
 
@@ -81,9 +81,9 @@ class ContextTree:
         uncoded = np.ones(len(longest), bool)
         for order, level in reversed(list(enumerate(self._levels))):
             rows = np.flatnonzero(uncoded)
-            node = _find(level.contexts, (longest[rows] & mask(order)) >> 8)
+            node = find(level.contexts, (longest[rows] & mask(order)) >> 8)
             rows, node = rows[node >= 0], node[node >= 0]
-            entry = _find(level.grams, longest[rows] & mask(order))
+            entry = find(level.grams, longest[rows] & mask(order))
             # A context that has seen all 256 bytes needs no escape.
             escapes = level.variety[node] % 256
             weight = np.where(entry >= 0, level.counts[entry], escapes)

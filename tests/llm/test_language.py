@@ -1,5 +1,6 @@
 """Language identification: exact code lengths, and accuracy on held-out documents."""
 
+import hashlib
 import math
 from collections import Counter, defaultdict
 
@@ -7,7 +8,15 @@ import numpy as np
 import pytest
 
 from logweir.llm import jobs, language, ppm, tasks
-from tests.llm.corpus import bag, documents, odd_rows, prose, sample_rows, with_clashing_columns
+from tests.llm.corpus import (
+    bag,
+    documents,
+    frame,
+    odd_rows,
+    prose,
+    sample_rows,
+    with_clashing_columns,
+)
 
 OTHER_SYLLABLES = "brr sch ück pf ang zw".split()
 TRAINING = [
@@ -23,6 +32,13 @@ def model(spark):
     return language.train(with_clashing_columns(documents(spark, TRAINING)), order=3)
 
 
+@pytest.fixture(scope="module")
+def sharded_model(spark):
+    """A model of several shards, which broadcasts the costs of only twenty grams."""
+    memory = language.Memory(broadcast_costs=40, rows_per_task=1000)
+    return language.train(documents(spark, TRAINING), memory=memory)
+
+
 def contexts(text, order):
     """Each byte of a text with its contexts, the longest first."""
     padded = b"\xff" * order + text.encode()
@@ -50,21 +66,33 @@ def textbook_bits(training, text, order):
     return bits
 
 
-def test_code_lengths_equal_a_byte_by_byte_coder(model, monkeypatch):
+@pytest.mark.parametrize("which", ["model", "sharded_model"])
+def test_code_lengths_equal_a_byte_by_byte_coder(spark, request, which):
+    model = request.getfixturevalue(which)
+    texts = [prose(99), "", "k", "Unseen 😀 bytes", prose(98, 2000, OTHER_SYLLABLES)]
+    found = language.code_lengths(documents(spark, enumerate(texts * 2)), model).collect()
+    assert len(found) == len(texts)
+    for column, lang in enumerate(["hard", "soft"]):
+        training = [text for _, text, own in TRAINING if text and own == lang]
+        for text in texts:
+            bits = dict(found)[hashlib.sha256(text.encode()).digest()][column]
+            assert bits == pytest.approx(textbook_bits(training, text, model.forest.order))
+
+
+def test_cutting_texts_into_blocks_changes_no_cost(sharded_model, monkeypatch):
+    texts = [prose(99).encode(), b"", b"k", prose(98, syllables=OTHER_SYLLABLES).encode()]
+    whole = [(pytest.approx(bits), rare) for bits, rare in sharded_model.common.add_up(texts)]
     monkeypatch.setattr(tasks, "CHUNK_BYTES", 50)
-    texts = [prose(99), "", "k", "Unseen 😀 bytes", prose(98, syllables=OTHER_SYLLABLES)]
-    training = [[text for _, text, own in TRAINING if text and own == lang] for lang in model.trees]
-    expected = [[textbook_bits(own, text, 3) for own in training] for text in texts]
-    found = model.code_lengths([text.encode() for text in texts])
-    assert found == pytest.approx(np.array(expected))
-
-
-def test_a_pruned_model_is_still_a_distribution(spark):
-    pruned = language.train(documents(spark, TRAINING), max_grams=300)
-    for tree in pruned.trees.values():
-        for gram in ppm.grams(prose(1, 5).encode() + b" schpf?", pruned.order):
-            bits = tree.code_lengths((gram & ~255) + np.arange(256))
-            assert np.exp2(-bits).sum() == pytest.approx(1)
+    assert whole == list(sharded_model.common.add_up(texts))
+
+
+def test_a_sharded_model_is_a_distribution_and_keeps_to_its_broadcast_bound(spark, sharded_model):
+    assert sharded_model.common.bits[:, :-1].shape == (2, 20)
+    grams = ppm.grams(prose(1, 5).encode() + b" schpf?", sharded_model.forest.order)
+    followers = ((grams[:, None] & ~255) + np.arange(256)).ravel().tolist()
+    uses = frame(spark, enumerate(followers), "owner long, gram long")
+    bits = np.array([own for _, own in sorted(sharded_model.forest.code_lengths(uses).collect())])
+    assert np.exp2(-bits).reshape(len(grams), 256, 2).sum(axis=1) == pytest.approx(1)
 
 
 def test_held_out_accuracy(spark, sample_dir):
