@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,6 +44,8 @@ class Layout:
     """The form of the sequences, and the bounds on the work of packing them.
 
     Only the ``max_queues`` sources with the most documents get a queue each; the others share one.
+    One offset per queue and tokenising task is broadcast. Tasks take several partitions each where
+    there would otherwise be more than ``max_offsets``.
     """
 
     window: int = 2048
@@ -51,6 +53,7 @@ class Layout:
     pad_id: int = 0
     max_queues: int = 256
     windows_per_lane: int = 256
+    max_offsets: int = 2_000_000
 
 
 def pack(
@@ -69,9 +72,10 @@ def pack(
     absent). When a source runs dry, the others keep their ratios; those of weight 0 come last. By
     default the weights are the sources' token counts, so every sequence mirrors the corpus.
 
-    Documents queue in the order of the input, so sort or shuffle it first if that matters. Each row
-    is a document and ends with ``end_id``, also one that is repeated or whose id or text is null.
-    A null source joins the shared queue. Other columns are ignored; no rows give no sequences.
+    Documents queue in the order of the input, so sort or shuffle it first if that matters;
+    partitions that share a task queue together. Each row is a document and ends with ``end_id``,
+    also one that is repeated or whose id or text is null. A null source joins the shared queue.
+    Other columns are ignored; no rows give no sequences.
     """
     if mixture is not None and not all(0 <= weight < math.inf for weight in mixture.values()):
         raise ValueError("weights must be finite and not negative")
@@ -82,7 +86,9 @@ def pack(
     queues = [*sorted(named), None]
 
     enqueue = functools.partial(_enqueue, shared, queues, layout.end_id)
-    queued = materialize(tasks.map_batches(rows, enqueue, _QUEUED))
+    most_tasks = max(layout.max_offsets // len(queues), 1)
+    parted = rows.withColumn("part", F.spark_partition_id()).coalesce(most_tasks)
+    queued = materialize(tasks.map_batches(parted, enqueue, _QUEUED))
     so_far = F.sum("tokens").over(Window.partitionBy("queue").orderBy("part"))
     parts = materialize(
         queued.groupBy("queue", "part")
@@ -94,7 +100,7 @@ def pack(
     weights = lengths if mixture is None else [mixture.get(source, 0) for source in queues]
     packer = _Packer(RoundRobin.start(layout.window, lengths, weights), layout, encoder.dtype)
 
-    placed = queued.join(parts, ["queue", "part"]).select(
+    placed = queued.join(F.broadcast(parts), ["queue", "part"]).select(
         "ids", "doc_id", "source", "queue", "doc_tokens", F.col("earlier") + F.col("place")
     )
     dealt = tasks.map_batches(placed, packer.deal, _DEALT)
@@ -123,12 +129,17 @@ def _enqueue(
     batches: Iterator[pa.RecordBatch],
     schema: pa.Schema,
 ) -> Iterator[pa.RecordBatch]:
-    """Tokenise a partition, and note each document's place in the partition's part of its queue."""
+    """Tokenise a task's documents, and note the place of each in the task's part of its queue.
+
+    The part has the number of the first partition that the task reads.
+    """
     encoder: tokens.Encoder = shared.value
     queue_of = {source: queue for queue, source in enumerate(queues)}
-    part, filled = TaskContext.get().partitionId(), Counter()
+    part, filled = None, Counter()
 
-    def enqueue(ids: bytes, doc_id: int | None, source: str | None) -> tuple:
+    def enqueue(ids: bytes, doc_id: int | None, source: str | None, partition: int) -> tuple:
+        nonlocal part
+        part = partition if part is None else part
         ids += encoder.pack([end_id])
         queue, length = queue_of.get(source, queue_of[None]), len(ids) // encoder.dtype.itemsize
         filled[queue] += length

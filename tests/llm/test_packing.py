@@ -5,6 +5,7 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
+from dataclasses import replace
 from fractions import Fraction
 
 import numpy as np
@@ -12,9 +13,11 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from logweir import session
 from logweir.llm import jobs, packing, tokens
 from logweir.llm.round_robin import RoundRobin
 from tests.llm.corpus import documents, odd_rows, prose, sample_rows, with_clashing_columns
+from tests.support import plan
 
 NARROW = packing.Layout(window=64, windows_per_lane=5)
 
@@ -85,6 +88,16 @@ def test_target_proportions_hold_until_a_source_runs_dry(spark, ids_of):
         assert abs(so_far["a"] - 0.7 * 64 * windows) < 2 and not so_far["c"]
 
 
+def test_few_offsets_change_no_sequence_and_tokens_are_shuffled_once(spark):
+    docs = spark.range(120, numPartitions=12).selectExpr(
+        "id AS doc_id", "repeat('word ', id % 17) AS text", "string(id % 2) AS source"
+    )
+    with session.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        in_three_tasks = packing.pack(docs, layout=replace(NARROW, max_offsets=9))
+        assert plan(in_three_tasks).count("hashpartitioning") == 1
+    assert sorted(in_three_tasks.collect()) == sorted(packing.pack(docs, layout=NARROW).collect())
+
+
 @pytest.mark.parametrize("words, stored", [(3, 4), (4, 64), (63, 64)])
 def test_the_last_sequence_is_padded_unless_a_power_of_two(spark, words, stored):
     [sequence] = packing.pack(documents(spark, [(1, "a " * words)]), layout=NARROW).collect()
