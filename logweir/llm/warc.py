@@ -5,6 +5,7 @@ ends follow each.
 """
 
 import base64
+import gzip
 import hashlib
 import itertools
 import re
@@ -15,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweir import storage
 from logweir.llm import tasks
 
 Fields = list[tuple[str, str]]
@@ -24,6 +26,7 @@ _EMPTY_LINE = b"\r\n\r\n"
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _DIGESTS = {"md5", "sha1", "sha256", "sha512"}
+_EXTENSIONS = {"gzip": ".warc.gz", "none": ".warc"}
 
 
 class Message(NamedTuple):
@@ -97,13 +100,47 @@ def write(
 ) -> None:
     """Write WARC files to a new folder, with a subfolder for each value of the columns ``by``.
 
-    Null records are left out. Spark's text writer does the work, so a lost task leaves no partial
-    file. With ``gzip`` each file is compressed as a whole, which suits reading it through but not
-    seeking to a record.
+    With ``gzip`` each record is a member of its own, so a reader can start at any; ``none`` leaves
+    them plain. Null records are left out. Spark's text writer does the work, so a lost task leaves
+    no partial file. ``_SUCCESS`` appears once all files have their names.
     """
-    contents = records.dropna(subset="record").select(F.col("record").cast("string"), *by)
-    writer = contents.write.partitionBy(*by).option("zlib.compress.level", "BEST_SPEED")
-    writer.text(folder, compression=compression, lineSep=_EMPTY_LINE.decode())
+    if compression not in _EXTENSIONS:
+        raise ValueError(f"compression must be one of {', '.join(_EXTENSIONS)}")
+    contents, separator = records.dropna(subset="record").select("record", *by), _EMPTY_LINE
+    if compression == "gzip":
+        columns = contents.schema.toNullable().toDDL()
+        contents, separator = tasks.map_batches(contents, _compress, columns), b"\0"
+    writer = contents.withColumn("record", F.col("record").cast("string")).write.partitionBy(*by)
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.text(folder, compression="none", lineSep=separator.decode())
+    written = storage.Location(records.sparkSession, folder)
+    _name_files(written, len(by), _EXTENSIONS[compression])
+    (written / "_SUCCESS").write_text("")
+
+
+def _compress(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in tasks.slices(batch[0], tasks.CHUNK_BYTES):
+            contents, *others = batch[rows].columns
+            members = pa.array(map(_open_member, contents.to_pylist()), pa.binary())
+            yield pa.record_batch([members, *others], schema=schema)
+
+
+def _open_member(content: bytes) -> bytes:
+    """A record as gzip, but for a last zero byte, which the text writer adds as its separator.
+
+    A member ends with the highest byte of its length. From 16 MiB on, an empty one has to follow.
+    """
+    member = gzip.compress(content + _EMPTY_LINE, compresslevel=1, mtime=0)
+    return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
+
+
+def _name_files(folder: storage.Location, depth: int, extension: str) -> None:
+    for name in folder.names():
+        if depth:
+            _name_files(folder / name, depth - 1, extension)
+        elif name.endswith(".txt"):
+            (folder / name).move_to(folder / (name.removesuffix(".txt") + extension))
 
 
 def read(spark: SparkSession, paths: str | list[str]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import zlib
 from collections import Counter
 
 import pytest
@@ -120,6 +121,21 @@ def test_files_round_trip(spark, tmp_path, compression):
     assert bag(warc.read(spark, folder), "record") == Counter(zip(AWKWARD))
 
 
+def test_each_written_record_is_a_gzip_member_of_its_own(spark, tmp_path):
+    contents = [*AWKWARD, response(6, bytes(1 << 24)), response(7, b"after a long one")]
+    warc.write(records(spark, contents).coalesce(1), str(tmp_path / "archive"), by=["label"])
+    [file] = (tmp_path / "archive" / "label=own").glob("part-*.warc.gz")
+    members, rest = [], file.read_bytes()
+    while rest:
+        member = zlib.decompressobj(16 + zlib.MAX_WBITS)
+        members.append(member.decompress(rest))
+        rest = member.unused_data
+        assert member.eof
+    assert list(filter(None, members)) == [content + b"\r\n\r\n" for content in contents]
+    assert (tmp_path / "archive" / "_SUCCESS").exists()
+    assert bag(warc.read(spark, str(file)), "record") == Counter(zip(contents))
+
+
 def test_reading_a_crawlers_file_with_one_gzip_member_per_record(spark, tmp_path):
     members = [content + b"\r\n\r\n" for content in AWKWARD] + [AWKWARD[0][:-9]]
     (tmp_path / "crawl.warc.gz").write_bytes(b"".join(map(gzip.compress, members)))
