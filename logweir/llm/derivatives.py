@@ -5,35 +5,20 @@ from the record that it describes, and its date is that record's, so a repeated
 the same bytes.
 """
 
-import codecs
-import contextlib
 import hashlib
 import json
 import re
 import uuid
-import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from logweir.llm import html_page, tasks, warc
+from logweir.llm import html_page, payloads, tasks, warc
 from logweir.llm.columns import utf8
 
 _HTML_TYPES = ("text/html", "application/xhtml+xml")
 _STATUS_LINE = re.compile(r"(HTTP/\S+) +([0-9]{3}) *(.*)")
-_CHARSET = re.compile(rb"""charset *= *["']?([\w:.-]+)""", re.IGNORECASE)
-_CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9A-Fa-f]{1,15})[^\n]*\n")
-_BYTE_ORDER_MARKS = {
-    codecs.BOM_UTF8: b"utf-8-sig",
-    codecs.BOM_UTF16_LE: b"utf-16",
-    codecs.BOM_UTF16_BE: b"utf-16",
-}
-
-# HTML must declare its character set within this many bytes.
-_DECLARATION_BYTES = 1024
-# A compressed payload that unpacks to more is reported as undecodable, lest it exhaust memory.
-_MAX_UNPACKED_BYTES = 1 << 28
 
 
 def build(records: DataFrame) -> DataFrame:
@@ -84,7 +69,7 @@ def _derive(content: bytes) -> Iterator[tuple[str, bytes, str | None]]:
     else:
         try:
             page = _page(response)
-        except (ValueError, zlib.error):
+        except ValueError:
             problem = "undecodable payload"
 
     origin = hashlib.sha1(content).hexdigest()
@@ -144,52 +129,15 @@ def _as_object(fields: warc.Fields) -> dict[str, str | list[str]]:
 def _payload_matches(labelled: str | None, response: warc.Message) -> bool | None:
     """Crawlers differ in whether they digest a chunked payload as sent or joined up."""
     return warc.digest_matches(labelled, response.body) or warc.digest_matches(
-        labelled, _joined_chunks(response)
+        labelled, payloads.joined_chunks(response)
     )
 
 
 def _page(response: warc.Message) -> html_page.Page | None:
     """What a response says, or None if it is neither HTML nor plain text."""
-    headers = response.by_name()
-    content_type = headers.get("content-type", "text/html").lower()
+    content_type = response.by_name().get("content-type", "text/html").lower()
     is_html = content_type.startswith(_HTML_TYPES)
     if not is_html and not content_type.startswith("text/plain"):
         return None
-    payload = _unpacked(_joined_chunks(response), headers.get("content-encoding", "").lower())
-    text = _decoded(payload, content_type)
+    text = payloads.decoded(payloads.unpacked(response), content_type, is_html)
     return html_page.parse(text) if is_html else html_page.Page(text=text)
-
-
-def _joined_chunks(response: warc.Message) -> bytes:
-    """The body without its chunk sizes. Some crawlers remove those but leave the header."""
-    if "chunked" not in response.by_name().get("transfer-encoding", "").lower():
-        return response.body
-    chunks, position = [], 0
-    while size := _CHUNK_SIZE.match(response.body, position):
-        position = size.end() + int(size[1], 16)
-        chunks.append(response.body[size.end() : position])
-        if not chunks[-1]:
-            break
-    return b"".join(chunks) if chunks else response.body
-
-
-def _unpacked(payload: bytes, encoding: str) -> bytes:
-    if encoding in ("", "identity") or not payload:
-        return payload
-    if encoding not in ("gzip", "x-gzip", "deflate"):
-        raise ValueError(f"unknown content encoding {encoding}")
-    with_either_header = zlib.decompressobj(32 + zlib.MAX_WBITS)
-    unpacked = with_either_header.decompress(payload, _MAX_UNPACKED_BYTES)
-    if not with_either_header.eof:
-        raise ValueError("the payload is cut short or too large")
-    return unpacked
-
-
-def _decoded(payload: bytes, content_type: str) -> str:
-    """Text by the byte order mark, the header or the page's own declaration, or else as UTF-8."""
-    marked = [name for mark, name in _BYTE_ORDER_MARKS.items() if payload.startswith(mark)]
-    declared = _CHARSET.findall(content_type.encode() + b"\n" + payload[:_DECLARATION_BYTES])
-    for name in (*marked, *declared):
-        with contextlib.suppress(LookupError, UnicodeError):
-            return payload.decode(name.decode(), "replace")
-    return payload.decode("utf-8", "replace")
