@@ -9,7 +9,8 @@ import hashlib
 import json
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,13 +36,30 @@ def build(records: DataFrame) -> DataFrame:
     results, and other columns are ignored.
     """
     columns = "kind string, record binary, problem string"
-    return tasks.map_batches(records.select(utf8("record")), _build, columns)
+    return tasks.map_batches(records.select(utf8("record")), partial(_each, _derive), columns)
 
 
-def _build(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def write(records: DataFrame, folder: str) -> None:
+    """Write what :func:`build` derives to a new folder, compressing it in the same pass.
+
+    The files go to the subfolders ``kind=metadata`` and ``kind=conversion``. Unreadable rows are
+    left out.
+    """
+    contents, columns = records.select(utf8("record")), "kind string, record binary"
+    members = tasks.map_batches(contents, partial(_each, _derive_members), columns)
+    warc.write_members(members, folder, by=["kind"])
+
+
+def _each(
+    derive: Callable[[bytes], Iterator[tuple]], batches: Iterator[pa.RecordBatch], schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for (contents,) in tasks.chunks(batch[0]):
-            yield tasks.to_batch((row for own in contents for row in _derive(own)), schema)
+            yield tasks.to_batch((row for own in contents for row in derive(own)), schema)
+
+
+def _derive_members(content: bytes) -> Iterator[tuple[str, bytes]]:
+    return ((kind, warc.member(own)) for kind, own, _ in _derive(content) if kind != "unreadable")
 
 
 def _derive(content: bytes) -> Iterator[tuple[str, bytes, str | None]]:

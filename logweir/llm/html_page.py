@@ -71,7 +71,9 @@ def _attributes(inside: str) -> dict[str, str]:
 
 
 def _tidy(text: str) -> str:
-    return " ".join(_unescape(text).split())
+    text = _unescape(text).strip()
+    # The only white space that counts as printable is the plain space.
+    return text if text.isprintable() and "  " not in text else " ".join(text.split())
 
 
 def _unescape(text: str) -> str:

@@ -129,8 +129,7 @@ def archive_derivatives(records: DataFrame, folder: str) -> DataFrame:
 
     Metadata and plain text go to the subfolders ``kind=metadata`` and ``kind=conversion``.
     """
-    derived = derivatives.build(records)
-    warc.write(derived.where(F.col("kind") != "unreadable"), folder, by=["kind"])
+    derivatives.write(records, folder)
     stored = warc.read(records.sparkSession, folder).withColumn("head", warc.head(F.col("record")))
     fields = {
         "record_id": "WARC-Record-ID",

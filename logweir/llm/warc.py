@@ -26,7 +26,6 @@ _EMPTY_LINE = b"\r\n\r\n"
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _DIGESTS = {"md5", "sha1", "sha256", "sha512"}
-_EXTENSIONS = {"gzip": ".warc.gz", "none": ".warc"}
 
 
 class Message(NamedTuple):
@@ -84,9 +83,9 @@ def head(content: Column) -> Column:
 
 
 def field(record_head: Column, name: str) -> Column:
-    """The value of a field in a record's :func:`head`, or null."""
-    pattern = rf"(?i)\r\n{re.escape(name)}:[ \t]*([^\r\n]*)"
-    return F.get(F.regexp_extract_all(record_head, F.lit(pattern), 1), 0)
+    """The value of a field in a record's :func:`head`, or null if it is absent or empty."""
+    pattern = rf"\r\n(?i){re.escape(name)}:[ \t]*([^\r\n]*)"
+    return F.nullif(F.regexp_extract(record_head, pattern, 1), F.lit(""))
 
 
 def block(content: Column) -> Column:
@@ -104,35 +103,49 @@ def write(
     them plain. Null records are left out. Spark's text writer does the work, so a lost task leaves
     no partial file. ``_SUCCESS`` appears once all files have their names.
     """
-    if compression not in _EXTENSIONS:
-        raise ValueError(f"compression must be one of {', '.join(_EXTENSIONS)}")
-    contents, separator = records.dropna(subset="record").select("record", *by), _EMPTY_LINE
+    contents = records.dropna(subset="record").select("record", *by)
     if compression == "gzip":
         columns = contents.schema.toNullable().toDDL()
-        contents, separator = tasks.map_batches(contents, _compress, columns), b"\0"
-    writer = contents.withColumn("record", F.col("record").cast("string")).write.partitionBy(*by)
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    writer.text(folder, compression="none", lineSep=separator.decode())
-    written = storage.Location(records.sparkSession, folder)
-    _name_files(written, len(by), _EXTENSIONS[compression])
-    (written / "_SUCCESS").write_text("")
+        write_members(tasks.map_batches(contents, _compress, columns), folder, by)
+    elif compression == "none":
+        _write_files(contents, folder, by, _EMPTY_LINE, ".warc")
+    else:
+        raise ValueError("compression must be gzip or none")
+
+
+def member(content: bytes) -> bytes:
+    """A record as a gzip member that ends with a zero byte, for :func:`write_members`.
+
+    That byte is the highest of the length. From 16 MiB on, an empty member has to follow.
+    """
+    packed = gzip.compress(content + _EMPTY_LINE, compresslevel=1, mtime=0)
+    return packed + gzip.compress(b"", mtime=0) if packed[-1] else packed
+
+
+def write_members(members: DataFrame, folder: str, by: Sequence[str] = ()) -> None:
+    """Like :func:`write`, for records of which a task has already made a :func:`member` each."""
+    # The text writer insists on a separator, so it gets to write each member's last byte.
+    opened = F.substring("record", 1, F.length("record") - 1).alias("record")
+    _write_files(members.select(opened, *by), folder, by, b"\0", ".warc.gz")
 
 
 def _compress(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in tasks.slices(batch[0], tasks.CHUNK_BYTES):
             contents, *others = batch[rows].columns
-            members = pa.array(map(_open_member, contents.to_pylist()), pa.binary())
+            members = pa.array(map(member, contents.to_pylist()), pa.binary())
             yield pa.record_batch([members, *others], schema=schema)
 
 
-def _open_member(content: bytes) -> bytes:
-    """A record as gzip, but for a last zero byte, which the text writer adds as its separator.
-
-    A member ends with the highest byte of its length. From 16 MiB on, an empty one has to follow.
-    """
-    member = gzip.compress(content + _EMPTY_LINE, compresslevel=1, mtime=0)
-    return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
+def _write_files(
+    contents: DataFrame, folder: str, by: Sequence[str], separator: bytes, extension: str
+) -> None:
+    writer = contents.withColumn("record", F.col("record").cast("string")).write.partitionBy(*by)
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.text(folder, compression="none", lineSep=separator.decode())
+    written = storage.Location(contents.sparkSession, folder)
+    _name_files(written, len(by), extension)
+    (written / "_SUCCESS").write_text("")
 
 
 def _name_files(folder: storage.Location, depth: int, extension: str) -> None:
