@@ -15,6 +15,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,}")
+_UNCOMMON_REFERENCE = re.compile(r"&(?!amp;|lt;|gt;)")
 
 # The elements that start a new line of text.
 _BLOCKS = """
@@ -66,16 +67,20 @@ def parse(markup: str) -> Page:
 
 
 def _attributes(inside: str) -> dict[str, str]:
-    found = _ATTRIBUTE.findall(inside)
-    return {name.lower(): _unescape("".join(value)) for name, *value in reversed(found)}
+    found = reversed(_ATTRIBUTE.findall(inside))
+    return {name.lower(): _unescape(double + single + bare) for name, double, single, bare in found}
 
 
 def _tidy(text: str) -> str:
-    text = _unescape(text).strip()
+    text = _unescape(text)
     # The only white space that counts as printable is the plain space.
-    return text if text.isprintable() and "  " not in text else " ".join(text.split())
+    return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())
 
 
 def _unescape(text: str) -> str:
+    if "&" not in text:
+        return text
+    if not _UNCOMMON_REFERENCE.search(text):
+        return text.replace("&lt;", "<").replace("&gt;", ">").replace("&amp;", "&")
     # Python refuses to read a number of thousands of digits.
-    return html.unescape(_ENDLESS_REFERENCE.sub("&#0", text)) if "&" in text else text
+    return html.unescape(_ENDLESS_REFERENCE.sub("&#0", text))

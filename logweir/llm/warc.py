@@ -23,8 +23,10 @@ Fields = list[tuple[str, str]]
 
 _START = b"WARC/"
 _EMPTY_LINE = b"\r\n\r\n"
-_END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
-_FOLD = re.compile(r"\r?\n[ \t]+")
+# Patterns that start with a fixed character are found several times faster.
+_END_OF_HEAD = re.compile(rb"\n\r?\n")
+_FOLD = re.compile(r"\n[ \t]+")
+_LENGTH = re.compile(rb"\n(?i:content-length)[ \t]*:\s*([0-9]{1,18})[ \t\r]*$", re.MULTILINE)
 _DIGESTS = {"md5", "sha1", "sha256", "sha512"}
 
 
@@ -39,7 +41,8 @@ class Message(NamedTuple):
     def parse(cls, content: bytes) -> "Message":
         """Read a message leniently. Folded fields are joined, and lines without a colon skipped."""
         head, body, *_ = *_END_OF_HEAD.split(content, maxsplit=1), b""
-        first_line, *lines = _FOLD.sub(" ", head.decode("utf-8", "replace")).split("\n")
+        unfolded = _FOLD.sub(" ", head.decode("utf-8", "replace").replace("\r\n", "\n"))
+        first_line, *lines = unfolded.split("\n")
         parts = [line.partition(":") for line in lines]
         fields = [(name.strip(), value.strip()) for name, colon, value in parts if colon]
         return cls(first_line.strip(), fields, body)
@@ -187,11 +190,17 @@ def _reassemble(pieces: Iterable[bytes]) -> Iterator[bytes]:
     pieces = iter(pieces)
     for piece in pieces:
         parts = [piece if piece.startswith(_START) else _START + piece]
-        opening = Message.parse(parts[0])
-        length = opening.declared_length()
-        missing = 0 if length is None else length - len(opening.body)
+        missing = _missing_bytes(parts[0])
         while missing > 0 and (piece := next(pieces, None)) is not None:
             parts.append(_EMPTY_LINE + _START + piece)
             missing -= len(parts[-1])
         content = b"".join(parts)
         yield content[:missing] if missing < 0 and content[missing:].isspace() else content
+
+
+def _missing_bytes(opening: bytes) -> int:
+    """By how much the start of a record falls short of the length that it declares, if any."""
+    gap = _END_OF_HEAD.search(opening)
+    head_end, block_start = gap.span() if gap else (len(opening), len(opening))
+    length = _LENGTH.search(opening, 0, head_end)
+    return block_start + int(length[1]) - len(opening) if length else 0
