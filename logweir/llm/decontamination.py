@@ -32,7 +32,7 @@ _WORD = re.compile(rb"[^ ]+")
 _SPANS = "array<struct<start: long, end: long>>"
 _FINDINGS = (
     f"n_words long, n_hit long, hit_spans {_SPANS}, items array<string>, longest_match long,"
-    " clean_text binary"
+    " contaminated boolean, clean_text binary"
 )
 
 
@@ -61,7 +61,9 @@ def mark(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits()) -> Da
     - ``items``: the ids of the items that were hit, as sorted strings;
     - ``longest_match``: the most consecutive words of one item among the hits, or 0;
     - ``contaminated``: whether there is a hit and the coverage limit is reached;
-    - ``clean_text``: the text without those runs.
+    - ``clean_text``: the text without the runs that exceed a limit. Those are all of them if it is
+      contaminated, and otherwise the ones of a whole window or more, so that an item like "Yes"
+      does not riddle clean documents.
 
     A null text has no words and stays null. Each row is judged by itself, whatever its id. Items
     that share an id are listed once; one without an id makes hits but is not listed.
@@ -75,22 +77,15 @@ def mark(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits()) -> Da
             marked = passes.store(marked).frame
             shared.destroy()
         shared = context.broadcast(automaton)
-        marked = tasks.annotate(marked, partial(_search, shared), _FINDINGS, *so_far)
+        marked = tasks.annotate(marked, partial(_search, shared, limits), _FINDINGS, *so_far)
         so_far = [F.col("hit_spans"), F.col("items"), F.col("longest_match")]
-    hit, share = F.col("n_hit"), Fraction(limits.coverage).limit_denominator()
-    covered = hit * share.denominator >= F.col("n_words") * share.numerator
-    return marked.withColumns(
-        {
-            "contaminated": (hit > 0) & covered,
-            "clean_text": F.coalesce(F.col("clean_text").cast("string"), "text"),
-        }
-    )
+    return marked.withColumn("clean_text", F.coalesce(F.col("clean_text").cast("string"), "text"))
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits()) -> DataFrame:
-    """Drop the contaminated rows, and cut the hits out of the ``text`` of the others.
+    """Drop the contaminated rows, and cut the long hits out of the ``text`` of the others.
 
-    All other columns, and rows without a hit, stay as they are. See :func:`mark` for the rules.
+    All other columns, and rows without such a hit, stay as they are. See :func:`mark` for the rules.
     """
     row = private_name("row")
     kept = mark(docs.select("text", F.struct("*").alias(row)), benchmark, limits)
@@ -113,19 +108,26 @@ def _automata(benchmark: DataFrame, limits: Limits) -> Iterator[SuffixAutomaton]
     yield SuffixAutomaton(items, limits.window)
 
 
-def _search(automaton: Broadcast, texts: list[bytes], *so_far: list) -> Iterator[tuple]:
+def _search(
+    automaton: Broadcast, limits: Limits, texts: list[bytes], *so_far: list
+) -> Iterator[tuple]:
+    part, whole = Fraction(limits.coverage).limit_denominator().as_integer_ratio()
     for text, earlier_spans, earlier_items, earlier_longest in zip(texts, *so_far):
         normalised = text.translate(_NORMALISE)
         words = normalised.split()
         hits = automaton.value.search(words)
         spans = merge(hits.ranges + [(span["start"], span["end"]) for span in earlier_spans])
+        n_hit = sum(end - start for start, end in spans)
+        contaminated = n_hit > 0 and n_hit * whole >= len(words) * part
+        cuts = [span for span in spans if contaminated or span[1] - span[0] >= limits.window]
         yield (
             len(words),
-            sum(end - start for start, end in spans),
+            n_hit,
             spans,
             sorted(hits.items.union(earlier_items) - {None}),
             max(hits.longest, earlier_longest),
-            _without(text, normalised, spans) if spans else None,
+            contaminated,
+            _without(text, normalised, cuts) if cuts else None,
         )
 
 

@@ -98,6 +98,15 @@ def test_contaminated_documents_go_and_lesser_hits_are_cut(spark):
     assert bag(cleaned, "doc_id", "text", "items") == Counter((*row, "own") for row in expected)
 
 
+def test_a_short_item_is_cut_only_where_it_reaches_the_coverage_limit(spark):
+    items, filler = frame(spark, [(1, "Yes"), (2, QUESTION)], ITEMS), prose(1, 300)
+    texts = [(1, f"Yes, {filler}"), (2, f"Yes, {filler} {QUESTION}"), (3, "Yes, sir")]
+    found = decontamination.mark(documents(spark, texts), items)
+    assert bag(found, "n_hit", "contaminated", "clean_text") == Counter(
+        [(1, False, f"Yes, {filler}"), (14, False, f"Yes, {filler} "), (1, True, ", sir")]
+    )
+
+
 def test_empty_tables(spark):
     no_items = frame(spark, [], ITEMS)
     assert decontamination.mark(documents(spark, []), no_items).isEmpty()
