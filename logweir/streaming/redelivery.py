@@ -2,12 +2,16 @@
 
 Resends are found from SHA-256 digests and positions alone. Only the positions of the few that are
 found go back to the messages, which therefore stay in the task that fetched them.
+
+Equal messages begin with the same logged time, however late one is sent again. So digests are stored
+by that day, and a micro-batch reads only the days of its own messages, not all history.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.catalog import job
+from logweir.functions import clock, fields
 from logweir.operators import framing
 from logweir.schemas import MESSAGE_POSITION
 from logweir.scratch import Snapshot
@@ -16,7 +20,8 @@ from logweir.sources.sharded_table import ShardedTable
 from logweir.streaming import batches
 from logweir.streaming.runs import DRAIN, FOLLOW, RunFolder, Schedule
 
-_VALUE = ["topic", "digest"]
+_DIGESTS = "topic string, digest binary, day int"
+_VALUE = ["topic", "digest", "day"]
 
 
 def ingest_without_resends(
@@ -28,21 +33,21 @@ def ingest_without_resends(
     """Land each topic's distinct values once, across micro-batches and restarts; return the table.
 
     Equal lines inside one message, or in messages that differ otherwise, all stay. The run's
-    ``digests`` never expire, because a resend can come at any time. Each micro-batch scans them, at
-    32 bytes for every message that was landed.
+    ``digests`` never expire, because a resend can come at any time.
     """
     spark = messages.sparkSession
     checkpoint = run.claim_records(spark, "without-resends")
     records = landed.BatchAppender(spark, run.records)
-    seen = ShardedTable(spark, run.path("digests"), "topic string, digest binary")
+    seen = ShardedTable(spark, run.path("digests"), _DIGESTS, F.col("day"))
 
     def land_first_deliveries(batch: DataFrame, batch_id: int) -> None:
         if seen.has_applied(batch_id):
             return
         with batches.cached(batch) as fetched:
             digest = F.unhex(F.sha2("msg_value", 256)).alias("digest")
-            arrivals = Snapshot(fetched.select(*MESSAGE_POSITION, digest))
-            firsts = Snapshot(_first_deliveries(arrivals.frame, seen))
+            described = fetched.select(*MESSAGE_POSITION, digest, _first_day().alias("day"))
+            arrivals = Snapshot(described, days=F.collect_set("day"))
+            firsts = Snapshot(_first_deliveries(arrivals, seen))
             resends = Snapshot(_without(arrivals.frame.drop("digest"), firsts.frame))
             kept = _without(fetched, resends.frame)
             records.append(framing.unpack_records(kept, delimiter), batch_id)
@@ -56,12 +61,19 @@ def ingest_without_resends(
     return landed.read(spark, run.records)
 
 
-def _first_deliveries(arrivals: DataFrame, seen: ShardedTable) -> DataFrame:
+def _first_day() -> Column:
+    """The number of the day of a message's first logged time; 0 if that is missing or not real."""
+    first_time = clock.real_time(fields.log_time(F.col("msg_value").cast("string")))
+    return F.zeroifnull(F.unix_date(first_time.cast("date")))
+
+
+def _first_deliveries(arrivals: Snapshot, seen: ShardedTable) -> DataFrame:
     """The digest and first position of each value that no earlier micro-batch had."""
+    earlier = seen.read(set(arrivals.measured["days"]), like=arrivals.frame.select(*_VALUE))
     return (
-        arrivals.groupBy(*_VALUE)
+        arrivals.frame.groupBy(*_VALUE)
         .agg(F.min(F.struct("partition_no", "offset_no")).alias("first"))
-        .join(seen.read(like=arrivals.select(*_VALUE)), _VALUE, "left_anti")
+        .join(earlier, _VALUE, "left_anti")
         .select(*_VALUE, "first.*")
     )
 

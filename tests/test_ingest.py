@@ -145,6 +145,22 @@ def test_resends_are_recognised_across_batches_and_restarts(feed, run):
     assert ingest_without_resends(feed.messages(), run, DRAIN).count() == 4
 
 
+def test_a_batch_reads_only_the_digests_of_its_own_days(feed, run, monkeypatch):
+    digests_read, read = [], ShardedTable.read
+
+    def counting(table, shards=None, like=None):
+        digests_read.append(read(table, shards).count())
+        return read(table, shards, like)
+
+    monkeypatch.setattr(ShardedTable, "read", counting)
+    after_no_real_time = f"{line('2024-02-30 00:00:00')} || {line()}"
+    feed.deliver(*[line(at(days=day)) for day in range(30)], after_no_real_time, b"\xff")
+    feed.deliver(line(at(days=2)), line(at(days=40)))
+    feed.deliver(after_no_real_time)
+    assert ingest_without_resends(feed.messages(), run, DRAIN).count() == 32
+    assert digests_read == [0, 1, 2]
+
+
 def test_a_crash_before_the_digests_are_stored_repeats_nothing(feed, run, monkeypatch):
     feed.deliver(line(), line())
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
