@@ -29,7 +29,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop contaminated documents, and cut lesser hits out of the rest. Null texts stay."""
+    """Drop contaminated documents, and cut long quotations out of the rest. Null texts stay."""
     benchmark = jobs.read(spark, sf_dir, "benchmark")
     return _edit_texts(docs, lambda rows: decontamination.decontaminate(rows, benchmark))
 
