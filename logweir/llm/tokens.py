@@ -4,7 +4,7 @@ import os
 import re
 import string
 from array import array
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from operator import attrgetter
 from pathlib import Path
 
@@ -15,13 +15,16 @@ from tokenizers import Tokenizer
 
 DEFAULT_FILE = "word_bpe_49k.json"
 
-_WORDS_PER_GENERATION = 340_000
-_LONGEST_REMEMBERED_WORD = 64
+# A worker's memory of words starts afresh when it reaches either bound.
+_WORDS_PER_GENERATION = 2_000_000
+_BYTES_PER_GENERATION = 64 << 20
+_SLOTS_PER_WORD = 4
 
 # A plain word is made of these letters, and may have some of these marks at its end.
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _MARKS = "!#$%&*,.:;?"
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_MARKS}]*)")
+_PLAIN_WORD = f"^[{_LETTERS}]+[{_MARKS}]*$"
+_ONLY_LETTERS = re.compile(f"[{_LETTERS}]+")
 
 # The shortcuts are taken only for a tokenizer that gives this text the same ids with and without.
 _PROBE = " ".join(
@@ -48,6 +51,7 @@ class Encoder:
         self._definition = definition
         self._words = words = _Words(Tokenizer.from_str(definition))
         self.dtype, self.pack = words.dtype, words.pack
+        self._memory = _Memory(words.single)
         self._takes_shortcuts = self._word_by_word(pa.array([_PROBE])) == [words.whole(_PROBE)]
 
     @classmethod
@@ -66,36 +70,63 @@ class Encoder:
     def _word_by_word(self, texts: pa.BinaryArray) -> list[bytes]:
         words = pc.ascii_split_whitespace(texts.cast(pa.string(), safe=False))
         numbered = words.values.view(pa.binary()).dictionary_encode()
-        distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
-        known = pa.array(list(map(self._words.__getitem__, distinct)), pa.binary())
+        stems, marks = _stems_and_marks(numbered.dictionary.view(pa.string()))
+        known = pc.binary_join_element_wise(*map(self._memory.recall, (stems, marks)), b"")
         of_words = pa.ListArray.from_arrays(words.offsets, known.take(numbered.indices))
         return pc.binary_join(of_words, b"").to_pylist()
 
 
-class _Words(dict[bytes, bytes]):
-    """The ids of any word, remembered for the recent ones.
+def _stems_and_marks(words: pa.StringArray) -> tuple[pa.BinaryArray, pa.BinaryArray]:
+    """The letters and the marks of each plain word. Any other word is all stem."""
+    is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+    stems = pc.if_else(is_plain, pc.ascii_rtrim(words, _MARKS), words)
+    marks = pc.utf8_ltrim(pc.if_else(is_plain, words, ""), _LETTERS)
+    return stems.view(pa.binary()), marks.view(pa.binary())
+
+
+class _Memory:
+    """The ids of words seen before, in arrays, which take far less room than a dictionary.
 
-    When the memory is full it becomes the older generation, from which words still in use return.
+    A word's hash names a slot, which points to the last word stored there. That is compared with
+    the word, so a collision costs only time.
     """
 
+    def __init__(self, compute: Callable[[bytes], bytes]) -> None:
+        self._compute = compute
+        self._forget()
+
+    def recall(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        """The ids of each word."""
+        size = self._words.nbytes + self._ids.nbytes
+        if len(self._words) >= _WORDS_PER_GENERATION or size >= _BYTES_PER_GENERATION:
+            self._forget()
+        numbered = words.dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
+        slots = np.fromiter(map(hash, distinct), np.int64, len(distinct)) % len(self._slots)
+        places = self._slots[slots]
+        new = np.flatnonzero(pc.not_equal(self._words.take(places), numbered.dictionary))
+        ids = pa.array(list(map(self._compute, distinct[new])), pa.binary())
+        first = len(self._words)
+        self._words = pa.concat_arrays([self._words, numbered.dictionary.take(new)])
+        self._ids = pa.concat_arrays([self._ids, ids])
+        places[new] = self._slots[slots[new]] = np.arange(first, len(self._words))
+        return self._ids.take(places).take(numbered.indices)
+
+    def _forget(self) -> None:
+        self._slots = np.zeros(_SLOTS_PER_WORD * _WORDS_PER_GENERATION, np.int32)
+        self._words = self._ids = pa.array([b""])
+
+
+class _Words:
+    """A tokenizer whose ids come packed as bytes."""
+
     def __init__(self, tokenizer: Tokenizer) -> None:
-        super().__init__()
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self.dtype = np.dtype("H" if tokenizer.get_vocab_size() < 1 << 16 else "I")
         self._tokenizer = tokenizer
         self._model = tokenizer.model
         self._spelling = {ord(letter): self._as_model_sees(letter) for letter in _LETTERS}
-        self._older: dict[bytes, bytes] = {}
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self._older.get(word) or self._new(word)
-        if len(self) >= _WORDS_PER_GENERATION:
-            self._older = self.copy()
-            self.clear()
-        if len(word) <= _LONGEST_REMEMBERED_WORD:
-            self[word] = ids
-        return ids
 
     def pack(self, ids: Iterable[int]) -> bytes:
         return array(self.dtype.char, ids).tobytes()
@@ -105,12 +136,11 @@ class _Words(dict[bytes, bytes]):
         decoded = text.decode("utf-8", "replace")
         return self.pack(self._tokenizer.encode(decoded, add_special_tokens=False).ids)
 
-    def _new(self, word: bytes) -> bytes:
-        if not (plain := _PLAIN_WORD.fullmatch(word.decode("utf-8", "replace"))):
+    def single(self, word: bytes) -> bytes:
+        """The ids of a word, straight from the model if it has only letters."""
+        letters = word.decode("utf-8", "replace")
+        if not _ONLY_LETTERS.fullmatch(letters):
             return self.whole(word)
-        letters, marks = plain.groups()
-        if marks:
-            return self[word[: -len(marks)]] + self[word[-len(marks) :]]
         tokens = self._model.tokenize(letters.translate(self._spelling))
         return self.pack(map(attrgetter("id"), tokens))
 
