@@ -4,9 +4,10 @@ Such a key is called hot. Its rows are salted into lanes, each small enough for
 apart for a plan that does not need them in one place. Ordinary keys pay for neither.
 """
 
+import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir import session
@@ -15,6 +16,9 @@ from logweir.scratch import Snapshot
 # The rows of one key that a single task is asked to handle.
 ROWS_PER_LANE = 50_000
 
+# The rows, of all its keys together, that a single task is asked to sort and aggregate.
+ROWS_PER_TASK = 250_000
+
 # The bound on any list of hot keys that is collected or broadcast. A key beyond it holds less than
 # this fraction of the rows, and is handled, just as exactly, like an ordinary key.
 MAX_HOT_KEYS = 10_000
@@ -44,6 +48,17 @@ def lane_count(rows: Column, rows_per_lane: int | None = None) -> Column:
     return F.greatest(F.ceil(rows / (rows_per_lane or ROWS_PER_LANE)), F.lit(1))
 
 
+def task_count(spark: SparkSession, rows: int) -> int | None:
+    """Among how many tasks to share rows that each holds in memory; None if one can hold them all.
+
+    The session's width does not grow with the data, and adaptive execution merges partitions by
+    their compressed size, which for a log is under a tenth of what sorting and grouping take.
+    """
+    if rows <= ROWS_PER_TASK:
+        return None
+    return max(math.ceil(rows / ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+
+
 def one_lane(lanes: Column, *identity: str) -> Column:
     """The lane of a row on the side of a join that is split."""
     return F.pmod(F.xxhash64(*identity), lanes)
@@ -72,14 +87,19 @@ def isolate_hot(
     """Unite ``transform(rows, are_hot)`` of the rows of hot keys and of all other rows.
 
     Ordinary keys can then take a plain window, with one shuffle, and only the hot ones need a plan
-    that splits them.
+    that splits them. That shuffle is made here, as wide as :func:`task_count` asks, and serves
+    every window and grouping that includes ``key``.
     """
-    keys = hot_keys(frame, key)
+    keys, tasks = hot_keys(frame, key), task_count(frame.sparkSession, frame.count())
+
+    def transform_ordinary(rows: DataFrame) -> DataFrame:
+        return transform(rows.repartition(tasks, key) if tasks else rows, False)
+
     if not keys:
-        return transform(frame, False)
+        return transform_ordinary(frame)
     is_hot = F.col(key).isin(keys)
     ordinary = frame.where(~is_hot | F.col(key).isNull())
-    return transform(ordinary, False).unionByName(transform(frame.where(is_hot), True))
+    return transform_ordinary(ordinary).unionByName(transform(frame.where(is_hot), True))
 
 
 def fold_copies(rows: DataFrame, are_hot: bool) -> DataFrame:
