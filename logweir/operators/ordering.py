@@ -27,22 +27,26 @@ class Order:
     task: for example a byte offset divided by a block size, or a time cut to five minutes. It may
     be None only where every group is known to fit one task. If ``slice_count`` is given, slices are
     numbered from 0 and each gets a task of its own, where hashing would put some together.
+    Otherwise they are shared among ``tasks`` tasks, or as many as the session chooses.
     """
 
     keys: Sequence[str]
     by: Sequence[Column | str]
     slice_no: Column | None
     slice_count: int | None = None
+    tasks: int | None = None
 
 
 def slice_by_range(
-    frame: DataFrame, keys: Sequence[str], by: Sequence[Column | str]
+    frame: DataFrame, keys: Sequence[str], by: Sequence[Column | str], slices: int | None = None
 ) -> tuple[DataFrame, Order]:
     """Cut evenly filled slices for :func:`aggregate_before`, where an order has no natural ones.
 
-    The boundaries come from sampling, so the result is stored to keep them fixed.
+    The boundaries come from sampling, so the result is stored to keep them fixed. The session
+    chooses the number of ``slices`` unless it is given.
     """
-    ranged = frame.repartitionByRange(*keys, *by).withColumn(SLICE, F.spark_partition_id())
+    width = [slices] if slices else []
+    ranged = frame.repartitionByRange(*width, *keys, *by).withColumn(SLICE, F.spark_partition_id())
     stored = Snapshot(ranged, slices=F.zeroifnull(F.max(SLICE)) + 1)
     return stored.frame, Order(keys, by, F.col(SLICE), stored.measured["slices"])
 
@@ -73,6 +77,8 @@ def aggregate_before_in_slices(
     seeded = rows.unionByName(carried.withColumn("_carried", F.lit(True)), allowMissingColumns=True)
     if order.slice_count:
         seeded = seeded.repartitionById(order.slice_count, SLICE)
+    elif order.tasks:
+        seeded = seeded.repartition(order.tasks, *slice_keys)
     in_slice = Window.partitionBy(*slice_keys).orderBy(F.desc("_carried"), *order.by)
     return _accumulate(seeded, in_slice, aggregate, values).where("NOT _carried").drop("_carried")
 

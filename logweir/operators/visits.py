@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from logweir.functions import clock, measures
 from logweir.operators import ordering, parsing, skew
-from logweir.scratch import materialize
+from logweir.scratch import Snapshot
 
 # A session ends once its host has been quiet for longer than this.
 SESSION_GAP_SECONDS = 30 * clock.MINUTE
@@ -39,16 +39,19 @@ def in_time_order(
     """Prepare requests to be followed through time: rows with a ``count``, and their order.
 
     Hot hosts are cut into slices of five minutes. If a burst or a stuck clock crowds one of those,
-    they are cut at sampled boundaries instead, which costs one more shuffle.
+    they are cut at sampled boundaries instead, which costs one more shuffle. Either way the number
+    of tasks grows with their rows.
     """
     rows, by = skew.fold_copies(requests, are_hot), ["second", *within_second]
     if not are_hot:
         return rows, ordering.Order(keys, by, slice_no=None)
     # The rows are read up to three times from here on, which the whole log should not be.
-    rows, slice_no = materialize(rows), clock.period_no(F.col("second"), _SLICE_SECONDS)
+    stored = Snapshot(rows, rows=F.count("*"))
+    rows, slice_no = stored.frame, clock.period_no(F.col("second"), _SLICE_SECONDS)
+    tasks = skew.task_count(rows.sparkSession, stored.measured["rows"])
     if skew.is_lopsided(rows, slice_no):
-        return ordering.slice_by_range(rows, keys, by)
-    return rows, ordering.Order(keys, by, slice_no)
+        return ordering.slice_by_range(rows, keys, by, tasks)
+    return rows, ordering.Order(keys, by, slice_no, tasks=tasks)
 
 
 def slot(gap_seconds: int) -> Column:

@@ -1,13 +1,15 @@
 """A longer log makes more tasks that follow hosts through time, not larger ones."""
 
+from itertools import pairwise
+
 import pytest
 from pyspark.sql import functions as F
 
 from logweir import catalog
 from logweir.operators import skew, visits
-from logweir.plans.visits import sessions
+from logweir.plans.visits import navigation, sessions
 from logweir.sources import tables
-from tests.support import assert_matches_sql, at, bag, plan, record, records_frame
+from tests.support import assert_matches_sql, at, bag, plan, record, records_frame, rows
 
 TASK_ROWS = 100
 
@@ -31,6 +33,28 @@ def test_tasks_that_find_sessions_do_not_grow_with_the_log(spark, monkeypatch, h
     assert max(per_task.values()) < 2 * TASK_ROWS
 
 
+@pytest.mark.parametrize("hosts", [500, 1500])
+def test_tasks_that_find_steps_do_not_grow_with_the_log(spark, hosts):
+    log = [record(at(), page, host=f"h{n}.example") for n in range(hosts) for page in ("/a", "/b")]
+    per_task = rows_per_task(visits.steps(records_frame(spark, log)))
+    assert per_task.total() == hosts
+    assert max(per_task.values()) < TASK_ROWS
+
+
+@pytest.mark.parametrize("pause", [100, 0], ids=["steady", "stuck clock"])
+def test_tasks_that_find_steps_do_not_grow_with_a_hot_host(spark, monkeypatch, pause):
+    monkeypatch.setattr(skew, "ROWS_PER_LANE", TASK_ROWS)
+    pages = [f"/{number:04}" for number in range(3000)]
+    crawl = records_frame(spark, [record(at(pause * n), page) for n, page in enumerate(pages)])
+    assert max(rows_per_task(visits.steps(crawl)).values()) < 2 * TASK_ROWS
+    assert rows(navigation.transitions(crawl)) == [(*step, 1, 1, 1.0) for step in pairwise(pages)]
+
+
+def test_a_hot_host_without_usable_requests_adds_no_steps(spark, narrow_lanes):
+    log = [record(host="")] * 9 + [record(at(0), "/a"), record(at(1), "/b")]
+    assert rows(navigation.transitions(records_frame(spark, log))) == [("/a", "/b", 1, 1, 1.0)]
+
+
 @pytest.mark.parametrize("analysis", [visits.steps, sessions.sessions])
 def test_small_tasks_take_no_further_shuffle_or_column(spark, awkward_dir, analysis):
     text = plan(analysis(tables.records(spark, awkward_dir)))
