@@ -1,9 +1,11 @@
 """Grouping the lines of text files into frames in the tasks that read them.
 
 Spark reads a large file as many splits, and a task cannot know where frames begin in its split
-until the lines of all earlier splits have been counted. So the files are scanned twice. The first
+until the lines of all earlier splits have been counted. So such files are scanned twice. The first
 scan counts each split's lines and keeps those at its two edges. The second makes the frames that
 lie wholly inside a split. Only the frames that straddle splits, made of edge lines, are shuffled.
+
+A file that fits one split has no earlier lines to wait for, and is scanned once.
 """
 
 import sys
@@ -26,9 +28,15 @@ from logweir.scratch import materialize
 SPLITS_AT_ONCE = 1_000_000
 
 _SPLIT = ["file_id", "split_start"]
-_EDGE_LINES = "file_id bigint, split_start bigint, place bigint, line string"
+_EDGE_LINES = "file_id bigint, split_start bigint, lines bigint, place bigint, line string"
 _FRAMES = "file_id bigint, message_no bigint, lines array<string>"
 
+# Spark would otherwise cut even small files, to occupy idle cores.
+_FULL_SPLITS = {"spark.sql.files.minPartitionNum": "1"}
+
+# Frames are large rows. Small row groups bound how many a task holds to write or read them.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(4 * 2**20)}
+
 # Send the task functions below along with the job, so that executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -39,6 +47,18 @@ def fixed_splits(spark: SparkSession) -> dict[str, str]:
     return session.unless_set(spark, {"spark.sql.files.minPartitionNum": parallelism})
 
 
+def frame_small_files(scan: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """Return what :func:`framing.frames` would, and the number of ``lines`` in each frame.
+
+    ``scan`` is as for :func:`frame_splits`, but of files no larger than a split. Their frames are
+    stored, so that sending and counting them takes only one scan of the text.
+    """
+    framed = framing.strip_lines(scan).mapInArrow(partial(_file_frames, size), _FRAMES)
+    with session.settings(scan.sparkSession, _FULL_SPLITS | _SMALL_ROW_GROUPS):
+        stored = materialize(framed.withColumn("line_count", F.size("lines")))
+    return stored.drop("line_count"), stored.select("file_id", F.col("line_count").alias("lines"))
+
+
 def frame_splits(scan: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
     """Return what :func:`framing.frames` would, and the number of ``lines`` in each split.
 
@@ -46,19 +66,19 @@ def frame_splits(scan: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
     Call this, and use the frames, under :func:`fixed_splits`. A scan that differs the second time
     fails the job.
     """
-    lines = framing.strip_lines(scan)
-    edges = materialize(lines.mapInArrow(partial(_edge_lines, size), _EDGE_LINES))
+    edges = materialize(scan.mapInArrow(partial(_edge_lines, size), _EDGE_LINES))
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_id").orderBy("split_start"))
     splits = materialize(
-        edges.groupBy(*_SPLIT)
-        .agg((F.max("place") + 1).alias("lines"))
+        edges.where(F.col("place") == 0)
+        .select(*_SPLIT, "lines")
         .withColumn("first_line", lines_so_far - F.col("lines"))
     )
-    placed = lines.join(F.broadcast(splits), _SPLIT, "left")
+    placed = framing.strip_lines(scan).join(F.broadcast(splits), _SPLIT, "left")
     inside = placed.mapInArrow(partial(_whole_frames, size), _FRAMES)
     frame_place = F.col("place") - F.col("line_no") % size
     straddling = (
-        edges.join(F.broadcast(splits), _SPLIT)
+        edges.drop("lines")
+        .join(F.broadcast(splits), _SPLIT, "left")
         .withColumn("line_no", F.col("first_line") + F.col("place"))
         .where((frame_place < 0) | (frame_place + size > F.col("lines")))
     )
@@ -66,7 +86,7 @@ def frame_splits(scan: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
 
 
 def _edge_lines(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The first and the last ``size`` lines of each split, with their ``place`` in it."""
+    """Each split's first and last ``size`` lines, with their ``place`` among its ``lines``."""
     for split, pieces in _by_split(batches):
         head, tail, count = [], [], 0
         for lines in pieces:
@@ -78,7 +98,8 @@ def _edge_lines(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Rec
         edges = pa.concat_arrays([*head, *tail])
         places = np.arange(len(edges))
         places[size:] += count - len(edges)
-        origin = {name: np.full(len(edges), split[name]) for name in _SPLIT}
+        counted = split | {"lines": count}
+        origin = {name: np.full(len(edges), counted[name]) for name in [*_SPLIT, "lines"]}
         yield pa.record_batch({**origin, "place": places, "line": edges})
 
 
@@ -92,19 +113,39 @@ def _whole_frames(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
         for lines in pieces:
             unpacked = pa.concat_arrays([*pending, lines[max(skip - count, 0) :]])
             frames = len(unpacked) // size
-            yield pa.record_batch(
-                {
-                    "file_id": np.full(frames, split["file_id"]),
-                    "message_no": message_no + np.arange(frames),
-                    "lines": pa.ListArray.from_arrays(np.arange(frames + 1) * size, unpacked),
-                }
-            )
+            yield _pack(unpacked[: frames * size], size, split["file_id"], message_no)
             pending = [unpacked[frames * size :]]
             message_no += frames
             count += len(lines)
         _require_unchanged(count == split["lines"])
 
 
+def _file_frames(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All frames of files that are one split each."""
+    for split, pieces in _by_split(batches):
+        _require_unchanged(split["split_start"] == 0)
+        pending, message_no = [], 0
+        for lines in pieces:
+            unpacked = pa.concat_arrays([*pending, lines])
+            frames = len(unpacked) // size
+            yield _pack(unpacked[: frames * size], size, split["file_id"], message_no)
+            pending = [unpacked[frames * size :]]
+            message_no += frames
+        yield _pack(pending[0], size, split["file_id"], message_no)
+
+
+def _pack(lines: pa.Array, size: int, file_id: int, first_message_no: int) -> pa.RecordBatch:
+    """Consecutive lines as frames, of which only the last may have fewer than ``size``."""
+    starts = np.arange(0, len(lines), size)
+    return pa.record_batch(
+        {
+            "file_id": np.full(len(starts), file_id),
+            "message_no": first_message_no + np.arange(len(starts)),
+            "lines": pa.ListArray.from_arrays(np.append(starts, len(lines)), lines),
+        }
+    )
+
+
 def _by_split(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, Iterator[pa.Array]]]:
     """Regroup a task's batches: for each split, its other columns' values and its lines."""
 

@@ -39,8 +39,10 @@ def publish(
     size = max(lines_per_message, 1)
     with session.settings(spark, split_framing.fixed_splits(spark)):
         for portion in open_logs(input_path, file_id_pattern).portions(spark):
-            frames, files = portion.frames(spark, size)
-            topic.send(framing.data_messages(frames, delimiter), framing.end_markers(files, size))
+            with scratch.temporary_snapshots():
+                frames, files = portion.frames(spark, size)
+                data = framing.data_messages(frames, delimiter)
+                topic.send(data, framing.end_markers(files, size))
     log.info("published %s to topic %s", input_path, topic.name)
 
 

@@ -6,7 +6,8 @@ any executor, and tells the planner their true size when it chooses how to join
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -21,7 +22,7 @@ _SHORT_LIVED = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 
-# The snapshots made within the innermost call of settle().
+# The snapshots made within the innermost settle() or temporary_snapshots().
 _intermediates: ContextVar[list["Snapshot"]] = ContextVar("intermediates")
 
 
@@ -88,6 +89,19 @@ def settle(compute: Callable[..., DataFrame], *arguments: object) -> Snapshot:
     return result
 
 
+@contextmanager
+def temporary_snapshots() -> Iterator[None]:
+    """Free every snapshot that was made within a block, when the block ends."""
+    made: list[Snapshot] = []
+    outer = _intermediates.set(made)
+    try:
+        yield
+    finally:
+        _intermediates.reset(outer)
+        for snapshot in made:
+            snapshot.discard()
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but quicker for a small result that no join needs the size of."""
     spark = frame.sparkSession

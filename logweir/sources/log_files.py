@@ -69,9 +69,16 @@ class TextFiles:
 
     def frames(self, spark: SparkSession, size: int) -> tuple[DataFrame, DataFrame]:
         text = self._text(spark)
-        frames, splits = split_framing.frame_splits(self._scan(text), size)
-        every_file = splits.select("file_id", "lines").unionByName(self._listed_files(text))
-        return frames, every_file.groupBy("file_id").agg(F.sum("lines").alias("lines"))
+        is_small = F.col("_metadata.file_size") <= session.split_bytes(spark)
+        small, counts = split_framing.frame_small_files(self._scan(text.where(is_small)), size)
+        large, splits = split_framing.frame_splits(self._scan(text.where(~is_small)), size)
+        files = (
+            counts.unionByName(splits.select("file_id", "lines"))
+            .unionByName(self._listed_files(text))
+            .groupBy("file_id")
+            .agg(F.sum("lines").alias("lines"))
+        )
+        return large.unionByName(small), files
 
     def follow(self, spark: SparkSession) -> DataFrame:
         """A stream of the ``line`` rows of every file that is in the folder or is moved into it.
@@ -85,11 +92,14 @@ class TextFiles:
         return spark.read.options(**_WHOLE_TREE).text(self.path)
 
     def _scan(self, text: DataFrame) -> DataFrame:
-        return text.select(
+        lines = text.select(
             self._file_id(F.col("_metadata.file_path")),
             F.col("_metadata.file_block_start").alias("split_start"),
             _line(),
-        ).where(self._is_in_portion())
+        )
+        # The filter works out the file's id a second time for every line.
+        _, groups = self.portion
+        return lines.where(self._is_in_portion()) if groups > 1 else lines
 
     def _listed_files(self, text: DataFrame) -> DataFrame:
         """Every file with 0 ``lines``, since a scan skips empty files.

@@ -3,13 +3,14 @@
 import gzip
 import shutil
 from functools import reduce
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PythonException
 from pyspark.sql import DataFrame
 
-from logweir import catalog, schemas, session
+from logweir import catalog, schemas, scratch, session
 from logweir.operators import framing, split_framing
 from logweir.plans.intake import load, publish, restore
 from logweir.plans.quality.topic import offset_gaps
@@ -77,6 +78,41 @@ def test_lines_keep_their_order_across_splits_and_files(spark, tmp_path, size):
     assert files == sorted((file_id, len(logs[name])) for file_id, name in names)
 
 
+def local_bytes_read(spark):
+    statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics()
+    return statistics.get("file").getLong("bytesRead")
+
+
+def test_a_file_that_fits_one_split_is_read_once(spark, tmp_path, topic):
+    text = f"{line()}\n" * 20_000
+    path = log_file(tmp_path, text)
+    assert TextFiles(path).lines(spark).count() == 20_000
+    before = local_bytes_read(spark)
+    with session.settings(spark, small_splits(len(text))):
+        publish.publish(spark, path, topic)
+    assert len(text) <= local_bytes_read(spark) - before < 1.5 * len(text)
+    assert [count for count, *_ in stored(spark, topic)] == [1000] * 20 + [0]
+
+
+def test_odd_lines_are_published_alike_on_both_sides_of_the_split_size(spark, tmp_path):
+    # Made-up lines: blank, repeated, padded, and deliberately not UTF-8.
+    content = b"\n a \r\na\ra\n\xff\n\n\t\nb || c\nlast\n\n"
+    (tmp_path / "access.log").write_bytes(content)
+    values = [(4, " || a || a || a"), (4, "\ufffd ||  ||  || b || c"), (2, "last || ")]
+    for split_bytes in (len(content), len(content) - 1):
+        topic = FolderTopic(str(tmp_path / f"topic{split_bytes}"))
+        with session.settings(spark, small_splits(split_bytes)):
+            publish.publish(spark, str(tmp_path / "access.log"), topic, 4)
+        assert stored(spark, topic) == [*[(n, None, text.encode()) for n, text in values], MARKER]
+
+
+def test_publishing_leaves_no_copy_of_the_log_in_the_shared_folder(spark, tmp_path, topic):
+    shared = Path(spark.conf.get(scratch.SHARED_FOLDER_SETTING))
+    before = set(shared.glob("snapshot-*"))
+    publish.publish(spark, log_file(tmp_path, "a\nb\n"), topic)
+    assert set(shared.glob("snapshot-*")) == before
+
+
 def test_a_large_archive_is_published_in_portions_and_can_be_restored(
     spark, tmp_path, topic, run, monkeypatch
 ):
