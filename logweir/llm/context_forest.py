@@ -1,8 +1,11 @@
-"""The context trees of all languages as one stored table, which may outgrow any machine.
+"""The context trees of all languages as stored tables, which may outgrow any machine.
 
 All contexts that a byte is coded in end alike, so they lie on one *branch* of a tree: the contexts
 with the same last two bytes. Branches are dealt into shards. With a copy of the *trunk*, the two
 levels above the branches, a shard codes its own grams just as the whole trees would.
+
+Of a branch, only the longest grams are stored and shuffled. The counts of its shorter grams are
+sums of theirs, which the task that gets the shard adds up.
 """
 
 from collections.abc import Iterator
@@ -11,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.llm import ppm, tasks
@@ -22,6 +25,7 @@ MAX_LANGUAGES = 10_000
 
 _BRANCH_BYTES = 2
 _BRANCHES = 256**_BRANCH_BYTES
+_TRUNK_ORDER = _BRANCH_BYTES - 1
 
 
 class ContextForest:
@@ -32,27 +36,30 @@ class ContextForest:
 
     def __init__(self, counted: DataFrame, order: int, rows_per_task: int) -> None:
         total = F.sum("n").alias("n")
-        endings = F.array(*[F.col("gram").bitwiseAND(ppm.mask(k)) for k in range(order + 1)])
-        counts = Snapshot(
-            counted.groupBy("lang", "gram")
-            .agg(total)
-            .select("lang", "n", F.posexplode(endings).alias("order", "gram"))
-            .groupBy("lang", "order", "gram")
-            .agg(total),
-            shards=skew.lane_count(F.count("*"), rows_per_task),
+        # An estimate is enough for the shorter grams, as it only decides the number of shards.
+        shorter = [
+            F.approx_count_distinct(F.xxhash64("lang", _ending(k)))
+            for k in range(_BRANCH_BYTES, order)
+        ]
+        longest = Snapshot(
+            counted.groupBy("lang", "gram").agg(total),
+            shards=skew.lane_count(sum(shorter, F.count("*")), rows_per_task),
         )
-        roots = counts.frame.where(F.col("order") == 0).select("lang").distinct()
+        in_trunk = _ending(_TRUNK_ORDER).alias("gram")
+        trunk = materialize(longest.frame.groupBy("lang", in_trunk).agg(total))
+        roots = trunk.select("lang").distinct()
         self.languages = sorted(row["lang"] for row in roots.take(MAX_LANGUAGES + 1))
         if len(self.languages) > MAX_LANGUAGES:
             raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
         self.order = order
-        self._counts = counts.frame
-        self._shards = min(counts.measured["shards"], _BRANCHES)
+        self._longest = longest.frame
+        self._trunk = trunk
+        self._shards = min(longest.measured["shards"], _BRANCHES)
         self._rows_per_task = rows_per_task
 
     def commonest(self, limit: int) -> DataFrame:
         """Each ``gram`` of the highest order that is among the most frequent over all languages."""
-        totals = self._counts.where(F.col("order") == self.order).groupBy("gram").sum("n")
+        totals = self._longest.groupBy("gram").sum("n")
         stored = materialize(totals.toDF("gram", "n"))
         return ordering.top_per_group(stored, [], [F.desc("n"), "gram"], limit).select("gram")
 
@@ -69,9 +76,11 @@ class ContextForest:
         lanes = F.broadcast(materialize(asked.groupBy("shard").agg(lane_count)))
 
         everywhere = F.sequence(F.lit(0), F.lit(self._shards - 1))
-        homes = F.when(F.col("order") < _BRANCH_BYTES, everywhere).otherwise(F.array(shard))
+        homes = F.when(F.col("in_trunk"), everywhere).otherwise(F.array(shard))
         copied = (
-            self._counts.withColumn("shard", F.explode(homes))
+            self._longest.withColumn("in_trunk", F.lit(False))
+            .unionByName(self._trunk.withColumn("in_trunk", F.lit(True)))
+            .withColumn("shard", F.explode(homes))
             .join(lanes, "shard")
             .withColumn("lane", skew.every_lane(F.col("lanes")))
         )
@@ -83,13 +92,27 @@ class ContextForest:
         return tasks.map_groups(both, ["shard", "lane"], code, "owner long, bits array<double>")
 
 
+def _ending(order: int) -> Column:
+    return F.col("gram").bitwiseAND(ppm.mask(order))
+
+
+def _tree(counts: pa.Table, order: int) -> ppm.ContextTree:
+    """A language's tree in one shard, from its trunk and the longest grams of its branches."""
+    grams, n, in_trunk = (column.to_numpy() for column in counts.columns)
+    levels = []
+    for k in range(order + 1):
+        rows = in_trunk if k <= _TRUNK_ORDER else ~in_trunk
+        endings, ending = np.unique(grams[rows] & ppm.mask(k), return_inverse=True)
+        levels.append((np.full(len(endings), k), endings, np.bincount(ending, n[rows])))
+    return ppm.ContextTree(*map(np.concatenate, zip(*levels)), order)
+
+
 def _code(languages: list[str], order: int, lane: pa.Table) -> Iterator[tuple]:
     asked = lane.filter(lane["owner"].is_valid())
     owners, owner = np.unique(asked["owner"].to_numpy(), return_inverse=True)
     grams, gram = np.unique(asked["gram"].to_numpy(), return_inverse=True)
     bits = np.empty((len(owners), len(languages)))
     for column, lang in enumerate(languages):
-        counts = lane.select(["order", "gram", "n"]).filter(pc.equal(lane["lang"], lang))
-        tree = ppm.ContextTree(*(own.to_numpy() for own in counts.columns), order)
-        bits[:, column] = np.bincount(owner, tree.code_lengths(grams)[gram])
+        counts = lane.select(["gram", "n", "in_trunk"]).filter(pc.equal(lane["lang"], lang))
+        bits[:, column] = np.bincount(owner, _tree(counts, order).code_lengths(grams)[gram])
     return zip(owners.tolist(), bits)

@@ -123,14 +123,14 @@ def code_lengths(docs: DataFrame, model: LanguageModel) -> DataFrame:
         .select(_digest().alias("digest"), "bits", "rare")
         .dropDuplicates(["digest"])
         .withColumn("owner", F.monotonically_increasing_id())
+        .withColumn("has_rare", F.size("rare") > 0)
     )
     of_rare = model.forest.code_lengths(texts.select("owner", F.explode("rare").alias("gram")))
     sums = [F.sum(F.col("bits")[column]) for column in range(len(model.forest.languages))]
     extras = of_rare.groupBy("owner").agg(F.array(*sums).cast("array<double>").alias("extra"))
     whole = F.zip_with("bits", "extra", lambda own, extra: own + extra)
-    return texts.join(extras, "owner", "left").select(
-        "digest", F.coalesce(whole, "bits").alias("bits")
-    )
+    completed = texts.where("has_rare").join(extras, "owner").select("digest", whole.alias("bits"))
+    return texts.where("NOT has_rare").select("digest", "bits").unionByName(completed)
 
 
 def _digest() -> Column:

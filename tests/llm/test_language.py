@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from logweir import session
 from logweir.llm import jobs, language, ppm, tasks
 from tests.llm.corpus import (
     bag,
@@ -17,6 +18,7 @@ from tests.llm.corpus import (
     sample_rows,
     with_clashing_columns,
 )
+from tests.support import shuffled
 
 OTHER_SYLLABLES = "brr sch ück pf ang zw".split()
 TRAINING = [
@@ -79,6 +81,37 @@ def test_code_lengths_equal_a_byte_by_byte_coder(spark, request, which):
             assert bits == pytest.approx(textbook_bits(training, text, model.forest.order))
 
 
+@pytest.mark.parametrize("order", [0, 1, 2, ppm.MAX_ORDER])
+def test_shorter_contexts_count_repeated_rows_and_skip_empty_ones(spark, order):
+    training = [prose(1, 30), prose(1, 30), "k", "", None]
+    docs = documents(spark, [*[(1, text, "soft") for text in training], (None, "no label", None)])
+    model = language.train(docs, order, language.Memory(broadcast_costs=5, rows_per_task=50))
+    text = f"{prose(2, 30)} unseen"
+    ((_, bits),) = language.code_lengths(documents(spark, [(1, text)]), model).collect()
+    assert bits == pytest.approx([textbook_bits(filter(None, training), text, order)])
+
+
+def test_only_the_longest_grams_and_the_trunk_travel_to_a_shard(spark, model):
+    def distinct_grams(order):
+        labelled = [(lang, text.encode()) for _, text, lang in TRAINING if text and lang]
+        return len({(lang, gram) for lang, text in labelled for gram in ppm.grams(text, order)})
+
+    coded = model.forest.code_lengths(frame(spark, [(1, 0)], "owner long, gram long"))
+    assert len(coded.collect()) == 1
+    counts = distinct_grams(model.forest.order) + distinct_grams(1)
+    assert shuffled(coded, "shuffleRecordsWritten") == counts + 1
+
+
+def test_texts_without_rare_grams_are_not_shuffled_to_meet_their_costs(spark, model):
+    def rows_shuffled(texts):
+        with session.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            lengths = language.code_lengths(documents(spark, enumerate(texts)), model)
+            assert len(lengths.collect()) == len(texts)
+        return shuffled(lengths, "shuffleRecordsWritten")
+
+    assert rows_shuffled(["Unseen", *map(prose, range(20))]) == rows_shuffled(["Unseen"])
+
+
 def test_cutting_texts_into_blocks_changes_no_cost(sharded_model, monkeypatch):
     texts = [prose(99).encode(), b"", b"k", prose(98, syllables=OTHER_SYLLABLES).encode()]
     whole = [(pytest.approx(bits), rare) for bits, rare in sharded_model.common.add_up(texts)]
