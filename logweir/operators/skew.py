Shuffle the log once in host_peak_request_rate

Symptom: Nearly every request was shuffled twice, first to count per second and then to follow each host through its day.
Evidence: Counting per second only reduced 2,779,386 rows to about 2,510,000, so two shuffles of 38 MB made up most of the 83 MB. The window's tasks also sorted their rows twice.
Fix: Shuffle requests once by host and day, into tasks whose number grows with the log, and let one sort serve the window and the totals. Only a host's hot days are still counted per second first, so a flood cannot fill one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 422 -> 372 s, shuffle 0.95 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.38 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 403 -> 42 MB; at 6 GB of input CPU 1425 -> 1068 s, shuffle 5.91 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 2.28 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 671 -> 336 MB; with hot keys, at 1 GB of input CPU 373 -> 372 s, shuffle 0.88 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.37 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 403 -> 50 MB.

@@ -75,6 +75,14 @@ def hot_keys(frame: DataFrame, key: str) -> list:
     return [row["key"] for row in hot.orderBy(F.desc("rows")).take(MAX_HOT_KEYS)]
 
 
+def hot_keys_and_rows(frame: DataFrame, key: str) -> tuple[list, int]:
+    """The :func:`hot_keys`, and about how many rows have any key, both from one sample."""
+    hot = F.collect_list(F.when(F.col("rows") > ROWS_PER_LANE, F.struct("rows", "key")))
+    busiest = F.slice(F.sort_array(hot, asc=False), 1, MAX_HOT_KEYS)["key"]
+    keys, rows = _estimated_rows(frame, F.col(key)).agg(busiest, F.sum("rows")).first()
+    return keys, round(rows or 0)
+
+
 def is_lopsided(frame: DataFrame, key: Column) -> bool:
     """Whether one value of ``key`` is hot and also has a large share of all rows."""
     most, total = _estimated_rows(frame, key).agg(F.max("rows"), F.sum("rows")).first()

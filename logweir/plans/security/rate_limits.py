@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from logweir.catalog import job
 from logweir.functions import clock, measures
-from logweir.operators import visits
+from logweir.operators import skew, visits
 from logweir.sources import tables
 
 
@@ -13,26 +13,20 @@ def peak_rates(records: DataFrame, limit: int = 60) -> DataFrame:
     """Each host's greatest load, and the requests it made while its load was above ``limit``.
 
     The load in a second is the host's requests in the 60 seconds that end with it. Requests are
-    counted per second and windowed per host and day, so a task sees at most 86,459 rows of a host:
-    the day's own seconds, and a copy of the last 59 of the day before.
+    windowed per host and day, so that a busy host is shared among tasks.
     """
-    second, reach = F.col("second"), clock.MINUTE - 1
-    own_day = clock.period_no(second, clock.DAY)
-    days_reached = F.sequence(own_day, clock.period_no(second + reach, clock.DAY))
     # Spark sums a sliding frame afresh for each row, but carries a running total forward.
-    in_time = Window.partitionBy("day", "host").orderBy("second")
+    # With the host first, the window's sort also serves the grouping by host.
+    in_time = Window.partitionBy("host", "day").orderBy("second")
     until_now, until_a_minute_ago = (
         F.sum("requests").over(in_time.rangeBetween(Window.unboundedPreceding, end))
         for end in (0, -clock.MINUTE)
     )
     over_limit = F.when(F.col("load") > limit, F.col("requests")).otherwise(0)
     return (
-        visits.host_requests(records)
-        .groupBy("host", "second")
-        .agg(measures.requests())
-        .withColumn("day", F.explode(days_reached))
+        _by_host_and_day(records)
         .withColumn("load", until_now - F.zeroifnull(until_a_minute_ago))
-        .where(F.col("day") == own_day)
+        .where(F.col("day") == clock.period_no(F.col("second"), clock.DAY))
         .groupBy("host")
         .agg(
             *measures.sums("requests"),
@@ -43,6 +37,28 @@ def peak_rates(records: DataFrame, limit: int = 60) -> DataFrame:
     )
 
 
+def _by_host_and_day(records: DataFrame) -> DataFrame:
+    """Rows of ``second`` and ``requests``, partitioned by ``host`` and ``day`` into small tasks.
+
+    A day has its own requests, and a copy of those in the last 59 seconds of the day before.
+    Counting them per second takes a shuffle of its own, so only a host's hot days pay for it. That
+    leaves at most 86,400 rows of a day's requests, however large the flood.
+    """
+    date = F.substring("log_time", 1, len("yyyy-MM-dd"))
+    keyed = records.where(measures.has_host()).withColumn("host_day", F.xxhash64("host", date))
+    hot_days, rows = skew.hot_keys_and_rows(keyed, "host_day")
+    is_hot = F.col("host_day").isin(hot_days)
+    hot = visits.host_requests(keyed.where(is_hot)).groupBy("host", "second")
+    ordinary = visits.host_requests(keyed.where(~is_hot)).select("host", "second")
+    requests = hot.agg(measures.requests()).unionByName(ordinary.withColumn("requests", F.lit(1)))
+
+    second, reach = F.col("second"), clock.MINUTE - 1
+    first_day, last_day = (clock.period_no(end, clock.DAY) for end in (second, second + reach))
+    in_days = requests.withColumn("day", F.explode(F.sequence(first_day, last_day)))
+    tasks = skew.task_count(records.sparkSession, rows)
+    return in_days.repartition(tasks, "host", "day") if tasks else in_days
+
+
 @job
 def host_peak_request_rate(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Find each host's busiest 60 seconds, to set and check rate limits."""
